@@ -36,8 +36,9 @@ def cluster_profiles(profiles: DataFrame, kinds: int = 4, seed: int = 7) -> Data
     if not scaled:
         return profiles.withColumn("cluster_no", F.lit(0))
     points = profiles.withColumn("features", feature_vector(scaled))
-    model = KMeans(k=kinds, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_no").fit(points)
-    return model.transform(points).drop("features")
+    # The default solver fails when there are fewer different points than clusters.
+    model = KMeans(k=kinds, seed=seed, maxIter=100, tol=1e-3, solver="row").fit(points)
+    return model.setPredictionCol("cluster_no").transform(points).drop("features")
 
 
 def video_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,8 +55,9 @@ def score_quantiles(history: DataFrame) -> DataFrame:
     days = history.groupBy("platform", utc_date("event_time").alias("event_date")).agg(
         F.count("*").alias("row_count"), sketch.alias("sketch")
     )
+    filled = F.when(F.kll_sketch_get_n_bigint("sketch") > 0, F.col("sketch"))
     quantiles = {
-        f"p{percent}": F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100))
+        f"p{percent}": F.kll_sketch_get_quantile_bigint(filled, F.lit(percent / 100))
         for percent in PERCENTILES
     }
     return days.withColumns(quantiles).drop("sketch")
@@ -67,27 +68,32 @@ def frequent_videos(history: DataFrame, share: float = 0.001, error: float = 0.0
 
     None is missed; one within twice the error below the share may be listed too.
     """
-    sightings = history.where(F.col("id").isNotNull())
     # A frequent-items sketch is off by at most 3.5 times the rows over its capacity.
     capacity, threshold = ceil(3.5 / error), share - error
+    most_that_can_qualify = ceil(1 / (threshold - error))
     # Sketches are merged in two steps, so that no task receives one from every other.
-    lane = F.spark_partition_id() % isqrt(shuffle_partitions(history.sparkSession))
-    found = (
-        sightings.select("id", lane.alias("lane"))
+    lanes = isqrt(shuffle_partitions(history.sparkSession))
+    merged = (
+        history.where(F.col("id").isNotNull())
+        .select("id", (F.spark_partition_id() % lanes).alias("lane"))
         .groupBy("lane")
         .agg(
             F.count("*").alias("rows"),
             F.expr(f"approx_top_k_accumulate(id, {capacity})").alias("sketch"),
         )
+        # Without a grouping key, Spark would also try to merge where there is no sketch, and fail.
+        .groupBy(F.lit("all"))
         .agg(
             F.sum("rows").alias("rows"),
             F.expr(f"approx_top_k_combine(sketch, {capacity})").alias("sketch"),
         )
-        # No more ids than this can each hold the threshold's share.
-        .select("rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {ceil(1 / (threshold - error))})")))
     )
-    frequent = found.where(F.col("count") >= F.col("rows") * threshold)
-    return frequent.select(F.col("item").alias("id"), F.col("count").alias("sightings"))
+    estimates = F.expr(f"approx_top_k_estimate(sketch, {most_that_can_qualify})")
+    return (
+        merged.select("rows", F.inline(estimates).alias("id", "sightings"))
+        .where(F.col("sightings") >= F.col("rows") * threshold)
+        .drop("rows")
+    )
 
 
 def approx_distinct_videos(spark: SparkSession, data_dir: str) -> DataFrame:

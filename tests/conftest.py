@@ -47,3 +47,11 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def any_dir(request):
+    """Each kind of tables in turn; the awkward ones with the plans of a cluster."""
+    if request.param == "awkward_dir":
+        request.getfixturevalue("cluster_like")
+    return request.getfixturevalue(request.param)
