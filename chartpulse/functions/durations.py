@@ -12,8 +12,9 @@ _SECONDS_PER_UNIT = (7 * 86_400, 86_400, 3_600, 60, 1)
 
 def duration_seconds(text: Column) -> Column:
     """The seconds in text of exactly the form P[nW][nD][T[nH][nM][nS]], else null."""
+    # The leading zero stands in for an absent unit; a cast that fails is very slow.
     amounts = [
-        F.zeroifnull(F.regexp_extract(text, _DURATION, group).try_cast("bigint")) * seconds
+        F.concat(F.lit("0"), F.regexp_extract(text, _DURATION, group)).cast("bigint") * seconds
         for group, seconds in enumerate(_SECONDS_PER_UNIT, start=1)
     ]
     return F.when(text.rlike(_DURATION), sum(amounts))
