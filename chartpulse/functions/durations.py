@@ -1,5 +1,7 @@
 """Video lengths, which charts report as ISO-8601 durations."""
 
+from operator import add
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,14 +9,14 @@ _DURATION = (
     r"\AP(?:(\d{1,9})W)?(?:(\d{1,9})D)?"
     r"(?:T(?:(\d{1,9})H)?(?:(\d{1,9})M)?(?:(\d{1,9})S)?)?(?<=[WDHMS])\z"
 )
-_SECONDS_PER_UNIT = (7 * 86_400, 86_400, 3_600, 60, 1)
+_SECONDS_PER_UNIT = [7 * 86_400, 86_400, 3_600, 60, 1]
 
 
 def duration_seconds(text: Column) -> Column:
     """The seconds in text of exactly the form P[nW][nD][T[nH][nM][nS]], else null."""
-    # The leading zero stands in for an absent unit; a cast that fails is very slow.
-    amounts = [
-        F.concat(F.lit("0"), F.regexp_extract(text, _DURATION, group)).cast("bigint") * seconds
-        for group, seconds in enumerate(_SECONDS_PER_UNIT, start=1)
-    ]
-    return F.when(text.rlike(_DURATION), sum(amounts))
+    # One match yields all five amounts; the leading zero stands in for an absent unit.
+    amounts = F.split(F.regexp_replace(text, _DURATION, "0$1,0$2,0$3,0$4,0$5"), ",")
+    seconds = F.zip_with(
+        amounts, F.lit(_SECONDS_PER_UNIT), lambda amount, unit: amount.cast("bigint") * unit
+    )
+    return F.when(text.rlike(_DURATION), F.aggregate(seconds, F.lit(0).cast("bigint"), add))

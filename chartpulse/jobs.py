@@ -1,5 +1,6 @@
 """All ready-made jobs. Each takes a session and the folder of the input tables."""
 
+from chartpulse import deployment
 from chartpulse.plans.charts import agreement, moves, partners, strength
 from chartpulse.plans.dashboard import cards, explorer, refresh, reports
 from chartpulse.plans.extractor import health, publish
@@ -8,7 +9,7 @@ from chartpulse.plans.leaderboard import board, hindsight
 from chartpulse.plans.models import hidden_likes, next_day, profiles
 from chartpulse.plans.topic import content, delivery
 from chartpulse.plans.trends import audiences, families, growth, rankings, sketches
-from chartpulse.plans.warehouse import integrity, load, updates
+from chartpulse.plans.warehouse import integrity, load, recovery, updates
 from chartpulse.streaming import alerts, boards, consumer, history, ingest, star_load, stays, windows
 
 _JOBS = (
@@ -36,7 +37,7 @@ _JOBS = (
     load.dim_platform_load,
     load.warehouse_initial_load,
     load.warehouse_incremental_load,
-    load.warehouse_load_recovery,
+    recovery.warehouse_load_recovery,
     updates.fact_latest_snapshot_merge,
     updates.dim_video_duration_backfill,
     updates.video_title_versions,
@@ -84,8 +85,8 @@ _JOBS = (
     boards.stream_leaderboard_expiry,
     consumer.stream_consumer_restart,
     consumer.stream_live_broker_consumer,
-    consumer.polls_to_live_top_ten,
-    consumer.topic_to_warehouse_report,
+    deployment.polls_to_live_top_ten,
+    deployment.topic_to_warehouse_report,
     history.stream_history_append,
     history.stream_message_dedup,
     ingest.payload_file_ingest,

@@ -1,7 +1,6 @@
 """Inserting without a database: finding the keys a table lacks, and numbering new rows."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,15 +28,17 @@ def index_in_partition() -> Column:
     return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
 
 
-def with_new_ids(rows: DataFrame, id_column: str, taken: Sequence[DataFrame]) -> DataFrame:
-    """Add unique positive ids, above every value that `id_column` has in the `taken` tables.
+def highest_id(id_column: str) -> Column:
+    """An aggregate: the id above which new ones are both unused and positive."""
+    return F.greatest(F.max(id_column), F.lit(0))
+
+
+def with_new_ids(rows: DataFrame, id_column: str, above: int) -> DataFrame:
+    """Add unique ids greater than `above`.
 
     Tasks count in interleaved lanes, so ids stay compact without a sort or any coordination. They
     have gaps and differ from one evaluation to the next: write the result, then use what was read.
     """
-    taken_ids = reduce(DataFrame.union, [table.select(id_column) for table in taken])
-    highest = taken_ids.agg(F.greatest(F.max(id_column), F.lit(0))).scalar()
     lanes = shuffle_partitions(rows.sparkSession)
     step = index_in_partition() * lanes + F.spark_partition_id() + 1
-    numbered = rows.coalesce(lanes).withColumn(id_column, step)
-    return numbered.withColumn(id_column, F.col(id_column) + highest)
+    return rows.coalesce(lanes).withColumn(id_column, step + above)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartpulse.operators.keys import index_in_partition
+from chartpulse.operators.ranges import RANGE, cut_into_ranges
 from chartpulse.sources.workspace import materialize
 
 
@@ -29,16 +30,10 @@ def top_per_group(
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Number any amount of rows without gaps: sort by ranges, then add up the ranges' sizes."""
-    ranges = materialize(
-        # The input partition breaks ties, which lets a mass of equal rows span several ranges.
-        rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*order, "_source")
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_index": index_in_partition()})
-    )
-    rows_before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
-    one_per_range = ranges.groupBy("_range").count().select("_range", rows_before.alias("_before"))
+    in_order = cut_into_ranges(rows, order).sortWithinPartitions(*order)
+    ranges = materialize(in_order.withColumn("_index", index_in_partition()))
+    rows_before = F.sum("count").over(Window.orderBy(RANGE)) - F.col("count")
+    one_per_range = ranges.groupBy(RANGE).count().select(RANGE, rows_before.alias("_before"))
     place = F.col("_before") + F.col("_index") + 1
-    return ranges.join(F.broadcast(one_per_range), "_range").select(
-        place.alias("place"), *rows.columns
-    )
+    placed = ranges.join(F.broadcast(one_per_range), RANGE)
+    return placed.select(place.alias("place"), *rows.columns)

@@ -8,15 +8,20 @@ and a one-row summary carries what came before across every cut.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from chartpulse.operators.ranges import RANGE, cut_into_ranges
 from chartpulse.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
 class Lookback:
-    """An aggregate of `value` over the rows before the current one."""
+    """An aggregate of `value` over the rows before the current one.
+
+    `over_frame` is its window function. `over_range` sums up a whole range, given the value and the
+    row's position. `merge` combines the result within a range with that of the ranges before.
+    """
 
     value: Column
     over_frame: Callable[[Column], Column]
@@ -51,7 +56,7 @@ def latest(value: Column) -> Lookback:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows cut into ranges. `order` must tell apart the rows of a key; `keys` may be empty."""
+    """Rows cut into ranges. Rows that tie in `order` come in any order; `keys` may be empty."""
 
     rows: DataFrame
     keys: Sequence[str]
@@ -59,16 +64,14 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
-        # Spark samples to place the cuts, so they are stored before anything relies on them.
-        ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-        return cls(materialize(ranges), keys, order)
+        return cls(materialize(cut_into_ranges(rows, [*keys, *order])), keys, order)
 
     def where(self, condition: Column) -> "Timeline":
         return replace(self, rows=self.rows.where(condition))
 
     def look_back(self, **columns: Lookback) -> "Timeline":
         """Add one column per keyword."""
-        stretch = ["_range", *self.keys]
+        stretch = [RANGE, *self.keys]
         earlier = _before_current(Window.partitionBy(*stretch).orderBy(*self.order))
         near = self.rows.withColumns(
             {name: each.over_frame(each.value).over(earlier) for name, each in columns.items()}
@@ -85,16 +88,16 @@ class Timeline:
     def _carried(self, columns: dict[str, Lookback]) -> DataFrame:
         """For each key that continues from an earlier range, its aggregates up to the cut."""
         position = F.struct(*self.order)
-        summaries = self.rows.groupBy("_range", *self.keys).agg(
+        summaries = self.rows.groupBy(RANGE, *self.keys).agg(
             *[each.over_range(each.value, position).alias(name) for name, each in columns.items()]
         )
-        earlier = _before_current(Window.partitionBy(*self.keys).orderBy("_range"))
+        earlier = _before_current(Window.partitionBy(*self.keys).orderBy(RANGE))
         carried = [
             each.over_frame(F.col(name)).over(earlier).alias(name) for name, each in columns.items()
         ]
         return (
             summaries.select(
-                F.struct("_range", *self.keys).alias("_stretch"),
+                F.struct(RANGE, *self.keys).alias("_stretch"),
                 F.struct(*carried).alias("_carried"),
                 F.count("*").over(earlier).alias("_ranges_before"),
             )
@@ -103,5 +106,30 @@ class Timeline:
         )
 
 
-def _before_current(window):
+def runs(rows: DataFrame, key: str, order: Sequence[str], value: str) -> Timeline:
+    """One row per unbroken run of a non-null `value` in a key's rows, or per piece of a cut run.
+
+    A piece has its number of `rows`, the `start` that the first column of `order` has in its first
+    row, and `is_new`, which is 0 if it continues the piece before and 1 if it opens a run. Only
+    these pieces are stored and looked back on, not the rows.
+    """
+    stretch = Window.partitionBy(RANGE, key).orderBy(*order)
+    changed = _differs(F.col(value), F.lag(value).over(stretch))
+    pieces = (
+        cut_into_ranges(rows, [key, *order])
+        .withColumn("_piece", F.sum(changed).over(stretch))
+        .groupBy(RANGE, key, "_piece", value)
+        .agg(F.min(order[0]).alias("start"), F.count("*").alias("rows"))
+    )
+    timeline = Timeline(materialize(pieces), [key], [RANGE, "_piece"])
+    marked = timeline.look_back(_previous=latest(F.col(value))).rows
+    is_new = _differs(F.col(value), F.col("_previous"))
+    return replace(timeline, rows=marked.withColumn("is_new", is_new).drop("_previous"))
+
+
+def _differs(value: Column, previous: Column) -> Column:
+    return (~value.eqNullSafe(previous)).cast("int")
+
+
+def _before_current(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -6,6 +6,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartpulse.functions.once import computed_once
 from chartpulse.functions.scoring import STANDARD_WEIGHTS, ScoreWeights
 from chartpulse.operators.concordance import descending_pairs
 from chartpulse.plans.extractor.items import STATISTICS, answered_polls, is_bad_item, item_counts
@@ -27,7 +28,7 @@ def _chart_counts(polls: DataFrame) -> DataFrame:
     size = F.array_size("counts").cast("bigint")
     return (
         answered_polls(polls)
-        .select("region_code", F.explode(F.array(as_numbers)).alias("counts"))
+        .select("region_code", computed_once(as_numbers).alias("counts"))
         .where(size >= 2)
         .select(
             "region_code",

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartpulse.functions.dates import lenient_date
+from chartpulse.functions.once import computed_once
 from chartpulse.operators.intervals import blocks_covering, blocks_holding
 from chartpulse.operators.ranking import number_rows
 from chartpulse.plans.dashboard.cards import most_viewed
@@ -59,7 +60,7 @@ def filtered_rows(
     Dates filter only if both ends are given, and platforms only if any is chosen. Choosing `None`
     matches the rows without a platform.
     """
-    rows = history.withColumn("fecha", lenient_date(F.col("upload_date")))
+    rows = history.withColumn("fecha", computed_once(lenient_date(F.col("upload_date"))))
     if platforms:
         platform = F.col("platform")
         named = platform.isin([name for name in platforms if name is not None])

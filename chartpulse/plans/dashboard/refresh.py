@@ -1,6 +1,6 @@
 """Publishing the dashboard's panels as small tables, so that a page view never scans anything."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from chartpulse.plans.dashboard.reports import average_engagement, engagement_per_date, top_videos
 from chartpulse.plans.leaderboard.board import top_entries
 from chartpulse.plans.warehouse.star import DATE, FACTS, VIDEO, Star
-from chartpulse.session import run_together
 from chartpulse.sources.catalog import Catalog
 from chartpulse.sources.tables import read_history, read_table
 
@@ -28,17 +27,10 @@ def panels(board: DataFrame, history: DataFrame, star: Star) -> dict[str, DataFr
     return {name: rows.toDF("label", "amount").select(*typed) for name, rows in shown.items()}
 
 
-def publish_panels(catalog: Catalog, board: DataFrame, history: DataFrame, star: Star) -> DataFrame:
-    """Replace all panels' tables in one release, and return their rows with the panel's name."""
-    tables = panels(board, history, star)
-    with catalog.publish() as draft:
-        run_together(catalog.spark, [partial(draft.replace, *table) for table in tables.items()])
-    named = [draft.read(name).select(F.lit(name).alias("panel"), "*") for name in tables]
-    return reduce(DataFrame.union, named)
-
-
 def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Refresh the live top ten and the four reports in one run."""
+    """Refresh the live top ten and the four reports in one run; a rerun replaces the tables."""
     star = {name: read_table(spark, data_dir, name) for name in (FACTS, VIDEO.table, DATE.table)}
-    board = read_table(spark, data_dir, "board_entries")
-    return publish_panels(Catalog(spark, output), board, read_history(spark, data_dir), star)
+    board, history = read_table(spark, data_dir, "board_entries"), read_history(spark, data_dir)
+    published = Catalog(spark, output).replace_all(panels(board, history, star))
+    named = [rows.select(F.lit(name).alias("panel"), "*") for name, rows in published.items()]
+    return reduce(DataFrame.union, named)

@@ -6,8 +6,6 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartpulse.functions.utc import instant_text, utc_date
-
 HTTP_OK = 200
 HTTP_QUOTA_USED_UP = 403
 ITEMS_REQUESTED = 50
@@ -29,10 +27,8 @@ def answered_polls(polls: DataFrame) -> DataFrame:
 
 def chart_items(polls: DataFrame) -> DataFrame:
     """One row per `item` of every answered poll, with its `chart_position` from 1."""
-    listed = answered_polls(polls).select(
-        "poll_id", "region_code", "fetched_at", F.posexplode("items").alias("chart_position", "item")
-    )
-    return listed.withColumn("chart_position", F.col("chart_position") + 1)
+    listed = answered_polls(polls).select("*", F.posexplode("items").alias("index", "item"))
+    return listed.withColumn("chart_position", F.col("index") + 1).drop("items", "index")
 
 
 def is_bad_item(item: Column) -> Column:
@@ -52,12 +48,16 @@ def item_counts(item: Column) -> dict[str, Column]:
 def normalised_fields(
     item: Column,
     region: Column,
-    seen_at: Column,
+    extraction_date: Column,
     platform: str = DEFAULT_PLATFORM,
     locality: str = DEFAULT_LOCALITY,
 ) -> dict[str, Column]:
-    """The twelve message fields of a good item that was seen on a region's chart."""
-    published_on = F.substring(item["snippet"]["publishedAt"], 1, len("yyyy-MM-dd"))
+    """The twelve message fields of a good item that was seen on a region's chart.
+
+    `extraction_date` is the time of the sighting as ISO-8601 text. It also stands in for a missing
+    time of upload.
+    """
+    published_at = F.coalesce(item["snippet"]["publishedAt"], extraction_date)
     return {
         **item_counts(item),
         "dislike_count": F.lit(0).cast("bigint"),
@@ -66,7 +66,7 @@ def normalised_fields(
         "platform": F.lit(platform),
         "country": region,
         "locality": F.lit(locality),
-        "upload_date": F.coalesce(published_on, utc_date(seen_at).cast("string")),
+        "upload_date": F.substring(published_at, 1, len("yyyy-MM-dd")),
         "duration": F.coalesce(item["contentDetails"]["duration"], F.lit(DEFAULT_DURATION)),
-        "extraction_date": instant_text(seen_at),
+        "extraction_date": extraction_date,
     }

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartpulse.functions.utc import instant_text
 from chartpulse.plans.extractor.items import chart_items, is_bad_item, normalised_fields
 from chartpulse.schemas import MESSAGE_TYPES, TEXT, record
 from chartpulse.session import run_together
@@ -20,9 +21,9 @@ def chart_messages(polls: DataFrame) -> DataFrame:
     """
     item = F.col("item")
     return (
-        chart_items(polls)
+        chart_items(polls.withColumn("seen_at", instant_text("fetched_at")))
         .where(~is_bad_item(item))
-        .withColumns(normalised_fields(item, F.col("region_code"), F.col("fetched_at")))
+        .withColumns(normalised_fields(item, F.col("region_code"), F.col("seen_at")))
         .select(
             F.col("chart_position").cast("bigint").alias("msg_offset"),
             F.col("poll_id").alias("topic_partition"),

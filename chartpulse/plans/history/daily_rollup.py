@@ -16,7 +16,7 @@ PROGRESS_NOTE = "daily_rollup.last_snapshot_id"
 
 
 def _combine(summaries: DataFrame) -> DataFrame:
-    """Merge summaries of the same video and day; their list of countries has one entry per chart."""
+    """Merge summaries of the same video and day; a video's countries are few, one per chart."""
     return summaries.groupBy("id", "event_date").agg(
         F.sum("snapshots").alias("snapshots"),
         F.array_distinct(F.flatten(F.collect_list("countries"))).alias("countries"),
@@ -77,8 +77,10 @@ def read_rollup(catalog: Catalog) -> DataFrame:
     )
 
 
-def history_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_daily_rollup(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Maintain, in increments, a table of one row per video and day for dashboards to read."""
-    catalog = Catalog(spark)
+    catalog = Catalog(spark, output)
     update_rollup(catalog, read_history(spark, data_dir), steps=2)
     return read_rollup(catalog)

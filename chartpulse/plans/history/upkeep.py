@@ -6,16 +6,14 @@ from pyspark.sql import functions as F
 from chartpulse.functions.dates import date_form, lenient_date
 from chartpulse.functions.scoring import engagement_score
 from chartpulse.functions.utc import utc_date
-from chartpulse.operators.keys import missing_from, with_new_ids
+from chartpulse.operators.keys import highest_id, missing_from, with_new_ids
 from chartpulse.operators.picks import first_per_key
 from chartpulse.plans.topic.delivery import RECORD_KEY
-from chartpulse.schemas import ARRIVAL_ORDER, TABLES
+from chartpulse.schemas import ARRIVAL_ORDER, HISTORY, TABLES
 from chartpulse.sources.catalog import Catalog
 from chartpulse.sources.messages import decode_messages
 from chartpulse.sources.tables import read_history, read_topic, table_path
 
-HISTORY = "historical_events"
-
 
 def open_history(catalog: Catalog, stored_dir: str) -> Catalog:
     """Give the catalog a working copy of the stored history, unless it has one."""
@@ -30,10 +28,11 @@ def backfill(catalog: Catalog, topic: DataFrame) -> DataFrame:
     records = first_per_key(identified, RECORD_KEY, ARRIVAL_ORDER)
     with catalog.publish() as draft:
         history = draft.read(HISTORY)
-        # A topic retains only days; the years of history before that are never opened.
+        (taken,) = history.agg(highest_id("snapshot_id")).first()
+        # A topic retains only days; the years of history before that aren't compared.
         recent = history.where(F.col("event_time") >= topic.agg(F.min("event_time")).scalar())
         missed = missing_from(records, recent, RECORD_KEY)
-        return draft.append(HISTORY, with_new_ids(missed, "snapshot_id", taken=[history]))
+        return draft.append(HISTORY, with_new_ids(missed, "snapshot_id", above=taken))
 
 
 def compact(history: DataFrame, catalog: Catalog) -> DataFrame:
@@ -56,20 +55,22 @@ def repair_upload_dates(history: DataFrame, catalog: Catalog) -> DataFrame:
     return catalog.replace("dated_history", repaired)
 
 
-def history_backfill_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_backfill_from_topic(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Replay the retained topic into the history, adding only what the consumer missed."""
-    added = backfill(open_history(Catalog(spark), data_dir), read_topic(spark, data_dir))
+    added = backfill(open_history(Catalog(spark, output), data_dir), read_topic(spark, data_dir))
     shown = [*RECORD_KEY, "title", "platform", "view_count", "like_count", "comment_count"]
     return added.select(*shown, engagement_score().alias("engagement_score"))
 
 
-def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rewrite the history by day, without the copies left by retries and resent messages."""
-    kept = compact(read_history(spark, data_dir), Catalog(spark))
+    kept = compact(read_history(spark, data_dir), Catalog(spark, output))
     return kept.select("snapshot_id", "id", "event_date", "copies")
 
 
-def upload_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def upload_date_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn mixed-format upload dates into real ones, recovering rows that a load would reject."""
-    repaired = repair_upload_dates(read_history(spark, data_dir), Catalog(spark))
+    repaired = repair_upload_dates(read_history(spark, data_dir), Catalog(spark, output))
     return repaired.select("snapshot_id", "fecha", "date_form").distinct()

@@ -28,12 +28,14 @@ class Leaderboard:
     """Each title with its best score in the latest minute in which it was seen.
 
     A later minute wins even with a lower score, and entries never expire. Since entries are
-    compared by minute and then score, batches may come in any order, or twice. `saved_entries` is
-    the path of an earlier board to start from.
+    compared by minute and then score, batches may come in any order, or twice.
     """
 
-    def __init__(self, catalog: Catalog, saved_entries: str | None = None):
+    def __init__(self, catalog: Catalog):
         self._table = UpsertTable(catalog, "leaderboard", ["title"], ["window_start", "score"])
+
+    def create(self, saved_entries: str | None = None) -> None:
+        """Start empty or from the Parquet files of an earlier board, unless the board exists."""
         self._table.create(record(title=TEXT, score=LONG, window_start=INSTANT), saved_entries)
 
     def update(self, scored: DataFrame, clock: str) -> None:
@@ -64,7 +66,8 @@ def rebuild_board(history: DataFrame, saved: DataFrame, catalog: Catalog) -> Dat
     )
     from_board = saved.select("title", F.col("score").alias("saved_score"))
     compared = materialize(from_history.join(from_board, "title", "full"))
-    catalog.replace("board_entries", compared.select("title", F.coalesce(rebuilt, kept).alias("score")))
+    new_board = compared.select("title", F.coalesce(rebuilt, kept).alias("score"))
+    catalog.replace("board_entries", new_board)
     return compared.withColumn("status", status)
 
 
@@ -73,7 +76,7 @@ def leaderboard_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_entries(read_table(spark, data_dir, "board_entries"))
 
 
-def leaderboard_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def leaderboard_rebuild(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the leaderboard from the history after lost writes, with all-time peaks."""
     saved = read_table(spark, data_dir, "board_entries")
-    return rebuild_board(read_history(spark, data_dir), saved, Catalog(spark))
+    return rebuild_board(read_history(spark, data_dir), saved, Catalog(spark, output))

@@ -7,7 +7,7 @@ from chartpulse.functions.scoring import engagement_score
 from chartpulse.functions.utc import hour_number, start_of_hour_number
 from chartpulse.operators.intervals import blocks_covering, blocks_holding
 from chartpulse.operators.ranking import top_per_group
-from chartpulse.operators.timelines import Timeline, latest
+from chartpulse.operators.timelines import runs
 from chartpulse.plans.leaderboard.board import TOP_SIZE, board_order
 from chartpulse.plans.leaderboard.peaks import latest_peak
 from chartpulse.schemas import HISTORY_ORDER
@@ -52,16 +52,14 @@ def shared_titles(history: DataFrame) -> DataFrame:
     # Few titles are shared, so finding them first spares the sort nearly all of the history.
     bearers = titled.groupBy("title").agg(F.count_distinct("id").alias("videos"))
     shared = materialize(bearers.where(F.col("videos") > 1))
-    sightings = Timeline.of(titled.join(shared, "title").distinct(), ["title"], HISTORY_ORDER)
-    return (
-        sightings.look_back(previous_id=latest(F.col("id")))
-        .rows.groupBy("title", "videos")
-        .agg(
-            F.count("*").alias("snapshots"),
-            F.count_if(F.col("id") != F.col("previous_id")).alias("takeovers"),
-            F.max_by("id", F.struct(*HISTORY_ORDER)).alias("last_id"),
-        )
+    sightings = titled.join(shared, "title", "left_semi").distinct()
+    turns = runs(sightings, "title", HISTORY_ORDER, "id")
+    summary = turns.rows.groupBy("title").agg(
+        F.sum("rows").alias("snapshots"),
+        (F.sum("is_new") - 1).alias("takeovers"),
+        F.max_by("id", F.struct(*turns.order)).alias("last_id"),
     )
+    return shared.join(summary, "title")
 
 
 def leaderboard_hourly_replay(spark: SparkSession, data_dir: str) -> DataFrame:

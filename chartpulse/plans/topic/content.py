@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chartpulse.functions.dates import is_invalid_date
 from chartpulse.functions.json_text import is_json_value, json_integer, json_value_types
+from chartpulse.functions.once import computed_once
 from chartpulse.schemas import COUNT_FIELDS, MESSAGE_FIELDS, MESSAGE_KEY, MESSAGE_TYPES, TEXT
 from chartpulse.sources.catalog import Catalog
 from chartpulse.sources.messages import message_field, parsed_message
@@ -37,7 +38,7 @@ def split_messages(topic: DataFrame, catalog: Catalog) -> tuple[DataFrame, DataF
     checked = (
         topic.distinct()
         .withColumn("message", parsed_message())
-        .withColumn("reason", _rejection_reason(message))
+        .withColumn("reason", computed_once(_rejection_reason(message)))
         .withColumns({n: F.when(accepted, message_field(message, n)) for n in MESSAGE_FIELDS})
         .withColumn("value", F.when(~accepted, F.col("value")))
         .withColumn("verdict", F.when(accepted, "accepted").otherwise("rejected"))
@@ -84,9 +85,9 @@ def schema_drift(topic: DataFrame) -> DataFrame:
     )
 
 
-def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the topic into sound and bad messages, and list the bad ones with their reason."""
-    _, rejected = split_messages(read_topic(spark, data_dir), Catalog(spark))
+    _, rejected = split_messages(read_topic(spark, data_dir), Catalog(spark, output))
     size = F.octet_length("value").cast("bigint")
     return rejected.select(*MESSAGE_KEY, "reason", size.alias("value_bytes"))
 

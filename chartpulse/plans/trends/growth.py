@@ -92,16 +92,16 @@ def falling_views(history: DataFrame) -> DataFrame:
     A fall is 'minor' if it is at most a hundredth of that earlier peak.
     """
     views, peak = F.col("view_count"), F.col("earlier_peak")
-    counts = history.where(F.col("id").isNotNull()).select("id", *HISTORY_ORDER, views).distinct()
+    counts = history.where(F.col("id").isNotNull()).select("id", *HISTORY_ORDER, views)
     marked = Timeline.of(counts, ["id"], HISTORY_ORDER).look_back(earlier_peak=highest(views))
     kind = (
         F.when(views == 0, "zeroed")
         .when(peak - views <= floor_div(peak, 100), "minor")
         .otherwise("major")
     )
-    return marked.rows.where(views < peak).select(
-        "snapshot_id", "id", views, peak, (peak - views).alias("shortfall"), kind.alias("kind")
-    )
+    # A copy can't raise the peak above itself, so copies only need removing from the few falls.
+    falls = marked.rows.where(views < peak).select("snapshot_id", "id", views, peak).distinct()
+    return falls.withColumns({"shortfall": peak - views, "kind": kind})
 
 
 def engagement_velocity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,10 +96,12 @@ def frequent_videos(history: DataFrame, share: float = 0.001, error: float = 0.0
     )
 
 
-def approx_distinct_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_videos(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Estimate how many different videos trended per country, daily and over the trailing week."""
     sketches = daily_video_sketches(read_history(spark, data_dir))
-    return daily_and_weekly_videos(Catalog(spark).replace("video_sketches", sketches))
+    return daily_and_weekly_videos(Catalog(spark, output).replace("video_sketches", sketches))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,12 +81,12 @@ def repair_star(star: Star, target: Catalog) -> DataFrame:
         .when(F.struct(*FOREIGN_KEYS) != F.col("stored_keys"), "repointed")
         .otherwise("kept")
     )
-    judged = materialize(_with_keeper(facts, FOREIGN_KEYS, "id_fact").withColumn("outcome", outcome))
+    compared = _with_keeper(facts, FOREIGN_KEYS, "id_fact")
+    judged = materialize(compared.withColumn("outcome", outcome))
     sound = F.col("outcome").isin("kept", "repointed")
     outputs[FACTS] = judged.where(sound).select(*star[FACTS].columns)
     outputs[FACT_QUARANTINE] = judged.where(~sound).drop("copies")
-    with target.publish() as draft:
-        run_together(target.spark, [partial(draft.replace, *output) for output in outputs.items()])
+    target.replace_all(outputs)
     return judged.select("id_fact", *FOREIGN_KEYS, "outcome")
 
 
@@ -114,9 +114,11 @@ def warehouse_orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphan_facts(stored_star(spark, data_dir))
 
 
-def warehouse_constraint_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_constraint_repair(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write a copy of the stored star without doubled rows and orphaned facts."""
-    return repair_star(stored_star(spark, data_dir), Catalog(spark))
+    return repair_star(stored_star(spark, data_dir), Catalog(spark, output))
 
 
 def unmatched_history_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Loading sightings into the star. Stored rows never change, so a load can always be repeated."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chartpulse.functions.dates import is_invalid_date, strict_date
 from chartpulse.functions.scoring import engagement_score
-from chartpulse.operators.keys import missing_from, with_new_ids
+from chartpulse.operators.keys import highest_id, missing_from, with_new_ids
 from chartpulse.operators.picks import first_per_key
 from chartpulse.plans.warehouse.star import (
     COUNTERS,
@@ -30,7 +30,7 @@ from chartpulse.schemas import HISTORY_ORDER
 from chartpulse.session import run_together
 from chartpulse.sources.catalog import Catalog, Draft, Release
 from chartpulse.sources.tables import read_history
-from chartpulse.sources.workspace import materialize
+from chartpulse.sources.workspace import scratch
 
 DATE_QUARANTINE = "invalid_upload_dates"
 
@@ -39,34 +39,45 @@ class InvalidUploadDate(ValueError):
     """A strict load met an upload date that isn't a real date written yyyy-MM-dd."""
 
 
-class LoadInterrupted(RuntimeError):
-    """Raised on purpose by the recovery drill."""
-
-
 def _sightings(events: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Events in the star's terms. Both structs sort by `order`."""
+    """Events in the star's terms. `video` and `counters` sort by `order`."""
+    upload_date = F.col("upload_date")
     return events.select(
         F.col("id").alias("youtube_id"),
-        strict_date(F.col("upload_date")).alias("fecha"),
+        strict_date(upload_date).alias("fecha"),
         F.col("platform").alias("nombre"),
+        F.when(is_invalid_date(upload_date), F.struct(*events.columns)).alias("rejected"),
         F.struct(*order, "title", "country", "duration").alias("video"),
         F.struct(*order, *COUNTERS).alias("counters"),
     )
 
 
 def condense(
-    events: DataFrame, order: Sequence[str], counters: Callable[[str], Column] = F.min
+    events: DataFrame,
+    order: Sequence[str],
+    counters: Callable[[str], Column] = F.min,
+    keep_rejected: bool = False,
 ) -> DataFrame:
-    """Reduce the events, in one pass, to all that the four tables need of them.
+    """Reduce the events, in one pass, to all that a load needs of them.
 
     That is a row per video, date and platform, nulls included, with the first attributes and the
-    first (`F.min`) or the latest (`F.max`) counters.
+    first (`F.min`) or the latest (`F.max`) counters. With `keep_rejected`, each distinct event with
+    an invalid upload date keeps a row of its own, and is in the column `rejected`.
     """
-    return materialize(
-        _sightings(events, order)
-        .groupBy(*NATURAL_KEYS)
-        .agg(F.min("video").alias("video"), counters("counters").alias("counters"))
-    )
+    keys = [*NATURAL_KEYS, "rejected"] if keep_rejected else NATURAL_KEYS
+    groups = _sightings(events, order).groupBy(*keys)
+    return groups.agg(F.min("video").alias("video"), counters("counters").alias("counters"))
+
+
+def highest_ids(release: Release) -> Mapping[str, int]:
+    """Per id column of the star, the highest value that any row holds or refers to.
+
+    New ids avoid even those that facts merely point to, or an orphan would gain a false parent.
+    """
+    tables = [release.read(name) for name in STAR_TABLES if name in release.tables]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    columns = [name for name in (*FOREIGN_KEYS, "id_fact") if name in rows.columns]
+    return rows.agg(*[highest_id(name).alias(name) for name in columns]).first().asDict()
 
 
 def _members(dimension: Dimension, sightings: DataFrame) -> DataFrame:
@@ -82,19 +93,18 @@ def _members(dimension: Dimension, sightings: DataFrame) -> DataFrame:
     return values
 
 
-def add_members(draft: Draft, dimension: Dimension, sightings: DataFrame) -> DataFrame:
-    """Append the natural keys that a dimension lacks, and return the new rows.
-
-    Their ids also avoid those that facts point to, or an orphaned fact would gain a false parent.
-    """
-    stored = draft.read(dimension.table)
+def add_members(
+    draft: Draft, dimension: Dimension, sightings: DataFrame, taken: Mapping[str, int]
+) -> DataFrame:
+    """Append the natural keys that a dimension lacks, and return the new rows."""
+    stored, id_column = draft.read(dimension.table), dimension.id_column
     new = missing_from(_members(dimension, sightings), stored, [dimension.natural_key])
-    taken = [stored, draft.read(FACTS)] if FACTS in draft.tables else [stored]
-    return draft.append(dimension.table, with_new_ids(new, dimension.id_column, taken))
+    return draft.append(dimension.table, with_new_ids(new, id_column, above=taken[id_column]))
 
 
-def add_all_members(draft: Draft, sightings: DataFrame) -> None:
-    run_together(draft.spark, [partial(add_members, draft, each, sightings) for each in DIMENSIONS])
+def add_all_members(draft: Draft, sightings: DataFrame, taken: Mapping[str, int]) -> None:
+    steps = [partial(add_members, draft, dimension, sightings, taken) for dimension in DIMENSIONS]
+    run_together(draft.spark, steps)
 
 
 def resolve_facts(release: Release, sightings: DataFrame) -> DataFrame:
@@ -110,24 +120,20 @@ def resolve_facts(release: Release, sightings: DataFrame) -> DataFrame:
     return facts.withColumn("engagement_score", engagement_score())
 
 
-def _add_facts(draft: Draft, sightings: DataFrame) -> DataFrame:
-    stored = draft.read(FACTS)
-    new = missing_from(resolve_facts(draft, sightings), stored, FOREIGN_KEYS)
-    return draft.append(FACTS, with_new_ids(new, "id_fact", taken=[stored]))
-
-
-def _invalidly_dated(events: DataFrame) -> DataFrame:
-    return events.where(is_invalid_date(F.col("upload_date")))
+def _add_facts(draft: Draft, sightings: DataFrame, taken: Mapping[str, int]) -> DataFrame:
+    new = missing_from(resolve_facts(draft, sightings), draft.read(FACTS), FOREIGN_KEYS)
+    return draft.append(FACTS, with_new_ids(new, "id_fact", above=taken["id_fact"]))
 
 
 def _require_valid_dates(events: DataFrame) -> None:
-    if example := _invalidly_dated(events).select("upload_date").first():
+    invalid = events.select("upload_date").where(is_invalid_date(F.col("upload_date")))
+    if example := invalid.first():
         raise InvalidUploadDate(f"{example.upload_date!r} is not a date written yyyy-MM-dd")
 
 
-def _quarantine(draft: Draft, events: DataFrame, order: Sequence[str]) -> None:
-    draft.create(DATE_QUARANTINE, events.schema)
-    rejected = _invalidly_dated(events).distinct()
+def _quarantine(draft: Draft, sightings: DataFrame, order: Sequence[str]) -> None:
+    rejected = sightings.where(F.col("rejected").isNotNull()).select("rejected.*")
+    draft.create(DATE_QUARANTINE, rejected.schema)
     draft.append(DATE_QUARANTINE, missing_from(rejected, draft.read(DATE_QUARANTINE), order))
 
 
@@ -145,13 +151,20 @@ def load_star(
     """
     if strict:
         _require_valid_dates(events)
-    with star.publish() as draft:
-        sightings, _ = run_together(
-            star.spark, [partial(condense, events, order), partial(_quarantine, draft, events, order)]
+    spark, condensed = star.spark, condense(events, order, keep_rejected=True)
+    with star.publish() as draft, scratch(spark) as store:
+        sightings, taken = run_together(
+            spark, [lambda: store(condensed), lambda: highest_ids(draft)]
+        )
+        run_together(
+            spark,
+            [
+                lambda: add_all_members(draft, sightings, taken),
+                lambda: _quarantine(draft, sightings, order),
+            ],
         )
-        add_all_members(draft, sightings)
         after_dimensions()
-        added = _add_facts(draft, sightings)
+        added = _add_facts(draft, sightings, taken)
         for name in (*STAR_TABLES, DATE_QUARANTINE):
             draft.merge_small_parts(name)
     return added
@@ -164,69 +177,53 @@ def load_dimension(
     if strict:
         _require_valid_dates(history)
     with star.publish() as draft:
-        added = add_members(draft, dimension, _sightings(history, HISTORY_ORDER))
+        sightings = _sightings(history, HISTORY_ORDER)
+        added = add_members(draft, dimension, sightings, highest_ids(draft))
     key = dimension.natural_key
     return added.select(key, *[name for name in added.columns if name != key])
 
 
 def _load_stored_dimension(
-    spark: SparkSession, data_dir: str, dimension: Dimension, strict: bool = False
+    catalog: Catalog, data_dir: str, dimension: Dimension, strict: bool = False
 ) -> DataFrame:
-    star = open_star(Catalog(spark), data_dir, tables=[dimension.table])
-    return load_dimension(star, dimension, read_history(spark, data_dir), strict)
+    star = open_star(catalog, data_dir, tables=[dimension.table])
+    return load_dimension(star, dimension, read_history(catalog.spark, data_dir), strict)
 
 
-def dim_video_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_video_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the history's unknown videos to their dimension, as they were first sighted."""
-    return _load_stored_dimension(spark, data_dir, VIDEO)
+    return _load_stored_dimension(Catalog(spark, output), data_dir, VIDEO)
 
 
-def dim_date_load(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def dim_date_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Add the history's new upload dates to the date dimension, with day, month and year."""
-    return _load_stored_dimension(spark, data_dir, DATE, strict)
+    return _load_stored_dimension(Catalog(spark, output), data_dir, DATE, strict)
 
 
-def dim_platform_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_platform_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the history's new platforms to the platform dimension."""
-    return _load_stored_dimension(spark, data_dir, PLATFORM)
+    return _load_stored_dimension(Catalog(spark, output), data_dir, PLATFORM)
 
 
-def warehouse_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_initial_load(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Build a star from the history alone, and return every fact with its attributes."""
-    star = open_star(Catalog(spark))
-    facts = load_star(star, read_history(spark, data_dir))
+    catalog = open_star(Catalog(spark, output))
+    load_star(catalog, read_history(spark, data_dir))
+    star = published_star(catalog)
     attributes = ["title", "country", "duration", "dia", "mes", "anio"]
-    described = with_dimensions(facts, published_star(star))
+    described = with_dimensions(star[FACTS], star)
     return described.select(*NATURAL_KEYS, "id_fact", *attributes, *MEASURES)
 
 
-def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_incremental_load(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Add the history's new videos, dates, platforms and facts to the stored star."""
-    star = open_star(Catalog(spark), data_dir)
-    added = load_star(star, read_history(spark, data_dir))
-    described = with_dimensions(added, published_star(star))
+    catalog = open_star(Catalog(spark, output), data_dir)
+    added = load_star(catalog, read_history(spark, data_dir))
+    described = with_dimensions(added, published_star(catalog))
     return described.select(*NATURAL_KEYS, "id_fact", "title", *MEASURES)
-
-
-def warehouse_load_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A drill: interrupt a load, retry it and repeat it, counting the rows that readers see."""
-
-    def interrupt() -> None:
-        raise LoadInterrupted("stopped between the dimensions and the facts")
-
-    star, history = open_star(Catalog(spark), data_dir), read_history(spark, data_dir)
-    seen = {"rows_before": published_star(star)}
-    try:
-        load_star(star, history, after_dimensions=interrupt)
-    except LoadInterrupted:
-        seen["rows_after_failure"] = published_star(star)
-    for moment in ("rows_after_load", "rows_after_rerun"):
-        load_star(star, history)
-        seen[moment] = published_star(star)
-
-    def row_counts(name: str) -> DataFrame:
-        marks = [tables[name].select(F.lit(moment).alias("at")) for moment, tables in seen.items()]
-        counts = [F.count_if(F.col("at") == moment).alias(moment) for moment in seen]
-        return reduce(DataFrame.union, marks).agg(F.lit(name).alias("table_name"), *counts)
-
-    return reduce(DataFrame.union, map(row_counts, STAR_TABLES))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from chartpulse.functions.durations import duration_seconds
 from chartpulse.operators.keys import missing_from, with_new_ids
-from chartpulse.operators.timelines import Timeline, latest, total
+from chartpulse.operators.timelines import runs, total
 from chartpulse.plans.extractor.items import chart_items
-from chartpulse.plans.warehouse.load import add_all_members, condense, resolve_facts
+from chartpulse.plans.warehouse.load import add_all_members, condense, highest_ids, resolve_facts
 from chartpulse.plans.warehouse.star import (
     FACTS,
     FOREIGN_KEYS,
@@ -19,7 +19,7 @@ from chartpulse.plans.warehouse.star import (
 from chartpulse.schemas import HISTORY_ORDER
 from chartpulse.sources.catalog import Catalog
 from chartpulse.sources.tables import read_history, read_polls
-from chartpulse.sources.workspace import materialize
+from chartpulse.sources.workspace import materialize, scratch
 
 
 def merge_latest_facts(star: Catalog, history: DataFrame) -> DataFrame:
@@ -27,16 +27,17 @@ def merge_latest_facts(star: Catalog, history: DataFrame) -> DataFrame:
 
     `stored_id` and `old_score` tell what was overwritten, and are null for an insert.
     """
-    with star.publish() as draft:
-        sightings = condense(history, HISTORY_ORDER, counters=F.max)
-        add_all_members(draft, sightings)
+    with star.publish() as draft, scratch(star.spark) as store:
+        sightings = store(condense(history, HISTORY_ORDER, counters=F.max))
+        taken = highest_ids(draft)
+        add_all_members(draft, sightings, taken)
         incoming, stored = materialize(resolve_facts(draft, sightings)), draft.read(FACTS)
         updates = incoming.select(*FOREIGN_KEYS, F.struct(*NATURAL_KEYS, *MEASURES).alias("new"))
         matched, new = stored.join(updates, list(FOREIGN_KEYS), "left"), F.col("new")
         merged = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in MEASURES}
         inserted = missing_from(incoming, stored, FOREIGN_KEYS)
         draft.replace(FACTS, matched.withColumns(merged).select(*stored.columns))
-        draft.append(FACTS, with_new_ids(inserted, "id_fact", taken=[stored]))
+        draft.append(FACTS, with_new_ids(inserted, "id_fact", above=taken["id_fact"]))
     overwritten = matched.where(new.isNotNull()).select(
         "new.*", F.col("id_fact").alias("stored_id"), F.col("engagement_score").alias("old_score")
     )
@@ -72,16 +73,11 @@ def backfill_durations(star: Catalog, polls: DataFrame) -> DataFrame:
 def title_versions(history: DataFrame) -> DataFrame:
     """Each unbroken run of one title in a video's history, numbered and with its period."""
     titled = history.select("id", "title", *HISTORY_ORDER).dropna(subset=["id", "title"]).distinct()
-    edited = (~F.col("title").eqNullSafe(F.col("previous_title"))).cast("int")
-    numbered = (
-        Timeline.of(titled, ["id"], HISTORY_ORDER)
-        .look_back(previous_title=latest(F.col("title")))
-        .look_back(earlier_versions=total(edited))
-        .rows.withColumn("version_no", F.col("earlier_versions") + edited)
-    )
+    pieces = runs(titled, "id", HISTORY_ORDER, "title").look_back(earlier=total(F.col("is_new")))
+    version_no = (F.col("earlier") + F.col("is_new")).alias("version_no")
     versions = materialize(
-        numbered.groupBy("id", "version_no", "title").agg(
-            F.min("event_time").alias("valid_from"), F.count("*").alias("snapshots")
+        pieces.rows.groupBy("id", version_no, "title").agg(
+            F.min("start").alias("valid_from"), F.sum("rows").alias("snapshots")
         )
     )
     endings = versions.select(
@@ -92,17 +88,25 @@ def title_versions(history: DataFrame) -> DataFrame:
     )
 
 
-def fact_latest_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_latest_snapshot_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Upsert the stored facts so that they show each video's latest counters, not its first."""
-    return merge_latest_facts(open_star(Catalog(spark), data_dir), read_history(spark, data_dir))
+    star = open_star(Catalog(spark, output), data_dir)
+    return merge_latest_facts(star, read_history(spark, data_dir))
 
 
-def dim_video_duration_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_video_duration_backfill(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Fill the stored videos' missing durations from the chart responses."""
-    star = open_star(Catalog(spark), data_dir, tables=[VIDEO.table])
+    star = open_star(Catalog(spark, output), data_dir, tables=[VIDEO.table])
     return backfill_durations(star, read_polls(spark, data_dir))
 
 
-def video_title_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def video_title_versions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep the title edits that the video dimension ignores, as a dimension of versions."""
-    return Catalog(spark).replace("dim_video_title", title_versions(read_history(spark, data_dir)))
+    versions = title_versions(read_history(spark, data_dir))
+    return Catalog(spark, output).replace("dim_video_title", versions)

@@ -56,6 +56,8 @@ ARRIVAL_ORDER = ("arrived_at", *MESSAGE_KEY)
 SENDING_ORDER = ("event_time", *MESSAGE_KEY)
 HISTORY_ORDER = ("event_time", "snapshot_id")
 
+HISTORY = "historical_events"
+
 TABLES = {
     "chart_polls": record(
         poll_id=LONG,
@@ -73,7 +75,7 @@ TABLES = {
         arrived_at=INSTANT,
         value=BinaryType(),
     ),
-    "historical_events": record(snapshot_id=LONG, **MESSAGE_TYPES, event_time=INSTANT),
+    HISTORY: record(snapshot_id=LONG, **MESSAGE_TYPES, event_time=INSTANT),
     "dim_video": record(id_video=LONG, youtube_id=TEXT, title=TEXT, country=TEXT, duration=LONG),
     "dim_fecha": record(id_fecha=LONG, fecha=DATE, dia=INT, mes=INT, anio=INT),
     "dim_plataforma": record(id_plataforma=LONG, nombre=TEXT),

@@ -7,14 +7,16 @@ release file then lists the folders that make up every table:
     <root>/<table>/write=<id>/[<column>=<value>/]part-*.parquet
 
 Creating that file is the commit. A job that dies earlier leaves only folders that nothing lists.
+A catalog is meant for one writing job at a time, and any number of readers.
 """
 
 import json
 import time
 from collections import defaultdict, deque
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from itertools import accumulate
 from uuid import uuid4
 
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chartpulse.session import run_together
 from chartpulse.sources.folders import Folder
 from chartpulse.sources.workspace import new_workspace
 
@@ -32,6 +35,10 @@ class PublishConflict(RuntimeError):
     """Another job published first. Nothing of this one is visible, and it is safe to run again."""
 
 
+class MissingTable(LookupError):
+    """No job has published a table of that name yet."""
+
+
 @dataclass
 class Table:
     """A release's entry for one table: files it started from, and folders written since."""
@@ -62,6 +69,8 @@ class Release:
 
     def read(self, name: str, divisions: Collection[str] | None = None) -> DataFrame:
         """A table's rows; with `divisions`, only the folders of those values are even listed."""
+        if name not in self.tables:
+            raise MissingTable(f"{self.folder.path} has no table {name} yet")
         table = self.tables[name]
         parts = [p for p in table.parts if divisions is None or _division_of(p) in divisions]
         if not table.base:
@@ -139,8 +148,8 @@ class Draft(Release):
     def _write(self, name: str, rows: DataFrame) -> list[str]:
         table = self.tables[name]
         target = f"{name}/write=w{uuid4().hex}"
-        columns = StructType.fromJson(table.schema).names
-        rows.select(*columns).write.parquet(self.folder.path_of(target), partitionBy=table.divided_by)
+        writer = rows.select(*StructType.fromJson(table.schema).names).write
+        writer.parquet(self.folder.path_of(target), partitionBy=table.divided_by)
         if table.divided_by:
             parts = [f"{target}/{division}" for division in self.folder.names_in(target)]
         else:
@@ -174,6 +183,12 @@ class Catalog:
         with self.publish() as draft:
             return draft.replace(name, rows, divided_by)
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Publish several whole tables at once, and return them as they were written."""
+        with self.publish() as draft:
+            writes = [partial(draft.replace, name, rows) for name, rows in tables.items()]
+            return dict(zip(tables, run_together(self.spark, writes)))
+
     @contextmanager
     def publish(self) -> Iterator[Draft]:
         """Prepare changes in a block; they become visible together if it ends without an error."""

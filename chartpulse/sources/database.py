@@ -13,7 +13,7 @@ from chartpulse.sources.workspace import new_workspace
 
 log = logging.getLogger(__name__)
 
-URL_SETTING = "spark.chartpulse.database.url"
+SETTINGS_PREFIX = "spark.chartpulse.database."
 APPEND_ATTEMPTS = 4
 
 
@@ -27,12 +27,22 @@ class Database:
     rows_per_trip: int = 10_000
 
 
+def configured_database(spark: SparkSession) -> Database | None:
+    """The database of the settings `spark.chartpulse.database.url`, `.user`, `.password` etc."""
+    options = {
+        key.removeprefix(SETTINGS_PREFIX): value
+        for key, value in spark.conf.getAll.items()
+        if key.startswith(SETTINGS_PREFIX)
+    }
+    return Database(options.pop("url"), options) if "url" in options else None
+
+
 def default_database(spark: SparkSession) -> Database:
     """The database that the session names; for a local session, otherwise a new embedded one."""
-    if url := spark.conf.get(URL_SETTING, None):
-        return Database(url)
+    if database := configured_database(spark):
+        return database
     if not is_local(spark):
-        raise RuntimeError(f"set {URL_SETTING}: executors can't reach an embedded database")
+        raise RuntimeError(f"set {SETTINGS_PREFIX}url: executors can't reach an embedded database")
     folder = new_workspace(spark, "database").removeprefix("file:")
     spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}.log")
     return Database(f"jdbc:derby:{folder};create=true", max_connections=4)
@@ -84,8 +94,8 @@ class DatabaseTable:
         return self._read_in_parallel(low or 0, high or 0)
 
     def _options(self) -> dict[str, str]:
-        rows = str(self.database.rows_per_trip)
-        return {"url": self.database.url, "fetchsize": rows, "batchsize": rows, **self.database.options}
+        trips = dict.fromkeys(["fetchsize", "batchsize"], str(self.database.rows_per_trip))
+        return {"url": self.database.url, **trips, **self.database.options}
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self._options())

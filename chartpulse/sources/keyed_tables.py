@@ -2,18 +2,24 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import inf
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from chartpulse.functions.utc import hour_label
-from chartpulse.operators.keys import missing_from
+from chartpulse.functions.utc import utc_date
+from chartpulse.operators.keys import missing_from, with_new_ids
 from chartpulse.operators.picks import last_per_key
-from chartpulse.schemas import LONG, TEXT
-from chartpulse.sources.catalog import Catalog, Release
+from chartpulse.schemas import DATE, LONG
+from chartpulse.sources.catalog import Catalog, Draft, Release
 from chartpulse.sources.workspace import cached
 
+# Each insert numbers its rows in a block of its own, so none has to look for the highest number.
+SERIALS_PER_INSERT = 10**11
+
+_DAY = "utc_date"
+
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -50,41 +56,66 @@ class InsertOnceTable:
 
     The table is its own memory of what was inserted, so no streaming state has to hold the keys.
     If all rows with one key agree in the timestamp `clock`, name it: the table is then divided by
-    hour, and an insert looks only at the stretch of time that its rows span.
+    day, and an insert looks only at the stretch of time that its rows span. `serial` names a
+    column to add that numbers the rows, with gaps, in the order in which they were stored.
     """
 
     catalog: Catalog
     name: str
     keys: Sequence[str]
     clock: str | None = None
+    serial: str | None = None
 
     def create(self, schema: StructType) -> None:
+        fields = [StructField(self.serial, LONG), *schema] if self.serial else [*schema]
         with self.catalog.publish() as draft:
             if self.clock:
-                by_hour = StructType([*schema, StructField("utc_hour", TEXT)])
-                draft.create(self.name, by_hour, divided_by="utc_hour")
+                draft.create(self.name, StructType(fields).add(_DAY, DATE), divided_by=_DAY)
             else:
-                draft.create(self.name, schema)
+                draft.create(self.name, StructType(fields))
 
     def insert(
         self, rows: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> None:
         """Insert rows whose keys differ from each other; `finish` is applied to the new ones."""
         with cached(rows), self.catalog.publish() as draft:
-            new = finish(missing_from(rows, self._stored_near(draft, rows), self.keys, probe=True))
+            new = finish(missing_from(rows, self._rivals(draft, rows), self.keys, probe=True))
+            if self.serial:
+                new = with_new_ids(new, self.serial, above=draft.number * SERIALS_PER_INSERT)
             if self.clock:
-                new = new.withColumn("utc_hour", hour_label(self.clock)).hint("rebalance", "utc_hour")
+                new = new.withColumn(_DAY, utc_date(self.clock))
             draft.append(self.name, new)
             draft.merge_small_parts(self.name)
 
     def read(self) -> DataFrame:
-        return self.catalog.read(self.name).drop("utc_hour")
+        return self.catalog.read(self.name).drop(_DAY)
 
-    def _stored_near(self, release: Release, rows: DataFrame) -> DataFrame:
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows in the stretch of `clock` that `rows` span."""
+        return self._read_span(self.catalog.current(), self._span(rows))
+
+    def _rivals(self, draft: Draft, rows: DataFrame) -> DataFrame:
+        """The stored rows that could have the key of one of `rows`."""
         if not self.clock:
-            return release.read(self.name)
-        hours, earliest = rows.agg(
-            F.collect_set(hour_label(self.clock)), F.min(F.unix_micros(self.clock))
+            return draft.read(self.name)
+        span, note = self._span(rows), f"{self.name}.latest"
+        stored_until = draft.notes.get(note, -inf)
+        if span.days:
+            draft.notes[note] = max(stored_until, span.latest)
+        # A stream that runs in order brings only newer rows, and then nothing is read at all.
+        if not span.days or span.earliest > stored_until:
+            return draft.read(self.name, divisions=())
+        return self._read_span(draft, span)
+
+    def _span(self, rows: DataFrame) -> Row:
+        micros = F.unix_micros(self.clock)
+        return rows.agg(
+            F.collect_set(utc_date(self.clock).cast("string")).alias("days"),
+            F.zeroifnull(F.min(micros)).alias("earliest"),
+            F.zeroifnull(F.max(micros)).alias("latest"),
         ).first()
-        since = F.timestamp_micros(F.lit(earliest).cast(LONG))
-        return release.read(self.name, divisions=set(hours)).where(F.col(self.clock) >= since)
+
+    def _read_span(self, release: Release, span: Row) -> DataFrame:
+        ends = [F.timestamp_micros(F.lit(micros)) for micros in (span.earliest, span.latest)]
+        of_those_days = release.read(self.name, divisions=set(span.days))
+        return of_those_days.where(F.col(self.clock).between(*ends)).drop(_DAY)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from chartpulse.schemas import TABLES
+from chartpulse.schemas import HISTORY, TABLES
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
@@ -20,7 +20,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "historical_events")
+    return read_table(spark, data_dir, HISTORY)
 
 
 def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,4 +46,5 @@ def stream_table(
 ) -> DataFrame:
     """Follow a table's files as they land."""
     # A file stream refuses the path of a single file, but takes a glob that matches only it.
-    return file_stream(spark, TABLES[table], max_files).parquet(table_path(data_dir, f"{{{table}}}"))
+    only_that_table = table_path(data_dir, f"{{{table}}}")
+    return file_stream(spark, TABLES[table], max_files).parquet(only_that_table)

@@ -1,13 +1,14 @@
 """Working folders and intermediate tables, kept where every executor can reach them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartpulse.session import is_local
+from chartpulse.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -35,7 +36,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result is computed once, survives the loss of any executor, and has a measured size, so
     Spark broadcasts it in a join only if it really is small.
     """
-    path = new_workspace(rows.sparkSession, "step")
+    return _write_and_read(rows, new_workspace(rows.sparkSession, "step"))
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` whose tables last for the length of a block, for jobs that run on and on."""
+    parent, _, name = new_workspace(spark, "scratch").rpartition("/")
+    try:
+        yield lambda rows: _write_and_read(rows, f"{parent}/{name}/{uuid4().hex}")
+    finally:
+        Folder(spark, parent).remove(name)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -43,6 +57,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Lost blocks are recomputed."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

@@ -22,11 +22,15 @@ class LeaderboardUpsert(TableJob):
         self, spark: SparkSession, folder: str | None = None, saved_entries: str | None = None
     ):
         super().__init__(spark, folder)
-        self.board = Leaderboard(self.catalog, saved_entries)
+        self.board = Leaderboard(self.catalog)
+        self.saved_entries = saved_entries
 
     def plan(self, source: DataFrame) -> DataFrame:
         return score_messages(source, ["title"]).select("title", "arrived_at", "engagement_score")
 
+    def create_tables(self, planned: DataFrame) -> None:
+        self.board.create(self.saved_entries)
+
     def store(self, batch: DataFrame) -> None:
         self.board.update(batch, clock="arrived_at")
 

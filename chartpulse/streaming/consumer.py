@@ -1,32 +1,35 @@
-"""The whole consumer, and the two ways through the system from end to end."""
+"""The whole consumer: the history and the leaderboard, fed from one topic."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartpulse.plans.dashboard.reports import engagement_per_date
-from chartpulse.plans.leaderboard.board import top_entries
-from chartpulse.plans.warehouse.load import load_star
-from chartpulse.plans.warehouse.star import DATE, FACTS, open_star, published_star
-from chartpulse.schemas import SENDING_ORDER
-from chartpulse.sources.catalog import Catalog
-from chartpulse.sources.tables import read_topic, stream_table
-from chartpulse.sources.topic import FolderTopic, stamp_with_wall_clock
+from chartpulse.sources.database import Database
+from chartpulse.sources.tables import read_topic
+from chartpulse.sources.topic import stamp_with_wall_clock
 from chartpulse.sources.workspace import new_workspace
 from chartpulse.streaming.boards import LeaderboardUpsert
 from chartpulse.streaming.history import HistoryAppend
-from chartpulse.streaming.ingest import ChartPublisher, ItemQuarantine
 from chartpulse.streaming.replay import replay
 from chartpulse.streaming.runner import StreamJob, run_jobs
 
 
 class Consumer:
-    """History and leaderboard: two queries on one topic, each with its own saved progress."""
+    """History and leaderboard: two queries on one topic, each with its own saved progress.
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, saved_board: str | None = None):
+    `saved_board` is the path of a board to start from; `database` gets a copy of the history.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        saved_board: str | None = None,
+        database: Database | None = None,
+    ):
         folder = folder or new_workspace(spark, "consumer")
-        self.history = HistoryAppend(spark, f"{folder}/history")
+        self.history = HistoryAppend(spark, f"{folder}/history", database)
         self.board = LeaderboardUpsert(spark, f"{folder}/leaderboard", saved_board)
         self.jobs: Sequence[StreamJob] = (self.history, self.board)
 
@@ -36,39 +39,17 @@ class Consumer:
 
     def title_summary(self) -> DataFrame:
         """Both outputs side by side: each title's rows and total score, and its board score."""
-        totals = self.history.read().groupBy("title").agg(
-            F.count("*").alias("history_rows"), F.sum("engagement_score").alias("total_score")
+        totals = (
+            self.history.read()
+            .groupBy("title")
+            .agg(F.count("*").alias("history_rows"), F.sum("engagement_score").alias("total_score"))
         )
         board = self.board.read().select("title", F.col("score").alias("board_score"))
         return totals.join(board, "title", "left")
 
 
-def run_live_path(polls: DataFrame, folder: str) -> DataFrame:
-    """Take a stream of polls through a topic folder to the board, and return the board's top."""
-    spark, topic = polls.sparkSession, FolderTopic(f"{folder}/topic")
-    publisher = ChartPublisher(spark, topic, f"{folder}/publisher")
-    run_jobs([(publisher, polls), (ItemQuarantine(spark, f"{folder}/bad_items"), polls)])
-    board = LeaderboardUpsert(spark, f"{folder}/leaderboard")
-    run_jobs([(board, topic.subscribe(spark))])
-    return top_entries(board.read())
-
-
-def run_historical_path(topic: DataFrame, folder: str) -> DataFrame:
-    """Take a topic stream through the history into a star, and report engagement per date.
-
-    The load starts only when the history has caught up. A rerun adds whatever is new since.
-    """
-    spark = topic.sparkSession
-    history = HistoryAppend(spark, f"{folder}/history")
-    run_jobs([(history, topic)])
-    warehouse = open_star(Catalog(spark, f"{folder}/warehouse"))
-    load_star(warehouse, history.read(), order=SENDING_ORDER)
-    star = published_star(warehouse)
-    return engagement_per_date(star[FACTS], star[DATE.table])
-
-
 def stream_consumer_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run history and leaderboard together through stops and restarts, and show both per title."""
+    """Run history and leaderboard together through a stop and a restart; show both per title."""
     consumer = Consumer(spark)
     replay(read_topic(spark, data_dir), consumer.jobs)
     return consumer.title_summary()
@@ -82,14 +63,3 @@ def stream_live_broker_consumer(spark: SparkSession, data_dir: str) -> DataFrame
     consumer = Consumer(spark)
     replay(read_topic(spark, data_dir), consumer.jobs, prepare=stamp_with_wall_clock)
     return consumer.title_summary()
-
-
-def polls_to_live_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live path: chart responses to messages, minute peaks, leaderboard and its top ten."""
-    return run_live_path(stream_table(spark, data_dir, "chart_polls"), new_workspace(spark, "live"))
-
-
-def topic_to_warehouse_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The historical path: topic to history, star schema and engagement per upload date."""
-    topic = stream_table(spark, data_dir, "topic_messages")
-    return run_historical_path(topic, new_workspace(spark, "historical"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from chartpulse.functions.json_text import json_object
+from chartpulse.functions.utc import instant_text
 from chartpulse.plans.extractor.items import is_bad_item, normalised_fields
 from chartpulse.plans.extractor.publish import chart_messages, rejected_items
 from chartpulse.schemas import MESSAGE_FIELDS, TEXT, VIDEO_RESOURCE, record
@@ -57,7 +58,7 @@ class PayloadIngest(FileJob):
     def plan(self, source: DataFrame) -> DataFrame:
         item, is_ok = F.col("item"), F.col("status") == "ok"
         status = F.when(item.isNull(), "malformed").when(is_bad_item(item), "bad_count")
-        fields = normalised_fields(item, F.col("region_code"), F.col("landed_at"))
+        fields = normalised_fields(item, F.col("region_code"), instant_text("landed_at"))
         return (
             source.withColumn("item", json_object(F.col("payload"), VIDEO_RESOURCE))
             .withColumn("status", status.otherwise("ok"))
@@ -74,10 +75,20 @@ class PayloadIngest(FileJob):
         return self.read().where(F.col("kind") == "quarantine").drop("kind", *MESSAGE_FIELDS)
 
 
-def payload_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the landed payload lines, and return each one's status and normalised fields."""
-    job = PayloadIngest(spark)
-    run_jobs([(job, stream_table(spark, data_dir, "payload_lines"))])
+def payload_file_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every_seconds: int | None = None,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Ingest the landed payload lines, and return each one's status and normalised fields.
+
+    It runs once, or for good with a cycle `every_seconds`, and a cycle takes at most `max_files`.
+    Run again with the same `output`, it takes only the files that have landed since.
+    """
+    job = PayloadIngest(spark, output)
+    run_jobs([(job, stream_table(spark, data_dir, "payload_lines", max_files))], every_seconds)
     counts = ["view_count", "like_count", "comment_count"]
     return job.read().select(
         "line_id", "status", "id", "title", *counts, "country", "upload_date", "duration"

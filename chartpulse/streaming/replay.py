@@ -19,9 +19,16 @@ from chartpulse.sources.topic import FolderTopic
 from chartpulse.sources.workspace import new_workspace
 from chartpulse.streaming.runner import FileJob, StreamJob, TableJob, run_jobs
 
-MIN_BATCHES = 3
+MIN_BATCHES = 2
 ROWS_PER_BATCH = 1_000_000_000
-ROWS_PER_STATE_PARTITION = 10_000
+MIN_ROWS_PER_TASK = 5_000
+MAX_ROWS_PER_TASK = 1_000_000
+
+
+def _tasks_for(spark: SparkSession, batch_rows: int) -> int:
+    """State isn't repartitioned adaptively, and every partition costs files in every batch."""
+    worth_starting = min(batch_rows // MIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
+    return min(max(2, worth_starting, batch_rows // MAX_ROWS_PER_TASK), shuffle_partitions(spark))
 
 
 def replay(
@@ -41,16 +48,18 @@ def replay(
     ).first()
     batches = max(min_batches, ceil(rows / ROWS_PER_BATCH))
     stretch = floor_div(arrival - first, (last - first) // batches + 1)
+    tasks = _tasks_for(spark, rows // batches)
 
     folder = Folder(spark, new_workspace(spark, "replay"))
-    messages.withColumn("batch", stretch).write.parquet(folder.path_of("waiting"), partitionBy="batch")
+    writer = messages.withColumn("batch", stretch).write.partitionBy("batch")
+    # An archive in order of arrival would give a batch too few files to keep all tasks busy.
+    writer.option("maxRecordsPerFile", max(MIN_ROWS_PER_TASK, ceil(rows / batches / tasks)))
+    writer.parquet(folder.path_of("waiting"))
     folder.make("topic")
     source = prepare(FolderTopic(folder.path_of("topic")).subscribe(spark))
 
-    # State isn't repartitioned adaptively, and every partition costs files in every batch.
-    wanted_partitions = max(2, ceil(rows / batches / ROWS_PER_STATE_PARTITION))
     settings = {
-        "spark.sql.shuffle.partitions": str(min(wanted_partitions, shuffle_partitions(spark))),
+        "spark.sql.shuffle.partitions": str(tasks),
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
     waiting = sorted(folder.names_in("waiting"), key=lambda name: int(name.partition("=")[2]))

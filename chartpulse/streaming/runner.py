@@ -115,7 +115,9 @@ def _log_batches(job: StreamJob, query: StreamingQuery, after: int) -> int:
     return after
 
 
-def run_jobs(feeds: Sequence[tuple[StreamJob, DataFrame]], every_seconds: int | None = None) -> None:
+def run_jobs(
+    feeds: Sequence[tuple[StreamJob, DataFrame]], every_seconds: int | None = None
+) -> None:
     """Run each job on its source until all have ended. If one fails, stop the others and raise."""
     running: dict[StreamJob, StreamingQuery] = {}
     logged = {job: -1 for job, _ in feeds}

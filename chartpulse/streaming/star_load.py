@@ -13,7 +13,6 @@ from chartpulse.plans.warehouse.star import (
 from chartpulse.schemas import ARRIVAL_ORDER
 from chartpulse.sources.messages import decode_messages
 from chartpulse.sources.tables import read_table
-from chartpulse.sources.workspace import cached
 from chartpulse.streaming.replay import replay_stored_topic
 from chartpulse.streaming.runner import TableJob
 
@@ -21,16 +20,20 @@ from chartpulse.streaming.runner import TableJob
 class StarLoad(TableJob):
     """Makes every batch one warehouse load. `stored_dir` holds a star to start from."""
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, stored_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, stored_dir: str | None = None
+    ):
         super().__init__(spark, folder)
-        open_star(self.catalog, stored_dir)
+        self.stored_dir = stored_dir
 
     def plan(self, source: DataFrame) -> DataFrame:
         return decode_messages(source)
 
+    def create_tables(self, planned: DataFrame) -> None:
+        open_star(self.catalog, self.stored_dir)
+
     def store(self, batch: DataFrame) -> None:
-        with cached(batch):
-            load_star(self.catalog, batch, order=ARRIVAL_ORDER)
+        load_star(self.catalog, batch, order=ARRIVAL_ORDER)
 
     def read(self) -> DataFrame:
         """All facts that match their dimensions, with those rows' columns."""

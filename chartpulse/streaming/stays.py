@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartpulse.operators.keys import missing_from
-from chartpulse.plans.leaderboard.peaks import with_allowance
-from chartpulse.schemas import ARRIVAL_ORDER, INSTANT, LONG, TEXT, record
+from chartpulse.schemas import INSTANT, LONG, TEXT, record
 from chartpulse.sources.folders import Folder
 from chartpulse.sources.messages import score_messages
+from chartpulse.streaming.deliveries import first_deliveries
 from chartpulse.streaming.replay import replay_stored_topic
 from chartpulse.streaming.runner import FileJob
 
@@ -34,8 +34,7 @@ class ChartStays(FileJob):
     def plan(self, source: DataFrame) -> DataFrame:
         sightings = score_messages(source, ["id", "country"]).where(F.col("id").isNotNull())
         return (
-            with_allowance(sightings, "arrived_at")
-            .dropDuplicates(list(ARRIVAL_ORDER))
+            first_deliveries(sightings)
             .groupBy("id", "country", F.session_window("arrived_at", LONGEST_PAUSE))
             .agg(
                 F.min("arrived_at").alias("first_seen"),

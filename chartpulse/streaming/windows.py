@@ -15,6 +15,7 @@ from chartpulse.schemas import ARRIVAL_ORDER
 from chartpulse.sources.keyed_tables import UpsertTable
 from chartpulse.sources.messages import decode_messages, parsed_message, score_messages
 from chartpulse.sources.tables import read_topic
+from chartpulse.streaming.deliveries import first_deliveries
 from chartpulse.streaming.replay import replay, replay_stored_topic
 from chartpulse.streaming.runner import TableJob
 
@@ -102,10 +103,11 @@ class IngestHealth(AggregateJob):
             F.octet_length("value").alias("bytes"),
             micros_between("event_time", "arrived_at").alias("delay"),
         )
-        messages = with_allowance(measured, "arrived_at").dropDuplicates(list(ARRIVAL_ORDER))
+        # Rows without a delay come from the branch that counts every delivery.
         delay = F.col("delay")
         return (
-            messages.unionByName(with_allowance(deliveries, "arrived_at"), allowMissingColumns=True)
+            first_deliveries(measured)
+            .unionByName(with_allowance(deliveries, "arrived_at"), allowMissingColumns=True)
             .groupBy(F.window("arrived_at", "1 minute"))
             .agg(
                 F.count_if(delay.isNull()).alias("deliveries"),
@@ -132,7 +134,8 @@ def stream_windowed_peak(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_event_time_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the one-minute peaks by event time, dropping the messages beyond the allowance."""
     job = MinutePeaks(spark, clock="event_time")
-    rows_sent = replay(read_topic(spark, data_dir), [job])
+    # Spark judges lateness by the batch before the last, so it takes a third batch to drop a row.
+    rows_sent = replay(read_topic(spark, data_dir), [job], min_batches=3)
     log.info("%d of %d rows were dropped as late", job.rows_dropped(rows_sent), rows_sent)
     return job.read().drop("window_end", "deliveries")
 
