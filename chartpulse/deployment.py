@@ -1,13 +1,16 @@
 """The running system, from chart responses to the dashboard's tables, under one folder.
 
-    landed polls --publish--> topic --consume--> history ---load--> warehouse
-                                            \\--> leaderboard            |
-                                                      \\--refresh--> dashboard
+    publish   landed chart responses            ->  topic
+    consume   topic                             ->  history and leaderboard
+    load      history                           ->  warehouse
+    refresh   history, leaderboard, warehouse   ->  dashboard
 
 Each stage keeps its progress beside its output and can be run at any time, as often as wanted, in a
 process of its own. It then works through whatever the stage before has added since.
 """
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,19 +20,40 @@ from chartpulse.plans.dashboard.refresh import panels
 from chartpulse.plans.dashboard.reports import engagement_per_date
 from chartpulse.plans.leaderboard.board import top_entries
 from chartpulse.plans.warehouse.load import load_star
-from chartpulse.plans.warehouse.star import DATE, FACTS, Star, open_star, published_star
+from chartpulse.plans.warehouse.star import DATE, FACTS, VIDEO, Star, open_star, published_star
 from chartpulse.schemas import SENDING_ORDER
 from chartpulse.sources.catalog import Catalog
 from chartpulse.sources.database import Database
 from chartpulse.sources.tables import stream_table
 from chartpulse.sources.topic import FolderTopic, Topic
 from chartpulse.sources.workspace import new_workspace
+from chartpulse.streaming.alerts import NewVideoAlerts, ViewMilestones
+from chartpulse.streaming.boards import ExpiringBoard, HourlyTopVideos
 from chartpulse.streaming.consumer import Consumer
-from chartpulse.streaming.ingest import ChartPublisher, ItemQuarantine
-from chartpulse.streaming.runner import run_jobs
+from chartpulse.streaming.history import MessageDedup
+from chartpulse.streaming.ingest import ChartPublisher, ItemQuarantine, PayloadIngest
+from chartpulse.streaming.runner import FileJob, TableJob, run_jobs
+from chartpulse.streaming.star_load import StarLoad
+from chartpulse.streaming.stays import ChartStays
+from chartpulse.streaming.windows import EventTimePeaks, IngestHealth, MinutePeaks, SlidingMomentum
 
 LOADED_NOTE = "last_loaded_snapshot_id"
 
+# The streaming jobs that can run on the topic beside the consumer.
+SIDE_JOBS: dict[str, Callable[..., TableJob | FileJob]] = {
+    "minute_peaks": MinutePeaks,
+    "event_time_peaks": EventTimePeaks,
+    "momentum": SlidingMomentum,
+    "ingest_health": IngestHealth,
+    "hourly_top_videos": HourlyTopVideos,
+    "expiring_board": ExpiringBoard,
+    "chart_stays": ChartStays,
+    "distinct_messages": MessageDedup,
+    "milestone_alerts": ViewMilestones,
+    "new_video_alerts": NewVideoAlerts,
+    "continuous_star": StarLoad,
+}
+
 
 class Deployment:
     """Without a `topic`, messages pass through a folder in `home`."""
@@ -45,6 +69,7 @@ class Deployment:
         self.home = home or new_workspace(spark, "deployment")
         self.topic = topic or FolderTopic(f"{self.home}/topic")
         self.bad_items = ItemQuarantine(spark, f"{self.home}/bad_items")
+        self.payloads = PayloadIngest(spark, f"{self.home}/payloads")
         self.consumer = Consumer(spark, f"{self.home}/consumer", database=database)
         self.warehouse = Catalog(spark, f"{self.home}/warehouse")
         self.dashboard = Catalog(spark, f"{self.home}/dashboard")
@@ -54,10 +79,19 @@ class Deployment:
         publisher = ChartPublisher(self.spark, self.topic, f"{self.home}/publisher")
         run_jobs([(publisher, polls), (self.bad_items, polls)], every_seconds)
 
+    def ingest(self, lines: DataFrame, every_seconds: int | None = None) -> None:
+        """Normalise a stream of raw video resources into `payloads`."""
+        run_jobs([(self.payloads, lines)], every_seconds)
+
     def consume(self, every_seconds: int | None = None) -> None:
         """Keep the history and the leaderboard up to date with the topic."""
         self.consumer.run(self.topic.subscribe(self.spark), every_seconds)
 
+    def watch(self, names: Iterable[str], every_seconds: int | None = None) -> None:
+        """Run some of the `SIDE_JOBS` on the topic."""
+        messages = self.topic.subscribe(self.spark)
+        run_jobs([(self.side_job(name), messages) for name in names], every_seconds)
+
     def load(self, strict: bool = False) -> DataFrame:
         """Load the rows that the history has gained into the star, and return the added facts.
 
@@ -87,6 +121,13 @@ class Deployment:
     def star(self) -> Star:
         return published_star(self.warehouse)
 
+    def side_job(self, name: str) -> TableJob | FileJob:
+        """One of the `SIDE_JOBS`, whose `read` gives its output."""
+        kind, folder = SIDE_JOBS[name], f"{self.home}/{name}"
+        if kind is NewVideoAlerts:
+            return NewVideoAlerts(self.spark, lambda: self.warehouse.read(VIDEO.table), folder)
+        return kind(self.spark, folder)
+
 
 def polls_to_live_top_ten(
     spark: SparkSession, data_dir: str, output: str | None = None

@@ -51,7 +51,9 @@ def count_descending(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return running[ends] - running[ends - lengths]
 
 
-def descending_pairs(measures: Sequence[Column | str], weightings: Sequence[Sequence[int]]) -> Column:
+def descending_pairs(
+    measures: Sequence[Column | str], weightings: Sequence[Sequence[int]]
+) -> Column:
     """Per weighting, the number of pairs of items in which the earlier has the higher score.
 
     `measures` are arrays of non-negative integers with one element per item, and an item's score

@@ -76,7 +76,8 @@ def fit_weights(polls: DataFrame) -> DataFrame:
     charts = materialize(_chart_counts(polls))
     current = (STANDARD_WEIGHTS.likes, STANDARD_WEIGHTS.comments)
     tried = _concordant_pairs(charts, [current, *product(LIKE_WEIGHTS, COMMENT_WEIGHTS)])
-    nearby = [{round(weight * step) for step in REFINEMENTS} for weight in max(tried, key=tried.get)]
+    coarse = max(tried, key=tried.get)
+    nearby = [{round(weight * step) for step in REFINEMENTS} for weight in coarse]
     tried |= _concordant_pairs(charts, sorted(product(*nearby)))
     best = max(tried, key=tried.get)
     return charts.agg(

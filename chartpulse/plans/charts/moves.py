@@ -20,7 +20,8 @@ def rank_moves(polls: DataFrame) -> DataFrame:
         .look_back(previous_ids=latest(F.col("ids")))
         .rows.where(F.col("ids") != F.col("previous_ids"))
     )
-    both = changed.select("poll_id", F.posexplode(F.array("ids", "previous_ids")).alias("age", "ids"))
+    newest_first = F.array("ids", "previous_ids")
+    both = changed.select("poll_id", F.posexplode(newest_first).alias("age", "ids"))
     listed = both.select("poll_id", "age", F.posexplode("ids").alias("index", "id"))
 
     def position(age: int) -> Column:

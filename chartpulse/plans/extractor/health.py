@@ -1,4 +1,4 @@
-"""Monitoring the extractors: the outcome of each cycle, outages, and wrong clocks."""
+"""Monitoring the extractors: each cycle's outcome, outages, needless polls and wrong clocks."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from chartpulse.plans.extractor.items import (
     HTTP_QUOTA_USED_UP,
     ITEMS_REQUESTED,
     POLL_SECONDS,
+    answered_polls,
     is_bad_item,
 )
 from chartpulse.sources.tables import read_history, read_polls
@@ -68,6 +69,38 @@ def outages(polls: DataFrame, min_seconds: int = 2 * POLL_SECONDS) -> DataFrame:
     )
 
 
+def poll_freshness(polls: DataFrame) -> DataFrame:
+    """Per region, how the successful polls differ from the same extractor's poll before.
+
+    A poll is `reordered` if it lists other videos or the same in another order, else `updated` if
+    a count or any other field changed, else `unchanged`. Only digests of the charts are sorted.
+    """
+    digests = F.struct(
+        F.sha2(F.to_json("items.id"), 256).alias("order"),
+        F.sha2(F.to_json("items"), 256).alias("content"),
+    )
+    order = ["fetched_at", "poll_id"]
+    charts = answered_polls(polls).where(F.array_size("items") > 0)
+    timeline = Timeline.of(
+        charts.select("region_code", "extractor_id", *order, digests.alias("now")),
+        ["extractor_id"],
+        order,
+    )
+    same_order = F.col("now.order") == F.col("before.order")
+    same_content = F.col("now.content") == F.col("before.content")
+    return (
+        timeline.look_back(before=latest(F.col("now")))
+        .rows.where(F.col("before").isNotNull())
+        .groupBy("region_code")
+        .agg(
+            F.count("*").alias("polls"),
+            F.count_if(~same_order).alias("reordered"),
+            F.count_if(same_order & ~same_content).alias("updated"),
+            F.count_if(same_content).alias("unchanged"),
+        )
+    )
+
+
 def clock_skew(history: DataFrame, step_minutes: int = 15) -> DataFrame:
     """Per country, how many snapshots have each offset between extractor clock and true time."""
     step = step_minutes * MINUTE
@@ -91,6 +124,11 @@ def extractor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages(read_polls(spark, data_dir))
 
 
+def extractor_poll_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many polls bring anything new, and so whether the quota is spent well."""
+    return poll_freshness(read_polls(spark, data_dir))
+
+
 def extractor_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure by how much the extractors' clocks, local time marked as UTC, are off."""
     return clock_skew(read_history(spark, data_dir))

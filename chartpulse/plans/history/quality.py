@@ -1,11 +1,15 @@
-"""A daily profile of the history's text columns."""
+"""The quality of the history's text columns."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartpulse.functions.utc import utc_date
+from chartpulse.operators.groups import with_group_totals
 from chartpulse.schemas import TEXT
 from chartpulse.sources.tables import read_history
+from chartpulse.sources.workspace import materialize
 
 
 def profile_text_columns(history: DataFrame) -> DataFrame:
@@ -27,6 +31,33 @@ def profile_text_columns(history: DataFrame) -> DataFrame:
     )
 
 
+def name_variants(
+    history: DataFrame, columns: Sequence[str] = ("platform", "country")
+) -> DataFrame:
+    """The values that differ from a more frequent one only in case or outer spaces.
+
+    `usual_spelling` is the most frequent of them, and the greatest on a tie.
+    """
+    spellings = (
+        history.unpivot([], list(columns), "column_name", "spelling")
+        .groupBy("column_name", "spelling")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("name", F.lower(F.trim("spelling")))
+    )
+    usual = {"usual": (F.max, F.struct("row_count", "spelling"))}
+    return (
+        with_group_totals(materialize(spellings), ["column_name", "name"], "spelling", usual)
+        .withColumn("usual_spelling", F.col("usual.spelling"))
+        .where(F.col("spelling") != F.col("usual_spelling"))
+        .drop("name", "usual")
+    )
+
+
+def history_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stray spellings of platforms and countries that split the reports' groups."""
+    return name_variants(read_history(spark, data_dir))
+
+
 def history_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the history day by day, to notice when a source starts to send gaps or junk."""
     return profile_text_columns(read_history(spark, data_dir))

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartpulse.functions.scoring import engagement_score
-from chartpulse.functions.utc import hour_number, start_of_hour_number
+from chartpulse.functions.utc import HOUR, hour_number, micros_between, start_of_hour_number
 from chartpulse.operators.intervals import blocks_covering, blocks_holding
 from chartpulse.operators.ranking import top_per_group
 from chartpulse.operators.timelines import runs
 from chartpulse.plans.leaderboard.board import TOP_SIZE, board_order
-from chartpulse.plans.leaderboard.peaks import latest_peak
+from chartpulse.plans.leaderboard.peaks import latest_peak, minute_peaks
 from chartpulse.schemas import HISTORY_ORDER
 from chartpulse.sources.tables import read_history
 from chartpulse.sources.workspace import materialize
@@ -30,7 +30,8 @@ def hourly_boards(history: DataFrame, size: int = TOP_SIZE) -> DataFrame:
     first, last = entries.agg(F.zeroifnull(F.min("hour")), F.zeroifnull(F.max("hour"))).first()
     bits = (last - first).bit_length()
     since_first = F.col("hour") - first
-    replaced = F.lead(since_first, default=2**bits).over(Window.partitionBy("title").orderBy("hour"))
+    hours_of_title = Window.partitionBy("title").orderBy("hour")
+    replaced = F.lead(since_first, default=2**bits).over(hours_of_title)
     contenders = entries.withColumn("replaced", replaced).select(
         F.explode(blocks_covering(since_first, F.col("replaced"), bits)).alias("block"),
         "title",
@@ -46,6 +47,27 @@ def hourly_boards(history: DataFrame, size: int = TOP_SIZE) -> DataFrame:
     return boards.select("as_of", "place", "title", "score")
 
 
+def top_tenures(history: DataFrame, size: int = TOP_SIZE) -> DataFrame:
+    """For each title that ever ended an hour in the top: for how many hours, and how high.
+
+    `stale_hours` are those that began after its last sighting, when it held a place only because
+    entries never expire.
+    """
+    last_seen = history.groupBy("title").agg(F.max("event_time").alias("last_seen"))
+    return (
+        hourly_boards(history, size)
+        .join(last_seen, "title")
+        .groupBy("title")
+        .agg(
+            F.count("*").alias("hours"),
+            F.count_if(micros_between("last_seen", "as_of") > HOUR).alias("stale_hours"),
+            F.min("place").alias("best_place"),
+            F.min("as_of").alias("first_as_of"),
+            F.max("as_of").alias("last_as_of"),
+        )
+    )
+
+
 def shared_titles(history: DataFrame) -> DataFrame:
     """Titles borne by several videos, and how often the entry passed from one to another."""
     titled = history.select("title", "id", *HISTORY_ORDER).dropna(subset=["title", "id"])
@@ -62,11 +84,22 @@ def shared_titles(history: DataFrame) -> DataFrame:
     return shared.join(summary, "title")
 
 
+def history_minute_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute the one-minute peaks from the history, including what a stream drops as late."""
+    scored = read_history(spark, data_dir).withColumn("engagement_score", engagement_score())
+    return minute_peaks(scored, "event_time").drop("deliveries")
+
+
 def leaderboard_hourly_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the history to show the live top ten as it stood at the end of every hour."""
     return hourly_boards(read_history(spark, data_dir))
 
 
+def leaderboard_tenures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long titles held a top-ten place, and how much of that after they had gone."""
+    return top_tenures(read_history(spark, data_dir))
+
+
 def title_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the titles that several videos share, whose entries overwrite each other."""
     return shared_titles(read_history(spark, data_dir))

@@ -27,7 +27,8 @@ def _fit_linear(
     if examples.isEmpty():
         return None
     model = estimator.fit(examples)
-    terms = [each.cast("double") * float(weight) for each, weight in zip(features, model.coefficients)]
+    weights = map(float, model.coefficients)
+    terms = [feature.cast("double") * weight for feature, weight in zip(features, weights)]
     return sum(terms, F.lit(model.intercept))
 
 
@@ -44,7 +45,7 @@ def fit_least_squares(
 
 
 def fit_probability(training: DataFrame, features: Sequence[Column], label: Column) -> Column:
-    """The probability of `label` by logistic regression; a half if there is nothing to learn from."""
+    """The probability of `label` by logistic regression; a half without training rows."""
     estimator = LogisticRegression(family="binomial", regParam=REGULARISATION, tol=1e-5)
     log_odds = _fit_linear(estimator, training, features, label)
     return F.lit(0.5) if log_odds is None else 1 / (1 + F.exp(-log_odds))

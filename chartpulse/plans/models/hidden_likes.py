@@ -29,7 +29,8 @@ def estimate_likes(history: DataFrame) -> DataFrame:
     last_day = history.agg(utc_date(F.max("event_time"))).scalar()
     is_recent = F.datediff(last_day, utc_date("event_time")) < HELD_OUT_DAYS
     subset = F.when(likes <= 0, "hidden").when(is_recent, "test").otherwise("train")
-    videos = materialize(last_per_key(sightings, ["id"], HISTORY_ORDER).withColumn("subset", subset))
+    latest = last_per_key(sightings, ["id"], HISTORY_ORDER)
+    videos = materialize(latest.withColumn("subset", subset))
     log_like_rate = fit_least_squares(
         videos.where(F.col("subset") == "train"),
         features=[comments > 0, F.zeroifnull(F.log(comments / views))],

@@ -62,7 +62,8 @@ def forecast_views(history: DataFrame) -> DataFrame:
     days = _video_days(viewed_sightings(history), history)
     views, last_seen, an_hour = F.col("views"), F.col("last_seen"), HOUR / DAY
     watched = last_seen - F.col("first_seen") + an_hour
-    since_before = F.datediff("event_date", "before.event_date") + last_seen - F.col("before.last_seen")
+    days_apart = F.datediff("event_date", "before.event_date")
+    since_before = days_apart + last_seen - F.col("before.last_seen")
     age = F.greatest(F.datediff("event_date", "uploaded"), "days_known")
     youth, freshness = 1 / (1 + age + last_seen), 1 / (F.col("tenure") + last_seen)
     unwatched = 1 - last_seen

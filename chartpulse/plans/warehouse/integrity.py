@@ -7,11 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartpulse.functions.dates import is_invalid_date
+from chartpulse.functions.scoring import engagement_score
 from chartpulse.operators.groups import with_group_totals
-from chartpulse.plans.warehouse.star import DIMENSIONS, FACTS, FOREIGN_KEYS, Star, stored_star
+from chartpulse.plans.warehouse.star import (
+    COUNTERS,
+    DIMENSIONS,
+    FACTS,
+    FOREIGN_KEYS,
+    Star,
+    stored_star,
+)
 from chartpulse.session import run_together
 from chartpulse.sources.catalog import Catalog
-from chartpulse.sources.tables import read_history
+from chartpulse.sources.tables import read_history, read_table
 from chartpulse.sources.workspace import materialize
 
 FACT_QUARANTINE = "removed_facts"
@@ -57,6 +65,21 @@ def orphan_facts(star: Star) -> DataFrame:
     return faults.select("id_fact", "column_name", "problem", "missing_id")
 
 
+def faulty_measures(facts: DataFrame) -> DataFrame:
+    """The facts with a missing or negative measure, or a score that their counts don't give."""
+    stored, expected = F.col("engagement_score"), F.col("expected_score")
+    problem = (
+        F.when(stored.isNull() | expected.isNull(), "missing_measure")
+        .when(F.least(*COUNTERS) < 0, "negative_count")
+        .when(stored != expected, "wrong_score")
+    )
+    return (
+        facts.withColumn("expected_score", engagement_score())
+        .select("id_fact", stored, expected, problem.alias("problem"))
+        .dropna(subset=["problem"])
+    )
+
+
 def repair_star(star: Star, target: Catalog) -> DataFrame:
     """Publish a star that keeps all constraints, and return what became of each fact.
 
@@ -114,6 +137,11 @@ def warehouse_orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphan_facts(stored_star(spark, data_dir))
 
 
+def warehouse_measure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the stored facts' measures, which no constraint guards but every report sums."""
+    return faulty_measures(read_table(spark, data_dir, FACTS))
+
+
 def warehouse_constraint_repair(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -27,7 +27,7 @@ def parsed_message(fields: Sequence[str] = MESSAGE_FIELDS) -> Column:
 
 
 def message_field(message: Column, name: str) -> Column:
-    """A field of a parsed message in its declared type: counts default to 0, duration is seconds."""
+    """A parsed message's field in its declared type: counts default to 0, duration is seconds."""
     sent = message[name]
     if name in COUNT_FIELDS:
         return F.zeroifnull(json_integer(sent))

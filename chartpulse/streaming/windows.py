@@ -44,22 +44,21 @@ class AggregateJob(TableJob):
 
 
 class MinutePeaks(AggregateJob):
-    """Each video's peak score per minute of `clock`.
-
-    By `arrived_at` no message is ever late. By `event_time`, one whose minute ended more than the
-    allowance before the newest message is dropped.
-    """
+    """Each video's peak score per minute of arrival, by which no message is ever late."""
 
     table_name = "minute_peaks"
     keys = ("window_start", "id", "title")
-
-    def __init__(self, spark: SparkSession, folder: str | None = None, clock: str = "arrived_at"):
-        super().__init__(spark, folder)
-        self.clock = clock
+    clock = "arrived_at"
 
     def plan(self, source: DataFrame) -> DataFrame:
         return minute_peaks(score_messages(source, ["id", "title"]), self.clock)
 
+
+class EventTimePeaks(MinutePeaks):
+    """The peaks per minute of sending. A message whose minute is past the allowance is dropped."""
+
+    clock = "event_time"
+
     def rows_dropped(self, rows_sent: int) -> int:
         """How many rows came too late. Spark's own metric counts them after partial aggregation."""
         return rows_sent - self.read().agg(F.zeroifnull(F.sum("deliveries"))).first()[0]
@@ -133,7 +132,7 @@ def stream_windowed_peak(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_event_time_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the one-minute peaks by event time, dropping the messages beyond the allowance."""
-    job = MinutePeaks(spark, clock="event_time")
+    job = EventTimePeaks(spark)
     # Spark judges lateness by the batch before the last, so it takes a third batch to drop a row.
     rows_sent = replay(read_topic(spark, data_dir), [job], min_batches=3)
     log.info("%d of %d rows were dropped as late", job.rows_dropped(rows_sent), rows_sent)

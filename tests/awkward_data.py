@@ -26,8 +26,14 @@ UPLOAD_DATES = [
 ]
 VIEWS = [0, 0, -5, 1, 99, 100, 100, 9_900, 10_000, 99_999, 100_000, 10**6, 10**9, 2**40]
 SMALL_COUNTS = [0, 0, 1, 2, 20, -3]
-DURATIONS = ["PT4M13S", "P0D", "P1W2DT3H", "PT90M", "PT", "P1M", "P1DT", "PT1.5S", "pt4m", "253", None]
-COUNT_TEXTS = ["0", "7", "7", "007", "1500", "9" * 17, None] * 6 + ["", "1.2M", "-1", "7\n", "9" * 19]
+DURATIONS = [
+    *["PT4M13S", "P0D", "P1W2DT3H", "PT90M"],
+    *["PT", "P1M", "P1DT", "PT1.5S", "pt4m", "253", None],
+]
+COUNT_TEXTS = [
+    *["0", "7", "7", "007", "1500", "9" * 17, None] * 6,
+    *["", "1.2M", "-1", "7\n", "9" * 19],
+]
 CLOCKS = [
     *["2025-03-28T12:07:30Z", "2025-03-28T11:52:30.000000Z", "2025-03-28T06:00:00.5Z"],
     *["2025-03-28T24:00:00Z", "2025-02-30T00:00:00Z", "2025-03-28T12:00:00", "", None],
@@ -107,7 +113,9 @@ def _snapshot(rng, snapshot_id):
         "snapshot_id": snapshot_id,
         **_texts(rng),
         "view_count": rng.choice(VIEWS),
-        **{name: rng.choice(SMALL_COUNTS) for name in ["like_count", "dislike_count", "comment_count"]},
+        "like_count": rng.choice(SMALL_COUNTS),
+        "dislike_count": rng.choice(SMALL_COUNTS),
+        "comment_count": rng.choice(SMALL_COUNTS),
         "duration": rng.choice([None, -1, 0, 1, 60, 61, 1200, 1201]),
         "event_time": _moment(rng) - timedelta(days=rng.choice([0, 0, 0, 1, 7, 8, 9])),
     }
@@ -124,9 +132,8 @@ def _message(rng, offset, history):
         "duration": rng.choice([*DURATIONS, 253, -1, 2.5]),
         rng.choice(["View_Count", "extra", 'a "key"']): rng.choice([1, {"id": "inner"}, "x"]),
     }
-    text = json.dumps(
-        _sometimes_absent(rng, fields), ensure_ascii=rng.random() < 0.5, indent=rng.choice([None, 1])
-    )
+    present = _sometimes_absent(rng, fields)
+    text = json.dumps(present, ensure_ascii=rng.random() < 0.5, indent=rng.choice([None, 1]))
     junk = [None, b"\xff\xfe", b'{"id": "\xff"}', b"{}", *map(str.encode, NOT_OBJECTS)]
     arrived_at = _moment(rng)
     delay = timedelta(seconds=rng.choice([0, 0, -5, 60, 120, 180, 7200]))
@@ -143,7 +150,8 @@ def _star(rng):
     days = [date(2025, 3, 10), date(2025, 3, 10), date(2025, 3, 9), date(2025, 3, 20), None]
     days += [date(2024, 2, 29), date(2025, 3, 2), None]
     dates = [
-        {"id_fecha": 20 - n, "fecha": day, "dia": 1, "mes": day and day.month, "anio": day and day.year}
+        {"id_fecha": 20 - n, "fecha": day, "dia": 1}
+        | ({"mes": day.month, "anio": day.year} if day else {})
         for n, day in enumerate(days)
     ]
     names = ["youtube", "youtube", None, None, "", "unused"]
@@ -164,6 +172,9 @@ def _star(rng):
             "id_fecha": rng.choice([20, 20, None, 21, *range(13, 21)]),
             "id_plataforma": rng.choice([0, 0, 0, None, 6, 7, *range(6)]),
             "engagement_score": rng.choice([None, 0, 100, 100, 101, -100, 2**35]),
+            "view_count": [0, 1, -200, None][n % 4],
+            "like_count": 0,
+            "comment_count": 0,
         }
         for n in range(150)
     ]
@@ -204,7 +215,9 @@ def awkward_tables(seed):
         ],
         "topic_messages": _with_copies(rng, messages),
         "historical_events": _with_copies(rng, history),
-        "board_entries": [{"title": title, "score": rng.choice([5, 100, 200])} for title in board_titles],
+        "board_entries": [
+            {"title": title, "score": rng.choice([5, 100, 200])} for title in board_titles
+        ],
         "explorer_requests": [_request(rng, number) for number in range(150)],
         **_star(rng),
     }

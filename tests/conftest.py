@@ -3,6 +3,7 @@ import os
 import pytest
 
 from chartpulse.session import build_session, session_settings
+from chartpulse.sources.catalog import Catalog
 from tests.awkward_data import awkward_tables
 from tests.support import write_tables
 
@@ -29,6 +30,11 @@ def cluster_like(spark):
         yield spark
 
 
+@pytest.fixture
+def catalog(spark, tmp_path):
+    return Catalog(spark, str(tmp_path / "tables"))
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

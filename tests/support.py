@@ -1,7 +1,9 @@
 """Building small tables, and comparing results."""
 
 import json
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -46,8 +48,8 @@ def item(video, views=None, likes=None, comments=None, title=None):
 
 
 def poll(poll_id, items, **fields):
-    usual = {"extractor_id": 1, "region_code": "US", "http_status": 200}
-    return {"poll_id": poll_id, "fetched_at": at(minutes=poll_id), "items": items, **usual, **fields}
+    usual = {"extractor_id": 1, "region_code": "US", "http_status": 200, "items": items}
+    return {"poll_id": poll_id, "fetched_at": at(minutes=poll_id), **usual, **fields}
 
 
 def arrow_table(name, rows):
@@ -64,7 +66,8 @@ def write_tables(folder, **tables):
         path = Path(folder) / f"{name}.parquet"
         path.mkdir(parents=True)
         for part in range(3):
-            pq.write_table(arrow_table(name, tables.get(name, [])[part::3]), path / f"{part}.parquet")
+            rows = tables.get(name, [])[part::3]
+            pq.write_table(arrow_table(name, rows), path / f"{part}.parquet")
     return str(folder)
 
 
@@ -83,6 +86,13 @@ def expected_by_spec(data_dir, name):
     return duck(data_dir, spec_sql(name))
 
 
+def plan_of(rows):
+    """The text of a DataFrame's physical plan."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def _sorted_rows(table):
     def comparable(value):
         return value is not None, float(f"{value:.7g}") if isinstance(value, float) else value
@@ -93,7 +103,7 @@ def _sorted_rows(table):
 
 def rows_of(result, *columns):
     """A DataFrame's rows as sorted tuples, with timestamps in UTC."""
-    return _sorted_rows(result.select(*(columns or result.columns)).toArrow())
+    return _sorted_rows((result.select(*columns) if columns else result).toArrow())
 
 
 def assert_same_table(actual, expected):

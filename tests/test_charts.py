@@ -42,20 +42,24 @@ def strengths_from_all_pairs(data_dir):
         for (upper, lower), weight in links.items():
             updated[upper] += 0.85 * strengths[lower] * weight / given_by[lower]
         strengths = updated
-    return [(video, polls[video], pytest.approx(strengths[video], rel=1e-10)) for video in sorted(polls)]
+    return [
+        (video, polls[video], pytest.approx(strengths[video], rel=1e-10)) for video in sorted(polls)
+    ]
 
 
 def test_chart_strengths(spark, any_dir):
-    assert rows_of(strength.chart_strength_rank(spark, any_dir)) == strengths_from_all_pairs(any_dir)
+    found = strength.chart_strength_rank(spark, any_dir)
+    assert rows_of(found) == strengths_from_all_pairs(any_dir)
 
 
 def test_fitted_weights_are_counted_exactly_and_beat_the_usual_ones(spark, any_dir):
     def concordant(likes, comments):
-        score = f"view_count::HUGEINT + {likes} * like_count::HUGEINT + {comments} * comment_count::HUGEINT"
+        score = f"view_count + {likes}::HUGEINT * like_count + {comments}::HUGEINT * comment_count"
         sql = f"""
             WITH items AS (SELECT *, {score} AS score FROM ({spec_sql("extract_and_publish")}))
             SELECT count(*) AS pairs, count(*) FILTER (a.score > b.score) AS concordant
-            FROM items a JOIN items b ON a.poll_id = b.poll_id AND a.chart_position < b.chart_position
+            FROM items a JOIN items b USING (poll_id)
+            WHERE a.chart_position < b.chart_position
         """
         return tuple(duck(any_dir, sql).to_pylist()[0].values())
 
@@ -74,7 +78,10 @@ def test_agreement_compares_scores_beyond_64_bits_exactly(spark):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([0, 1, 2, 50, 63, 64, 65, 128, 129, 300]), max_size=5), st.integers(0))
+@given(
+    lengths=st.lists(st.sampled_from([0, 1, 2, 50, 63, 64, 65, 128, 129, 300]), max_size=5),
+    seed=st.integers(0),
+)
 def test_descending_pairs_of_lists_of_any_length(lengths, seed):
     rng = random.Random(seed)
     lists = [[rng.randrange(-9, 9) for _ in range(length)] for length in lengths]

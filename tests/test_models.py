@@ -41,7 +41,8 @@ def test_forecast_covers_every_held_out_day(spark, any_dir):
 
 def test_forecast_beats_no_growth_and_median_growth(spark, learnable_dir):
     known = next_day.next_day_views_forecast(spark, learnable_dir).toPandas().dropna()
-    median = f"SELECT median(next_views / views) FROM ({VIEWED_DAYS}) WHERE event_date < {LAST_DAY} - 7"
+    before_cutoff = f"FROM ({VIEWED_DAYS}) WHERE event_date < {LAST_DAY} - 7"
+    median = f"SELECT median(next_views / views) {before_cutoff}"
     median_growth = duck(learnable_dir, median)[0][0].as_py()
 
     def error(forecast):
@@ -53,7 +54,8 @@ def test_forecast_beats_no_growth_and_median_growth(spark, learnable_dir):
 def test_survival_covers_every_held_out_day(spark, any_dir):
     result = next_day.chart_survival_model(spark, any_dir).toArrow()
     expected = f"""
-        SELECT id, event_date, if(event_date < {LAST_DAY}, next_views IS NOT NULL, NULL) AS seen_next_day
+        SELECT id, event_date,
+            if(event_date < {LAST_DAY}, next_views IS NOT NULL, NULL) AS seen_next_day
         FROM ({ALL_DAYS}) WHERE event_date >= {LAST_DAY} - 7
     """
     assert_same_table(result.drop_columns("probability"), duck(any_dir, expected))
@@ -124,8 +126,10 @@ def test_estimated_likes_ignore_the_likes_of_held_out_videos(spark, sample_dir):
 def test_profiles_hold_each_videos_features(spark, any_dir):
     result = profiles.video_profile_clusters(spark, any_dir).toArrow()
     expected = """
-        SELECT id, ln(max(view_count)) AS log_views, ln(max(view_count) / min(view_count)) AS log_growth,
-            max(like_count) / max(view_count) AS like_rate, ln(count(DISTINCT event_time::DATE)) AS log_days
+        SELECT id, ln(max(view_count)) AS log_views,
+            ln(max(view_count) / min(view_count)) AS log_growth,
+            max(like_count) / max(view_count) AS like_rate,
+            ln(count(DISTINCT event_time::DATE)) AS log_days
         FROM historical_events WHERE id IS NOT NULL AND view_count > 0 GROUP BY id
     """
     assert_same_table(result.drop_columns("cluster_no"), duck(any_dir, expected))

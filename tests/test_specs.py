@@ -1,16 +1,20 @@
 """Every job with a fixed result returns exactly what its plain SQL statement says."""
 
+import re
+
 import pytest
 
 from chartpulse.jobs import JOBS
 from chartpulse.specs import SQL_FILES, SURROGATE_IDS
-from tests.support import assert_same_table, expected_by_spec
+from tests.support import assert_same_table, expected_by_spec, plan_of
 
-with_each_stated_job = pytest.mark.parametrize("name", [name for name in JOBS if name in SQL_FILES])
+with_each_stated_job = pytest.mark.parametrize("name", [job for job in JOBS if job in SQL_FILES])
 
 
 def assert_matches_spec(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir).toArrow()
+    rows = JOBS[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(rows))
+    result = rows.toArrow()
     if name in SURROGATE_IDS:
         ids = result[SURROGATE_IDS[name]].to_pylist()
         assert None not in ids and len(set(ids)) == len(ids)
