@@ -21,7 +21,7 @@ from chartpulse.plans.dashboard.reports import engagement_per_date
 from chartpulse.plans.leaderboard.board import top_entries
 from chartpulse.plans.warehouse.load import load_star
 from chartpulse.plans.warehouse.star import DATE, FACTS, VIDEO, Star, open_star, published_star
-from chartpulse.schemas import SENDING_ORDER
+from chartpulse.schemas import POLLS, SENDING_ORDER, TOPIC
 from chartpulse.sources.catalog import Catalog
 from chartpulse.sources.database import Database
 from chartpulse.sources.tables import stream_table
@@ -134,7 +134,7 @@ def polls_to_live_top_ten(
 ) -> DataFrame:
     """The live path: chart responses to messages, minute peaks, leaderboard and its top ten."""
     system = Deployment(spark, output)
-    system.publish(stream_table(spark, data_dir, "chart_polls"))
+    system.publish(stream_table(spark, data_dir, POLLS))
     board = system.consumer.board
     run_jobs([(board, system.topic.subscribe(spark))])
     return top_entries(board.read())
@@ -145,7 +145,7 @@ def topic_to_warehouse_report(
 ) -> DataFrame:
     """The historical path: topic to history, star schema and engagement per upload date."""
     system = Deployment(spark, output)
-    run_jobs([(system.consumer.history, stream_table(spark, data_dir, "topic_messages"))])
+    run_jobs([(system.consumer.history, stream_table(spark, data_dir, TOPIC, spread=False))])
     system.load()
     star = system.star()
     return engagement_per_date(star[FACTS], star[DATE.table])

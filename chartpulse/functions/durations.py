@@ -1,22 +1,23 @@
 """Video lengths, which charts report as ISO-8601 durations."""
 
+from functools import reduce
 from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DURATION = (
-    r"\AP(?:(\d{1,9})W)?(?:(\d{1,9})D)?"
-    r"(?:T(?:(\d{1,9})H)?(?:(\d{1,9})M)?(?:(\d{1,9})S)?)?(?<=[WDHMS])\z"
+    r"\AP(?:\d{1,9}W)?(?:\d{1,9}D)?(?:T(?:\d{1,9}H)?(?:\d{1,9}M)?(?:\d{1,9}S)?)?(?<=[WDHMS])\z"
 )
-_SECONDS_PER_UNIT = [7 * 86_400, 86_400, 3_600, 60, 1]
+_SECONDS_PER_UNIT = {"W": 7 * 86_400, "D": 86_400, "H": 3_600, "M": 60, "S": 1}
 
 
 def duration_seconds(text: Column) -> Column:
     """The seconds in text of exactly the form P[nW][nD][T[nH][nM][nS]], else null."""
-    # One match yields all five amounts; the leading zero stands in for an absent unit.
-    amounts = F.split(F.regexp_replace(text, _DURATION, "0$1,0$2,0$3,0$4,0$5"), ",")
-    seconds = F.zip_with(
-        amounts, F.lit(_SECONDS_PER_UNIT), lambda amount, unit: amount.cast("bigint") * unit
-    )
-    return F.when(text.rlike(_DURATION), F.aggregate(seconds, F.lit(0).cast("bigint"), add))
+
+    def amount(unit: str) -> Column:
+        digits = F.regexp_extract(text, rf"(\d+){unit}", 1)
+        return F.when(text.contains(unit), digits.cast("bigint")).otherwise(0)
+
+    parts = [amount(unit) * seconds for unit, seconds in _SECONDS_PER_UNIT.items()]
+    return F.when(text.rlike(_DURATION), reduce(add, parts))

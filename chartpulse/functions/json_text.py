@@ -4,11 +4,13 @@
 follows, and it reports a field of the wrong type in the same way as broken syntax.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from chartpulse.schemas import TEXT, record
+from chartpulse.schemas import ANY_JSON, LONG, TEXT, record
 
 _END_MARK = "_end_of_text"
 _OPTIONS = {
@@ -30,19 +32,37 @@ def _parse_to_end(text: Column, schema: StructType) -> Column:
     return F.from_json(listed, record(values=ArrayType(marked), problem=TEXT), _OPTIONS)
 
 
+def _with_last_integers(found: Column, text: Column, names: Sequence[str]) -> Column:
+    """Reread integer fields untyped: of a repeated key, `from_json` keeps the last that fits."""
+    if not names:
+        return found
+
+    def corrected(sent: Column) -> Column:
+        fields = found
+        for name in names:
+            fields = fields.withField(name, json_integer(sent[name]))
+        return fields
+
+    untyped = F.from_json(text, record(**dict.fromkeys(names, ANY_JSON)))
+    return F.transform(F.array(untyped), corrected)[0]
+
+
 def json_object(text: Column, schema: StructType) -> Column:
     """The fields of `schema` as a struct, which is null unless `text` is exactly one JSON object.
 
     A field of the wrong type is null. The expression is a generator of one row per input row: that
     keeps Catalyst from repeating the parse in every filter and projection that uses a field.
     """
+    integers = [field.name for field in schema if field.dataType == LONG]
 
     def unwrap(parsed: Column) -> Column:
         values = parsed["values"]
         reached_end = (F.size(values) == 2) & F.get(values, 1)[_END_MARK].isNotNull()
-        # No type can clash with an empty schema. Only rows with a problem pay for this parse.
+        # Only rows with a problem pay for further parses. No type can clash with an empty schema.
         sound_syntax = _parse_to_end(text, record())["problem"].isNull()
-        return F.when(reached_end, F.when(parsed["problem"].isNull() | sound_syntax, values[0]))
+        second_reading = F.when(sound_syntax, _with_last_integers(values[0], text, integers))
+        fields = F.when(parsed["problem"].isNull(), values[0]).otherwise(second_reading)
+        return F.when(reached_end, fields)
 
     return F.explode(F.transform(F.array(_parse_to_end(text, schema)), unwrap))
 

@@ -19,3 +19,11 @@ def cut_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame
         .repartitionByRange(*order, RANGE)
         .withColumn(RANGE, F.spark_partition_id())
     )
+
+
+def one_range_per_task(rows: DataFrame, ranges: int) -> DataFrame:
+    """Place rows by their `RANGE`, ahead of a window that is partitioned by it.
+
+    Left to itself, the window would hash the ranges to tasks, and several of a hot key would meet.
+    """
+    return rows.repartitionById(ranges, RANGE)

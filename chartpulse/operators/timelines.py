@@ -11,7 +11,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chartpulse.operators.ranges import RANGE, cut_into_ranges
+from chartpulse.operators.ranges import RANGE, cut_into_ranges, one_range_per_task
+from chartpulse.session import shuffle_partitions
 from chartpulse.sources.workspace import materialize
 
 
@@ -61,10 +62,17 @@ class Timeline:
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    ranges: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
-        return cls(materialize(cut_into_ranges(rows, [*keys, *order])), keys, order)
+        return cls.of_ranges(cut_into_ranges(rows, [*keys, *order]), keys, order)
+
+    @classmethod
+    def of_ranges(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
+        """From rows that are already cut. Storing them, a file per range, fixes the cuts."""
+        stored = materialize(rows)
+        return cls(stored, keys, order, ranges=max(1, len(stored.inputFiles())))
 
     def where(self, condition: Column) -> "Timeline":
         return replace(self, rows=self.rows.where(condition))
@@ -73,7 +81,7 @@ class Timeline:
         """Add one column per keyword."""
         stretch = [RANGE, *self.keys]
         earlier = _before_current(Window.partitionBy(*stretch).orderBy(*self.order))
-        near = self.rows.withColumns(
+        near = one_range_per_task(self.rows, self.ranges).withColumns(
             {name: each.over_frame(each.value).over(earlier) for name, each in columns.items()}
         )
         # A cut divides at most one key, so fewer rows are carried than there are ranges.
@@ -107,28 +115,31 @@ class Timeline:
 
 
 def runs(rows: DataFrame, key: str, order: Sequence[str], value: str) -> Timeline:
-    """One row per unbroken run of a non-null `value` in a key's rows, or per piece of a cut run.
+    """Reduce each key's rows to those at the ends of its unbroken runs of a non-null `value`.
 
-    A piece has its number of `rows`, the `start` that the first column of `order` has in its first
-    row, and `is_new`, which is 0 if it continues the piece before and 1 if it opens a run. Only
-    these pieces are stored and looked back on, not the rows.
+    `order` must identify a row, and copies count once. A remaining row stands for a number of
+    `rows` of its run, and has `is_new` 1 if it opens the run, else 0. Only these are stored.
     """
     stretch = Window.partitionBy(RANGE, key).orderBy(*order)
-    changed = _differs(F.col(value), F.lag(value).over(stretch))
-    pieces = (
+    current, position = F.col(value), F.struct(*order)
+    inside = (F.lag(value).over(stretch) == current) & (F.lead(value).over(stretch) == current)
+    ends = (
         cut_into_ranges(rows, [key, *order])
-        .withColumn("_piece", F.sum(changed).over(stretch))
-        .groupBy(RANGE, key, "_piece", value)
-        .agg(F.min(order[0]).alias("start"), F.count("*").alias("rows"))
+        .transform(one_range_per_task, shuffle_partitions(rows.sparkSession))
+        .withColumns({"_rank": F.dense_rank().over(stretch), "_inside": inside})
+        .where(~F.col("_inside").eqNullSafe(True))
+        .withColumn("rows", F.col("_rank") - F.lag("_rank", default=0).over(stretch))
+        .where(F.col("rows") > 0)
+        .drop("_rank", "_inside")
     )
-    timeline = Timeline(materialize(pieces), [key], [RANGE, "_piece"])
-    marked = timeline.look_back(_previous=latest(F.col(value))).rows
-    is_new = _differs(F.col(value), F.col("_previous"))
-    return replace(timeline, rows=marked.withColumn("is_new", is_new).drop("_previous"))
-
-
-def _differs(value: Column, previous: Column) -> Column:
-    return (~value.eqNullSafe(previous)).cast("int")
+    timeline = Timeline.of_ranges(ends, [key], order).look_back(
+        _value_before=latest(current), _position_before=latest(position)
+    )
+    # A mass of copies can lie on both sides of a cut.
+    counted = timeline.rows.where(~position.eqNullSafe(F.col("_position_before")))
+    is_new = (~current.eqNullSafe(F.col("_value_before"))).cast("int")
+    marked = counted.withColumn("is_new", is_new).drop("_value_before", "_position_before")
+    return replace(timeline, rows=marked)
 
 
 def _before_current(window: WindowSpec) -> WindowSpec:

@@ -91,9 +91,9 @@ def fit_weights(polls: DataFrame) -> DataFrame:
 
 def score_chart_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the score: how often it orders two videos the way the platform's chart does."""
-    return chart_agreement(read_polls(spark, data_dir))
+    return chart_agreement(read_polls(spark, data_dir, spread=True))
 
 
 def score_weights_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the weights of likes and comments that make the score agree best with the charts."""
-    return fit_weights(read_polls(spark, data_dir))
+    return fit_weights(read_polls(spark, data_dir, spread=True))

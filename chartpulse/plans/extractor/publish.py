@@ -56,7 +56,7 @@ def extract_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored chart responses and return the messages as a subscriber finds them."""
     folder = new_workspace(spark, "extractor")
     topic = FolderTopic(f"{folder}/topic")
-    publish_charts(read_polls(spark, data_dir), topic, f"{folder}/quarantine")
+    publish_charts(read_polls(spark, data_dir, spread=True), topic, f"{folder}/quarantine")
     as_sent = record(**{**MESSAGE_TYPES, "duration": TEXT})
     return topic.read(spark).select(
         F.col("topic_partition").alias("poll_id"),

@@ -59,7 +59,8 @@ def history_backfill_from_topic(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Replay the retained topic into the history, adding only what the consumer missed."""
-    added = backfill(open_history(Catalog(spark, output), data_dir), read_topic(spark, data_dir))
+    catalog = open_history(Catalog(spark, output), data_dir)
+    added = backfill(catalog, read_topic(spark, data_dir, spread=True))
     shown = [*RECORD_KEY, "title", "platform", "view_count", "like_count", "comment_count"]
     return added.select(*shown, engagement_score().alias("engagement_score"))
 

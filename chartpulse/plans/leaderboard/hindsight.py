@@ -74,7 +74,7 @@ def shared_titles(history: DataFrame) -> DataFrame:
     # Few titles are shared, so finding them first spares the sort nearly all of the history.
     bearers = titled.groupBy("title").agg(F.count_distinct("id").alias("videos"))
     shared = materialize(bearers.where(F.col("videos") > 1))
-    sightings = titled.join(shared, "title", "left_semi").distinct()
+    sightings = titled.join(shared, "title", "left_semi")
     turns = runs(sightings, "title", HISTORY_ORDER, "id")
     summary = turns.rows.groupBy("title").agg(
         F.sum("rows").alias("snapshots"),

@@ -11,7 +11,7 @@ from chartpulse.functions.json_text import is_json_value, json_integer, json_val
 from chartpulse.functions.once import computed_once
 from chartpulse.schemas import COUNT_FIELDS, MESSAGE_FIELDS, MESSAGE_KEY, MESSAGE_TYPES, TEXT
 from chartpulse.sources.catalog import Catalog
-from chartpulse.sources.messages import message_field, parsed_message
+from chartpulse.sources.messages import parsed_message, with_duration_seconds
 from chartpulse.sources.tables import read_topic
 
 
@@ -35,11 +35,14 @@ def split_messages(topic: DataFrame, catalog: Catalog) -> tuple[DataFrame, DataF
     topic is parsed once and neither output appears without the other. Both are returned.
     """
     message, accepted = F.col("message"), F.col("reason").isNull()
+    fields = {name: message[name] for name in MESSAGE_FIELDS}
+    fields |= {name: F.zeroifnull(fields[name].try_cast("bigint")) for name in COUNT_FIELDS}
     checked = (
         topic.distinct()
-        .withColumn("message", parsed_message())
+        .withColumn("message", parsed_message(untyped=[*COUNT_FIELDS, "duration"]))
         .withColumn("reason", computed_once(_rejection_reason(message)))
-        .withColumns({n: F.when(accepted, message_field(message, n)) for n in MESSAGE_FIELDS})
+        .withColumns({name: F.when(accepted, field) for name, field in fields.items()})
+        .transform(with_duration_seconds)
         .withColumn("value", F.when(~accepted, F.col("value")))
         .withColumn("verdict", F.when(accepted, "accepted").otherwise("rejected"))
         .drop("message")
@@ -94,4 +97,4 @@ def message_quarantine(spark: SparkSession, data_dir: str, output: str | None =
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expose unknown fields and the type clashes that silently turn fields into nulls."""
-    return schema_drift(read_topic(spark, data_dir))
+    return schema_drift(read_topic(spark, data_dir, spread=True))

@@ -72,12 +72,12 @@ def backfill_durations(star: Catalog, polls: DataFrame) -> DataFrame:
 
 def title_versions(history: DataFrame) -> DataFrame:
     """Each unbroken run of one title in a video's history, numbered and with its period."""
-    titled = history.select("id", "title", *HISTORY_ORDER).dropna(subset=["id", "title"]).distinct()
+    titled = history.select("id", "title", *HISTORY_ORDER).dropna(subset=["id", "title"])
     pieces = runs(titled, "id", HISTORY_ORDER, "title").look_back(earlier=total(F.col("is_new")))
     version_no = (F.col("earlier") + F.col("is_new")).alias("version_no")
     versions = materialize(
         pieces.rows.groupBy("id", version_no, "title").agg(
-            F.min("start").alias("valid_from"), F.sum("rows").alias("snapshots")
+            F.min("event_time").alias("valid_from"), F.sum("rows").alias("snapshots")
         )
     )
     endings = versions.select(
@@ -101,7 +101,7 @@ def dim_video_duration_backfill(
 ) -> DataFrame:
     """Fill the stored videos' missing durations from the chart responses."""
     star = open_star(Catalog(spark, output), data_dir, tables=[VIDEO.table])
-    return backfill_durations(star, read_polls(spark, data_dir))
+    return backfill_durations(star, read_polls(spark, data_dir, spread=True))
 
 
 def video_title_versions(

@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 TEXT = StringType()
@@ -18,6 +19,7 @@ INT = IntegerType()
 LONG = LongType()
 DATE = DateType()
 INSTANT = TimestampType()
+ANY_JSON = VariantType()
 
 
 def record(**fields: DataType) -> StructType:
@@ -56,10 +58,12 @@ ARRIVAL_ORDER = ("arrived_at", *MESSAGE_KEY)
 SENDING_ORDER = ("event_time", *MESSAGE_KEY)
 HISTORY_ORDER = ("event_time", "snapshot_id")
 
+POLLS = "chart_polls"
+TOPIC = "topic_messages"
 HISTORY = "historical_events"
 
 TABLES = {
-    "chart_polls": record(
+    POLLS: record(
         poll_id=LONG,
         extractor_id=LONG,
         region_code=TEXT,
@@ -68,7 +72,7 @@ TABLES = {
         items=ArrayType(VIDEO_RESOURCE),
     ),
     "payload_lines": record(line_id=LONG, region_code=TEXT, landed_at=INSTANT, payload=TEXT),
-    "topic_messages": record(
+    TOPIC: record(
         msg_offset=LONG,
         topic_partition=LONG,
         event_time=INSTANT,

@@ -76,16 +76,15 @@ class Release:
         if not table.base:
             return self._read_parts(name, parts)
         schema = StructType.fromJson(table.schema)
-        base = self.spark.read.schema(schema).parquet(table.base).select(*schema.names)
+        base = self.spark.read.schema(schema).parquet(table.base).selectExpr(*schema.names)
         return base.union(self._read_parts(name, parts)) if parts else base
 
     def _read_parts(self, name: str, parts: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self.tables[name].schema)
         if not parts:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(1).select(*nulls).limit(0)
+            return self.spark.range(1).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path_of(name))
-        return reader.parquet(*map(self.folder.path_of, parts)).select(*schema.names)
+        return reader.parquet(*map(self.folder.path_of, parts)).selectExpr(*schema.names)
 
 
 class Draft(Release):
@@ -148,7 +147,7 @@ class Draft(Release):
     def _write(self, name: str, rows: DataFrame) -> list[str]:
         table = self.tables[name]
         target = f"{name}/write=w{uuid4().hex}"
-        writer = rows.select(*StructType.fromJson(table.schema).names).write
+        writer = rows.selectExpr(*StructType.fromJson(table.schema).names).write
         writer.parquet(self.folder.path_of(target), partitionBy=table.divided_by)
         if table.divided_by:
             parts = [f"{target}/{division}" for division in self.folder.names_in(target)]

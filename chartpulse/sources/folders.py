@@ -10,7 +10,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop = self._jvm.org.apache.hadoop.fs
+        self._hadoop_path = self._hadoop.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(self.path).getFileSystem(settings)
 
@@ -30,10 +32,17 @@ class Folder:
         """The visible entries of a subfolder in order; none if it doesn't exist."""
         if not self.exists(name):
             return []
-        names = [entry.getPath().getName() for entry in self._files.listStatus(self._locate(name))]
+        entries = self._files.listStatus(self._locate(name))
+        # One text for all entries; asking the JVM for each would take seconds in a large folder.
+        paths = self._hadoop.FileUtil.stat2Paths(entries)
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        names = [path.rpartition("/")[2] for path in listing.splitlines()]
         return sorted(entry for entry in names if not entry.startswith((".", "_")))
 
     def size_of(self, name: str) -> int:
+        """The bytes in a file, or in all files below a subfolder."""
+        if not self.exists(name):
+            raise FileNotFoundError(self.path_of(name))
         return self._files.getContentSummary(self._locate(name)).getLength()
 
     def read_text(self, name: str) -> str:

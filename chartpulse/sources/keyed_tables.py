@@ -39,12 +39,17 @@ class UpsertTable:
             draft.create(self.name, StructType([*schema, StructField("written_in", LONG)]), base)
 
     def upsert(self, rows: DataFrame) -> None:
+        """Upsert rows whose keys differ from each other."""
         with self.catalog.publish() as draft:
             draft.append(self.name, rows.withColumn("written_in", F.lit(draft.number).cast(LONG)))
             draft.merge_small_parts(self.name, self._winners)
 
     def read(self) -> DataFrame:
-        return self._winners(self.catalog.read(self.name)).drop("written_in")
+        release = self.catalog.current()
+        table, rows = release.tables[self.name], release.read(self.name)
+        # A key occurs only once within a part, so a table of one part has no outdated rows.
+        is_settled = not table.base and len(table.parts) <= 1
+        return (rows if is_settled else self._winners(rows)).drop("written_in")
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self.keys, self.order)

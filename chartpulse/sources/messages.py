@@ -4,12 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
 from chartpulse.functions.durations import duration_seconds
 from chartpulse.functions.json_text import json_integer, json_object, utf8_text
 from chartpulse.functions.scoring import engagement_score
-from chartpulse.schemas import COUNT_FIELDS, MESSAGE_FIELDS, MESSAGE_TYPES, TEXT, record
+from chartpulse.schemas import ANY_JSON, COUNT_FIELDS, MESSAGE_FIELDS, MESSAGE_TYPES, record
 
 
 def encoded_message() -> Column:
@@ -17,33 +16,35 @@ def encoded_message() -> Column:
     return F.to_json(F.struct(*MESSAGE_FIELDS), {"ignoreNullFields": "false"}).cast("binary")
 
 
-def parsed_message(fields: Sequence[str] = MESSAGE_FIELDS) -> Column:
-    """The value's fields as they were sent, or null if it is unreadable.
+def parsed_message(fields: Sequence[str] = MESSAGE_FIELDS, untyped: Sequence[str] = ()) -> Column:
+    """The value's fields as a struct, or null if it is unreadable.
 
-    Numeric fields are variants, because senders also put strings, fractions and booleans there.
+    A field of the wrong type is null. Those named in `untyped` are variants of whatever was sent.
     """
-    kinds = {name: TEXT if MESSAGE_TYPES[name] == TEXT else VariantType() for name in fields}
+    kinds = {name: ANY_JSON if name in untyped else MESSAGE_TYPES[name] for name in fields}
     return json_object(utf8_text(F.col("value")), record(**kinds))
 
 
-def message_field(message: Column, name: str) -> Column:
-    """A parsed message's field in its declared type: counts default to 0, duration is seconds."""
-    sent = message[name]
-    if name in COUNT_FIELDS:
-        return F.zeroifnull(json_integer(sent))
-    if name == "duration":
-        return F.coalesce(json_integer(sent), duration_seconds(sent.try_cast("string")))
-    return sent
+def with_duration_seconds(messages: DataFrame) -> DataFrame:
+    """Turn the untyped `duration`, which is sent as ISO-8601 text or as a number, into seconds."""
+    sent = F.col("duration")
+    seconds = F.coalesce(duration_seconds(F.col("_text")), json_integer(sent))
+    as_text = messages.withColumn("_text", sent.try_cast("string"))
+    return as_text.withColumn("duration", seconds).drop("_text")
 
 
 def decode_messages(topic: DataFrame, fields: Sequence[str] = MESSAGE_FIELDS) -> DataFrame:
-    """Replace `value` by the named fields. An unreadable message stays, with every field absent."""
-    message = F.col("_message")
-    return (
-        topic.withColumn("_message", parsed_message(fields))
-        .withColumns({name: message_field(message, name) for name in fields})
-        .drop("value", "_message")
+    """Replace `value` by the named fields: a count that isn't an integer is 0, duration is seconds.
+
+    An unreadable message stays, as if all of its fields were absent.
+    """
+    others = [name for name in topic.columns if name != "value"]
+    decoded = (
+        topic.withColumn("message", parsed_message(fields, untyped=["duration"]))
+        .selectExpr(*others, *[f"message.{name}" for name in fields])
+        .fillna(0, [name for name in fields if name in COUNT_FIELDS])
     )
+    return with_duration_seconds(decoded) if "duration" in fields else decoded
 
 
 def score_messages(topic: DataFrame, fields: Sequence[str] = MESSAGE_FIELDS) -> DataFrame:

@@ -4,31 +4,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from chartpulse.schemas import HISTORY, TABLES
+from chartpulse.schemas import HISTORY, POLLS, TABLES, TOPIC
+from chartpulse.sources.folders import Folder
 
-MAX_BYTES_PER_BATCH = 256 * 2**30
+BATCH_BYTES_SETTING = "spark.chartpulse.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = 64 * 2**30
+
+ROW_GROUP_BYTES = 128 * 2**20
+MIN_BYTES_PER_TASK = 256 * 2**10
 
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table against its declared schema, which spares Spark a look at the files."""
-    schema = TABLES[table]
-    return spark.read.schema(schema).parquet(table_path(data_dir, table)).select(*schema.names)
+def table_bytes(spark: SparkSession, data_dir: str, table: str) -> int:
+    """The size of a table's files."""
+    return Folder(spark, data_dir).size_of(f"{table}.parquet")
+
+
+def _spread(rows: DataFrame, stored_bytes: int) -> DataFrame:
+    """Deal out the rows of a table that is too small to give every core a row group of its own.
+
+    Parquet can't be split within a row group. A larger table is left as it is, without a shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, stored_bytes // MIN_BYTES_PER_TASK)
+    is_large = stored_bytes >= cores * ROW_GROUP_BYTES // 2
+    return rows if is_large or tasks < 2 else rows.repartition(tasks)
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -> DataFrame:
+    """Read a table against its declared schema, which spares Spark a look at the files.
+
+    Ask for `spread` when each row takes much work before the first shuffle, such as parsing JSON.
+    """
+    rows = spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
+    rows = rows.selectExpr(*TABLES[table].names)
+    return _spread(rows, table_bytes(spark, data_dir, table)) if spread else rows
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, HISTORY)
 
 
-def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "topic_messages")
+def read_topic(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, TOPIC, spread)
+
+
+def read_polls(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, POLLS, spread)
 
 
-def read_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "chart_polls")
+def batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of files a streaming job takes in one batch."""
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
 
 
 def file_stream(
@@ -38,13 +68,19 @@ def file_stream(
     reader = spark.readStream.schema(schema)
     if max_files:
         return reader.option("maxFilesPerTrigger", max_files)
-    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    return reader.option("maxBytesPerTrigger", batch_bytes(spark))
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, table: str, max_files: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    max_files: int | None = None,
+    spread: bool = True,
 ) -> DataFrame:
-    """Follow a table's files as they land."""
+    """Follow a table's files as they land, oldest first. The table must exist, if only empty."""
+    stored_bytes = table_bytes(spark, data_dir, table)
     # A file stream refuses the path of a single file, but takes a glob that matches only it.
     only_that_table = table_path(data_dir, f"{{{table}}}")
-    return file_stream(spark, TABLES[table], max_files).parquet(only_that_table)
+    rows = file_stream(spark, TABLES[table], max_files).parquet(only_that_table)
+    return _spread(rows, stored_bytes) if spread else rows

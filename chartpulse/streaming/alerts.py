@@ -13,7 +13,7 @@ from chartpulse.sources.keyed_tables import InsertOnceTable
 from chartpulse.sources.messages import decode_messages
 from chartpulse.sources.tables import read_table
 from chartpulse.sources.workspace import cached
-from chartpulse.streaming.replay import replay_stored_topic
+from chartpulse.streaming.replay import caught_up
 from chartpulse.streaming.runner import TableJob
 
 MILESTONES = (100_000, 1_000_000, 10_000_000, 100_000_000, 1_000_000_000)
@@ -96,12 +96,16 @@ class ViewMilestones(TableJob):
         return self.table.read()
 
 
-def stream_new_video_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_video_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Announce once each video that appears on a chart and that the warehouse doesn't know yet."""
-    job = NewVideoAlerts(spark, lambda: read_table(spark, data_dir, "dim_video"))
-    return replay_stored_topic(job, data_dir)
+    job = NewVideoAlerts(spark, lambda: read_table(spark, data_dir, "dim_video"), output)
+    return caught_up(job, data_dir)
 
 
-def stream_view_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_view_milestones(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Alert when a watched video passes a power of ten from 100 thousand to 1 billion views."""
-    return replay_stored_topic(ViewMilestones(spark), data_dir)
+    return caught_up(ViewMilestones(spark, output), data_dir)

@@ -11,7 +11,7 @@ from chartpulse.schemas import ARRIVAL_ORDER, INSTANT, INT, LONG, TEXT, record
 from chartpulse.sources.messages import score_messages
 from chartpulse.sources.tables import table_path
 from chartpulse.sources.workspace import cached
-from chartpulse.streaming.replay import replay_stored_topic
+from chartpulse.streaming.replay import caught_up
 from chartpulse.streaming.runner import TableJob
 
 
@@ -123,17 +123,23 @@ class ExpiringBoard(TableJob):
         )
 
 
-def stream_leaderboard_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_leaderboard_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Upsert each title's latest one-minute peak into the saved leaderboard."""
-    job = LeaderboardUpsert(spark, saved_entries=table_path(data_dir, "board_entries"))
-    return replay_stored_topic(job, data_dir)
+    job = LeaderboardUpsert(spark, output, saved_entries=table_path(data_dir, "board_entries"))
+    return caught_up(job, data_dir)
 
 
-def stream_hourly_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_top_ten(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep a top ten of videos for every hour, so that past rankings aren't overwritten."""
-    return replay_stored_topic(HourlyTopVideos(spark), data_dir)
+    return caught_up(HourlyTopVideos(spark, output), data_dir)
 
 
-def stream_leaderboard_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_leaderboard_expiry(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep a live leaderboard from which videos drop once they have not been seen for an hour."""
-    return replay_stored_topic(ExpiringBoard(spark), data_dir)
+    return caught_up(ExpiringBoard(spark, output), data_dir)

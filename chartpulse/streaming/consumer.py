@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartpulse.sources.database import Database
-from chartpulse.sources.tables import read_topic
 from chartpulse.sources.topic import stamp_with_wall_clock
 from chartpulse.sources.workspace import new_workspace
 from chartpulse.streaming.boards import LeaderboardUpsert
 from chartpulse.streaming.history import HistoryAppend
-from chartpulse.streaming.replay import replay
+from chartpulse.streaming.replay import consume_stored_topic
 from chartpulse.streaming.runner import StreamJob, run_jobs
 
 
@@ -48,18 +47,22 @@ class Consumer:
         return totals.join(board, "title", "left")
 
 
-def stream_consumer_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_consumer_restart(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Run history and leaderboard together through a stop and a restart; show both per title."""
-    consumer = Consumer(spark)
-    replay(read_topic(spark, data_dir), consumer.jobs)
+    consumer = Consumer(spark, output)
+    consume_stored_topic(consumer.jobs, data_dir, min_batches=2)
     return consumer.title_summary()
 
 
-def stream_live_broker_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_live_broker_consumer(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Run the consumer by the wall clock, as on a broker, with the stored topic as its feed.
 
     `chartpulse consume --broker` runs the same jobs on a live subscription, which has no end.
     """
-    consumer = Consumer(spark)
-    replay(read_topic(spark, data_dir), consumer.jobs, prepare=stamp_with_wall_clock)
+    consumer = Consumer(spark, output)
+    consume_stored_topic(consumer.jobs, data_dir, prepare=stamp_with_wall_clock)
     return consumer.title_summary()

@@ -1,77 +1,134 @@
-"""Feeding an archived topic to streaming jobs in the order in which it arrived.
+"""Feeding a stored topic to streaming jobs in the order in which it arrived.
 
-A file stream takes files by their age, which says nothing about the rows in them. So the archive is
-cut into stretches of arrival time in one pass, and these are moved into a topic folder one by one.
-The jobs are started anew for each, as a scheduler would, and resume from their saved progress.
+A file stream takes files by their age. That is the order of arrival if the files were written as
+the messages came, and it makes no difference if all of them fit into one batch: such a topic is
+streamed where it lies. Any other is replayed from a copy that is cut by arrival time.
 """
 
 from collections.abc import Callable, Sequence
 from math import ceil
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartpulse.functions.utc import floor_div
-from chartpulse.session import session_settings, shuffle_partitions
+from chartpulse.operators.timelines import Timeline, highest
+from chartpulse.schemas import TABLES, TOPIC
+from chartpulse.session import shuffle_partitions
 from chartpulse.sources.folders import Folder
-from chartpulse.sources.tables import read_topic
-from chartpulse.sources.topic import FolderTopic
-from chartpulse.sources.workspace import new_workspace
+from chartpulse.sources.tables import (
+    ROW_GROUP_BYTES,
+    batch_bytes,
+    read_topic,
+    stream_table,
+    table_bytes,
+)
+from chartpulse.sources.workspace import materialize
 from chartpulse.streaming.runner import FileJob, StreamJob, TableJob, run_jobs
 
-MIN_BATCHES = 2
-ROWS_PER_BATCH = 1_000_000_000
-MIN_ROWS_PER_TASK = 5_000
-MAX_ROWS_PER_TASK = 1_000_000
+MIN_ROWS_PER_FILE = 5_000
 
+Prepare = Callable[[DataFrame], DataFrame]
 
-def _tasks_for(spark: SparkSession, batch_rows: int) -> int:
+
+def _catch_up_settings(spark: SparkSession, bytes_per_batch: int) -> dict[str, str]:
     """State isn't repartitioned adaptively, and every partition costs files in every batch."""
-    worth_starting = min(batch_rows // MIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
-    return min(max(2, worth_starting, batch_rows // MAX_ROWS_PER_TASK), shuffle_partitions(spark))
+    needed = max(spark.sparkContext.defaultParallelism, 4 * bytes_per_batch // ROW_GROUP_BYTES)
+    return {
+        "spark.sql.shuffle.partitions": str(min(needed, shuffle_partitions(spark))),
+        # Expired state can wait for the next batch of messages instead of getting one of its own.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+
+
+def files_follow_arrival(messages: DataFrame) -> bool:
+    """Whether each file of a stored topic is newer, and holds later messages, than all before."""
+    written = F.col("_metadata.file_modification_time").alias("written")
+    files = messages.groupBy("_metadata.file_path", written).agg(
+        F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last")
+    )
+    compared = Timeline.of(materialize(files), [], ["first"]).look_back(
+        last_before=highest(F.col("last")), written_before=highest(F.col("written"))
+    )
+    return compared.rows.where("first <= last_before OR written <= written_before").isEmpty()
+
+
+def _cut_by_arrival(messages: DataFrame, stretches: int, path: str) -> None:
+    """Write the messages to the folders `stretch=<n>`, each for an equal span of arrival time."""
+    arrival = F.unix_micros("arrived_at")
+    rows, first, last = messages.agg(
+        F.count("*"), F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))
+    ).first()
+    stretch = floor_div(arrival - first, (last - first) // stretches + 1)
+    # Messages that are stored in order would give a stretch too few files to keep all cores busy.
+    files = stretches * messages.sparkSession.sparkContext.defaultParallelism
+    writer = messages.withColumn("stretch", stretch).write.partitionBy("stretch")
+    writer.option("maxRecordsPerFile", max(MIN_ROWS_PER_FILE, ceil(rows / files))).parquet(path)
 
 
 def replay(
     messages: DataFrame,
     jobs: Sequence[StreamJob],
-    min_batches: int = MIN_BATCHES,
-    prepare: Callable[[DataFrame], DataFrame] = lambda topic: topic,
-) -> int:
-    """Run the jobs over all messages, and return the number of rows that were sent.
+    batches: int,
+    prepare: Prepare = lambda topic: topic,
+) -> None:
+    """Run the jobs over messages in any order, stopping and restarting them after each batch.
 
-    Messages that arrived at the same instant are in the same batch. `prepare` is applied to the
-    stream before the jobs see it.
+    The messages are cut once into stretches of arrival time, which wait in the first job's folder
+    and are moved to a topic folder one by one. An interrupted replay goes on with those that still
+    wait. `prepare` is applied to the stream before the jobs see it.
     """
-    spark, arrival = messages.sparkSession, F.unix_micros("arrived_at")
-    rows, first, last = messages.agg(
-        F.count("*"), F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))
-    ).first()
-    batches = max(min_batches, ceil(rows / ROWS_PER_BATCH))
-    stretch = floor_div(arrival - first, (last - first) // batches + 1)
-    tasks = _tasks_for(spark, rows // batches)
-
-    folder = Folder(spark, new_workspace(spark, "replay"))
-    writer = messages.withColumn("batch", stretch).write.partitionBy("batch")
-    # An archive in order of arrival would give a batch too few files to keep all tasks busy.
-    writer.option("maxRecordsPerFile", max(MIN_ROWS_PER_TASK, ceil(rows / batches / tasks)))
-    writer.parquet(folder.path_of("waiting"))
+    spark = messages.sparkSession
+    folder = Folder(spark, f"{jobs[0].folder}/replay")
+    if not folder.exists("waiting"):
+        attempt = f"cutting-{uuid4().hex}"
+        _cut_by_arrival(messages, batches, folder.path_of(attempt))
+        folder.move(attempt, "waiting")
     folder.make("topic")
-    source = prepare(FolderTopic(folder.path_of("topic")).subscribe(spark))
 
-    settings = {
-        "spark.sql.shuffle.partitions": str(tasks),
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
+    # There is no limit per batch here: the files of one stretch are in no order among themselves.
+    reader = spark.readStream.schema(TABLES[TOPIC])
+    source = prepare(reader.parquet(folder.path_of("topic"), recursiveFileLookup=True))
+    settings = _catch_up_settings(spark, folder.size_of("waiting") // batches)
     waiting = sorted(folder.names_in("waiting"), key=lambda name: int(name.partition("=")[2]))
-    with session_settings(spark, settings):
-        for name in waiting or [None]:
-            if name:
-                folder.move(f"waiting/{name}", f"topic/{name}")
-            run_jobs([(job, source) for job in jobs])
-    return rows
+    for name in waiting or [None]:
+        if name:
+            folder.move(f"waiting/{name}", f"topic/{name}")
+        run_jobs([(job, source) for job in jobs], settings=settings)
+
+
+def consume_stored_topic(
+    jobs: Sequence[StreamJob],
+    data_dir: str,
+    min_batches: int = 1,
+    prepare: Prepare = lambda topic: topic,
+) -> None:
+    """Run the jobs over the messages of the stored topic that they haven't seen yet.
+
+    `min_batches` above 1 forces a replay. Jobs with saved progress go on the way they began: in
+    place, with the files that have landed since, or with what is left of their replay.
+    """
+    spark = jobs[0].spark
+    stored_bytes = table_bytes(spark, data_dir, TOPIC)
+    batches = max(min_batches, ceil(stored_bytes / batch_bytes(spark)))
+    if jobs[0].has_progress():
+        in_place = not Folder(spark, jobs[0].folder).exists("replay")
+    elif min_batches > 1:
+        in_place = False
+    else:
+        in_place = batches == 1 or files_follow_arrival(read_topic(spark, data_dir))
+
+    if in_place:
+        spread = any(job.parses_before_shuffle for job in jobs)
+        source = prepare(stream_table(spark, data_dir, TOPIC, spread=spread))
+        settings = _catch_up_settings(spark, stored_bytes // batches)
+        run_jobs([(job, source) for job in jobs], settings=settings)
+    else:
+        replay(read_topic(spark, data_dir), jobs, batches, prepare)
 
 
-def replay_stored_topic(job: TableJob | FileJob, data_dir: str) -> DataFrame:
-    """Run one job over the stored topic, and return its final output."""
-    replay(read_topic(job.spark, data_dir), [job])
+def caught_up(job: TableJob | FileJob, data_dir: str) -> DataFrame:
+    """A job's output once it has consumed the whole stored topic."""
+    consume_stored_topic([job], data_dir)
     return job.read()

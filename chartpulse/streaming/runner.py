@@ -26,12 +26,18 @@ class StreamJob(ABC):
 
     output_mode = "append"
     settings: Mapping[str, str] = {}
+    # Whether the tasks that read the source also do the costly part, so that there must be many.
+    parses_before_shuffle = True
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder or new_workspace(spark, "stream")
         self.progress_path = f"{self.folder}/progress"
 
+    def has_progress(self) -> bool:
+        """Whether a job has been started in this folder before."""
+        return Folder(self.spark, self.folder).exists("progress")
+
     def plan(self, source: DataFrame) -> DataFrame:
         """The stream that goes into the sink."""
         return source
@@ -116,14 +122,20 @@ def _log_batches(job: StreamJob, query: StreamingQuery, after: int) -> int:
 
 
 def run_jobs(
-    feeds: Sequence[tuple[StreamJob, DataFrame]], every_seconds: int | None = None
+    feeds: Sequence[tuple[StreamJob, DataFrame]],
+    every_seconds: int | None = None,
+    settings: Mapping[str, str] | None = None,
 ) -> None:
-    """Run each job on its source until all have ended. If one fails, stop the others and raise."""
+    """Run each job on its source until all have ended. If one fails, stop the others and raise.
+
+    The queries start with the Spark `settings`, except where a job has its own.
+    """
     running: dict[StreamJob, StreamingQuery] = {}
     logged = {job: -1 for job, _ in feeds}
     try:
         for job, source in feeds:
-            running[job] = job.start(source, every_seconds)
+            with session_settings(job.spark, settings or {}):
+                running[job] = job.start(source, every_seconds)
         while running:
             for job, query in list(running.items()):
                 if query.awaitTermination(1):

@@ -13,7 +13,7 @@ from chartpulse.plans.warehouse.star import (
 from chartpulse.schemas import ARRIVAL_ORDER
 from chartpulse.sources.messages import decode_messages
 from chartpulse.sources.tables import read_table
-from chartpulse.streaming.replay import replay_stored_topic
+from chartpulse.streaming.replay import caught_up
 from chartpulse.streaming.runner import TableJob
 
 
@@ -41,8 +41,10 @@ class StarLoad(TableJob):
         return with_dimensions(star[FACTS], star)
 
 
-def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_warehouse_load(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load the stored star from the topic batch by batch, and return the facts that were added."""
-    facts = replay_stored_topic(StarLoad(spark, stored_dir=data_dir), data_dir)
+    facts = caught_up(StarLoad(spark, output, stored_dir=data_dir), data_dir)
     added = facts.join(read_table(spark, data_dir, FACTS), "id_fact", "left_anti")
     return added.select(*NATURAL_KEYS, "view_count", "engagement_score")

@@ -8,7 +8,7 @@ from chartpulse.schemas import INSTANT, LONG, TEXT, record
 from chartpulse.sources.folders import Folder
 from chartpulse.sources.messages import score_messages
 from chartpulse.streaming.deliveries import first_deliveries
-from chartpulse.streaming.replay import replay_stored_topic
+from chartpulse.streaming.replay import caught_up
 from chartpulse.streaming.runner import FileJob
 
 LONGEST_PAUSE = "5 minutes"
@@ -28,8 +28,12 @@ _OPEN_STAY = record(
 class ChartStays(FileJob):
     """Session windows: a stay is written once it has ended, and lives in the state until then."""
 
-    # Merges a hot video's messages into stays within each task, before they are shuffled.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    settings = {
+        # Merges a hot video's messages into stays within each task, before they are shuffled.
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        # Writes the stays that a batch has ended without waiting for more messages.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+    }
 
     def plan(self, source: DataFrame) -> DataFrame:
         sightings = score_messages(source, ["id", "country"]).where(F.col("id").isNotNull())
@@ -60,6 +64,8 @@ class ChartStays(FileJob):
         return ended.unionByName(still_open.drop("session_window"))
 
 
-def stream_chart_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_chart_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Follow each unbroken stay of a video on a country's chart as it happens."""
-    return replay_stored_topic(ChartStays(spark), data_dir)
+    return caught_up(ChartStays(spark, output), data_dir)

@@ -16,7 +16,7 @@ from chartpulse.sources.keyed_tables import UpsertTable
 from chartpulse.sources.messages import decode_messages, parsed_message, score_messages
 from chartpulse.sources.tables import read_topic
 from chartpulse.streaming.deliveries import first_deliveries
-from chartpulse.streaming.replay import replay, replay_stored_topic
+from chartpulse.streaming.replay import caught_up, consume_stored_topic
 from chartpulse.streaming.runner import TableJob
 
 log = logging.getLogger(__name__)
@@ -125,25 +125,34 @@ class IngestHealth(AggregateJob):
         return progress.observedMetrics["input"]["rows"] if progress.numInputRows else 0
 
 
-def stream_windowed_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_windowed_peak(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep each video's peak score per one-minute window up to date as messages arrive."""
-    return replay_stored_topic(MinutePeaks(spark), data_dir).drop("deliveries")
+    return caught_up(MinutePeaks(spark, output), data_dir).drop("deliveries")
 
 
-def stream_event_time_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_event_time_late_drop(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Compute the one-minute peaks by event time, dropping the messages beyond the allowance."""
-    job = EventTimePeaks(spark)
+    job = EventTimePeaks(spark, output)
     # Spark judges lateness by the batch before the last, so it takes a third batch to drop a row.
-    rows_sent = replay(read_topic(spark, data_dir), [job], min_batches=3)
+    consume_stored_topic([job], data_dir, min_batches=3)
+    rows_sent = read_topic(spark, data_dir).count()
     log.info("%d of %d rows were dropped as late", job.rows_dropped(rows_sent), rows_sent)
     return job.read().drop("window_end", "deliveries")
 
 
-def stream_sliding_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_momentum(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Track how many views each video gained in the last five minutes, refreshed every minute."""
-    return replay_stored_topic(SlidingMomentum(spark), data_dir)
+    return caught_up(SlidingMomentum(spark, output), data_dir)
 
 
-def stream_ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_health(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Monitor the consumer minute by minute: volume, redeliveries, junk and delays."""
-    return replay_stored_topic(IngestHealth(spark), data_dir)
+    return caught_up(IngestHealth(spark, output), data_dir)

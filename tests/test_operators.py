@@ -60,17 +60,34 @@ def test_runs_are_joined_across_cuts(table, readings):
         for key, rows in by_key(complete).items()
         for value, run in groupby(rows, lambda row: row[2])
     ]
-    assert rows_of(pieces.where("is_new = 1"), "key", "start", "value") == sorted(starts)
+    assert rows_of(pieces.where("is_new = 1"), "key", "step", "value") == sorted(starts)
     assert rows_of(pieces.agg(F.sum("rows"))) == [(len(complete),)]
 
 
 def test_one_long_run_stays_one(cluster_like):
     same = cluster_like.range(500).select(F.lit("k").alias("key"), "id", F.lit(7).alias("value"))
-    pieces = rows_of(runs(same, "key", ["id"], "value").rows, "start", "is_new")
+    pieces = rows_of(runs(same, "key", ["id"], "value").rows, "id", "is_new")
     assert len(pieces) > 1
     assert [is_new for _, is_new in pieces] == [1] + [0] * (len(pieces) - 1)
 
 
+def test_copies_count_once_in_a_run_even_across_cuts(cluster_like):
+    step = F.when(F.col("id") < 40, F.col("id")).otherwise(25)
+    rows = cluster_like.range(0, 4_000, numPartitions=20).select(
+        F.lit("k").alias("key"), step.alias("step"), (step >= 20).alias("value")
+    )
+    ends = runs(rows, "key", ["step"], "value").rows
+    totals = ends.groupBy("value").agg(F.sum("rows"), F.sum("is_new"))
+    assert rows_of(totals) == [(False, 20, 1), (True, 20, 1)]
+
+
+def test_the_ranges_of_a_hot_key_stay_in_tasks_of_their_own(cluster_like):
+    hot = cluster_like.range(10_000).withColumn("key", F.lit("hot"))
+    seen = Timeline.of(hot, ["key"], ["id"]).look_back(peak=highest(F.col("id"))).rows
+    tasks = seen.groupBy(F.spark_partition_id()).agg(F.count("peak").alias("rows"))
+    assert max(rows_of(tasks, "rows")) <= (3_000,)
+
+
 def test_a_mass_of_copies_spans_several_ranges(cluster_like):
     copies = cluster_like.range(0, 10_000, numPartitions=20).select(F.lit(1).alias("value"))
     sizes = rows_of(cut_into_ranges(copies, ["value"]).groupBy(RANGE).count(), "count")

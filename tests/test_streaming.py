@@ -91,7 +91,7 @@ def assert_output_matches_spec(output, data_dir, name):
 
 def test_many_small_batches_give_the_same_results(spark, awkward_dir):
     jobs = table_jobs(spark, awkward_dir) | {"stream_chart_sessions": stays.ChartStays(spark)}
-    replay(read_topic(spark, awkward_dir), list(jobs.values()), min_batches=12)
+    replay(read_topic(spark, awkward_dir), list(jobs.values()), batches=12)
     for name, job in jobs.items():
         assert_output_matches_spec(job.read(), awkward_dir, name)
 
