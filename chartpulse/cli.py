@@ -1,26 +1,45 @@
 """Engagement analytics for trending videos: run one job, or a stage of the running system."""
 
 import inspect
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import suppress
+from dataclasses import is_dataclass, replace
 from datetime import date
+from functools import wraps
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from chartpulse.deployment import SIDE_JOBS, Deployment
 from chartpulse.jobs import JOBS
+from chartpulse.migration import import_database
 from chartpulse.plans.dashboard.explorer import filtered_rows
+from chartpulse.plans.warehouse.load import InvalidUploadDate
+from chartpulse.schemas import POLLS
 from chartpulse.session import build_session
 from chartpulse.sources.catalog import MissingTable, PublishConflict
-from chartpulse.sources.database import configured_database
-from chartpulse.sources.tables import stream_table
+from chartpulse.sources.database import SETTINGS_PREFIX, configured_database
+from chartpulse.sources.tables import stored_tables, stream_table
 from chartpulse.sources.topic import DEFAULT_TOPIC_NAME, BrokerTopic
+from chartpulse.sources.workspace import temporary_workspaces
 from chartpulse.streaming.ingest import landed_lines
 
 
-def _deployment(args: Namespace) -> Deployment:
-    spark = build_session(args.master)
+def _on_spark(action: Callable[[SparkSession, Namespace], None]) -> Callable[[Namespace], None]:
+    """Give a command its session, and clear away its intermediate tables when it ends."""
+
+    @wraps(action)
+    def command(args: Namespace) -> None:
+        spark = build_session(args.master)
+        with temporary_workspaces(spark):
+            action(spark, args)
+
+    return command
+
+
+def _deployment(spark: SparkSession, args: Namespace) -> Deployment:
     servers = getattr(args, "broker", None)
     topic = BrokerTopic(servers, args.topic) if servers else None
     return Deployment(spark, args.home, topic, configured_database(spark))
@@ -37,65 +56,146 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _defaults(job: Callable) -> dict[str, object]:
+    """A job's optional parameters."""
+    parameters = inspect.signature(job).parameters.values()
+    return {each.name: each.default for each in parameters if each.default is not each.empty}
+
+
+def _parse_value(text: str, default: object) -> object:
+    """A parameter from JSON, or else from plain text, in the type that its default has."""
+    value = text
+    with suppress(json.JSONDecodeError):
+        value = json.loads(text)
+    if value is None:
+        return None
+    if isinstance(default, date):
+        return date.fromisoformat(text)
+    if isinstance(default, tuple):
+        return tuple(value) if isinstance(value, list) else (text,)
+    return replace(default, **value) if is_dataclass(default) else value
+
+
+def _job_options(args: Namespace) -> dict[str, object]:
+    defaults, options = _defaults(JOBS[args.job]), {}
+    for setting in args.set:
+        name, _, text = setting.partition("=")
+        if name not in defaults:
+            raise SystemExit(f"{args.job} has no parameter {name}; `describe` lists what it has")
+        try:
+            options[name] = _parse_value(text, defaults[name])
+        except (TypeError, ValueError) as error:
+            raise SystemExit(f"{text!r} is no value for {name}: {error}") from error
+    if args.output:
+        if "output" not in defaults:
+            raise SystemExit(f"{args.job} keeps no tables of its own; --save stores its result")
+        options["output"] = args.output
+    return options
+
+
 def list_jobs(args: Namespace) -> None:
     """Name every job that `run` takes, with what it does."""
     for name, job in JOBS.items():
         print(f"{name:30} {_summary(job)}")
 
 
-def run(args: Namespace) -> None:
+def describe(args: Namespace) -> None:
+    """Explain a job's rules and result, and name its parameters."""
+    print(inspect.getdoc(JOBS[args.job]))
+    if defaults := _defaults(JOBS[args.job]):
+        print("\nParameters, with their defaults:")
+        for name, default in defaults.items():
+            print(f"  {name} = {default}")
+
+
+@_on_spark
+def run(spark: SparkSession, args: Namespace) -> None:
     """Run one job on a folder of input tables."""
-    job, options = JOBS[args.job], {"output": args.output} if args.output else {}
-    if not options.keys() <= inspect.signature(job).parameters.keys():
-        raise SystemExit(f"{args.job} keeps no tables of its own; --save stores its result")
-    _deliver(job(build_session(args.master), args.data_dir, **options), args)
+    _deliver(JOBS[args.job](spark, args.data_dir, **_job_options(args)), args)
 
 
-def publish(args: Namespace) -> None:
+@_on_spark
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a SQL query on a folder of input tables, or on the tables in a system's home."""
+    tables = stored_tables(spark, args.folder) | Deployment(spark, args.folder).tables()
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    _deliver(spark.sql(args.query), args)
+
+
+@_on_spark
+def import_tables(spark: SparkSession, args: Namespace) -> None:
+    """Copy a history and a star schema from the configured database into input tables."""
+    database = configured_database(spark)
+    if not database:
+        raise SystemExit(f"set {SETTINGS_PREFIX}url to the database to import from")
+    import_database(spark, database, args.data_dir, args.time_column)
+
+
+@_on_spark
+def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the chart responses that land in <data_dir>/chart_polls.parquet as messages."""
-    system = _deployment(args)
-    polls = stream_table(system.spark, args.data_dir, "chart_polls", args.max_files)
-    system.publish(polls, args.every)
+    polls = stream_table(spark, args.data_dir, POLLS, args.max_files)
+    _deployment(spark, args).publish(polls, args.every)
 
 
-def ingest(args: Namespace) -> None:
+@_on_spark
+def monitor(spark: SparkSession, args: Namespace) -> None:
+    """Follow the landed chart responses, and show the extractors that deliver no charts."""
+    system = _deployment(spark, args)
+    system.monitor(stream_table(spark, args.data_dir, POLLS, spread=False), args.every)
+    _deliver(system.extractors.read().where("state != 'healthy'"), args)
+
+
+@_on_spark
+def ingest(spark: SparkSession, args: Namespace) -> None:
     """Normalise the JSON-lines files that land in <landing_dir>/region_code=<region>/."""
-    system = _deployment(args)
-    system.ingest(landed_lines(system.spark, args.landing_dir, args.max_files), args.every)
+    lines = landed_lines(spark, args.landing_dir, args.max_files)
+    _deployment(spark, args).ingest(lines, args.every)
 
 
-def consume(args: Namespace) -> None:
+@_on_spark
+def consume(spark: SparkSession, args: Namespace) -> None:
     """Keep the history and the leaderboard up to date with the topic."""
-    _deployment(args).consume(args.every)
+    _deployment(spark, args).consume(args.every)
 
 
-def watch(args: Namespace) -> None:
+@_on_spark
+def watch(spark: SparkSession, args: Namespace) -> None:
     """Run further streaming jobs on the topic, such as alerts and health figures."""
-    _deployment(args).watch(args.jobs, args.every)
+    _deployment(spark, args).watch(args.jobs, args.every)
 
 
-def load(args: Namespace) -> None:
+@_on_spark
+def load(spark: SparkSession, args: Namespace) -> None:
     """Load what the history has gained into the star schema."""
-    print(f"{_deployment(args).load(args.strict).count()} facts added")
+    print(f"{_deployment(spark, args).load(args.strict).count()} facts added")
 
 
-def refresh(args: Namespace) -> None:
+@_on_spark
+def refresh(spark: SparkSession, args: Namespace) -> None:
     """Publish the dashboard's tables, and show them."""
-    for name, rows in _deployment(args).refresh().items():
+    for name, rows in _deployment(spark, args).refresh().items():
         print(name)
         rows.show(truncate=60)
 
 
-def explore(args: Namespace) -> None:
+@_on_spark
+def explore(spark: SparkSession, args: Namespace) -> None:
     """List the history's records for a range of upload dates and some platforms."""
+    history = _deployment(spark, args).history()
     platforms = [*args.platform, None] if args.without_platform else args.platform
-    rows = filtered_rows(_deployment(args).history(), args.date_from, args.date_to, platforms)
+    rows = filtered_rows(history, args.date_from, args.date_to, platforms)
     _deliver(rows if args.save else rows.orderBy("place"), args)
 
 
 def _parser() -> ArgumentParser:
+    job = ArgumentParser(add_help=False)
+    job.add_argument("job", choices=JOBS, metavar="JOB", help="a name that `list` shows")
     home = ArgumentParser(add_help=False)
     home.add_argument("home", help="the folder of the system's tables and progress")
+    data = ArgumentParser(add_help=False)
+    data.add_argument("data_dir", help="the folder of the input tables")
     broker = ArgumentParser(add_help=False)
     broker.add_argument("--broker", metavar="SERVERS", help="use Kafka instead of a topic folder")
     broker.add_argument("--topic", default=DEFAULT_TOPIC_NAME, help="the Kafka topic's name")
@@ -118,11 +218,20 @@ def _parser() -> ArgumentParser:
         return added
 
     command("list", list_jobs)
-    one_job = command("run", run, result)
-    one_job.add_argument("job", choices=JOBS, metavar="JOB")
-    one_job.add_argument("data_dir")
+    command("describe", describe, job)
+    one_job = command("run", run, job, data, result)
     one_job.add_argument("--output", metavar="FOLDER", help="where the job keeps its tables")
-    command("publish", publish, home, broker, cycle, files).add_argument("data_dir")
+    one_job.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job"
+    )
+    query = command("sql", sql, result)
+    query.add_argument("folder", help="a folder of input tables, or a system's home")
+    query.add_argument("query")
+    command("import", import_tables, data).add_argument(
+        "--time-column", default="timestamp", help="the history's column for the time of sighting"
+    )
+    command("publish", publish, home, data, broker, cycle, files)
+    command("monitor", monitor, home, data, cycle, result)
     command("ingest", ingest, home, cycle, files).add_argument("landing_dir")
     command("consume", consume, home, broker, cycle)
     command("watch", watch, home, broker, cycle).add_argument("jobs", nargs="+", choices=SIDE_JOBS)
@@ -144,5 +253,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("chartpulse").setLevel(logging.INFO)
     try:
         args.action(args)
-    except (MissingTable, PublishConflict) as error:
+    except (FileNotFoundError, InvalidUploadDate, MissingTable, PublishConflict) as error:
         raise SystemExit(str(error)) from error

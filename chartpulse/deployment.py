@@ -10,6 +10,7 @@ process of its own. It then works through whatever the stage before has added si
 """
 
 from collections.abc import Callable, Iterable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from chartpulse.plans.dashboard.reports import engagement_per_date
 from chartpulse.plans.leaderboard.board import top_entries
 from chartpulse.plans.warehouse.load import load_star
 from chartpulse.plans.warehouse.star import DATE, FACTS, VIDEO, Star, open_star, published_star
-from chartpulse.schemas import POLLS, SENDING_ORDER, TOPIC
+from chartpulse.schemas import HISTORY, POLLS, SENDING_ORDER, TOPIC
 from chartpulse.sources.catalog import Catalog
 from chartpulse.sources.database import Database
 from chartpulse.sources.tables import stream_table
@@ -30,6 +31,7 @@ from chartpulse.sources.workspace import new_workspace
 from chartpulse.streaming.alerts import NewVideoAlerts, ViewMilestones
 from chartpulse.streaming.boards import ExpiringBoard, HourlyTopVideos
 from chartpulse.streaming.consumer import Consumer
+from chartpulse.streaming.extractors import ExtractorStatus
 from chartpulse.streaming.history import MessageDedup
 from chartpulse.streaming.ingest import ChartPublisher, ItemQuarantine, PayloadIngest
 from chartpulse.streaming.runner import FileJob, TableJob, run_jobs
@@ -69,6 +71,7 @@ class Deployment:
         self.home = home or new_workspace(spark, "deployment")
         self.topic = topic or FolderTopic(f"{self.home}/topic")
         self.bad_items = ItemQuarantine(spark, f"{self.home}/bad_items")
+        self.extractors = ExtractorStatus(spark, f"{self.home}/extractors")
         self.payloads = PayloadIngest(spark, f"{self.home}/payloads")
         self.consumer = Consumer(spark, f"{self.home}/consumer", database=database)
         self.warehouse = Catalog(spark, f"{self.home}/warehouse")
@@ -79,6 +82,10 @@ class Deployment:
         publisher = ChartPublisher(self.spark, self.topic, f"{self.home}/publisher")
         run_jobs([(publisher, polls), (self.bad_items, polls)], every_seconds)
 
+    def monitor(self, polls: DataFrame, every_seconds: int | None = None) -> None:
+        """Keep the state of the `extractors` up to date with a stream of polls."""
+        run_jobs([(self.extractors, polls)], every_seconds)
+
     def ingest(self, lines: DataFrame, every_seconds: int | None = None) -> None:
         """Normalise a stream of raw video resources into `payloads`."""
         run_jobs([(self.payloads, lines)], every_seconds)
@@ -121,6 +128,17 @@ class Deployment:
     def star(self) -> Star:
         return published_star(self.warehouse)
 
+    def tables(self) -> dict[str, DataFrame]:
+        """The history, the leaderboard and the star's tables by name, as far as they exist yet."""
+        found = {}
+        with suppress(MissingTable):
+            found[HISTORY] = self.history()
+        with suppress(MissingTable):
+            found["board_entries"] = self.consumer.board.read()
+        with suppress(MissingTable):
+            found |= self.star()
+        return found
+
     def side_job(self, name: str) -> TableJob | FileJob:
         """One of the `SIDE_JOBS`, whose `read` gives its output."""
         kind, folder = SIDE_JOBS[name], f"{self.home}/{name}"
@@ -132,7 +150,12 @@ class Deployment:
 def polls_to_live_top_ten(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The live path: chart responses to messages, minute peaks, leaderboard and its top ten."""
+    """Take chart responses all the way to the live top ten, through the topic and the board.
+
+    One stream publishes the good items as messages, and a second upserts their minute peaks into a
+    leaderboard that starts empty. The result is the top of that board: `place`, `title` and
+    `score`, with ties going to the greater title.
+    """
     system = Deployment(spark, output)
     system.publish(stream_table(spark, data_dir, POLLS))
     board = system.consumer.board
@@ -143,7 +166,12 @@ def polls_to_live_top_ten(
 def topic_to_warehouse_report(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The historical path: topic to history, star schema and engagement per upload date."""
+    """Take the topic all the way to a warehouse report, through the history and the star.
+
+    The consumer fills an empty history, and the load then builds a star from it, in which the
+    message sent first supplies each fact. One row per upload date, with its number of facts and
+    their total score.
+    """
     system = Deployment(spark, output)
     run_jobs([(system.consumer.history, stream_table(spark, data_dir, TOPIC, spread=False))])
     system.load()

@@ -12,12 +12,17 @@ _DURATION = (
 _SECONDS_PER_UNIT = {"W": 7 * 86_400, "D": 86_400, "H": 3_600, "M": 60, "S": 1}
 
 
+def is_duration(text: Column) -> Column:
+    """Whether text has exactly the form P[nW][nD][T[nH][nM][nS]]; months and years vary in size."""
+    return text.rlike(_DURATION)
+
+
 def duration_seconds(text: Column) -> Column:
-    """The seconds in text of exactly the form P[nW][nD][T[nH][nM][nS]], else null."""
+    """The seconds in a duration such as PT4M13S; null for any other text."""
 
     def amount(unit: str) -> Column:
         digits = F.regexp_extract(text, rf"(\d+){unit}", 1)
         return F.when(text.contains(unit), digits.cast("bigint")).otherwise(0)
 
     parts = [amount(unit) * seconds for unit, seconds in _SECONDS_PER_UNIT.items()]
-    return F.when(text.rlike(_DURATION), reduce(add, parts))
+    return F.when(is_duration(text), reduce(add, parts))

@@ -8,12 +8,13 @@ from chartpulse.plans.history import daily_rollup, database_copy, quality, upkee
 from chartpulse.plans.leaderboard import board, hindsight
 from chartpulse.plans.models import hidden_likes, next_day, profiles
 from chartpulse.plans.topic import content, delivery
-from chartpulse.plans.trends import audiences, families, growth, rankings, sketches
-from chartpulse.plans.warehouse import integrity, load, recovery, updates
+from chartpulse.plans.trends import audiences, cohorts, edits, families, growth, rankings, sketches
+from chartpulse.plans.warehouse import distortion, integrity, load, recovery, updates
 from chartpulse.streaming import (
     alerts,
     boards,
     consumer,
+    extractors,
     history,
     ingest,
     star_load,
@@ -29,11 +30,13 @@ _JOBS = (
     health.extractor_outages,
     health.extractor_poll_freshness,
     health.extractor_clock_skew,
+    extractors.stream_extractor_status,
     # The topic
     content.message_quarantine,
     content.message_schema_drift,
     delivery.late_message_audit,
     delivery.topic_offset_gaps,
+    delivery.topic_partition_load,
     delivery.topic_history_reconciliation,
     # The consumer
     history.stream_history_append,
@@ -77,6 +80,8 @@ _JOBS = (
     integrity.warehouse_measure_audit,
     integrity.warehouse_constraint_repair,
     integrity.unmatched_history_rows,
+    distortion.warehouse_fact_staleness,
+    distortion.warehouse_split_videos,
     # The leaderboard
     board.leaderboard_top_ten,
     board.leaderboard_rebuild,
@@ -107,6 +112,8 @@ _JOBS = (
     audiences.engagement_by_duration,
     audiences.country_overlap_and_lead,
     families.video_title_families,
+    edits.title_edit_effects,
+    cohorts.debut_cohort_retention,
     sketches.approx_distinct_videos,
     sketches.approx_score_quantiles,
     sketches.approx_frequent_videos,

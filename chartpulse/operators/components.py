@@ -3,9 +3,12 @@
 In each step every node moves to the neighbour, or stays with itself, that has the lowest hash, and
 the edges follow. A constant share of the nodes disappears whatever the shape of the graph, so the
 number of steps is logarithmic even for one long chain, and finished components cost nothing more.
+
+The first step goes by the nodes themselves instead of their hashes. That finishes at once every
+star around its smallest node, which is how a group of any size is cheapest to link.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartpulse.sources.workspace import materialize
@@ -19,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps = []
     edges = materialize(_tidy(edges))
     while not edges.isEmpty():
-        moves = materialize(_moves(edges, seed=len(steps)))
+        moves = materialize(_moves(edges, step=len(steps)))
         steps.append(moves)
         edges = materialize(_tidy(_follow(_follow(edges, "a", moves), "b", moves)))
     # Going backwards joins the small late steps first and the large early ones only once.
@@ -34,12 +37,13 @@ def _tidy(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
+def _moves(edges: DataFrame, step: int) -> DataFrame:
+    def ranked(end: str) -> Column:
+        draw = F.xxhash64(F.lit(step), end) if step else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(end).alias("node"))
+
+    lower_end = F.least(ranked("a"), ranked("b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("target"))
 
 

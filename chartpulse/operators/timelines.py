@@ -142,5 +142,11 @@ def runs(rows: DataFrame, key: str, order: Sequence[str], value: str) -> Timelin
     return replace(timeline, rows=marked)
 
 
+def numbered_runs(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
+    """The rows that `runs` leaves, each with the `run_no` of its run, from 1 within its key."""
+    ends = runs(rows, key, order, value).look_back(run_no=total(F.col("is_new"))).rows
+    return ends.withColumn("run_no", F.col("run_no") + F.col("is_new"))
+
+
 def _before_current(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

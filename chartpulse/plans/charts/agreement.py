@@ -90,10 +90,19 @@ def fit_weights(polls: DataFrame) -> DataFrame:
 
 
 def score_chart_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the score: how often it orders two videos the way the platform's chart does."""
+    """Test how well the engagement score reproduces the order of the platform's charts.
+
+    One row per region. Every two good items of a poll are `concordant` if the higher one also
+    scores more, `discordant` if it scores less, and else `tied`. `agreement` is Kendall's tau: 1
+    for the same order and -1 for the reverse.
+    """
     return chart_agreement(read_polls(spark, data_dir, spread=True))
 
 
 def score_weights_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the weights of likes and comments that make the score agree best with the charts."""
+    """Search for the like and comment weights that reproduce the charts' order best.
+
+    One row: the number of pairs of items within polls, how many of them the standard weights put in
+    chart order, and the best weights found with their number, which is never lower.
+    """
     return fit_weights(read_polls(spark, data_dir, spread=True))

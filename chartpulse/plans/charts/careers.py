@@ -30,5 +30,9 @@ def chart_careers(polls: DataFrame) -> DataFrame:
 
 
 def chart_video_careers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up each video's time on each region's chart, with the positions that messages omit."""
+    """Sum up each video's time on each region's chart, with the positions that messages omit.
+
+    One row per region and video: the polls that listed it, those that had it first, its best and
+    mean position, and when it was first and last listed.
+    """
     return chart_careers(read_polls(spark, data_dir))

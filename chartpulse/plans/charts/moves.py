@@ -4,19 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartpulse.operators.timelines import Timeline, latest
-from chartpulse.plans.extractor.items import answered_polls
+from chartpulse.plans.extractor.items import brought_a_chart
+from chartpulse.schemas import POLL_ORDER
 from chartpulse.sources.tables import read_polls
 
 
 def rank_moves(polls: DataFrame) -> DataFrame:
     """The videos that entered, left, climbed or fell since the same extractor's previous chart."""
-    charts = (
-        answered_polls(polls)
-        .select("extractor_id", "fetched_at", "poll_id", F.col("items.id").alias("ids"))
-        .where(F.array_size("ids") > 0)
+    charts = polls.where(brought_a_chart()).select(
+        "extractor_id", *POLL_ORDER, F.col("items.id").alias("ids")
     )
     changed = (
-        Timeline.of(charts, ["extractor_id"], ["fetched_at", "poll_id"])
+        Timeline.of(charts, ["extractor_id"], POLL_ORDER)
         .look_back(previous_ids=latest(F.col("ids")))
         .rows.where(F.col("ids") != F.col("previous_ids"))
     )
@@ -44,5 +43,10 @@ def rank_moves(polls: DataFrame) -> DataFrame:
 
 
 def chart_rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track which videos enter, leave, climb or fall between one chart response and the next."""
+    """Compare each chart with the same extractor's chart before, video by video.
+
+    One row per poll and video whose position changed, where `movement` is 'entered', 'left', 'up'
+    or 'down'. A video that is listed twice counts at its better position. Failed and empty polls
+    are passed over.
+    """
     return rank_moves(read_polls(spark, data_dir))

@@ -78,5 +78,10 @@ def trending_partners(polls: DataFrame, size: int = 5, min_shared: int = 2) -> D
 
 
 def co_trending_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each video, the five others that most consistently appear on the same charts."""
+    """Recommend for each video the five that are most often on a chart exactly when it is.
+
+    Similarity is the Jaccard index of the polls that list the two, and a partner must share at
+    least two polls. One row per video and place; ties go to more shared polls, then to the smaller
+    id.
+    """
     return trending_partners(read_polls(spark, data_dir))

@@ -46,5 +46,10 @@ def chart_strengths(polls: DataFrame, iterations: int = 20, damping: float = 0.8
 
 
 def chart_strength_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all charts into one ranking, in which standing above strong videos counts for more."""
+    """Rank all videos across regions by whom they outrank, with PageRank over the charts.
+
+    In every poll, a video passes strength to each video above it, so beating a strong video is
+    worth more than beating a weak one. One row per video, with its number of polls and its strength
+    after 20 iterations; the strengths add up to 1.
+    """
     return chart_strengths(read_polls(spark, data_dir))

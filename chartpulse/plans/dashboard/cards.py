@@ -49,5 +49,10 @@ def headline_cards(history: DataFrame, periods: Mapping[str, int] = PERIODS) ->
 
 
 def top_of_day_week_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most viewed record among the latest day's, week's and month's uploads."""
+    """Pick the most viewed sighting among recent uploads, for each of the three headline cards.
+
+    The periods reach back 0, 7 and 30 days from the latest upload date in the history, in any known
+    form. One row per period, with the winning snapshot, the one stored first on a tie, and the two
+    texts that its card shows.
+    """
     return headline_cards(read_history(spark, data_dir))

@@ -130,7 +130,11 @@ def request_summaries(requests: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def explorer_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The choices that the explorer offers: every platform and the bounds of the date range."""
+    """Collect what the explorer's controls need: the platforms, and the span of upload dates.
+
+    One row per platform, null included, with its number of history rows. `min_date` and `max_date`
+    are those of the whole history, and the same in every row.
+    """
     return filter_options(read_history(spark, data_dir))
 
 
@@ -141,11 +145,21 @@ def explorer_filtered_rows(
     date_to: date | None = date(2025, 3, 20),
     platforms: Collection[str | None] = ("youtube", "klipvane", None),
 ) -> DataFrame:
-    """All records in a range of upload dates on the chosen platforms, most viewed first."""
+    """Select the history rows for a range of upload dates and some platforms, most viewed first.
+
+    Both ends of the range count, and dates may be written in any known form. `None` among the
+    platforms selects the rows without one. Every matching row is returned, under the explorer's
+    headings, with a `place` that numbers them all without gaps.
+    """
     return filtered_rows(read_history(spark, data_dir), date_from, date_to, platforms)
 
 
 def explorer_request_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer all users' explorer filters at once, each with its row count and its top record."""
+    """Evaluate every saved explorer filter in one pass over the history.
+
+    One row per request, with the number of matching rows and the views and snapshot of the one that
+    the explorer would show first. A range that lacks an end doesn't filter, and neither does an
+    empty list of platforms.
+    """
     requests = read_table(spark, data_dir, "explorer_requests")
     return request_summaries(requests, read_history(spark, data_dir))

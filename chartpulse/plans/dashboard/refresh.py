@@ -28,7 +28,12 @@ def panels(board: DataFrame, history: DataFrame, star: Star) -> dict[str, DataFr
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Refresh the live top ten and the four reports in one run; a rerun replaces the tables."""
+    """Publish all of the dashboard's panels at once, as small tables that replace the last ones.
+
+    One row per `panel` and `label`, with its `amount`. 'live' is the top of the leaderboard,
+    'top_videos' the best titles in the warehouse, and 'daily' the total per upload date. 'average'
+    and 'processed' are single figures without a label. Facts without a score are ignored.
+    """
     star = {name: read_table(spark, data_dir, name) for name in (FACTS, VIDEO.table, DATE.table)}
     board, history = read_table(spark, data_dir, "board_entries"), read_history(spark, data_dir)
     published = Catalog(spark, output).replace_all(panels(board, history, star))

@@ -103,30 +103,55 @@ def _facts_and(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFram
 
 
 def report_top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the ten titles with the highest total engagement."""
+    """Rank the ten titles whose facts add up to the most engagement.
+
+    Videos with the same title count as one, and so do all without a title. Facts without a score or
+    a video are left out. Ties go to the greater title.
+    """
     return top_videos(*_facts_and(spark, data_dir, VIDEO.table))
 
 
 def report_average_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the mean engagement score over all facts, with its display label."""
+    """Average the score over all facts that have one.
+
+    One row: the mean `promedio`, and a `label` that shows it as a whole number with thousands
+    separators. Both are null while there are no scores.
+    """
     return average_engagement(read_table(spark, data_dir, FACTS))
 
 
 def report_videos_processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the processed records, next to the distinct snapshots and videos behind them."""
+    """Count the history's rows, and the different snapshots and videos among them.
+
+    One row. The dashboard shows `videos_procesados`, which despite its name counts every stored
+    row; the two exact distinct counts put it into perspective.
+    """
     return videos_processed(read_history(spark, data_dir))
 
 
 def report_daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the total engagement per upload date, in date order."""
+    """Add up the facts' scores for each upload date, for the dashboard's line chart.
+
+    One row per date that has facts, numbered by `place` in calendar order, with an unknown date
+    last. Facts that match no row of the date dimension are left out.
+    """
     return daily_engagement(*_facts_and(spark, data_dir, DATE.table))
 
 
 def report_weekly_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare engagement week over week."""
+    """Set each week's engagement against that of the week before.
+
+    One row per week of upload dates, from Monday, that has facts. `change_ratio` is the relative
+    change, and is null if the week just before has no facts or a total of 0.
+    """
     return weekly_comparison(*_facts_and(spark, data_dir, DATE.table))
 
 
 def engagement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the star by year, month, platform and country, with subtotals."""
+    """Total the star at every level of a drill-down: year, month, platform and country.
+
+    `depth` is how many of these a row is grouped by, from 0 for the grand total to 4, which tells a
+    subtotal from a stored null. Each row has its facts, its distinct videos, and the sum and mean
+    of the scores. Orphaned facts are left out.
+    """
     return drill_down(stored_star(spark, data_dir))

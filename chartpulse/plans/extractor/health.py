@@ -10,10 +10,14 @@ from chartpulse.plans.extractor.items import (
     HTTP_QUOTA_USED_UP,
     ITEMS_REQUESTED,
     POLL_SECONDS,
-    answered_polls,
+    brought_a_chart,
     is_bad_item,
 )
+from chartpulse.schemas import POLL_ORDER
 from chartpulse.sources.tables import read_history, read_polls
+from chartpulse.sources.workspace import materialize
+
+OUTAGE_SECONDS = 2 * POLL_SECONDS
 
 
 def cycle_log(polls: DataFrame, requested: int = ITEMS_REQUESTED) -> DataFrame:
@@ -40,18 +44,17 @@ def cycle_log(polls: DataFrame, requested: int = ITEMS_REQUESTED) -> DataFrame:
     )
 
 
-def outages(polls: DataFrame, min_seconds: int = 2 * POLL_SECONDS) -> DataFrame:
+def outages(polls: DataFrame, min_seconds: int = OUTAGE_SECONDS) -> DataFrame:
     """The gaps of at least `min_seconds` between an extractor's successful polls."""
     status, succeeded = F.col("http_status"), F.col("succeeded")
     attempts = polls.select(
         "extractor_id",
-        "fetched_at",
-        "poll_id",
-        ((status == HTTP_OK) & (F.array_size("items.id") > 0)).eqNullSafe(True).alias("succeeded"),
+        *POLL_ORDER,
+        brought_a_chart().alias("succeeded"),
         status.eqNullSafe(HTTP_QUOTA_USED_UP).alias("refused"),
     )
     successes = (
-        Timeline.of(attempts, ["extractor_id"], ["fetched_at", "poll_id"])
+        Timeline.of(attempts, ["extractor_id"], POLL_ORDER)
         .look_back(
             failures=total((~succeeded).cast("int")), refusals=total(F.col("refused").cast("int"))
         )
@@ -79,13 +82,10 @@ def poll_freshness(polls: DataFrame) -> DataFrame:
         F.sha2(F.to_json("items.id"), 256).alias("order"),
         F.sha2(F.to_json("items"), 256).alias("content"),
     )
-    order = ["fetched_at", "poll_id"]
-    charts = answered_polls(polls).where(F.array_size("items") > 0)
-    timeline = Timeline.of(
-        charts.select("region_code", "extractor_id", *order, digests.alias("now")),
-        ["extractor_id"],
-        order,
+    charts = polls.where(brought_a_chart()).select(
+        "region_code", "extractor_id", *POLL_ORDER, digests.alias("now")
     )
+    timeline = Timeline.of(materialize(charts), ["extractor_id"], POLL_ORDER)
     same_order = F.col("now.order") == F.col("before.order")
     same_content = F.col("now.content") == F.col("before.content")
     return (
@@ -115,20 +115,40 @@ def clock_skew(history: DataFrame, step_minutes: int = 15) -> DataFrame:
 
 
 def extract_cycle_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log each extraction cycle's outcome and record counts."""
+    """Account for every poll: how it ended, and how many usable items it brought.
+
+    One row per poll, whose `outcome` is 'no_response', 'quota', 'error', 'empty', 'partial' (some
+    item is bad) or 'ok'. `before_first_bad` is what an extractor that gives up at the first bad
+    item would have kept, and `short_by` is how far the chart falls below the 50 items asked for.
+    """
     return cycle_log(read_polls(spark, data_dir))
 
 
 def extractor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches in which an extractor delivered no chart, and the quota's part in them."""
+    """List the times when an extractor went two minutes or longer without a chart.
+
+    One row per outage, under the id of the poll that ended it. `failed_polls` is the number of
+    attempts in between, so 0 means that the extractor itself stalled, and `quota_polls` is how many
+    of them were refused for lack of quota. An outage that hasn't ended shows in
+    `stream_extractor_status` instead.
+    """
     return outages(read_polls(spark, data_dir))
 
 
 def extractor_poll_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many polls bring anything new, and so whether the quota is spent well."""
-    return poll_freshness(read_polls(spark, data_dir))
+    """Show how many polls bring anything new, and so whether the quota is spent well.
+
+    One row per region, which splits its charts into `reordered`, `updated` and `unchanged` against
+    the same extractor's chart before. An extractor's first chart isn't counted.
+    """
+    return poll_freshness(read_polls(spark, data_dir, spread=True))
 
 
 def extractor_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure by how much the extractors' clocks, local time marked as UTC, are off."""
+    """Reveal the time zone behind `extraction_date`, which extractors wrongly label as UTC.
+
+    Each snapshot's `extraction_date` is compared with its `event_time`, to the nearest quarter of
+    an hour. One row per country and offset, with its number of snapshots and their share of the
+    country's. The offset is null where the text is missing or isn't a time.
+    """
     return clock_skew(read_history(spark, data_dir))

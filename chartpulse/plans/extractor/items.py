@@ -25,6 +25,11 @@ def answered_polls(polls: DataFrame) -> DataFrame:
     return polls.where(F.col("http_status") == HTTP_OK)
 
 
+def brought_a_chart() -> Column:
+    """True for a poll that was answered with at least one item; never null."""
+    return ((F.col("http_status") == HTTP_OK) & (F.array_size("items.id") > 0)).eqNullSafe(True)
+
+
 def chart_items(polls: DataFrame) -> DataFrame:
     """One row per `item` of every answered poll, with its `chart_position` from 1."""
     listed = answered_polls(polls).select("*", F.posexplode("items").alias("index", "item"))

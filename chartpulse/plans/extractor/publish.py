@@ -53,7 +53,13 @@ def publish_charts(polls: DataFrame, topic: FolderTopic, quarantine_path: str) -
 
 
 def extract_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stored chart responses and return the messages as a subscriber finds them."""
+    """Send every good chart item to a topic as a JSON message, and read the messages back.
+
+    Only polls answered with status 200 are used. A null item, or one with a count that isn't plain
+    digits, goes to a quarantine and doesn't hold up the rest of its chart. Gaps in a good item are
+    filled with the defaults in `items`. One row per message: its poll, its position on the chart,
+    and the twelve fields as a subscriber finds them.
+    """
     folder = new_workspace(spark, "extractor")
     topic = FolderTopic(f"{folder}/topic")
     publish_charts(read_polls(spark, data_dir, spread=True), topic, f"{folder}/quarantine")

@@ -80,7 +80,12 @@ def read_rollup(catalog: Catalog) -> DataFrame:
 def history_daily_rollup(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Maintain, in increments, a table of one row per video and day for dashboards to read."""
+    """Keep a summary per video and UTC day, so that dashboards can leave the history alone.
+
+    Each row has the day's number of snapshots and of countries, its first and last view count, and
+    its best score. The rows stored since the last run are applied in two increments, and each
+    rewrites only the days that it has rows for.
+    """
     catalog = Catalog(spark, output)
     update_rollup(catalog, read_history(spark, data_dir), steps=2)
     return read_rollup(catalog)

@@ -54,10 +54,18 @@ def name_variants(
 
 
 def history_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stray spellings of platforms and countries that split the reports' groups."""
+    """Find the stray spellings of platforms and countries that split the reports' groups.
+
+    One row per value that differs from a more frequent one only in case or outer spaces, with its
+    number of rows and that `usual_spelling`.
+    """
     return name_variants(read_history(spark, data_dir))
 
 
 def history_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the history day by day, to notice when a source starts to send gaps or junk."""
+    """Chart the health of each text column by day, to spot a source that has started to fail.
+
+    One row per UTC day and column: how many rows are null, how many are empty or only spaces, the
+    exact number of different values, and the length of the longest. Repeated rows count each time.
+    """
     return profile_text_columns(read_history(spark, data_dir))

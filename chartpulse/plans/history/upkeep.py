@@ -58,7 +58,12 @@ def repair_upload_dates(history: DataFrame, catalog: Catalog) -> DataFrame:
 def history_backfill_from_topic(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Replay the retained topic into the history, adding only what the consumer missed."""
+    """Repair the history after a consumer outage, from the messages that the topic still holds.
+
+    A sighting is known by its id, country, extraction date and event time. Those that the history
+    lacks are appended under new snapshot ids, from the first message to carry them, and returned
+    with their score. Stored rows aren't touched, and a second run finds nothing to add.
+    """
     catalog = open_history(Catalog(spark, output), data_dir)
     added = backfill(catalog, read_topic(spark, data_dir, spread=True))
     shown = [*RECORD_KEY, "title", "platform", "view_count", "like_count", "comment_count"]
@@ -66,12 +71,22 @@ def history_backfill_from_topic(
 
 
 def history_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rewrite the history by day, without the copies left by retries and resent messages."""
+    """Write a history without duplicates, in one folder per day.
+
+    Retried batches and resent messages leave rows that differ at most in `snapshot_id`; the one
+    with the lowest stays. One row per kept snapshot, where `copies` is the number of stored rows
+    that it replaces.
+    """
     kept = compact(read_history(spark, data_dir), Catalog(spark, output))
     return kept.select("snapshot_id", "id", "event_date", "copies")
 
 
 def upload_date_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Turn mixed-format upload dates into real ones, recovering rows that a load would reject."""
+    """Give every history row a real upload date, in whichever known form its text was written.
+
+    The warehouse only accepts yyyy-MM-dd. This writes a copy of the history with the date `fecha`
+    beside the text, and returns one row per snapshot. `date_form` is one of `DATE_FORMS`, or
+    'missing' or 'invalid' where there is no date.
+    """
     repaired = repair_upload_dates(read_history(spark, data_dir), Catalog(spark, output))
     return repaired.select("snapshot_id", "fecha", "date_form").distinct()

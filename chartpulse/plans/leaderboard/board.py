@@ -72,11 +72,20 @@ def rebuild_board(history: DataFrame, saved: DataFrame, catalog: Catalog) -> Dat
 
 
 def leaderboard_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's live tab: the ten highest entries of the saved leaderboard."""
+    """Read the ten best titles off the saved leaderboard, for the dashboard's live view.
+
+    `place` counts from 1 by score. Equal scores go to the greater title, byte by byte, which also
+    decides who gets the last place.
+    """
     return top_entries(read_table(spark, data_dir, "board_entries"))
 
 
 def leaderboard_rebuild(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rebuild the leaderboard from the history after lost writes, with all-time peaks."""
+    """Recompute the leaderboard from the history, and show where the saved one is wrong.
+
+    One row per title on either side, with the score it should have, its best score ever and its
+    saved score. `status` is 'current', 'stale', 'missing' from the board, or 'board_only'. The new
+    board is written too, and keeps the entries that the history doesn't know.
+    """
     saved = read_table(spark, data_dir, "board_entries")
     return rebuild_board(read_history(spark, data_dir), saved, Catalog(spark, output))

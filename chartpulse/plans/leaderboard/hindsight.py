@@ -85,21 +85,38 @@ def shared_titles(history: DataFrame) -> DataFrame:
 
 
 def history_minute_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute the one-minute peaks from the history, including what a stream drops as late."""
+    """Recompute the one-minute peaks from the history, including what a stream drops as late.
+
+    One row per minute of `event_time`, id and title, with the columns of `stream_windowed_peak`.
+    """
     scored = read_history(spark, data_dir).withColumn("engagement_score", engagement_score())
     return minute_peaks(scored, "event_time").drop("deliveries")
 
 
 def leaderboard_hourly_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the history to show the live top ten as it stood at the end of every hour."""
+    """Reconstruct what the live top ten showed at each full hour of the history.
+
+    One row per `as_of`, the end of an hour that has sightings, and place. A title stands at its
+    best score in the last minute in which it had been seen by then, however long ago that was.
+    """
     return hourly_boards(read_history(spark, data_dir))
 
 
 def leaderboard_tenures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how long titles held a top-ten place, and how much of that after they had gone."""
+    """Show how long titles held a top-ten place, and how much of that after they had gone.
+
+    One row per title that is in any hour's top ten of `leaderboard_hourly_replay`. Many
+    `stale_hours` are the case for a board whose entries expire, such as
+    `stream_leaderboard_expiry`.
+    """
     return top_tenures(read_history(spark, data_dir))
 
 
 def title_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the titles that several videos share, whose entries overwrite each other."""
+    """List the titles borne by more than one video, which the board and reports can't tell apart.
+
+    One row per title, with its number of videos and snapshots. `takeovers` is how often a sighting
+    came from another video than the one before, and so overwrote its entry; `last_id` holds the
+    entry in the end.
+    """
     return shared_titles(read_history(spark, data_dir))

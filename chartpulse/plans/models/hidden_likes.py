@@ -42,5 +42,10 @@ def estimate_likes(history: DataFrame) -> DataFrame:
 
 
 def hidden_likes_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the likes of videos that hide them, which the score counts as zero."""
+    """Impute the likes of videos that don't show them, and so lose part of their score.
+
+    One row per video, from its latest snapshot with views. `subset` is 'hidden' where the estimate
+    is needed, 'train' for the videos that the model learned from, and 'test' for those of the last
+    week, on which it can be checked.
+    """
     return estimate_likes(read_history(spark, data_dir))

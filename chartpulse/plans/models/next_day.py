@@ -110,10 +110,19 @@ def predict_survival(history: DataFrame) -> DataFrame:
 
 
 def next_day_views_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from the history to forecast each trending video's view count for the next day."""
+    """Predict tomorrow's views of each video from its age and its recent growth.
+
+    A regression learns from all but the history's last week. One row per video and day from then
+    on, with the day's views, the `forecast`, and the true `next_views` where the video was seen
+    again.
+    """
     return forecast_views(read_history(spark, data_dir))
 
 
 def chart_survival_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from the history how likely a video seen today is to be on a chart tomorrow."""
+    """Predict whether each video will still be on a chart tomorrow.
+
+    A logistic regression learns from all but the history's last week. One row per video and day
+    from then on, with the `probability` and what happened, which is null on the last day.
+    """
     return predict_survival(read_history(spark, data_dir))

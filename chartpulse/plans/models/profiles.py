@@ -42,5 +42,9 @@ def cluster_profiles(profiles: DataFrame, kinds: int = 4, seed: int = 7) -> Data
 
 
 def video_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort videos into four kinds by size, growth, like rate and staying power."""
+    """Segment the videos into four clusters of similar reach, growth, likes and lifetime.
+
+    One row per video with views: its four features and a `cluster_no` from k-means. The numbers
+    carry no meaning of their own; the features' means per cluster tell what each stands for.
+    """
     return cluster_profiles(video_profiles(read_history(spark, data_dir)))

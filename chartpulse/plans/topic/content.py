@@ -89,12 +89,24 @@ def schema_drift(topic: DataFrame) -> DataFrame:
 
 
 def message_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Split the topic into sound and bad messages, and list the bad ones with their reason."""
+    """Keep junk out of the history: sort the topic into accepted and rejected messages.
+
+    Without this, a message that can't be read is stored as a sighting with the lowest score. Both
+    outputs are written, and the result has one row per rejected message. Its `reason` is the first
+    check that it fails: 'empty', 'unreadable', 'missing_id', 'bad_count' (negative or not an
+    integer) or 'bad_date'.
+    """
     _, rejected = split_messages(read_topic(spark, data_dir), Catalog(spark, output))
     size = F.octet_length("value").cast("bigint")
     return rejected.select(*MESSAGE_KEY, "reason", size.alias("value_bytes"))
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expose unknown fields and the type clashes that silently turn fields into nulls."""
+    """Take stock of the keys and JSON types that senders really use, and flag the unexpected.
+
+    The consumer reads a field of the wrong type as null and says nothing. This has one row per
+    top-level key and type, with the number of messages and when they were first and last sent.
+    `verdict` is 'ok', 'type_clash' or 'unknown_field'. Unreadable messages and redeliveries aren't
+    counted.
+    """
     return schema_drift(read_topic(spark, data_dir, spread=True))

@@ -122,15 +122,30 @@ def country_pairs(history: DataFrame) -> DataFrame:
 
 
 def time_to_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per platform how many days videos take to reach a chart, and how long they stay."""
+    """Measure, per platform, the days from upload to a first chart, and the days spent on charts.
+
+    One row per platform, with the exact median and 90th percentile of its videos' waits.
+    `mean_stay` is the average number of days on which a video was seen. Only rows with a valid
+    yyyy-MM-dd upload date count.
+    """
     return waits_and_stays(read_history(spark, data_dir))
 
 
 def engagement_by_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare like and comment rates of short, medium and long videos on each platform."""
+    """Break likes and comments per view down by platform and length of video.
+
+    Each video counts once per platform, with its latest snapshot that has views. `length_band` is
+    'short' up to a minute, 'medium' up to twenty, 'long' beyond, or 'unknown'. The rates are ratios
+    of totals, so much viewed videos weigh more.
+    """
     return rates_by_length(read_history(spark, data_dir))
 
 
 def country_overlap_and_lead(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which countries' charts share videos, and which of two tends to have them first."""
+    """Measure how alike two countries' charts are, and which of them sets the trend.
+
+    One row per pair of countries with a video in common: how many they share, their Jaccard
+    similarity, and how many each had first. `median_lead_seconds` is exact, and positive if
+    `country_a` is usually ahead.
+    """
     return country_pairs(read_history(spark, data_dir))

@@ -35,5 +35,10 @@ def title_families(history: DataFrame) -> DataFrame:
 
 
 def video_title_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group videos linked through shared or edited titles, to count their engagement together."""
+    """Join re-uploads into families, by following shared titles from video to video.
+
+    Two videos are related if they ever bore the same non-empty title, or through any chain of such
+    links. One row per video, with its family's smallest id, its size, and the sum of its members'
+    best scores.
+    """
     return title_families(read_history(spark, data_dir))

@@ -105,20 +105,38 @@ def falling_views(history: DataFrame) -> DataFrame:
 
 
 def engagement_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how fast each video gains engagement, since the score alone favours old hits."""
+    """Work out each video's gain in score per hour, which lets a new hit outrank an old one.
+
+    One row per video and UTC hour in which it had views, with its best score then. `gain` is the
+    change since the last such hour, `hours_since` ago, and is null the first time.
+    """
     return velocity(read_history(spark, data_dir))
 
 
 def virality_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect the hours in which a video's views suddenly grow much faster than they lately did."""
+    """Flag the hours in which a video takes off, compared with its own recent pace.
+
+    `rate` is the views gained per hour since the video was last seen, and `baseline` is the median
+    of its last three to five rates. One row per video and hour with a rate of at least 1,000 that
+    is more than three times a positive baseline.
+    """
     return spikes(read_history(spark, data_dir))
 
 
 def view_growth_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a growth curve to each video, to tell fading hits from those still climbing."""
+    """Describe each video's views as a power of its age, whose exponent shows if it still climbs.
+
+    The line ln(views) = intercept + slope * ln(1 + hours since first seen) is fitted to the video's
+    hourly highs. One row per video with at least three such `points` that aren't all equal.
+    """
     return growth_curves(read_history(spark, data_dir))
 
 
 def counter_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the snapshots in which a running view total went backwards."""
+    """Find the snapshots with fewer views than their video had before, which a total can't have.
+
+    One row per snapshot, with the video's `earlier_peak` and the `shortfall`. `kind` hints at the
+    cause: 'zeroed' for a missing count, 'minor' (up to 1%) for a stale cache, and 'major' for
+    purged views.
+    """
     return falling_views(read_history(spark, data_dir))

@@ -56,7 +56,11 @@ def rescored_ranks(history: DataFrame, old: ScoreWeights, new: ScoreWeights) ->
 
 
 def top_videos_per_country_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most engaging videos of each country and day."""
+    """Rank the ten best video ids for every country and UTC day.
+
+    A video counts with its best score of the day and is shown under the title it had then. Ties go
+    to the smaller id, and rows without a country are ranked as one more country.
+    """
     return country_day_tops(read_history(spark, data_dir))
 
 
@@ -66,5 +70,10 @@ def history_rescore_ranks(
     old: ScoreWeights = STANDARD_WEIGHTS,
     new: ScoreWeights = TRIAL_WEIGHTS,
 ) -> DataFrame:
-    """Rescore all videos under other weights and show how each one's rank would move."""
+    """Try out other score weights, and see which videos would climb or fall.
+
+    One row per video, scored from its latest snapshot under the `old` and the `new` weights. Videos
+    with equal scores share a rank, and `places_gained` is positive for those that the change would
+    favour.
+    """
     return rescored_ranks(read_history(spark, data_dir), old, new)

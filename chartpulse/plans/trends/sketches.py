@@ -99,16 +99,28 @@ def frequent_videos(history: DataFrame, share: float = 0.001, error: float = 0.0
 def approx_distinct_videos(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Estimate how many different videos trended per country, daily and over the trailing week."""
+    """Estimate each country's number of different videos per day and per trailing seven days.
+
+    One row per country and UTC day, with a standard error below 1%. The day's sketch is stored, and
+    `videos_between` answers any other range of days from the sketches alone.
+    """
     sketches = daily_video_sketches(read_history(spark, data_dir))
     return daily_and_weekly_videos(Catalog(spark, output).replace("video_sketches", sketches))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the score's median and upper percentiles, since one hit distorts the average."""
+    """Estimate the typical and the high scores per platform and day, which a mean would hide.
+
+    One row per platform and UTC day, with its exact number of rows and the 50th, 90th and 99th
+    percentile. Each is a score that occurs, and is off by about 0.1% of the rows.
+    """
     return score_quantiles(read_history(spark, data_dir))
 
 
 def approx_frequent_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the videos that fill the largest share of all chart sightings."""
+    """Estimate which videos make up a thousandth of the history or more.
+
+    One row per such video, with its number of `sightings` to within a ten-thousandth of all rows.
+    Repeated rows count each time. These are also the hot keys that other jobs have to spread.
+    """
     return frequent_videos(read_history(spark, data_dir))

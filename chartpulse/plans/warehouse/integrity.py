@@ -128,27 +128,50 @@ def unmatched_rows(history: DataFrame) -> DataFrame:
 
 
 def warehouse_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the stored star's four uniqueness rules."""
+    """Find the rows of the star that a UNIQUE constraint on the natural keys would refuse.
+
+    Among rows with the same key, the one with the lowest id is the rightful one. One row for each
+    of the others, with its table, that `kept_id`, and the number of rows that share the key. Keys
+    with a null never clash.
+    """
     return duplicate_keys(stored_star(spark, data_dir))
 
 
 def warehouse_orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the stored star's three foreign keys."""
+    """Find the facts that drop out of joins because a foreign key has no dimension row.
+
+    One row per fact and faulty column. `problem` is 'null_key' if the column is empty, and 'orphan'
+    if it holds a `missing_id` that the dimension doesn't have.
+    """
     return orphan_facts(stored_star(spark, data_dir))
 
 
 def warehouse_measure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the stored facts' measures, which no constraint guards but every report sums."""
+    """Check the stored facts' measures, which no constraint guards but every report sums.
+
+    One row per faulty fact, with its stored score and the one that its counts give. `problem` is
+    'missing_measure', 'negative_count' or 'wrong_score'.
+    """
     return faulty_measures(read_table(spark, data_dir, FACTS))
 
 
 def warehouse_constraint_repair(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write a copy of the stored star without doubled rows and orphaned facts."""
+    """Write a copy of the stored star in which all keys are unique and all references hold.
+
+    Dimension rows with the same natural key merge into the one with the lowest id. One row per
+    stored fact, with its references after that. Its `outcome` is 'kept' or 'repointed' if it is in
+    the new star, and 'rejected' (a reference leads nowhere) or 'duplicate' if it went to the
+    quarantine.
+    """
     return repair_star(stored_star(spark, data_dir), Catalog(spark, output))
 
 
 def unmatched_history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which history rows the warehouse load leaves without a fact, and why."""
+    """Explain the snapshots that can't become a fact because a part of its key is missing.
+
+    One row per such snapshot, flagging `no_id` and `no_platform`, with a `date_problem` of
+    'missing' or 'invalid', and the number of times that the row is stored.
+    """
     return unmatched_rows(read_history(spark, data_dir))

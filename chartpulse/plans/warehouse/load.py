@@ -191,26 +191,45 @@ def _load_stored_dimension(
 
 
 def dim_video_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Add the history's unknown videos to their dimension, as they were first sighted."""
+    """Extend only the video dimension, by the ids that are new in the history.
+
+    One row per added video, with a new `id_video` and the title, country and duration of its
+    earliest sighting, even where these are null. Stored videos are never updated.
+    """
     return _load_stored_dimension(Catalog(spark, output), data_dir, VIDEO)
 
 
 def dim_date_load(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Add the history's new upload dates to the date dimension, with day, month and year."""
+    """Extend only the date dimension, by the upload dates that are new in the history.
+
+    One row per added date, with a new `id_fecha` and its day, month and year. Text that isn't a
+    real date written yyyy-MM-dd is skipped; with `strict`, it fails the job before anything is
+    written.
+    """
     return _load_stored_dimension(Catalog(spark, output), data_dir, DATE, strict)
 
 
 def dim_platform_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Add the history's new platforms to the platform dimension."""
+    """Extend only the platform dimension, by the names that are new in the history.
+
+    One row per added name, with a new `id_plataforma`. Names are taken as they are, so a stray
+    spelling becomes a platform of its own; `history_name_variants` finds those.
+    """
     return _load_stored_dimension(Catalog(spark, output), data_dir, PLATFORM)
 
 
 def warehouse_initial_load(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Build a star from the history alone, and return every fact with its attributes."""
+    """Create the star schema and fill it from the whole history.
+
+    Every video, platform and valid upload date gets a dimension row, and every combination of the
+    three a fact. Attributes and counts come from the earliest sighting. Rows with an invalid date
+    go to a quarantine, and all tables are published in one step. One row per fact, joined with its
+    dimensions.
+    """
     catalog = open_star(Catalog(spark, output))
     load_star(catalog, read_history(spark, data_dir))
     star = published_star(catalog)
@@ -222,7 +241,13 @@ def warehouse_initial_load(
 def warehouse_incremental_load(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Add the history's new videos, dates, platforms and facts to the stored star."""
+    """Extend the stored star by whatever the history has that it lacks.
+
+    Stored rows never change, so a rerun adds nothing. New rows get ids above all that are in use,
+    and a natural key that is stored twice resolves to its lower id. Rows with an invalid date go to
+    a quarantine, and all tables are published in one step. One row per added fact, with the counts
+    of its earliest sighting.
+    """
     catalog = open_star(Catalog(spark, output), data_dir)
     added = load_star(catalog, read_history(spark, data_dir))
     described = with_dimensions(added, published_star(catalog))

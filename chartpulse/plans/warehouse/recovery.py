@@ -39,5 +39,10 @@ def recovery_drill(star: Catalog, history: DataFrame) -> DataFrame:
 
 
 def warehouse_load_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show that a failed load publishes nothing, a retry completes it and a rerun adds nothing."""
+    """Rehearse a crash in the middle of a load, to prove that readers never see half of one.
+
+    On a working copy of the star, a load is broken off after the dimensions, then run in full, then
+    run again. One row per table, with the number of rows that readers saw at each point. The
+    failure and the rerun must both leave that number as it was.
+    """
     return recovery_drill(open_star(Catalog(spark), data_dir), read_history(spark, data_dir))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartpulse.functions.durations import duration_seconds
+from chartpulse.functions.durations import duration_seconds, is_duration
 from chartpulse.operators.keys import missing_from, with_new_ids
-from chartpulse.operators.timelines import runs, total
+from chartpulse.operators.timelines import numbered_runs
 from chartpulse.plans.extractor.items import chart_items
 from chartpulse.plans.warehouse.load import add_all_members, condense, highest_ids, resolve_facts
 from chartpulse.plans.warehouse.star import (
@@ -16,7 +16,7 @@ from chartpulse.plans.warehouse.star import (
     VIDEO,
     open_star,
 )
-from chartpulse.schemas import HISTORY_ORDER
+from chartpulse.schemas import HISTORY_ORDER, POLL_ORDER
 from chartpulse.sources.catalog import Catalog
 from chartpulse.sources.tables import read_history, read_polls
 from chartpulse.sources.workspace import materialize, scratch
@@ -50,13 +50,14 @@ def backfill_durations(star: Catalog, polls: DataFrame) -> DataFrame:
 
     Returns every video's duration and whether this run filled it.
     """
-    seconds = duration_seconds(F.col("item.contentDetails.duration"))
-    recency = F.struct("fetched_at", "poll_id", "chart_position")
+    text = F.col("item.contentDetails.duration")
+    recency = F.struct(*POLL_ORDER, "chart_position")
     reported = (
         chart_items(polls)
-        .where(F.col("item.id").isNotNull() & seconds.isNotNull())
+        .where(F.col("item.id").isNotNull() & is_duration(text))
         .groupBy(F.col("item.id").alias("youtube_id"))
-        .agg(F.max_by(seconds, recency).alias("reported"))
+        .agg(F.max_by(text, recency).alias("text"))
+        .select("youtube_id", duration_seconds(F.col("text")).alias("reported"))
     )
     with star.publish() as draft:
         videos = draft.read(VIDEO.table)
@@ -73,12 +74,10 @@ def backfill_durations(star: Catalog, polls: DataFrame) -> DataFrame:
 def title_versions(history: DataFrame) -> DataFrame:
     """Each unbroken run of one title in a video's history, numbered and with its period."""
     titled = history.select("id", "title", *HISTORY_ORDER).dropna(subset=["id", "title"])
-    pieces = runs(titled, "id", HISTORY_ORDER, "title").look_back(earlier=total(F.col("is_new")))
-    version_no = (F.col("earlier") + F.col("is_new")).alias("version_no")
     versions = materialize(
-        pieces.rows.groupBy("id", version_no, "title").agg(
-            F.min("event_time").alias("valid_from"), F.sum("rows").alias("snapshots")
-        )
+        numbered_runs(titled, "id", HISTORY_ORDER, "title")
+        .groupBy("id", F.col("run_no").alias("version_no"), "title")
+        .agg(F.min("event_time").alias("valid_from"), F.sum("rows").alias("snapshots"))
     )
     endings = versions.select(
         "id", (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to")
@@ -91,7 +90,12 @@ def title_versions(history: DataFrame) -> DataFrame:
 def fact_latest_snapshot_merge(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Upsert the stored facts so that they show each video's latest counters, not its first."""
+    """Refresh the facts with the counts of their latest sighting, which a load never does.
+
+    Facts that exist are overwritten under their id, even with lower counts; others are inserted,
+    along with any dimension rows they need. One row per fact written. `stored_id` and `old_score`
+    tell what it replaced, and are null for an insert.
+    """
     star = open_star(Catalog(spark, output), data_dir)
     return merge_latest_facts(star, read_history(spark, data_dir))
 
@@ -99,7 +103,12 @@ def fact_latest_snapshot_merge(
 def dim_video_duration_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Fill the stored videos' missing durations from the chart responses."""
+    """Recover the durations that the video dimension lacks from the raw chart responses.
+
+    A null duration takes the seconds of the video's most recent chart item that has a valid one; a
+    stored duration stays. One row per stored video, where `was_filled` marks those that this run
+    changed.
+    """
     star = open_star(Catalog(spark, output), data_dir, tables=[VIDEO.table])
     return backfill_durations(star, read_polls(spark, data_dir, spread=True))
 
@@ -107,6 +116,11 @@ def dim_video_duration_backfill(
 def video_title_versions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep the title edits that the video dimension ignores, as a dimension of versions."""
+    """Write a slowly changing dimension of titles, as the video dimension keeps only the first.
+
+    One row per unbroken run of sightings with the same title, numbered from 1 within the video;
+    going back to an earlier title starts a new version. It is valid from its first sighting until
+    the next version's, and `valid_to` is null for the current one.
+    """
     versions = title_versions(read_history(spark, data_dir))
     return Catalog(spark, output).replace("dim_video_title", versions)

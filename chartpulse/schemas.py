@@ -57,6 +57,7 @@ MESSAGE_KEY = ("topic_partition", "msg_offset")
 ARRIVAL_ORDER = ("arrived_at", *MESSAGE_KEY)
 SENDING_ORDER = ("event_time", *MESSAGE_KEY)
 HISTORY_ORDER = ("event_time", "snapshot_id")
+POLL_ORDER = ("fetched_at", "poll_id")
 
 POLLS = "chart_polls"
 TOPIC = "topic_messages"

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -50,7 +51,7 @@ def default_database(spark: SparkSession) -> Database:
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A table whose integer column `key` is unique."""
+    """A table that is read in ranges of `key`, a number or time; to append, a unique number."""
 
     spark: SparkSession
     database: Database
@@ -91,7 +92,9 @@ class DatabaseTable:
     def read(self) -> DataFrame:
         bounds = f'SELECT MIN("{self.key}") AS low, MAX("{self.key}") AS high FROM {self.name}'
         low, high = self._reader().load(query=bounds).first()
-        return self._read_in_parallel(low or 0, high or 0)
+        if low is None:
+            return self._reader().load(dbtable=self.name)
+        return self._read_in_parallel(low, high)
 
     def _options(self) -> dict[str, str]:
         trips = dict.fromkeys(["fetchsize", "batchsize"], str(self.database.rows_per_trip))
@@ -100,7 +103,7 @@ class DatabaseTable:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self._options())
 
-    def _read_in_parallel(self, low: int, high: int) -> DataFrame:
+    def _read_in_parallel(self, low: int | datetime, high: int | datetime) -> DataFrame:
         return self._reader().load(
             dbtable=self.name,
             partitionColumn=self.key,

@@ -42,7 +42,7 @@ class Folder:
     def size_of(self, name: str) -> int:
         """The bytes in a file, or in all files below a subfolder."""
         if not self.exists(name):
-            raise FileNotFoundError(self.path_of(name))
+            raise FileNotFoundError(f"{self.path_of(name)} does not exist")
         return self._files.getContentSummary(self._locate(name)).getLength()
 
     def read_text(self, name: str) -> str:

@@ -56,6 +56,13 @@ def read_polls(spark: SparkSession, data_dir: str, spread: bool = False) -> Data
     return read_table(spark, data_dir, POLLS, spread)
 
 
+def stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Those of the input tables that a folder holds, by name."""
+    present = Folder(spark, data_dir).names_in(".")
+    names = [name for name in TABLES if f"{name}.parquet" in present]
+    return {name: read_table(spark, data_dir, name) for name in names}
+
+
 def batch_bytes(spark: SparkSession) -> int:
     """How many bytes of files a streaming job takes in one batch."""
     return int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))

@@ -7,10 +7,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartpulse.session import is_local
+from chartpulse.session import is_local, session_settings
 from chartpulse.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SUBFOLDER_SETTING = "spark.chartpulse.workspaces"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,7 +28,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """The path of an unused folder inside the shared folder."""
-    return f"{shared_folder(spark)}/chartpulse/{purpose}-{uuid4().hex}"
+    subfolder = spark.conf.get(_SUBFOLDER_SETTING, "chartpulse")
+    return f"{shared_folder(spark)}/{subfolder}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def temporary_workspaces(spark: SparkSession) -> Iterator[None]:
+    """Gather the working folders made within a block in a new folder, and remove that at its end.
+
+    A job's result may read from them, so it must be shown or saved within the block.
+    """
+    own_folder = f"chartpulse-{uuid4().hex}"
+    parent = Folder(spark, shared_folder(spark))
+    try:
+        with session_settings(spark, {_SUBFOLDER_SETTING: own_folder}):
+            yield
+    finally:
+        parent.remove(own_folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -99,7 +99,11 @@ class ViewMilestones(TableJob):
 def stream_new_video_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Announce once each video that appears on a chart and that the warehouse doesn't know yet."""
+    """Raise one alert for each video that trends before the warehouse has heard of it.
+
+    One row per id that `dim_video` lacks, with the arrival, title, country and views of its first
+    message. The table of alerts is also the job's memory, so a restart repeats none.
+    """
     job = NewVideoAlerts(spark, lambda: read_table(spark, data_dir, "dim_video"), output)
     return caught_up(job, data_dir)
 
@@ -107,5 +111,10 @@ def stream_new_video_alerts(
 def stream_view_milestones(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Alert when a watched video passes a power of ten from 100 thousand to 1 billion views."""
+    """Raise an alert when a video's views climb past a power of ten, from 10**5 to 10**9.
+
+    One row per video and milestone, with the arrival and the view count of the message that crossed
+    it. A milestone that the video had already passed when it was first seen raises none, and
+    neither does crossing one again after a dip.
+    """
     return caught_up(ViewMilestones(spark, output), data_dir)

@@ -126,7 +126,12 @@ class ExpiringBoard(TableJob):
 def stream_leaderboard_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Upsert each title's latest one-minute peak into the saved leaderboard."""
+    """Bring the saved leaderboard up to date with the topic.
+
+    One row per title. A title that the topic mentions gets its best score in the last minute in
+    which it arrived, `window_start`, even if that is lower than before. Any other keeps its saved
+    score and has no `window_start`. Messages without a title are skipped.
+    """
     job = LeaderboardUpsert(spark, output, saved_entries=table_path(data_dir, "board_entries"))
     return caught_up(job, data_dir)
 
@@ -134,12 +139,20 @@ def stream_leaderboard_upsert(
 def stream_hourly_top_ten(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep a top ten of videos for every hour, so that past rankings aren't overwritten."""
+    """Maintain a separate top ten for each hour of arrival, as a record of past rankings.
+
+    One row per hour and place, ranking video ids by their best score in that hour, the smaller id
+    first on a tie. A batch rewrites only the hours that it has messages for.
+    """
     return caught_up(HourlyTopVideos(spark, output), data_dir)
 
 
 def stream_leaderboard_expiry(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep a live leaderboard from which videos drop once they have not been seen for an hour."""
+    """Maintain a board of the videos seen within the last hour, so that old hits make room.
+
+    One row per video id, with the title and arrival of its last message and its best score in that
+    minute. The hour is counted back from the newest message on the topic.
+    """
     return caught_up(ExpiringBoard(spark, output), data_dir)

@@ -50,7 +50,12 @@ class Consumer:
 def stream_consumer_restart(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Run history and leaderboard together through a stop and a restart; show both per title."""
+    """Run both outputs of the consumer over half of the topic, stop, and resume for the rest.
+
+    The history and the leaderboard each pick up from their own saved progress, and end as if they
+    had never stopped. One row per title in the history, with its number of rows, their total score,
+    and its score on the board; the null title has none there.
+    """
     consumer = Consumer(spark, output)
     consume_stored_topic(consumer.jobs, data_dir, min_batches=2)
     return consumer.title_summary()
@@ -61,7 +66,9 @@ def stream_live_broker_consumer(
 ) -> DataFrame:
     """Run the consumer by the wall clock, as on a broker, with the stored topic as its feed.
 
-    `chartpulse consume --broker` runs the same jobs on a live subscription, which has no end.
+    Messages are stamped with the time of their batch, so `board_score` depends on when the job
+    runs. The columns are those of `stream_consumer_restart`. `chartpulse consume --broker` runs the
+    same jobs on a live subscription, which has no end.
     """
     consumer = Consumer(spark, output)
     consume_stored_topic(consumer.jobs, data_dir, prepare=stamp_with_wall_clock)

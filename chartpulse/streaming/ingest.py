@@ -82,7 +82,10 @@ def payload_file_ingest(
     every_seconds: int | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Ingest the landed payload lines, and return each one's status and normalised fields.
+    """Normalise raw video resources as their files land, and quarantine the lines that fail.
+
+    One row per line. `status` is 'malformed' unless the line is one JSON object, 'bad_count' if a
+    count isn't plain digits, and else 'ok'; only then are the other columns filled.
 
     It runs once, or for good with a cycle `every_seconds`, and a cycle takes at most `max_files`.
     Run again with the same `output`, it takes only the files that have landed since.

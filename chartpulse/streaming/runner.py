@@ -10,13 +10,21 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
-from chartpulse.session import session_settings
+from chartpulse.session import is_local, session_settings
 from chartpulse.sources.catalog import Catalog
 from chartpulse.sources.folders import Folder
 from chartpulse.sources.workspace import new_workspace
 
 log = logging.getLogger(__name__)
 
+# On a local disk, Spark's default way to save progress starts several processes for every file.
+_LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its progress and its output in one folder.
@@ -56,7 +64,8 @@ class StreamJob(ABC):
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{every_seconds} seconds")
-        with session_settings(self.spark, self.settings):
+        local_settings = _LOCAL_SETTINGS if is_local(self.spark) else {}
+        with session_settings(self.spark, {**local_settings, **self.settings}):
             return writer.start(checkpointLocation=self.progress_path)
 
 

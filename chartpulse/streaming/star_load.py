@@ -44,7 +44,11 @@ class StarLoad(TableJob):
 def stream_warehouse_load(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Load the stored star from the topic batch by batch, and return the facts that were added."""
+    """Feed the stored star straight from the topic, with one all-or-nothing load per batch.
+
+    The rules are those of `warehouse_incremental_load`, except that the message that arrives first
+    supplies a fact. One row per fact that the stored star didn't have, under its natural keys.
+    """
     facts = caught_up(StarLoad(spark, output, stored_dir=data_dir), data_dir)
     added = facts.join(read_table(spark, data_dir, FACTS), "id_fact", "left_anti")
     return added.select(*NATURAL_KEYS, "view_count", "engagement_score")

@@ -67,5 +67,9 @@ class ChartStays(FileJob):
 def stream_chart_sessions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Follow each unbroken stay of a video on a country's chart as it happens."""
+    """Group a video's sightings in a country into stays, which a pause of over five minutes ends.
+
+    One row per stay, with the arrival of its first and last message, their number and their best
+    score. Stays that are still open are included as they stand. Redeliveries count once.
+    """
     return caught_up(ChartStays(spark, output), data_dir)

@@ -128,14 +128,24 @@ class IngestHealth(AggregateJob):
 def stream_windowed_peak(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep each video's peak score per one-minute window up to date as messages arrive."""
+    """Maintain the best score of every video in every minute of arrival.
+
+    One row per minute, id and title; nulls are grouped like any value. Each batch upserts only the
+    groups that it changed, and Spark forgets a minute two minutes after its end. Windows go by
+    arrival, so no message is ever too late.
+    """
     return caught_up(MinutePeaks(spark, output), data_dir).drop("deliveries")
 
 
 def stream_event_time_late_drop(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Compute the one-minute peaks by event time, dropping the messages beyond the allowance."""
+    """Maintain the minute peaks by when messages were sent, giving up on those that lag too far.
+
+    One row per minute of `event_time`, id and title. A message within two minutes of the newest one
+    always counts; whether a later one does depends on where the batches fall. The number of dropped
+    rows is logged. `history_minute_peaks` gives the figures without any loss.
+    """
     job = EventTimePeaks(spark, output)
     # Spark judges lateness by the batch before the last, so it takes a third batch to drop a row.
     consume_stored_topic([job], data_dir, min_batches=3)
@@ -147,12 +157,22 @@ def stream_event_time_late_drop(
 def stream_sliding_momentum(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Track how many views each video gained in the last five minutes, refreshed every minute."""
+    """Maintain each video's gain in views over five-minute windows that start every minute.
+
+    One row per window and video, with the view counts of its first and last message to arrive in
+    the window, and their difference, which can be negative. Messages without an id or a positive
+    view count are skipped.
+    """
     return caught_up(SlidingMomentum(spark, output), data_dir)
 
 
 def stream_ingest_health(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Monitor the consumer minute by minute: volume, redeliveries, junk and delays."""
+    """Maintain the topic's vital signs for every minute of arrival.
+
+    `deliveries` counts rows and `messages` counts them without redeliveries. Of the messages,
+    `unreadable` aren't a JSON object and `delayed` took more than two minutes to arrive; their
+    bytes and their longest delay are given too. Each batch is logged with its size.
+    """
     return caught_up(IngestHealth(spark, output), data_dir)
