@@ -23,7 +23,7 @@ from chartpulse.plans.leaderboard.board import top_entries
 from chartpulse.plans.warehouse.load import load_star
 from chartpulse.plans.warehouse.star import DATE, FACTS, VIDEO, Star, open_star, published_star
 from chartpulse.schemas import HISTORY, POLLS, SENDING_ORDER, TOPIC
-from chartpulse.sources.catalog import Catalog
+from chartpulse.sources.catalog import Catalog, MissingTable
 from chartpulse.sources.database import Database
 from chartpulse.sources.tables import stream_table
 from chartpulse.sources.topic import FolderTopic, Topic

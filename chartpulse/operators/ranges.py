@@ -2,20 +2,32 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RANGE = "_range"
 
 
+def _with_origin(rows: DataFrame, name: str) -> DataFrame:
+    """Add a number that tells equal rows apart, and is the same when a lost task is run again.
+
+    That is a row's position in its Parquet file if it still has one, and else its partition.
+    """
+    try:
+        return rows.withColumn(name, rows.metadataColumn("_metadata")["row_index"])
+    except AnalysisException:
+        return rows.withColumn(name, F.spark_partition_id())
+
+
 def cut_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Give each task one range of `order`, and add its number as the column `RANGE`.
 
     Spark samples to place the cuts, so two evaluations differ: store the result before using it
-    twice. The input partition breaks ties, which lets a mass of equal rows span several ranges.
+    twice. A row's origin breaks ties, which lets a mass of equal rows span several ranges.
     """
     return (
-        rows.withColumn(RANGE, F.spark_partition_id())
+        _with_origin(rows, RANGE)
         .repartitionByRange(*order, RANGE)
         .withColumn(RANGE, F.spark_partition_id())
     )

@@ -73,7 +73,7 @@ def fit_weights(polls: DataFrame) -> DataFrame:
     That count is a step function with no gradient, so this is a grid search: one pass with coarse
     steps and one around the winner. Whole weights keep the score an integer.
     """
-    charts = materialize(_chart_counts(polls))
+    charts = materialize(_chart_counts(polls).hint("rebalance"))
     current = (STANDARD_WEIGHTS.likes, STANDARD_WEIGHTS.comments)
     tried = _concordant_pairs(charts, [current, *product(LIKE_WEIGHTS, COMMENT_WEIGHTS)])
     coarse = max(tried, key=tried.get)
@@ -96,7 +96,7 @@ def score_chart_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     scores more, `discordant` if it scores less, and else `tied`. `agreement` is Kendall's tau: 1
     for the same order and -1 for the reverse.
     """
-    return chart_agreement(read_polls(spark, data_dir, spread=True))
+    return chart_agreement(read_polls(spark, data_dir, ["statistics"]))
 
 
 def score_weights_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,4 +105,4 @@ def score_weights_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     One row: the number of pairs of items within polls, how many of them the standard weights put in
     chart order, and the best weights found with their number, which is never lower.
     """
-    return fit_weights(read_polls(spark, data_dir, spread=True))
+    return fit_weights(read_polls(spark, data_dir, ["statistics"]))

@@ -35,4 +35,4 @@ def chart_video_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per region and video: the polls that listed it, those that had it first, its best and
     mean position, and when it was first and last listed.
     """
-    return chart_careers(read_polls(spark, data_dir))
+    return chart_careers(read_polls(spark, data_dir, ["id"]))

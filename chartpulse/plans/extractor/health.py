@@ -121,7 +121,7 @@ def extract_cycle_log(spark: SparkSession, data_dir: str) -> DataFrame:
     item is bad) or 'ok'. `before_first_bad` is what an extractor that gives up at the first bad
     item would have kept, and `short_by` is how far the chart falls below the 50 items asked for.
     """
-    return cycle_log(read_polls(spark, data_dir))
+    return cycle_log(read_polls(spark, data_dir, ["statistics"]))
 
 
 def extractor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +141,7 @@ def extractor_poll_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per region, which splits its charts into `reordered`, `updated` and `unchanged` against
     the same extractor's chart before. An extractor's first chart isn't counted.
     """
-    return poll_freshness(read_polls(spark, data_dir, spread=True))
+    return poll_freshness(read_polls(spark, data_dir))
 
 
 def extractor_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:

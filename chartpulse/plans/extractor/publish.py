@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from chartpulse.functions.utc import instant_text
 from chartpulse.plans.extractor.items import chart_items, is_bad_item, normalised_fields
-from chartpulse.schemas import MESSAGE_TYPES, TEXT, record
+from chartpulse.schemas import MESSAGE_TYPES, POLLS, TEXT, record
 from chartpulse.session import run_together
 from chartpulse.sources.messages import encoded_message
-from chartpulse.sources.tables import read_polls
+from chartpulse.sources.tables import read_table
 from chartpulse.sources.topic import FolderTopic
 from chartpulse.sources.workspace import new_workspace
 
@@ -62,7 +62,7 @@ def extract_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = new_workspace(spark, "extractor")
     topic = FolderTopic(f"{folder}/topic")
-    publish_charts(read_polls(spark, data_dir, spread=True), topic, f"{folder}/quarantine")
+    publish_charts(read_table(spark, data_dir, POLLS, spread=True), topic, f"{folder}/quarantine")
     as_sent = record(**{**MESSAGE_TYPES, "duration": TEXT})
     return topic.read(spark).select(
         F.col("topic_partition").alias("poll_id"),

@@ -110,7 +110,7 @@ def dim_video_duration_backfill(
     changed.
     """
     star = open_star(Catalog(spark, output), data_dir, tables=[VIDEO.table])
-    return backfill_durations(star, read_polls(spark, data_dir, spread=True))
+    return backfill_durations(star, read_polls(spark, data_dir, ["id", "contentDetails"]))
 
 
 def video_title_versions(

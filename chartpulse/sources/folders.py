@@ -25,6 +25,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._locate(name))
 
+    def require(self, name: str) -> None:
+        if not self.exists(name):
+            raise FileNotFoundError(f"{self.path_of(name)} does not exist")
+
     def make(self, name: str) -> None:
         self._files.mkdirs(self._locate(name))
 
@@ -41,8 +45,7 @@ class Folder:
 
     def size_of(self, name: str) -> int:
         """The bytes in a file, or in all files below a subfolder."""
-        if not self.exists(name):
-            raise FileNotFoundError(f"{self.path_of(name)} does not exist")
+        self.require(name)
         return self._files.getContentSummary(self._locate(name)).getLength()
 
     def read_text(self, name: str) -> str:

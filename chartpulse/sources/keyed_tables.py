@@ -46,7 +46,7 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         release = self.catalog.current()
-        table, rows = release.tables[self.name], release.read(self.name)
+        rows, table = release.read(self.name), release.tables[self.name]
         # A key occurs only once within a part, so a table of one part has no outdated rows.
         is_settled = not table.base and len(table.parts) <= 1
         return (rows if is_settled else self._winners(rows)).drop("written_in")

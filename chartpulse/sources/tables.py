@@ -1,10 +1,13 @@
 """The input tables: one Parquet file or folder per table, named `<table>.parquet`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from chartpulse.schemas import HISTORY, POLLS, TABLES, TOPIC
+from chartpulse.operators.keys import index_in_partition
+from chartpulse.schemas import HISTORY, POLLS, TABLES, TOPIC, VIDEO_RESOURCE, record
 from chartpulse.sources.folders import Folder
 
 BATCH_BYTES_SETTING = "spark.chartpulse.maxBytesPerBatch"
@@ -12,6 +15,8 @@ DEFAULT_BATCH_BYTES = 64 * 2**30
 
 ROW_GROUP_BYTES = 128 * 2**20
 MIN_BYTES_PER_TASK = 256 * 2**10
+# A shuffle only pays if it multiplies the number of busy tasks by at least this.
+MIN_SPREAD_FACTOR = 3
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -23,15 +28,19 @@ def table_bytes(spark: SparkSession, data_dir: str, table: str) -> int:
     return Folder(spark, data_dir).size_of(f"{table}.parquet")
 
 
-def _spread(rows: DataFrame, stored_bytes: int) -> DataFrame:
-    """Deal out the rows of a table that is too small to give every core a row group of its own.
+def _spread(rows: DataFrame, data_dir: str, table: str) -> DataFrame:
+    """Deal out a table's rows if its scan would leave most cores idle.
 
-    Parquet can't be split within a row group. A larger table is left as it is, without a shuffle.
+    Parquet can't be split within a row group, and a small table may have only one. A table with
+    enough of them is left as it is, without a shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    spark = rows.sparkSession
+    cores, stored_bytes = spark.sparkContext.defaultParallelism, table_bytes(spark, data_dir, table)
     tasks = min(cores, stored_bytes // MIN_BYTES_PER_TASK)
-    is_large = stored_bytes >= cores * ROW_GROUP_BYTES // 2
-    return rows if is_large or tasks < 2 else rows.repartition(tasks)
+    if tasks < MIN_SPREAD_FACTOR or stored_bytes >= cores * ROW_GROUP_BYTES:
+        return rows
+    busy_tasks = read_table(spark, data_dir, table).where(index_in_partition() == 0).count()
+    return rows.repartition(tasks) if tasks >= MIN_SPREAD_FACTOR * busy_tasks else rows
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -> DataFrame:
@@ -41,7 +50,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str, spread: bool = Fa
     """
     rows = spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
     rows = rows.selectExpr(*TABLES[table].names)
-    return _spread(rows, table_bytes(spark, data_dir, table)) if spread else rows
+    return _spread(rows, data_dir, table) if spread else rows
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +61,17 @@ def read_topic(spark: SparkSession, data_dir: str, spread: bool = False) -> Data
     return read_table(spark, data_dir, TOPIC, spread)
 
 
-def read_polls(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    return read_table(spark, data_dir, POLLS, spread)
+def read_polls(
+    spark: SparkSession, data_dir: str, item_parts: Sequence[str] = tuple(VIDEO_RESOURCE.names)
+) -> DataFrame:
+    """The polls, with only the named parts of their items.
+
+    Spark doesn't prune nested columns by itself once a function is applied to the whole list.
+    """
+    item = StructType([VIDEO_RESOURCE[name] for name in item_parts])
+    types = {column.name: column.dataType for column in TABLES[POLLS]} | {"items": ArrayType(item)}
+    polls = spark.read.schema(record(**types)).parquet(table_path(data_dir, POLLS))
+    return polls.selectExpr(*types)
 
 
 def stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -86,8 +104,8 @@ def stream_table(
     spread: bool = True,
 ) -> DataFrame:
     """Follow a table's files as they land, oldest first. The table must exist, if only empty."""
-    stored_bytes = table_bytes(spark, data_dir, table)
+    Folder(spark, data_dir).require(f"{table}.parquet")
     # A file stream refuses the path of a single file, but takes a glob that matches only it.
     only_that_table = table_path(data_dir, f"{{{table}}}")
     rows = file_stream(spark, TABLES[table], max_files).parquet(only_that_table)
-    return _spread(rows, stored_bytes) if spread else rows
+    return _spread(rows, data_dir, table) if spread else rows

@@ -111,7 +111,7 @@ def stream_new_video_alerts(
 def stream_view_milestones(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Raise an alert when a video's views climb past a power of ten, from 10**5 to 10**9.
+    """Raise an alert when a video's views climb past a power of ten, from 100,000 to a billion.
 
     One row per video and milestone, with the arrival and the view count of the message that crossed
     it. A milestone that the video had already passed when it was first seen raises none, and

@@ -2,17 +2,23 @@ import os
 
 import pytest
 
+from chartpulse.schemas import TOPIC
 from chartpulse.session import build_session, session_settings
 from chartpulse.sources.catalog import Catalog
+from chartpulse.sources.tables import BATCH_BYTES_SETTING, table_bytes
 from tests.awkward_data import awkward_tables
 from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # No test runs long enough to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -30,6 +36,14 @@ def cluster_like(spark):
         yield spark
 
 
+@pytest.fixture
+def small_batches(spark, awkward_dir):
+    """A limit per batch that the awkward topic exceeds, as a real one would."""
+    half = table_bytes(spark, awkward_dir, TOPIC) // 2 + 1
+    with session_settings(spark, {BATCH_BYTES_SETTING: str(half)}):
+        yield
+
+
 @pytest.fixture
 def catalog(spark, tmp_path):
     return Catalog(spark, str(tmp_path / "tables"))
@@ -60,4 +74,5 @@ def any_dir(request):
     """Each kind of tables in turn; the awkward ones with the plans of a cluster."""
     if request.param == "awkward_dir":
         request.getfixturevalue("cluster_like")
+        request.getfixturevalue("small_batches")
     return request.getfixturevalue(request.param)

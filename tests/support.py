@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from chartpulse.cli import main
 from chartpulse.schemas import TABLES
 from chartpulse.specs import spec_sql
 
@@ -86,6 +87,11 @@ def expected_by_spec(data_dir, name):
     return duck(data_dir, spec_sql(name))
 
 
+def chartpulse(*arguments):
+    """Run the command line in this process."""
+    main([str(argument) for argument in arguments])
+
+
 def plan_of(rows):
     """The text of a DataFrame's physical plan."""
     with redirect_stdout(StringIO()) as text:

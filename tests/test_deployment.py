@@ -6,16 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from chartpulse import deployment
-from chartpulse.cli import main
 from chartpulse.deployment import SIDE_JOBS, Deployment
-from chartpulse.jobs import JOBS
 from chartpulse.plans.trends.growth import velocity
-from chartpulse.plans.warehouse.star import FACTS
-from tests.support import arrow_table, item, poll, rows_of
-
-
-def chartpulse(*arguments):
-    main([str(argument) for argument in arguments])
+from tests.support import arrow_table, at, chartpulse, item, poll, rows_of
 
 
 def land(data_dir, *polls):
@@ -55,6 +48,14 @@ def test_from_chart_responses_to_the_dashboard_in_two_cycles(spark, tmp_path, ca
     explored = spark.read.parquet(str(tmp_path / "explored"))
     assert rows_of(explored, "place", "vistas") == [(1, 1000), (2, 50), (3, 5)]
 
+    query = """
+        SELECT title, score, engagement_score, (SELECT count(*) FROM historical_events) AS stored
+        FROM fact_engagement JOIN dim_video USING (id_video) JOIN board_entries USING (title)
+    """
+    chartpulse("sql", home, query, "--save", tmp_path / "asked")
+    asked = spark.read.parquet(str(tmp_path / "asked"))
+    assert rows_of(asked) == [("A", 105, 1160, 3), ("B", 150, 150, 3)]
+
     chartpulse("watch", home, *SIDE_JOBS)
     quiet = {name for name in SIDE_JOBS if system.side_job(name).read().isEmpty()}
     assert quiet == {"milestone_alerts", "new_video_alerts"}
@@ -92,16 +93,17 @@ def test_an_end_to_end_job_can_be_rerun(spark, awkward_dir, tmp_path, job):
     assert rows_of(job(spark, awkward_dir, str(tmp_path))) == first != []
 
 
-def test_running_a_job_by_name(spark, awkward_dir, catalog, tmp_path):
-    options = ["--output", catalog.folder.path, "--save", tmp_path / "result"]
-    chartpulse("run", "warehouse_initial_load", awkward_dir, *options)
-    assert spark.read.parquet(str(tmp_path / "result")).count() == catalog.read(FACTS).count() > 0
-    with pytest.raises(SystemExit, match="keeps no tables"):
-        chartpulse("run", "leaderboard_top_ten", awkward_dir, *options)
-
-
-def test_every_job_is_listed_with_its_purpose(capsys):
-    chartpulse("list")
-    lines = capsys.readouterr().out.splitlines()
-    assert [line.split()[0] for line in lines] == list(JOBS)
-    assert all(line.endswith(".") for line in lines)
+def test_the_monitor_shows_an_outage_while_it_lasts(spark, tmp_path):
+    home, data_dir, chart = tmp_path / "home", tmp_path / "data", [item("a")]
+    first_charts = [poll(n, chart, extractor_id=n, fetched_at=at()) for n in range(4)]
+    later = [(0, 200, chart), (1, 403, None), (2, 200, [])]
+    attempts = [
+        poll(10 + n, items, extractor_id=n, http_status=status, fetched_at=at(minutes=2))
+        for n, status, items in later
+    ]
+    found = []
+    for cycle, polls in enumerate([first_charts, attempts]):
+        land(data_dir, *polls)
+        chartpulse("monitor", home, data_dir, "--save", tmp_path / str(cycle))
+        found += rows_of(spark.read.parquet(str(tmp_path / str(cycle))), "extractor_id", "state")
+    assert found == [(1, "out_of_quota"), (2, "failing"), (3, "silent")]

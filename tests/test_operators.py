@@ -15,6 +15,7 @@ from chartpulse.operators.picks import first_per_key, last_per_key
 from chartpulse.operators.ranges import RANGE, cut_into_ranges
 from chartpulse.operators.ranking import number_rows, top_per_group
 from chartpulse.operators.timelines import Timeline, highest, latest, runs, total
+from chartpulse.sources.workspace import materialize
 from tests.support import rows_of
 
 
@@ -94,6 +95,12 @@ def test_a_mass_of_copies_spans_several_ranges(cluster_like):
     assert max(sizes) <= (3_000,)
 
 
+def test_a_mass_of_copies_in_one_file_spans_several_ranges(cluster_like):
+    copies = materialize(cluster_like.range(0, 10_000, numPartitions=1).selectExpr("1 AS value"))
+    sizes = rows_of(cut_into_ranges(copies, ["value"]).groupBy(RANGE).count(), "count")
+    assert max(sizes) <= (3_000,)
+
+
 def test_rows_are_numbered_in_order_without_gaps(table, readings):
     numbered = number_rows(table.union(table), [F.desc("step")])
     steps = sorted([step for _, step, _ in readings] * 2, reverse=True)

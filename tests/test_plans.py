@@ -8,10 +8,16 @@ from chartpulse.jobs import JOBS
 from chartpulse.plans.dashboard.cards import headline_cards
 from chartpulse.plans.extractor.publish import chart_messages
 from chartpulse.plans.warehouse.load import condense
-from chartpulse.schemas import HISTORY_ORDER
+from chartpulse.schemas import HISTORY_ORDER, TOPIC
 from chartpulse.session import session_settings
 from chartpulse.sources.messages import score_messages
-from chartpulse.sources.tables import read_history, read_polls, read_topic
+from chartpulse.sources.tables import (
+    MIN_SPREAD_FACTOR,
+    read_history,
+    read_polls,
+    read_topic,
+    table_path,
+)
 from tests.support import plan_of
 
 
@@ -50,6 +56,23 @@ def test_scans_read_only_the_columns_they_need(plan, name, columns):
     assert re.findall(r"ReadSchema: struct<(.*)>", plan(name)) == [columns]
 
 
+@pytest.mark.parametrize(
+    "name", ["extract_cycle_log", "score_chart_agreement", "chart_video_careers"]
+)
+def test_chart_jobs_leave_the_titles_unread(plan, name):
+    [columns] = re.findall(r"ReadSchema: struct<(.*)>", plan(name))
+    assert "items" in columns and "title" not in columns
+
+
+def test_only_a_table_with_too_few_row_groups_is_spread(spark, large_sample_dir, tmp_path):
+    messages = read_topic(spark, large_sample_dir)
+    for files in (1, 64):
+        data_dir = str(tmp_path / str(files))
+        messages.repartition(files).write.parquet(table_path(data_dir, TOPIC))
+        is_worth_it = files == 1 and spark.sparkContext.defaultParallelism >= MIN_SPREAD_FACTOR
+        assert ("Exchange" in plan_of(read_topic(spark, data_dir, spread=True))) == is_worth_it
+
+
 def test_filters_reach_the_scan(plan):
     assert "EqualTo(http_status,200)" in plan("score_chart_agreement")
     assert "GreaterThan(view_count,0)" in plan("engagement_velocity")

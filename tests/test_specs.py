@@ -29,7 +29,7 @@ def test_on_sample_tables(spark, sample_dir, name):
 
 
 @with_each_stated_job
-def test_on_awkward_tables_with_cluster_plans(cluster_like, awkward_dir, name):
+def test_on_awkward_tables_with_cluster_plans(cluster_like, small_batches, awkward_dir, name):
     assert assert_matches_spec(cluster_like, awkward_dir, name).num_rows > 0
 
 
