@@ -2,45 +2,30 @@ import os
 
 import pytest
 
-from chartpulse.schemas import TOPIC
 from chartpulse.session import build_session, session_settings
 from chartpulse.sources.catalog import Catalog
-from chartpulse.sources.tables import BATCH_BYTES_SETTING, table_bytes
 from tests.awkward_data import awkward_tables
-from tests.support import write_tables
+from tests.support import CLUSTER_LIKE, two_batches_for, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        # No test runs long enough to repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    }
-    session = build_session("local[*]", settings)
+    session = build_session(
+        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    )
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
 @pytest.fixture
 def cluster_like(spark):
-    """Plans as they would be on large data, in a time zone that is hours and a half off UTC."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "5",
-        "spark.sql.session.timeZone": "America/St_Johns",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, CLUSTER_LIKE):
         yield spark
 
 
 @pytest.fixture
 def small_batches(spark, awkward_dir):
-    """A limit per batch that the awkward topic exceeds, as a real one would."""
-    half = table_bytes(spark, awkward_dir, TOPIC) // 2 + 1
-    with session_settings(spark, {BATCH_BYTES_SETTING: str(half)}):
+    with session_settings(spark, two_batches_for(spark, awkward_dir)):
         yield
 
 

@@ -13,11 +13,25 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from chartpulse.cli import main
-from chartpulse.schemas import TABLES
+from chartpulse.schemas import TABLES, TOPIC
+from chartpulse.sources.tables import BATCH_BYTES_SETTING, table_bytes
 from chartpulse.specs import spec_sql
 
 START = datetime(2025, 3, 28, 12, tzinfo=timezone.utc)
 
+# Plans as they would be on large data, in a time zone that is hours and a half off UTC.
+CLUSTER_LIKE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "5",
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
+
+
+def two_batches_for(spark, data_dir):
+    """Settings under which a stored topic exceeds one batch, as a real one would."""
+    return {BATCH_BYTES_SETTING: str(table_bytes(spark, data_dir, TOPIC) // 2 + 1)}
+
 
 def at(**offset):
     return START + timedelta(**offset)

@@ -1,38 +1,59 @@
-"""Every job with a fixed result returns exactly what its plain SQL statement says."""
+"""Every job with a fixed result returns exactly what its plain SQL statement says.
+
+That is checked on the sample tables, on empty ones, and on awkward ones with the plans of a cluster
+and several batches. Small jobs mostly wait, so a few run at a time, each in a session of its own.
+"""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from chartpulse.jobs import JOBS
 from chartpulse.specs import SQL_FILES, SURROGATE_IDS
-from tests.support import assert_same_table, expected_by_spec, plan_of
+from tests.support import (
+    CLUSTER_LIKE,
+    assert_same_table,
+    expected_by_spec,
+    plan_of,
+    two_batches_for,
+)
 
-with_each_stated_job = pytest.mark.parametrize("name", [job for job in JOBS if job in SQL_FILES])
+JOBS_AT_A_TIME = 4
 
 
-def assert_matches_spec(spark, data_dir, name):
-    rows = JOBS[name](spark, data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(rows))
-    result = rows.toArrow()
-    if name in SURROGATE_IDS:
-        ids = result[SURROGATE_IDS[name]].to_pylist()
-        assert None not in ids and len(set(ids)) == len(ids)
-        result = result.drop_columns(SURROGATE_IDS[name])
-    assert_same_table(result, expected_by_spec(data_dir, name))
-    return result
+@pytest.fixture(scope="module")
+def folders(sample_dir, awkward_dir, empty_dir):
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
 
 
-@with_each_stated_job
-def test_on_sample_tables(spark, sample_dir, name):
-    assert assert_matches_spec(spark, sample_dir, name).num_rows > 0
+@pytest.fixture(scope="module")
+def runs(request, spark, folders):
+    """The run of each selected case, as a future of its DataFrame and that one's content."""
 
+    def run(name, tables):
+        session, data_dir = spark.newSession(), folders[tables]
+        if tables == "awkward":
+            for key, value in (CLUSTER_LIKE | two_batches_for(session, data_dir)).items():
+                session.conf.set(key, value)
+        rows = JOBS[name](session, data_dir)
+        return rows, rows.toArrow()
 
-@with_each_stated_job
-def test_on_awkward_tables_with_cluster_plans(cluster_like, small_batches, awkward_dir, name):
-    assert assert_matches_spec(cluster_like, awkward_dir, name).num_rows > 0
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(JOBS_AT_A_TIME)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@with_each_stated_job
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_spec(spark, empty_dir, name)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", [job for job in JOBS if job in SQL_FILES])
+def test_a_job_matches_its_statement(runs, folders, name, tables):
+    rows, result = runs.pop((name, tables)).result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(rows))
+    if name in SURROGATE_IDS:
+        ids = result[SURROGATE_IDS[name]].to_pylist()
+        assert None not in ids and len(set(ids)) == len(ids)
+        result = result.drop_columns(SURROGATE_IDS[name])
+    assert_same_table(result, expected_by_spec(folders[tables], name))
+    assert result.num_rows > 0 or tables == "empty"
