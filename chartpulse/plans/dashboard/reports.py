@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from chartpulse.functions.labels import mean_label
 from chartpulse.operators.ranking import top_rows
 from chartpulse.plans.leaderboard.board import TOP_SIZE
-from chartpulse.plans.warehouse.star import DATE, FACTS, VIDEO, Star, stored_star, with_dimensions
+from chartpulse.plans.warehouse.star import (
+    DATE,
+    FACTS,
+    FOREIGN_KEYS,
+    VIDEO,
+    Star,
+    stored_star,
+    with_dimensions,
+)
 from chartpulse.sources.tables import read_history, read_table
 
 DRILL_DOWN = ("anio", "mes", "nombre", "country")
@@ -84,15 +92,20 @@ def weekly_comparison(facts: DataFrame, dates: DataFrame) -> DataFrame:
 def drill_down(star: Star) -> DataFrame:
     """Totals by year, month, platform and country; `depth` is how many of those a row is by."""
     depth = len(DRILL_DOWN) - F.bit_count(F.grouping_id())
+    per_key = star[FACTS].groupBy(*FOREIGN_KEYS).agg(
+        F.count("*").alias("facts"),
+        F.count("engagement_score").alias("scores"),
+        F.sum("engagement_score").alias("total"),
+    )
     return (
-        with_dimensions(star[FACTS], star)
+        with_dimensions(per_key, star)
         .rollup(*DRILL_DOWN)
         .agg(
             depth.alias("depth"),
-            F.count("*").alias("facts"),
+            F.sum("facts").alias("facts"),
             F.count_distinct("id_video").alias("videos"),
-            F.sum("engagement_score").alias("total"),
-            F.avg("engagement_score").alias("mean_score"),
+            F.sum("total").alias("total"),
+            F.try_divide(F.sum("total"), F.sum("scores")).alias("mean_score"),
         )
         .select("depth", *DRILL_DOWN, "facts", "videos", "total", "mean_score")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chartpulse.functions.scoring import engagement_score
 from chartpulse.functions.utc import HOUR, hour_number, micros_between, start_of_hour_number
 from chartpulse.operators.intervals import blocks_covering, blocks_holding
+from chartpulse.operators.joins import probably_in
 from chartpulse.operators.ranking import top_per_group
 from chartpulse.operators.timelines import runs
 from chartpulse.plans.leaderboard.board import TOP_SIZE, board_order
@@ -74,8 +75,7 @@ def shared_titles(history: DataFrame) -> DataFrame:
     # Few titles are shared, so finding them first spares the sort nearly all of the history.
     bearers = titled.groupBy("title").agg(F.count_distinct("id").alias("videos"))
     shared = materialize(bearers.where(F.col("videos") > 1))
-    sightings = titled.join(shared, "title", "left_semi")
-    turns = runs(sightings, "title", HISTORY_ORDER, "id")
+    turns = runs(probably_in(titled, shared, "title"), "title", HISTORY_ORDER, "id")
     summary = turns.rows.groupBy("title").agg(
         F.sum("rows").alias("snapshots"),
         (F.sum("is_new") - 1).alias("takeovers"),

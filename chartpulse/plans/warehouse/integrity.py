@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from chartpulse.functions.dates import is_invalid_date
 from chartpulse.functions.scoring import engagement_score
 from chartpulse.operators.groups import with_group_totals
+from chartpulse.operators.joins import salted_join
 from chartpulse.plans.warehouse.star import (
     COUNTERS,
     DIMENSIONS,
     FACTS,
     FOREIGN_KEYS,
+    VIDEO,
+    Dimension,
     Star,
     stored_star,
 )
@@ -48,21 +51,27 @@ def duplicate_keys(star: Star) -> DataFrame:
     return reduce(DataFrame.union, [*found, repeats(FACTS, "id_fact", FOREIGN_KEYS)])
 
 
+def _follow(facts: DataFrame, dimension: Dimension, members: DataFrame, how: str) -> DataFrame:
+    """Join facts to a dimension. Only that of the videos grows too large for Spark to broadcast."""
+    if dimension == VIDEO:
+        return salted_join(facts, members, [dimension.id_column], "id_fact", how)
+    return facts.join(members, dimension.id_column, how)
+
+
 def orphan_facts(star: Star) -> DataFrame:
     """One row per foreign key of a fact that is null or leads to no dimension row."""
-    found = []
-    for dimension in DIMENSIONS:
+
+    def faults(dimension: Dimension) -> DataFrame:
         column = dimension.id_column
-        facts = star[FACTS].select(
-            "id_fact", F.lit(column).alias("column_name"), F.col(column).alias("missing_id")
+        facts, members = star[FACTS].select("id_fact", column), star[dimension.table].select(column)
+        return _follow(facts, dimension, members, "left_anti").select(
+            "id_fact",
+            F.lit(column).alias("column_name"),
+            F.when(F.isnull(column), "null_key").otherwise("orphan").alias("problem"),
+            F.col(column).alias("missing_id"),
         )
-        parents = star[dimension.table].select(F.col(column).alias("missing_id"))
-        is_null = F.col("missing_id").isNull()
-        orphans = facts.where(~is_null).join(parents, "missing_id", "left_anti")
-        found.append(facts.where(is_null).withColumn("problem", F.lit("null_key")))
-        found.append(orphans.withColumn("problem", F.lit("orphan")))
-    faults = reduce(DataFrame.unionByName, found)
-    return faults.select("id_fact", "column_name", "problem", "missing_id")
+
+    return reduce(DataFrame.union, map(faults, DIMENSIONS))
 
 
 def faulty_measures(facts: DataFrame) -> DataFrame:
@@ -95,7 +104,7 @@ def repair_star(star: Star, target: Catalog) -> DataFrame:
         column = dimension.id_column
         keepers = members.where(F.col(column) == F.col("kept_id"))
         outputs[dimension.table] = keepers.select(*star[dimension.table].columns)
-        followed = facts.join(members.select(column, "kept_id"), column, "left")
+        followed = _follow(facts, dimension, members.select(column, "kept_id"), "left")
         facts = followed.drop(column).withColumnRenamed("kept_id", column)
 
     outcome = (

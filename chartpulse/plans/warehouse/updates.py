@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartpulse.functions.durations import duration_seconds, is_duration
+from chartpulse.operators.joins import salted_join
 from chartpulse.operators.keys import missing_from, with_new_ids
 from chartpulse.operators.timelines import numbered_runs
 from chartpulse.plans.extractor.items import chart_items
@@ -33,7 +34,7 @@ def merge_latest_facts(star: Catalog, history: DataFrame) -> DataFrame:
         add_all_members(draft, sightings, taken)
         incoming, stored = materialize(resolve_facts(draft, sightings)), draft.read(FACTS)
         updates = incoming.select(*FOREIGN_KEYS, F.struct(*NATURAL_KEYS, *MEASURES).alias("new"))
-        matched, new = stored.join(updates, list(FOREIGN_KEYS), "left"), F.col("new")
+        matched, new = salted_join(stored, updates, FOREIGN_KEYS, "id_fact"), F.col("new")
         merged = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in MEASURES}
         inserted = missing_from(incoming, stored, FOREIGN_KEYS)
         draft.replace(FACTS, matched.withColumns(merged).select(*stored.columns))
@@ -61,7 +62,7 @@ def backfill_durations(star: Catalog, polls: DataFrame) -> DataFrame:
     )
     with star.publish() as draft:
         videos = draft.read(VIDEO.table)
-        filled = videos.join(materialize(reported), "youtube_id", "left").withColumns(
+        filled = salted_join(videos, materialize(reported), ["youtube_id"], "id_video").withColumns(
             {
                 "was_filled": F.col("duration").isNull() & F.col("reported").isNotNull(),
                 "duration": F.coalesce("duration", "reported"),

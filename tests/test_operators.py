@@ -7,6 +7,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from chartpulse.operators import joins
 from chartpulse.operators.components import connected_components
 from chartpulse.operators.groups import with_group_totals
 from chartpulse.operators.intervals import blocks_covering, blocks_holding
@@ -170,3 +171,21 @@ def test_components_of_a_chain_a_star_and_loose_pairs(spark):
     expected = [set(range(301)), set(range(1000, 1300)), {2000, 2001}]
     assert sorted(members.values(), key=min) == expected
     assert all(component in nodes for component, nodes in members.items())
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one_and_fills_no_task(cluster_like, how):
+    key = "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 3 = 1 THEN id % 500 END AS key"
+    rows = cluster_like.range(0, 30_000, numPartitions=1).selectExpr("id", key)
+    names = cluster_like.range(1, 600, 2).selectExpr("id AS key", "hex(id) AS name")
+    joined = joins.salted_join(rows, names, ["key"], "id", how)
+    assert rows_of(joined) == rows_of(rows.join(names, "key", how))
+    assert max(rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < (10_000,)
+
+
+@pytest.mark.parametrize("word_bits, most_others", [(20, 5), (1, 1_000)])
+def test_the_bitmap_filter_loses_no_row(spark, monkeypatch, word_bits, most_others):
+    monkeypatch.setattr(joins, "FILTER_WORD_BITS", word_bits)
+    passed = rows_of(joins.probably_in(spark.range(1_000), spark.range(0, 1_000, 10), "id"))
+    assert set(passed) >= {(n,) for n in range(0, 1_000, 10)}
+    assert len(set(passed)) == len(passed) <= 100 + most_others
