@@ -10,6 +10,7 @@ from dataclasses import is_dataclass, replace
 from datetime import date
 from functools import wraps
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from chartpulse.deployment import SIDE_JOBS, Deployment
@@ -26,6 +27,15 @@ from chartpulse.sources.topic import DEFAULT_TOPIC_NAME, BrokerTopic
 from chartpulse.sources.workspace import temporary_workspaces
 from chartpulse.streaming.ingest import landed_lines
 
+# Failures whose message says all that a user needs, without a traceback.
+_PLAIN_ERRORS = (
+    AnalysisException,
+    FileNotFoundError,
+    InvalidUploadDate,
+    MissingTable,
+    PublishConflict,
+)
+
 
 def _on_spark(action: Callable[[SparkSession, Namespace], None]) -> Callable[[Namespace], None]:
     """Give a command its session, and clear away its intermediate tables when it ends."""
@@ -253,5 +263,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("chartpulse").setLevel(logging.INFO)
     try:
         args.action(args)
-    except (FileNotFoundError, InvalidUploadDate, MissingTable, PublishConflict) as error:
+    except _PLAIN_ERRORS as error:
         raise SystemExit(str(error)) from error

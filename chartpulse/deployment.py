@@ -22,7 +22,7 @@ from chartpulse.plans.dashboard.reports import engagement_per_date
 from chartpulse.plans.leaderboard.board import top_entries
 from chartpulse.plans.warehouse.load import load_star
 from chartpulse.plans.warehouse.star import DATE, FACTS, VIDEO, Star, open_star, published_star
-from chartpulse.schemas import HISTORY, POLLS, SENDING_ORDER, TOPIC
+from chartpulse.schemas import HISTORY, POLLS, SENDING_ORDER
 from chartpulse.sources.catalog import Catalog, MissingTable
 from chartpulse.sources.database import Database
 from chartpulse.sources.tables import stream_table
@@ -34,6 +34,7 @@ from chartpulse.streaming.consumer import Consumer
 from chartpulse.streaming.extractors import ExtractorStatus
 from chartpulse.streaming.history import MessageDedup
 from chartpulse.streaming.ingest import ChartPublisher, ItemQuarantine, PayloadIngest
+from chartpulse.streaming.replay import consume_stored_topic
 from chartpulse.streaming.runner import FileJob, TableJob, run_jobs
 from chartpulse.streaming.star_load import StarLoad
 from chartpulse.streaming.stays import ChartStays
@@ -173,7 +174,7 @@ def topic_to_warehouse_report(
     their total score.
     """
     system = Deployment(spark, output)
-    run_jobs([(system.consumer.history, stream_table(spark, data_dir, TOPIC, spread=False))])
+    consume_stored_topic([system.consumer.history], data_dir)
     system.load()
     star = system.star()
     return engagement_per_date(star[FACTS], star[DATE.table])

@@ -38,7 +38,8 @@ def rejected_items(polls: DataFrame) -> DataFrame:
     """The items that make no message, unchanged and with a reason. They don't affect the others."""
     item = F.col("item")
     reason = F.when(item.isNull(), "null_item").otherwise("bad_count")
-    return chart_items(polls).where(is_bad_item(item)).withColumn("reason", reason)
+    affected = polls.where(F.exists("items", is_bad_item))
+    return chart_items(affected).where(is_bad_item(item)).withColumn("reason", reason)
 
 
 def publish_charts(polls: DataFrame, topic: FolderTopic, quarantine_path: str) -> None:

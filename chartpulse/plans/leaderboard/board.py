@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartpulse.functions.scoring import engagement_score
+from chartpulse.operators.picks import last_per_key
 from chartpulse.operators.ranking import top_rows
-from chartpulse.plans.leaderboard.peaks import latest_peak
+from chartpulse.plans.leaderboard.peaks import latest_peak, window_start
 from chartpulse.schemas import INSTANT, LONG, TEXT, record
 from chartpulse.sources.catalog import Catalog
 from chartpulse.sources.keyed_tables import UpsertTable
@@ -28,20 +29,22 @@ class Leaderboard:
     """Each title with its best score in the latest minute in which it was seen.
 
     A later minute wins even with a lower score, and entries never expire. Since entries are
-    compared by minute and then score, batches may come in any order, or twice.
+    compared by minute and then score, batches may come in any order, or twice. With `all_time`,
+    the score is compared first, so that a title keeps the best that it ever had.
     """
 
-    def __init__(self, catalog: Catalog):
-        self._table = UpsertTable(catalog, "leaderboard", ["title"], ["window_start", "score"])
+    def __init__(self, catalog: Catalog, all_time: bool = False):
+        order = ["score", "window_start"] if all_time else ["window_start", "score"]
+        self._table = UpsertTable(catalog, "leaderboard", ["title"], order)
 
     def create(self, saved_entries: str | None = None) -> None:
         """Start empty or from the Parquet files of an earlier board, unless the board exists."""
         self._table.create(record(title=TEXT, score=LONG, window_start=INSTANT), saved_entries)
 
     def update(self, scored: DataFrame, clock: str) -> None:
-        peak = latest_peak(clock, F.col("engagement_score"))
-        entries = scored.dropna(subset=["title", "engagement_score"]).groupBy("title")
-        self._table.upsert(entries.agg(peak.alias("peak")).select("title", "peak.*"))
+        entries = scored.select("title", "engagement_score", window_start(clock))
+        complete = entries.toDF("title", "score", "window_start").dropna()
+        self._table.upsert(last_per_key(complete, self._table.keys, self._table.order))
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -66,6 +66,7 @@ class Release:
         self.number: int = saved.get("number", 0)
         self.notes: dict = saved.get("notes", {})
         self.tables = {name: Table(**entry) for name, entry in saved.get("tables", {}).items()}
+        self._bases: dict[str, DataFrame] = {}
 
     def read(self, name: str, divisions: Collection[str] | None = None) -> DataFrame:
         """A table's rows; with `divisions`, only the folders of those values are even listed."""
@@ -75,10 +76,17 @@ class Release:
         parts = [p for p in table.parts if divisions is None or _division_of(p) in divisions]
         if not table.base:
             return self._read_parts(name, parts)
-        schema = StructType.fromJson(table.schema)
-        base = self.spark.read.schema(schema).parquet(table.base).selectExpr(*schema.names)
+        base = self._read_base(name)
         return base.union(self._read_parts(name, parts)) if parts else base
 
+    def _read_base(self, name: str) -> DataFrame:
+        """The files that a table started from, which are listed only once however often read."""
+        if name not in self._bases:
+            schema = StructType.fromJson(self.tables[name].schema)
+            files = self.spark.read.schema(schema).parquet(self.tables[name].base)
+            self._bases[name] = files.selectExpr(*schema.names)
+        return self._bases[name]
+
     def _read_parts(self, name: str, parts: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self.tables[name].schema)
         if not parts:

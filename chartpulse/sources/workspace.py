@@ -12,6 +12,7 @@ from chartpulse.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SUBFOLDER_SETTING = "spark.chartpulse.workspaces"
+_ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -77,7 +78,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
-    rows.persist()
+    # Otherwise a cached shuffle keeps all its partitions, however little they hold.
+    with session_settings(rows.sparkSession, {_ADAPTIVE_CACHE_SETTING: "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

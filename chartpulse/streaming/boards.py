@@ -19,10 +19,14 @@ class LeaderboardUpsert(TableJob):
     """The consumer's live branch: each title's peak in the latest minute in which it arrived."""
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, saved_entries: str | None = None
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        saved_entries: str | None = None,
+        all_time: bool = False,
     ):
         super().__init__(spark, folder)
-        self.board = Leaderboard(self.catalog)
+        self.board = Leaderboard(self.catalog, all_time)
         self.saved_entries = saved_entries
 
     def plan(self, source: DataFrame) -> DataFrame:
@@ -124,15 +128,17 @@ class ExpiringBoard(TableJob):
 
 
 def stream_leaderboard_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, all_time: bool = False
 ) -> DataFrame:
     """Bring the saved leaderboard up to date with the topic.
 
     One row per title. A title that the topic mentions gets its best score in the last minute in
     which it arrived, `window_start`, even if that is lower than before. Any other keeps its saved
     score and has no `window_start`. Messages without a title are skipped.
+
+    With `all_time`, a score is only ever replaced by one at least as high.
     """
-    job = LeaderboardUpsert(spark, output, saved_entries=table_path(data_dir, "board_entries"))
+    job = LeaderboardUpsert(spark, output, table_path(data_dir, "board_entries"), all_time)
     return caught_up(job, data_dir)
 
 

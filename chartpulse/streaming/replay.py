@@ -9,39 +9,24 @@ from collections.abc import Callable, Sequence
 from math import ceil
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartpulse.functions.utc import floor_div
 from chartpulse.operators.timelines import Timeline, highest
 from chartpulse.schemas import TABLES, TOPIC
-from chartpulse.session import shuffle_partitions
 from chartpulse.sources.folders import Folder
-from chartpulse.sources.tables import (
-    ROW_GROUP_BYTES,
-    batch_bytes,
-    read_topic,
-    stream_table,
-    table_bytes,
-)
+from chartpulse.sources.tables import batch_bytes, read_topic, stream_table, table_bytes
 from chartpulse.sources.workspace import materialize
-from chartpulse.streaming.runner import FileJob, StreamJob, TableJob, run_jobs
+from chartpulse.streaming.runner import FileJob, StreamJob, TableJob, catch_up_settings, run_jobs
 
 MIN_ROWS_PER_FILE = 5_000
+# Without a shuffle, every task may write a file for every stretch.
+MAX_UNSHUFFLED_STRETCHES = 4
 
 Prepare = Callable[[DataFrame], DataFrame]
 
 
-def _catch_up_settings(spark: SparkSession, bytes_per_batch: int) -> dict[str, str]:
-    """State isn't repartitioned adaptively, and every partition costs files in every batch."""
-    needed = max(spark.sparkContext.defaultParallelism, 4 * bytes_per_batch // ROW_GROUP_BYTES)
-    return {
-        "spark.sql.shuffle.partitions": str(min(needed, shuffle_partitions(spark))),
-        # Expired state can wait for the next batch of messages instead of getting one of its own.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-
-
 def files_follow_arrival(messages: DataFrame) -> bool:
     """Whether each file of a stored topic is newer, and holds later messages, than all before."""
     written = F.col("_metadata.file_modification_time").alias("written")
@@ -61,9 +46,12 @@ def _cut_by_arrival(messages: DataFrame, stretches: int, path: str) -> None:
         F.count("*"), F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))
     ).first()
     stretch = floor_div(arrival - first, (last - first) // stretches + 1)
+    cut = messages.withColumn("stretch", stretch)
+    if stretches > MAX_UNSHUFFLED_STRETCHES:
+        cut = cut.hint("rebalance", "stretch")
     # Messages that are stored in order would give a stretch too few files to keep all cores busy.
     files = stretches * messages.sparkSession.sparkContext.defaultParallelism
-    writer = messages.withColumn("stretch", stretch).write.partitionBy("stretch")
+    writer = cut.write.partitionBy("stretch")
     writer.option("maxRecordsPerFile", max(MIN_ROWS_PER_FILE, ceil(rows / files))).parquet(path)
 
 
@@ -90,7 +78,7 @@ def replay(
     # There is no limit per batch here: the files of one stretch are in no order among themselves.
     reader = spark.readStream.schema(TABLES[TOPIC])
     source = prepare(reader.parquet(folder.path_of("topic"), recursiveFileLookup=True))
-    settings = _catch_up_settings(spark, folder.size_of("waiting") // batches)
+    settings = catch_up_settings(spark, folder.size_of("waiting") // batches)
     waiting = sorted(folder.names_in("waiting"), key=lambda name: int(name.partition("=")[2]))
     for name in waiting or [None]:
         if name:
@@ -122,7 +110,7 @@ def consume_stored_topic(
     if in_place:
         spread = any(job.parses_before_shuffle for job in jobs)
         source = prepare(stream_table(spark, data_dir, TOPIC, spread=spread))
-        settings = _catch_up_settings(spark, stored_bytes // batches)
+        settings = catch_up_settings(spark, stored_bytes // batches)
         run_jobs([(job, source) for job in jobs], settings=settings)
     else:
         replay(read_topic(spark, data_dir), jobs, batches, prepare)

@@ -10,13 +10,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
-from chartpulse.session import is_local, session_settings
+from chartpulse.session import is_local, session_settings, shuffle_partitions
 from chartpulse.sources.catalog import Catalog
 from chartpulse.sources.folders import Folder
 from chartpulse.sources.workspace import new_workspace
 
 log = logging.getLogger(__name__)
 
+FILE_BYTES_PER_PARTITION = 32 * 2**20
+
 # On a local disk, Spark's default way to save progress starts several processes for every file.
 _LOCAL_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -115,6 +117,20 @@ class TableJob(StreamJob):
         return planned.writeStream.foreachBatch(lambda batch, _: self.store(batch))
 
 
+def catch_up_settings(spark: SparkSession, bytes_per_batch: int) -> dict[str, str]:
+    """Settings for jobs that work through stored files and then end.
+
+    State isn't repartitioned adaptively, and every partition costs files in every batch. So there
+    are only as many partitions as the cores or the size of a batch call for.
+    """
+    needed = max(spark.sparkContext.defaultParallelism, bytes_per_batch // FILE_BYTES_PER_PARTITION)
+    return {
+        "spark.sql.shuffle.partitions": str(min(needed, shuffle_partitions(spark))),
+        # Expired state can wait for the next batch of messages instead of getting one of its own.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+
+
 def _log_batches(job: StreamJob, query: StreamingQuery, after: int) -> int:
     """Log the query's finished batches with a number above `after`, and return the last one's."""
     for progress in query.recentProgress:

@@ -4,7 +4,6 @@ import re
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from chartpulse.jobs import JOBS
 from chartpulse.plans.warehouse.star import FACTS, STAR_TABLES
@@ -99,7 +98,7 @@ def test_tables_come_out_of_a_database_as_they_went_in(spark, request, tmp_path,
 
     with session_settings(spark, {f"{SETTINGS_PREFIX}url": database.url}):
         chartpulse("import", tmp_path)
-        with pytest.raises(AnalysisException, match="already exists"):
+        with pytest.raises(SystemExit, match="already exists"):
             chartpulse("import", tmp_path)
 
     imported = stored_tables(spark, str(tmp_path))

@@ -144,6 +144,14 @@ def test_a_later_minute_lowers_a_score_and_an_earlier_one_never_does(spark, topi
     assert scores + rows_of(catch_up(job, topic), "score") == [(1000,), (1000,), *[(120,)] * 3]
 
 
+def test_an_all_time_board_keeps_the_best_score(spark, topic, send):
+    job, entries = boards.LeaderboardUpsert(spark, all_time=True), []
+    for minute, views in enumerate([900, 10, 5000]):
+        send(message(minute, at(minutes=minute), title="t", view_count=views))
+        entries += rows_of(catch_up(job, topic), "score", "window_start")
+    assert entries == [(1000, at()), (1000, at()), (5100, at(minutes=2))]
+
+
 def test_entries_expire_after_an_hour_and_come_back(spark, topic, send):
     job, boards_seen = boards.ExpiringBoard(spark), []
     arrivals = [at(), at(hours=1), at(hours=1, microseconds=1), at(hours=2)]
