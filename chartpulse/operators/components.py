@@ -1,53 +1,90 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each step every node moves to the neighbour, or stays with itself, that has the lowest hash, and
+In each step the edges are dealt out evenly, and every task reduces its share to stars around the
+nodes with the lowest hash. Each node then moves to the lowest centre that any task offers it, and
 the edges follow. A constant share of the nodes disappears whatever the shape of the graph, so the
-number of steps is logarithmic even for one long chain, and finished components cost nothing more.
-
-The first step goes by the nodes themselves instead of their hashes. That finishes at once every
-star around its smallest node, which is how a group of any size is cheapest to link.
+number of steps is logarithmic even for one long chain. No task holds more than a fixed number of
+edges, and the joins are salted, so a node may have any number of neighbours.
 """
 
+from collections.abc import Iterator
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartpulse.operators.joins import salted_join
 from chartpulse.sources.workspace import materialize
+from chartpulse.workers import ship_package
 
+EDGES_PER_TASK = 500_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """From edges (a, b), one row (node, component) for every node with an edge to another.
 
-    `component` is one of the component's nodes.
+    `component` is one of the component's nodes. The result is a stored table.
     """
+    ship_package(edges.sparkSession)
     steps = []
     edges = materialize(_tidy(edges))
-    while not edges.isEmpty():
-        moves = materialize(_moves(edges, step=len(steps)))
+    while (tasks := ceil(edges.count() / edges_per_task)) > 1:
+        stars = materialize(_stars(edges.repartition(tasks, "a", "b"), len(steps)))
+        lowest = F.min_by("target", _draw("target", len(steps)))
+        moves = materialize(stars.groupBy("node").agg(lowest.alias("target")))
         steps.append(moves)
-        edges = materialize(_tidy(_follow(_follow(edges, "a", moves), "b", moves)))
+        half_moved = materialize(_follow(stars.toDF("a", "b"), "b", "a", moves))
+        edges = materialize(_tidy(_follow(half_moved, "a", "b", moves)))
     # Going backwards joins the small late steps first and the large early ones only once.
-    final = steps.pop() if steps else edges.toDF("node", "target")
+    final = materialize(_stars(edges.coalesce(1), len(steps)))
     for moves in reversed(steps):
-        final = _follow(moves, "target", final)
+        final = materialize(_follow(moves, "target", "node", final))
     return final.toDF("node", "component")
 
 
+def lowest_connected(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For edges in memory between nodes numbered from 0, the lowest number that each can reach."""
+    lowest = np.arange(nodes)
+    while len(a):
+        np.minimum.at(lowest, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(further := lowest[lowest], lowest):
+            lowest = further
+        apart = lowest[a] != lowest[b]
+        a, b = lowest[a[apart]], lowest[b[apart]]
+    return lowest
+
+
 def _tidy(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _moves(edges: DataFrame, step: int) -> DataFrame:
-    def ranked(end: str) -> Column:
-        draw = F.xxhash64(F.lit(step), end) if step else F.lit(0)
-        return F.struct(draw.alias("draw"), F.col(end).alias("node"))
+def _draw(node: str, step: int) -> Column:
+    return F.xxhash64(F.lit(step), node)
+
+
+def _stars(edges: DataFrame, step: int) -> DataFrame:
+    """Rows (node, target): the node with the lowest draw that a task's edges lead to."""
+    drawn = edges.select("a", "b", *[_draw(end, step).alias(f"{end}_draw") for end in "ab"])
+    return drawn.mapInArrow(_local_stars, edges.toDF("node", "target").schema)
+
 
-    lower_end = F.least(ranked("a"), ranked("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("target"))
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    share = list(batches)
+    if not share:
+        return
+    ends = pa.concat_arrays([batch[end] for end in "ab" for batch in share]).dictionary_encode()
+    codes, draws = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
+    draws[codes] = np.concatenate([batch[f"{end}_draw"] for end in "ab" for batch in share])
+    by_draw = np.argsort(draws)
+    nodes = ends.dictionary.take(by_draw)
+    targets = lowest_connected(len(nodes), *np.argsort(by_draw)[codes].reshape(2, -1))
+    yield pa.record_batch({"node": nodes, "target": nodes.take(targets)})
 
 
-def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by where they moved. Adaptive execution splits hub nodes."""
-    moved = rows.join(moves.toDF(column, "_moved_to"), column, "left")
+def _follow(rows: DataFrame, column: str, other: str, moves: DataFrame) -> DataFrame:
+    """Replace the nodes in `column` by where they moved; a hub's rows are spread by `other`."""
+    moved = salted_join(rows, moves.toDF(column, "_moved_to"), [column], spread_by=other)
     return moved.withColumn(column, F.coalesce("_moved_to", column)).select(*rows.columns)

@@ -56,12 +56,15 @@ class Folder:
             stream.close()
 
     def write_new_text(self, name: str, text: str) -> None:
+        self.write_new(name, text.encode())
+
+    def write_new(self, name: str, content: bytes) -> None:
         """Make a file that appears whole or not at all; fail if the name is taken."""
         parent, slash, _ = name.rpartition("/")
         pending = f"{parent}{slash}_pending-{uuid4().hex}"
         stream = self._files.create(self._locate(pending), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(pending, name)

@@ -13,6 +13,7 @@ from chartpulse.sources.folders import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SUBFOLDER_SETTING = "spark.chartpulse.workspaces"
 _ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,6 +58,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, new_workspace(rows.sparkSession, "step"))
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files when it ends, not at some garbage collection.
+
+    For a chain of `materialize` steps, the disk then holds one step's shuffles instead of all.
+    """
+    with session_settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+        yield
+
+
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A `materialize` whose tables last for the length of a block, for jobs that run on and on."""
