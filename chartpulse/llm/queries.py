@@ -7,12 +7,24 @@ checksums, by which two runs or two systems can be compared.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartpulse.llm.corpus import read_documents
+from chartpulse.llm.byte_bpe import round_trip
+from chartpulse.llm.corpus import read_documents, read_labels, tokenizer_file
 from chartpulse.llm.exact_duplicates import exact_duplicates
 from chartpulse.llm.identifiers import KINDS
 from chartpulse.llm.license_templates import DECLARATIONS
 from chartpulse.llm.licenses import scan_licenses
+from chartpulse.llm.packing import pack_documents
+from chartpulse.llm.quality import fit_quality_model, score_quality
 from chartpulse.llm.sanitisation import find_disclosures
+from chartpulse.llm.token_files import TokenFolder
+from chartpulse.llm.toxicity import fit_toxicity_model, score_toxicity
+from chartpulse.sources.workspace import new_workspace
+
+QUALITY_THRESHOLD = 0.3
+TOXICITY_THRESHOLD = 0.7
+PACKING_VOCABULARY, PACKING_END_ID, SEQUENCE_LENGTH = "byte_bpe_50k.json", 0, 1024
+STORAGE_VOCABULARY, STORAGE_END_ID = "word_bpe_49k.json", 2
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +79,73 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_documents(spark, data_dir)).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )
+
+
+def _in_fold(folds: int, fold: int) -> Column:
+    """Whether a document's id puts it into one of so many folds. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _verdicts(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality; `predicted` is 1 for a good one.
+
+    A fifth of the documents are `held_out`: their labels are not learned from, so they show how
+    well the model does.
+    """
+    documents, held_out = read_documents(spark, data_dir), _in_fold(5, 0)
+    model = fit_quality_model(documents, read_labels(spark, data_dir).where(~held_out))
+    return _verdicts(score_quality(documents, model), held_out, QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity; `predicted` is 1 for a toxic one.
+
+    A third of the documents are `held_out`: their labels are not learned from.
+    """
+    documents, held_out = read_documents(spark, data_dir), _in_fold(3, 1)
+    model = fit_toxicity_model(documents, read_labels(spark, data_dir).where(~held_out))
+    return _verdicts(score_toxicity(documents, model), held_out, TOXICITY_THRESHOLD)
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document, and report digests of its ids and of the decoded bytes."""
+    return round_trip(read_documents(spark, data_dir), tokenizer_file(MULTILINGUAL_RANKS)).select(
+        "doc_id",
+        (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def training_sequences(documents: DataFrame) -> DataFrame:
+    """`pack_documents` with production settings, and a checksum of each sequence's ids.
+
+    A piece of a document is a whole sequence, so its `offset` in that is always 0.
+    """
+    vocabulary = tokenizer_file(PACKING_VOCABULARY)
+    return pack_documents(documents, vocabulary, PACKING_END_ID, SEQUENCE_LENGTH).select(
+        *["doc_id", "start", "length"],
+        F.crc32("ids").alias("ids_crc32"),
+        *["doc_tokens", "sequence_id"],
+        F.lit(0).cast("bigint").alias("offset"),
+        *["batch", "ids"],
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report which piece of which document each training sequence is, and its batch."""
+    return training_sequences(read_documents(spark, data_dir)).drop("ids")
+
+
+def stored_tokens(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write all documents' ids to the new token folder `output`, and report what is read back."""
+    folder = TokenFolder(spark, output or new_workspace(spark, "tokens"))
+    vocabulary = tokenizer_file(STORAGE_VOCABULARY)
+    stored = folder.write(read_documents(spark, data_dir), vocabulary, STORAGE_END_ID)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return stored.read_documents().select("doc_id", "start", "n_tokens", checksum)

@@ -1,0 +1,24 @@
+"""Applying a fitted model to every text, in the tasks that read them."""
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from chartpulse.llm.corpus import whole_text
+from chartpulse.llm.text_arrays import text_slices
+from chartpulse.workers import ship_package
+
+
+def per_text(
+    spark: SparkSession, compute: Callable[[pa.Array], np.ndarray | pa.Array], result_type: str
+) -> Column:
+    """A column with what `compute` makes of each whole `text`. It gets a slice of them at a time."""
+    ship_package(spark)
+
+    def computed(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array(compute(texts[rows])) for rows in text_slices(texts)])
+
+    return F.arrow_udf(computed, result_type)(whole_text())
