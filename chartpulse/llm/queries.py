@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartpulse.llm.byte_bpe import round_trip
-from chartpulse.llm.corpus import read_documents, read_labels, tokenizer_file
+from chartpulse.llm.corpus import read_documents, read_embeddings, read_labels, tokenizer_file
+from chartpulse.llm.embedding_duplicates import near_duplicate_vectors
 from chartpulse.llm.exact_duplicates import exact_duplicates
 from chartpulse.llm.identifiers import KINDS
+from chartpulse.llm.jaccard_join import near_duplicates
 from chartpulse.llm.license_templates import DECLARATIONS
 from chartpulse.llm.licenses import scan_licenses
 from chartpulse.llm.packing import pack_documents
@@ -81,6 +83,16 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each document's group of near copies: 5-word shingles, Jaccard 0.8 or more."""
+    return near_duplicates(read_documents(spark, data_dir)).drop("key")
+
+
+def near_copy_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each embedding's group of near copies: equal labels, cosine 0.98 or more."""
+    return near_duplicate_vectors(read_embeddings(spark, data_dir))
+
+
 def _in_fold(folds: int, fold: int) -> Column:
     """Whether a document's id puts it into one of so many folds. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

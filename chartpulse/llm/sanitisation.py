@@ -75,15 +75,26 @@ def find_disclosures(documents: DataFrame, policy: Policy = Policy()) -> DataFra
     return marked.unionByName(scanned.where(F.size("spans") == 0))
 
 
-def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
+def sanitise(
+    documents: DataFrame, policy: Policy = Policy(), length_column: str | None = None
+) -> DataFrame:
     """The documents with all their columns, and every span of `find_disclosures` replaced.
 
-    A text without spans stays exactly as it is, also a null one.
+    A row without spans stays exactly as it is, also one with a null text. In the others, the
+    column `length_column` is set to the length of the new text.
     """
-    text, spans = F.col("document.text"), F.col("spans")
-    cleaned = F.when(F.size(spans) > 0, replace_spans(text, spans)).otherwise(text)
-    rewritten = F.col("document").withField("text", cleaned).alias("document")
-    return find_disclosures(documents, policy).select(rewritten).select("document.*")
+    document, spans = F.col("document"), F.col("spans")
+
+    def with_text(text: Column) -> Column:
+        rewritten = document.withField("text", text)
+        if not length_column:
+            return rewritten
+        length = F.length(text).cast(documents.schema[length_column].dataType)
+        return rewritten.withField(length_column, length)
+
+    cleaned = bind(replace_spans(document["text"], spans), with_text)
+    result = F.when(F.size(spans) > 0, cleaned).otherwise(document)
+    return find_disclosures(documents, policy).select(computed_once(result)).select("col.*")
 
 
 def _entity_spans(text: Column, policy: Policy) -> Column:
