@@ -11,47 +11,59 @@ from pyspark.sql import functions as F
 
 from chartpulse.session import shuffle_partitions
 
+SALT = "_salt"
 MIN_ROWS_PER_SALT = 200
 # The filter of `probably_in` has at most 2**20 words of 64 bits.
 FILTER_WORD_BITS = 20
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
-) -> DataFrame:
-    """`rows.join(table, keys, how)`, for an inner, left, semi or anti join, with hot keys split.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The most frequent keys, at most as many as there are tasks, and how many salts each needs.
 
-    The most frequent keys of `rows`, as many as there are tasks, are salted by the hash of
-    `spread_by`, a column that varies within a key. No other key can exceed a task's fair share.
+    No other key can exceed a task's fair share.
     """
-    tasks, key = shuffle_partitions(rows.sparkSession), F.struct(*keys)
+    tasks = shuffle_partitions(rows.sparkSession)
     needed = F.least(F.ceil(F.col("count") / MIN_ROWS_PER_SALT), F.lit(4 * tasks))
-    hottest = (
+    return (
         rows.groupBy(*keys)
         .count()
         .where(needed > 1)
         .orderBy(F.desc("count"), *keys)
         .limit(tasks)
-        .select(key.alias("_key"), needed.alias("_salts"))
+        .select(F.struct(*keys).alias("_key"), needed.alias("_salts"))
     )
+
+
+def with_salt(
+    rows: DataFrame, hot: DataFrame, keys: Sequence[str], spread_by: str | None = None
+) -> DataFrame:
+    """Add `SALT` by the hash of `spread_by`; without that, repeat each row with every salt."""
     salts = F.coalesce("_salts", F.lit(1))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    salt = F.pmod(F.xxhash64(spread_by), salts) if spread_by else every_salt
+    marked = rows.join(F.broadcast(hot), F.struct(*keys) == F.col("_key"), "left")
+    return marked.select(*rows.columns, salt.alias(SALT))
 
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hottest), key == F.col("_key"), "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
 
-    salted = with_salt(rows, F.pmod(F.xxhash64(spread_by), salts))
-    repeated = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """`rows.join(table, keys, how)`, for an inner, left, semi or anti join, with hot keys split.
+
+    The `hot_keys` of `rows` are salted by `spread_by`, a column that varies within a key.
+    """
+    hot = hot_keys(rows, keys)
+    salted, repeated = with_salt(rows, hot, keys, spread_by), with_salt(table, hot, keys)
+    return salted.join(repeated, [*keys, SALT], how).drop(SALT)
 
 
-def probably_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def probably_in(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     """All rows whose key the table has, and a few others, without shuffling the rows.
 
     The keys are hashed into a bitmap, a Bloom filter with one hash function. The more keys there
     are, the more other rows pass, so use it to save work ahead of an exact join.
     """
-    digest = F.xxhash64(key)
+    digest = F.xxhash64(*keys)
     word = F.shiftrightunsigned(digest, 64 - FILTER_WORD_BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), digest.bitwiseAND(63).cast("int"))
     bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))

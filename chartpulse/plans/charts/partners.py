@@ -7,12 +7,13 @@ are never produced:
   win a tie, so the others are nobody's partner.
 * Two videos in m <= n polls have a similarity of at most m / n (the size filter of Arasu, Ganti and
   Kaushik, VLDB 2006). A first pass over a few neighbours per listing shows what a video's last
-  partner reaches at least; the exact pass then skips all whose size rules that out.
+  partner reaches at least; the exact pass then joins only the bands of sizes that allow that.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chartpulse.operators.joins import salted_join
 from chartpulse.operators.ranking import top_per_group
 from chartpulse.plans.charts.listings import chart_listings
 from chartpulse.sources.tables import read_polls
@@ -35,9 +36,13 @@ def _best(meetings: DataFrame, size: int, min_shared: int) -> DataFrame:
     return top_per_group(pairs, ["id"], [F.desc("jaccard"), shared.desc(), "other_id"], size)
 
 
+def _size_band(polls: Column) -> Column:
+    return F.floor(F.log2(F.greatest(polls, F.lit(1))))
+
+
 def _floors(listings: DataFrame, size: int, min_shared: int) -> DataFrame:
     """A similarity that `size` partners of a video are sure to reach, where one is found."""
-    nearby = Window.partitionBy("chart").orderBy("polls", "id").rowsBetween(-size, size)
+    nearby = Window.partitionBy("chart", "slice").orderBy("polls", "id").rowsBetween(-size, size)
     others = F.collect_list(F.struct("id", "polls")).over(nearby)
     meetings = listings.withColumn("others", others).select(
         "id", "polls", "weight", F.inline("others").alias("other_id", "other_polls")
@@ -48,7 +53,7 @@ def _floors(listings: DataFrame, size: int, min_shared: int) -> DataFrame:
 
 def trending_partners(polls: DataFrame, size: int = 5, min_shared: int = 2) -> DataFrame:
     """Each video's `size` most similar videos among those it shares `min_shared` polls with."""
-    all_listings = chart_listings(polls, keep_order=False)
+    all_listings = materialize(chart_listings(polls, keep_order=False))
     chart_set = F.array(*[F.bit_xor(F.xxhash64(F.lit(half), "chart")) for half in (0, 1)])
     videos = materialize(
         all_listings.groupBy("id")
@@ -56,22 +61,28 @@ def trending_partners(polls: DataFrame, size: int = 5, min_shared: int = 2) -> D
         .where(F.col("polls") >= min_shared)
     )
     tie_winners = top_per_group(videos, ["chart_set"], ["id"], size + 1).select("id", "place")
-    listings = materialize(
-        all_listings.join(videos.drop("chart_set"), "id").join(tie_winners, "id", "left")
-    )
-
+    described = videos.drop("chart_set").join(tie_winners, "id", "left")
     slices = F.ceil(F.col("length") / VIDEOS_PER_SLICE)
-    seekers = listings.join(materialize(_floors(listings, size, min_shared)), "id", "left").select(
-        "chart", F.pmod(F.xxhash64("id"), slices).alias("slice"), "weight", "id", "polls", "floor"
+    listings = salted_join(all_listings, described, ["id"], spread_by="chart", how="inner")
+    listings = materialize(listings.withColumn("slice", F.pmod(F.xxhash64("id"), slices)))
+
+    floors, floor = materialize(_floors(listings, size, min_shared)), F.zeroifnull("floor")
+    # One poll more on either side keeps rounding from cutting off a partner.
+    fewest, most = F.col("polls") * floor - 1, F.try_divide("polls", floor) + 1
+    most = F.least(most, F.lit(videos.agg(F.max("polls")).first()[0] or 1))
+    seekers = salted_join(listings, floors, ["id"], spread_by="chart").select(
+        *["chart", "slice", "weight", "id", "polls", "floor"],
+        F.explode(F.sequence(_size_band(fewest), _size_band(most))).alias("band"),
     )
     partners = listings.where(F.col("place").isNotNull()).select(
         "chart",
         F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
+        _size_band(F.col("polls")).alias("band"),
         F.col("id").alias("other_id"),
         F.col("polls").alias("other_polls"),
     )
     ceiling = F.least("polls", "other_polls") / F.greatest("polls", "other_polls")
-    contenders = seekers.join(partners, ["chart", "slice"]).where(ceiling >= F.zeroifnull("floor"))
+    contenders = seekers.join(partners, ["chart", "slice", "band"]).where(ceiling >= floor)
     return _best(contenders, size, min_shared).select(
         "id", "place", "other_id", "shared_polls", "jaccard"
     )

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chartpulse.operators.joins import SALT, hot_keys, with_salt
 from chartpulse.plans.charts.listings import chart_listings
+from chartpulse.session import shuffle_partitions
 from chartpulse.sources.tables import read_polls
 from chartpulse.sources.workspace import cached, materialize
 
@@ -21,14 +23,19 @@ def chart_strengths(polls: DataFrame, iterations: int = 20, damping: float = 0.8
 
     The links are never listed. What a video receives from one chart is the sum of what all videos
     below it give per link, which is a running sum from the bottom up: linear in the chart's length.
+
+    The listings are cached by video, with the hot ones salted. So in each iteration the strengths
+    come to them, and they move only once, to their charts.
     """
     weight = F.col("weight")
     degrees = [F.sum(weight).alias("polls"), F.sum(weight * F.col("above")).alias("links")]
     upwards = Window.partitionBy("chart").orderBy(F.desc("above"))
     from_below = F.sum("per_link").over(upwards.rowsBetween(Window.unboundedPreceding, -1))
-    listings = chart_listings(polls, keep_order=True).repartition("chart")
+    listings = materialize(chart_listings(polls, keep_order=True).drop("length"))
+    hot, tasks = materialize(hot_keys(listings, ["id"])), shuffle_partitions(polls.sparkSession)
+    by_video = with_salt(listings, hot, ["id"], "chart").repartition(tasks, "id", SALT)
 
-    with cached(listings.sortWithinPartitions("chart", F.desc("above"))) as listings:
+    with cached(by_video.sortWithinPartitions("id", SALT)) as listings:
         # Strengths average 1 while iterating, which needs no count to start with.
         start = listings.groupBy("id").agg(*degrees, F.lit(1.0).alias("strength"))
         videos, count, stranded = _store(start)
@@ -37,7 +44,7 @@ def chart_strengths(polls: DataFrame, iterations: int = 20, damping: float = 0.8
             received = F.zeroifnull(F.sum(weight * F.col("from_below")))
             strength = 1 - damping + damping * (stranded / count + received)
             videos, _, stranded = _store(
-                listings.join(gifts, "id", "left")
+                listings.join(with_salt(gifts, hot, ["id"]), ["id", SALT], "left")
                 .withColumn("from_below", from_below)
                 .groupBy("id")
                 .agg(*degrees, strength.alias("strength"))

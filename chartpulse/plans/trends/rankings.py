@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chartpulse.functions.scoring import STANDARD_WEIGHTS, ScoreWeights, engagement_score
 from chartpulse.functions.utc import utc_date
+from chartpulse.operators.joins import salted_join
 from chartpulse.operators.picks import last_per_key
 from chartpulse.operators.ranking import top_per_group
 from chartpulse.operators.timelines import Timeline, total
@@ -48,7 +49,7 @@ def rescored_ranks(history: DataFrame, old: ScoreWeights, new: ScoreWeights) ->
     for score, rank in (("old_score", "old_rank"), ("new_score", "new_rank")):
         of_scoring = ranks.rows.where(F.col("scoring") == score)
         by_score = of_scoring.select(F.col("score").alias(score), (F.col("above") + 1).alias(rank))
-        videos = videos.join(by_score, score, "left")
+        videos = salted_join(videos, by_score, [score], spread_by="id")
     gained = F.col("old_rank") - F.col("new_rank")
     return videos.select(
         "id", "old_score", "new_score", "old_rank", "new_rank", gained.alias("places_gained")
