@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartpulse.operators.joins import probably_in
 from chartpulse.session import shuffle_partitions
 
 
@@ -13,13 +14,13 @@ def missing_from(
 ) -> DataFrame:
     """The rows whose key no stored row has. Nulls equal each other.
 
-    With `probe`, the stored keys are first narrowed to those of `rows`. That reads `rows` twice,
-    but when they are few, a large stored table is only scanned rather than shuffled.
+    With `probe`, the stored rows are first narrowed by a bitmap of the keys of `rows`. That reads
+    `rows` twice, but a far larger stored table is then only scanned rather than shuffled.
     """
+    if probe:
+        stored = probably_in(stored, rows, *keys)
     keyed = rows.withColumn("_key", F.struct(*keys))
     known = stored.select(F.struct(*keys).alias("_key")).distinct()
-    if probe:
-        known = known.join(keyed.select("_key"), "_key", "left_semi")
     return keyed.join(known, "_key", "left_anti").drop("_key")
 
 

@@ -1,6 +1,6 @@
 """Loading sightings into the star. Stored rows never change, so a load can always be repeated."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chartpulse.functions.dates import is_invalid_date, strict_date
 from chartpulse.functions.scoring import engagement_score
+from chartpulse.operators.joins import probably_in
 from chartpulse.operators.keys import highest_id, missing_from, with_new_ids
 from chartpulse.operators.picks import first_per_key
 from chartpulse.plans.warehouse.star import (
@@ -16,6 +17,7 @@ from chartpulse.plans.warehouse.star import (
     DIMENSIONS,
     FACTS,
     FOREIGN_KEYS,
+    HIGHEST_IDS_NOTE,
     MEASURES,
     NATURAL_KEYS,
     PLATFORM,
@@ -41,43 +43,53 @@ class InvalidUploadDate(ValueError):
 
 def _sightings(events: DataFrame, order: Sequence[str]) -> DataFrame:
     """Events in the star's terms. `video` and `counters` sort by `order`."""
-    upload_date = F.col("upload_date")
     return events.select(
         F.col("id").alias("youtube_id"),
-        strict_date(upload_date).alias("fecha"),
+        strict_date(F.col("upload_date")).alias("fecha"),
         F.col("platform").alias("nombre"),
-        F.when(is_invalid_date(upload_date), F.struct(*events.columns)).alias("rejected"),
         F.struct(*order, "title", "country", "duration").alias("video"),
         F.struct(*order, *COUNTERS).alias("counters"),
     )
 
 
 def condense(
-    events: DataFrame,
-    order: Sequence[str],
-    counters: Callable[[str], Column] = F.min,
-    keep_rejected: bool = False,
+    events: DataFrame, order: Sequence[str], counters: Callable[[str], Column] = F.min
 ) -> DataFrame:
     """Reduce the events, in one pass, to all that a load needs of them.
 
     That is a row per video, date and platform, nulls included, with the first attributes and the
-    first (`F.min`) or the latest (`F.max`) counters. With `keep_rejected`, each distinct event with
-    an invalid upload date keeps a row of its own, and is in the column `rejected`.
+    first (`F.min`) or the latest (`F.max`) counters.
     """
-    keys = [*NATURAL_KEYS, "rejected"] if keep_rejected else NATURAL_KEYS
-    groups = _sightings(events, order).groupBy(*keys)
+    groups = _sightings(events, order).groupBy(*NATURAL_KEYS)
     return groups.agg(F.min("video").alias("video"), counters("counters").alias("counters"))
 
 
+def _highest_in(tables: Iterable[DataFrame]) -> dict[str, int]:
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    columns = [name for name in (*FOREIGN_KEYS, "id_fact") if name in rows.columns]
+    return rows.agg(*[highest_id(name).alias(name) for name in columns]).first().asDict()
+
+
 def highest_ids(release: Release) -> Mapping[str, int]:
     """Per id column of the star, the highest value that any row holds or refers to.
 
     New ids avoid even those that facts merely point to, or an orphan would gain a false parent.
+    Only the first load scans the tables for them; every load leaves them in the release's notes.
     """
-    tables = [release.read(name) for name in STAR_TABLES if name in release.tables]
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
-    columns = [name for name in (*FOREIGN_KEYS, "id_fact") if name in rows.columns]
-    return rows.agg(*[highest_id(name).alias(name) for name in columns]).first().asDict()
+    stored = (release.read(name) for name in STAR_TABLES if name in release.tables)
+    return release.notes.get(HIGHEST_IDS_NOTE) or _highest_in(stored)
+
+
+def note_highest_ids(draft: Draft, taken: Mapping[str, int], added: Iterable[DataFrame]) -> None:
+    """Record the highest ids for the next load. Whatever adds rows with new ids must call this."""
+    newest = _highest_in(added)
+    draft.notes[HIGHEST_IDS_NOTE] = {name: max(taken[name], newest.get(name, 0)) for name in taken}
+
+
+def _stored_members(release: Release, dimension: Dimension, sightings: DataFrame) -> DataFrame:
+    """A dimension without the bulk of the videos that the sightings don't mention."""
+    stored = release.read(dimension.table)
+    return probably_in(stored, sightings, VIDEO.natural_key) if dimension == VIDEO else stored
 
 
 def _members(dimension: Dimension, sightings: DataFrame) -> DataFrame:
@@ -97,14 +109,16 @@ def add_members(
     draft: Draft, dimension: Dimension, sightings: DataFrame, taken: Mapping[str, int]
 ) -> DataFrame:
     """Append the natural keys that a dimension lacks, and return the new rows."""
-    stored, id_column = draft.read(dimension.table), dimension.id_column
+    stored, id_column = _stored_members(draft, dimension, sightings), dimension.id_column
     new = missing_from(_members(dimension, sightings), stored, [dimension.natural_key])
     return draft.append(dimension.table, with_new_ids(new, id_column, above=taken[id_column]))
 
 
-def add_all_members(draft: Draft, sightings: DataFrame, taken: Mapping[str, int]) -> None:
+def add_all_members(
+    draft: Draft, sightings: DataFrame, taken: Mapping[str, int]
+) -> list[DataFrame]:
     steps = [partial(add_members, draft, dimension, sightings, taken) for dimension in DIMENSIONS]
-    run_together(draft.spark, steps)
+    return run_together(draft.spark, steps)
 
 
 def resolve_facts(release: Release, sightings: DataFrame) -> DataFrame:
@@ -112,7 +126,7 @@ def resolve_facts(release: Release, sightings: DataFrame) -> DataFrame:
     facts = sightings.select(*NATURAL_KEYS, *[f"counters.{name}" for name in COUNTERS])
     for dimension in DIMENSIONS:
         ids = (
-            release.read(dimension.table)
+            _stored_members(release, dimension, sightings)
             .groupBy(dimension.natural_key)
             .agg(F.min(dimension.id_column).alias(dimension.id_column))
         )
@@ -120,9 +134,11 @@ def resolve_facts(release: Release, sightings: DataFrame) -> DataFrame:
     return facts.withColumn("engagement_score", engagement_score())
 
 
-def _add_facts(draft: Draft, sightings: DataFrame, taken: Mapping[str, int]) -> DataFrame:
-    new = missing_from(resolve_facts(draft, sightings), draft.read(FACTS), FOREIGN_KEYS)
-    return draft.append(FACTS, with_new_ids(new, "id_fact", above=taken["id_fact"]))
+def new_facts(release: Release, sightings: DataFrame) -> DataFrame:
+    """The facts that the star lacks. Only stored facts of the sighted videos are shuffled."""
+    videos = _stored_members(release, VIDEO, sightings)
+    rivals = probably_in(release.read(FACTS), videos, VIDEO.id_column)
+    return missing_from(resolve_facts(release, sightings), rivals, FOREIGN_KEYS)
 
 
 def _require_valid_dates(events: DataFrame) -> None:
@@ -131,10 +147,11 @@ def _require_valid_dates(events: DataFrame) -> None:
         raise InvalidUploadDate(f"{example.upload_date!r} is not a date written yyyy-MM-dd")
 
 
-def _quarantine(draft: Draft, sightings: DataFrame, order: Sequence[str]) -> None:
-    rejected = sightings.where(F.col("rejected").isNotNull()).select("rejected.*")
+def _quarantine(draft: Draft, events: DataFrame, order: Sequence[str]) -> None:
+    rejected = events.where(is_invalid_date(F.col("upload_date"))).distinct()
     draft.create(DATE_QUARANTINE, rejected.schema)
-    draft.append(DATE_QUARANTINE, missing_from(rejected, draft.read(DATE_QUARANTINE), order))
+    stored = draft.read(DATE_QUARANTINE)
+    draft.append(DATE_QUARANTINE, missing_from(rejected, stored, order, probe=True))
 
 
 def load_star(
@@ -151,20 +168,20 @@ def load_star(
     """
     if strict:
         _require_valid_dates(events)
-    spark, condensed = star.spark, condense(events, order, keep_rejected=True)
-    with star.publish() as draft, scratch(spark) as store:
-        sightings, taken = run_together(
-            spark, [lambda: store(condensed), lambda: highest_ids(draft)]
-        )
-        run_together(
-            spark,
+    with star.publish() as draft, scratch(star.spark) as store:
+        sightings, taken, _ = run_together(
+            star.spark,
             [
-                lambda: add_all_members(draft, sightings, taken),
-                lambda: _quarantine(draft, sightings, order),
+                lambda: store(condense(events, order)),
+                lambda: highest_ids(draft),
+                lambda: _quarantine(draft, events, order),
             ],
         )
+        members = add_all_members(draft, sightings, taken)
         after_dimensions()
-        added = _add_facts(draft, sightings, taken)
+        numbered = with_new_ids(new_facts(draft, sightings), "id_fact", above=taken["id_fact"])
+        added = draft.append(FACTS, numbered)
+        note_highest_ids(draft, taken, [*members, added])
         for name in (*STAR_TABLES, DATE_QUARANTINE):
             draft.merge_small_parts(name)
     return added
@@ -177,8 +194,9 @@ def load_dimension(
     if strict:
         _require_valid_dates(history)
     with star.publish() as draft:
-        sightings = _sightings(history, HISTORY_ORDER)
-        added = add_members(draft, dimension, sightings, highest_ids(draft))
+        taken = highest_ids(draft)
+        added = add_members(draft, dimension, _sightings(history, HISTORY_ORDER), taken)
+        note_highest_ids(draft, taken, [added])
     key = dimension.natural_key
     return added.select(key, *[name for name in added.columns if name != key])
 

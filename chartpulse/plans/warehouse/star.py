@@ -28,6 +28,7 @@ NATURAL_KEYS = tuple(dimension.natural_key for dimension in DIMENSIONS)
 COUNTERS = ("view_count", "like_count", "comment_count")
 MEASURES = (*COUNTERS, "engagement_score")
 STAR_TABLES = (*[dimension.table for dimension in DIMENSIONS], FACTS)
+HIGHEST_IDS_NOTE = "highest_ids"
 
 Star = Mapping[str, DataFrame]
 
@@ -38,6 +39,8 @@ def open_star(
     """Create the tables that the catalog lacks: empty, or as working copies of stored ones."""
     with catalog.publish() as draft:
         for name in tables:
+            if name not in draft.tables:
+                draft.notes.pop(HIGHEST_IDS_NOTE, None)
             draft.create(name, TABLES[name], base=stored_dir and table_path(stored_dir, name))
     return catalog
 

@@ -8,7 +8,13 @@ from chartpulse.operators.joins import salted_join
 from chartpulse.operators.keys import missing_from, with_new_ids
 from chartpulse.operators.timelines import numbered_runs
 from chartpulse.plans.extractor.items import chart_items
-from chartpulse.plans.warehouse.load import add_all_members, condense, highest_ids, resolve_facts
+from chartpulse.plans.warehouse.load import (
+    add_all_members,
+    condense,
+    highest_ids,
+    note_highest_ids,
+    resolve_facts,
+)
 from chartpulse.plans.warehouse.star import (
     FACTS,
     FOREIGN_KEYS,
@@ -31,14 +37,16 @@ def merge_latest_facts(star: Catalog, history: DataFrame) -> DataFrame:
     with star.publish() as draft, scratch(star.spark) as store:
         sightings = store(condense(history, HISTORY_ORDER, counters=F.max))
         taken = highest_ids(draft)
-        add_all_members(draft, sightings, taken)
+        members = add_all_members(draft, sightings, taken)
         incoming, stored = materialize(resolve_facts(draft, sightings)), draft.read(FACTS)
         updates = incoming.select(*FOREIGN_KEYS, F.struct(*NATURAL_KEYS, *MEASURES).alias("new"))
-        matched, new = salted_join(stored, updates, FOREIGN_KEYS, "id_fact"), F.col("new")
+        matched = materialize(salted_join(stored, updates, FOREIGN_KEYS, "id_fact"))
+        new = F.col("new")
         merged = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in MEASURES}
         inserted = missing_from(incoming, stored, FOREIGN_KEYS)
         draft.replace(FACTS, matched.withColumns(merged).select(*stored.columns))
-        draft.append(FACTS, with_new_ids(inserted, "id_fact", above=taken["id_fact"]))
+        added = draft.append(FACTS, with_new_ids(inserted, "id_fact", above=taken["id_fact"]))
+        note_highest_ids(draft, taken, [*members, added])
     overwritten = matched.where(new.isNotNull()).select(
         "new.*", F.col("id_fact").alias("stored_id"), F.col("engagement_score").alias("old_score")
     )

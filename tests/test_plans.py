@@ -5,9 +5,11 @@ import re
 import pytest
 
 from chartpulse.jobs import JOBS
+from chartpulse.operators.keys import missing_from
 from chartpulse.plans.dashboard.cards import headline_cards
 from chartpulse.plans.extractor.publish import chart_messages
-from chartpulse.plans.warehouse.load import condense
+from chartpulse.plans.warehouse.load import condense, highest_ids, load_star, new_facts
+from chartpulse.plans.warehouse.star import FACTS, open_star
 from chartpulse.schemas import HISTORY_ORDER, TOPIC
 from chartpulse.session import session_settings
 from chartpulse.sources.messages import score_messages
@@ -18,7 +20,8 @@ from chartpulse.sources.tables import (
     read_topic,
     table_path,
 )
-from tests.support import plan_of
+from chartpulse.sources.workspace import materialize
+from tests.support import frame, plan_of, rows_of, snapshot
 
 
 @pytest.fixture
@@ -40,7 +43,7 @@ def test_a_filter_on_a_decoded_field_does_not_parse_again(spark, sample_dir):
 
 def test_the_load_and_the_cards_scan_the_history_once(spark, sample_dir):
     history = read_history(spark, sample_dir)
-    for rows in (condense(history, HISTORY_ORDER, keep_rejected=True), headline_cards(history)):
+    for rows in (condense(history, HISTORY_ORDER), headline_cards(history)):
         assert plan_of(rows).count("FileScan") == 1
 
 
@@ -86,3 +89,25 @@ def test_top_lists_are_cut_before_their_shuffle(plan):
 def test_facts_are_summed_before_they_meet_a_dimension(plan):
     _, below_the_join = plan("report_top_videos").split("SortMergeJoin")
     assert "HashAggregate(keys=[id_video" in below_the_join
+
+
+def is_narrowed_before_any_shuffle(rows, table):
+    """Whether every scan of a table passes a bitmap filter before it reaches an exchange."""
+    above_each_scan = re.split(rf"FileScan .*/{table}\.parquet", plan_of(rows))[:-1]
+    nearest = [text.rpartition("Exchange")[2] for text in above_each_scan]
+    return nearest != [] and all("LeftSemi" in text for text in nearest)
+
+
+def test_a_small_load_shuffles_only_the_stored_rows_that_it_may_meet(
+    plan, spark, catalog, sample_dir, monkeypatch
+):
+    batch = frame(spark, "historical_events", [snapshot(1, id="never seen")])
+    added = load_star(open_star(catalog, sample_dir), batch)
+    release, sightings = catalog.current(), materialize(condense(batch, HISTORY_ORDER))
+    for table in ("dim_video", FACTS):
+        assert is_narrowed_before_any_shuffle(new_facts(release, sightings), table)
+    unknown = missing_from(sightings, release.read("dim_video"), ["youtube_id"], probe=True)
+    assert is_narrowed_before_any_shuffle(unknown, "dim_video")
+
+    monkeypatch.delattr(type(release), "read")
+    assert rows_of(added, "id_fact") == [(highest_ids(release)["id_fact"],)]
