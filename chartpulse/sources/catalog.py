@@ -11,6 +11,7 @@ A catalog is meant for one writing job at a time, and any number of readers.
 """
 
 import json
+import re
 import time
 from collections import defaultdict, deque
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
@@ -30,6 +31,8 @@ from chartpulse.sources.workspace import new_workspace
 
 MAX_PARTS = 16
 
+_WRITE = re.compile(r"[^/]+/write=w[0-9a-f]{32}")
+
 
 class PublishConflict(RuntimeError):
     """Another job published first. Nothing of this one is visible, and it is safe to run again."""
@@ -190,6 +193,23 @@ class Catalog:
         with self.publish() as draft:
             return draft.replace(name, rows, divided_by)
 
+    def unlisted_folders(self) -> list[str]:
+        """The paths of written folders that the current release doesn't use.
+
+        They were replaced, or left by a job that died or is still writing. Once no job is writing
+        and earlier readers are done, they can be deleted.
+        """
+        tables = self.current().tables
+        listed = {part for table in tables.values() for part in table.parts}
+        partly_listed = {part.rpartition("/")[0] for part in listed if _division_of(part)}
+
+        def inside(name: str) -> list[str]:
+            return [f"{name}/{entry}" for entry in self.folder.names_in(name)]
+
+        writes = [name for table in tables for name in inside(table) if _WRITE.fullmatch(name)]
+        parts = [p for name in writes for p in (inside(name) if name in partly_listed else [name])]
+        return [self.folder.path_of(part) for part in parts if part not in listed]
+
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Publish several whole tables at once, and return them as they were written."""
         with self.publish() as draft:

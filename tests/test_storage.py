@@ -64,6 +64,21 @@ def test_only_a_catalogs_own_replaced_files_are_removed(spark, tmp_path):
     assert rows_of(catalog.read("copy")) == rows_of(catalog.read("earlier")) == [(2,)]
 
 
+def test_what_earlier_runs_replaced_is_listed_and_nothing_else(spark, tmp_path):
+    def by_parity(*numbers):
+        return spark.range(*numbers).withColumn("parity", F.col("id") % 2)
+
+    Catalog(spark, str(tmp_path)).replace("a", by_parity(2), "parity")
+    [replaced] = (tmp_path / "a").iterdir()
+    catalog = Catalog(spark, str(tmp_path))
+    catalog.replace("a", by_parity(4), "parity")
+    [partly_replaced] = set((tmp_path / "a").iterdir()) - {replaced}
+    with catalog.publish() as draft:
+        draft.replace_divisions("a", by_parity(5, 6))
+    (tmp_path / "a" / "notes.txt").touch()
+    assert set(catalog.unlisted_folders()) == {str(replaced), f"{partly_replaced}/parity=1"}
+
+
 def test_upserts_keep_the_last_row_while_parts_are_merged(spark, catalog, monkeypatch):
     monkeypatch.setattr(catalogs, "MAX_PARTS", 2)
     table = UpsertTable(catalog, "scores", ["id"])
