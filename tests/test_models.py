@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chartpulse.plans.models import hidden_likes, next_day, profiles
+from chartpulse.plans.models import hidden_likes, next_country, next_day, profiles
 from chartpulse.sources.tables import read_history
 from tests.support import assert_same_table, at, duck, frame, rows_of, snapshot
 
@@ -162,3 +162,39 @@ def test_models_cope_with_next_to_nothing_to_learn_from(spark, days):
     assert_positive_and_finite(hidden_likes.estimate_likes(history).toArrow()["estimated_likes"])
     assert all(0 <= p <= 1 for (p,) in rows_of(next_day.predict_survival(history), "probability"))
     assert len(rows_of(profiles.cluster_profiles(profiles.video_profiles(history)))) == 2
+
+
+NEXT_COUNTRIES = f"""
+    WITH seen AS (
+        SELECT id, country, event_time::DATE AS event_date, (event_time, snapshot_id) AS moment
+        FROM historical_events WHERE id IS NOT NULL AND country IS NOT NULL
+    ), debuts AS (
+        SELECT id, country, min(event_date) AS debut, min(moment) AS moment FROM seen GROUP BY ALL
+    ), popular AS (
+        SELECT country, count(*) AS videos FROM debuts WHERE debut <= {LAST_DAY} - 7 GROUP BY ALL
+    )
+    SELECT id, event_date,
+        first(country ORDER BY moment) FILTER (debut > event_date) AS next_country,
+        list(country) FILTER (debut <= event_date) AS reached,
+        (SELECT list(country ORDER BY videos DESC, country) FROM popular) AS by_popularity
+    FROM (SELECT DISTINCT id, event_date FROM seen) JOIN debuts USING (id)
+    WHERE event_date >= {LAST_DAY} - 7
+    GROUP BY id, event_date
+"""
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "large_sample_dir", "awkward_dir", "empty_dir"])
+def test_the_next_country_is_forecast_better_than_by_popularity(request, spark, tables):
+    data_dir = request.getfixturevalue(tables)
+    result = next_country.next_country_forecast(spark, data_dir).toArrow()
+    cases = duck(data_dir, NEXT_COUNTRIES)
+    assert_same_table(result.select([0, 1, 2]), cases.select([0, 1, 2]))
+
+    forecasts = {(row["id"], row["event_date"]): row["forecast_country"] for row in result.to_pylist()}
+    gains = []
+    for case in cases.to_pylist():
+        new = [name for name in case["by_popularity"] or [] if name not in case["reached"]] or [None]
+        forecast, truth = forecasts[case["id"], case["event_date"]], case["next_country"]
+        assert forecast in new
+        gains += [(forecast == truth) - (new[0] == truth)] * (truth is not None)
+    assert len(gains) < 100 or np.mean(gains) >= (0.1 if len(gains) < 1_000 else 0.25)

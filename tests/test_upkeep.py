@@ -3,15 +3,18 @@
 import json
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from chartpulse.plans.dashboard.explorer import filtered_rows
 from chartpulse.plans.dashboard.refresh import dashboard_refresh
 from chartpulse.plans.extractor.publish import publish_charts
-from chartpulse.plans.history import daily_rollup, upkeep
+from chartpulse.plans.history import daily_rollup, retention, upkeep
 from chartpulse.plans.leaderboard.board import rebuild_board
 from chartpulse.plans.topic.content import split_messages
-from chartpulse.schemas import HISTORY, MESSAGE_FIELDS, MESSAGE_KEY
+from chartpulse.plans.warehouse.load import condense
+from chartpulse.schemas import HISTORY, HISTORY_ORDER, MESSAGE_FIELDS, MESSAGE_KEY
+from chartpulse.sources.catalog import Draft
 from chartpulse.sources.messages import decode_messages
 from chartpulse.sources.tables import read_history, read_topic
 from chartpulse.sources.topic import FolderTopic
@@ -123,3 +126,22 @@ def test_explorer_filters_that_are_not_set_do_not_filter(spark):
     assert views(day, day) == [1]
     assert views(None, None, ["youtube"]) == [2, 1]
     assert views(None, None, [None]) == [3]
+
+
+def test_retention_survives_a_crash_moves_rows_once_and_keeps_what_a_load_needs(
+    spark, sample_dir, catalog, monkeypatch
+):
+    whole = read_history(spark, sample_dir)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Draft, "replace", lambda *arguments: 1 / 0)
+        retention.apply_retention(upkeep.open_history(catalog, sample_dir), days=1)
+    assert catalog.read(HISTORY).count() == whole.count()
+
+    first, second = (
+        rows_of(retention.apply_retention(catalog, days=1), "snapshot_id", "outcome")
+        for _ in range(2)
+    )
+    assert first == second and "archived" in dict(first).values()
+    remaining, archived = catalog.read(HISTORY), catalog.read(retention.ARCHIVE)
+    assert rows_of(remaining.union(archived.drop("event_date"))) == rows_of(whole.distinct())
+    assert condense(whole, HISTORY_ORDER).exceptAll(condense(remaining, HISTORY_ORDER)).isEmpty()
