@@ -7,7 +7,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import is_dataclass, replace
-from datetime import date
+from datetime import date, datetime, timezone
 from functools import wraps
 
 from pyspark.errors import AnalysisException
@@ -20,7 +20,7 @@ from chartpulse.plans.dashboard.explorer import filtered_rows
 from chartpulse.plans.warehouse.load import InvalidUploadDate
 from chartpulse.schemas import POLLS
 from chartpulse.session import build_session
-from chartpulse.sources.catalog import MissingTable, PublishConflict
+from chartpulse.sources.catalog import Catalog, MissingTable, PublishConflict
 from chartpulse.sources.database import SETTINGS_PREFIX, configured_database
 from chartpulse.sources.tables import stored_tables, stream_table
 from chartpulse.sources.topic import DEFAULT_TOPIC_NAME, BrokerTopic
@@ -50,8 +50,9 @@ def _on_spark(action: Callable[[SparkSession, Namespace], None]) -> Callable[[Na
 
 
 def _deployment(spark: SparkSession, args: Namespace) -> Deployment:
-    servers = getattr(args, "broker", None)
-    topic = BrokerTopic(servers, args.topic) if servers else None
+    topic = None
+    if servers := getattr(args, "broker", None):
+        topic = BrokerTopic(servers, args.topic, args.starting_offsets, args.max_messages)
     return Deployment(spark, args.home, topic, configured_database(spark))
 
 
@@ -79,6 +80,11 @@ def _parse_value(text: str, default: object) -> object:
         value = json.loads(text)
     if value is None:
         return None
+    if isinstance(default, datetime):
+        if isinstance(value, dict):
+            return {int(partition): offset for partition, offset in value.items()}
+        instant = datetime.fromisoformat(text)
+        return instant.replace(tzinfo=instant.tzinfo or timezone.utc)
     if isinstance(default, date):
         return date.fromisoformat(text)
     if isinstance(default, tuple):
@@ -142,6 +148,19 @@ def import_tables(spark: SparkSession, args: Namespace) -> None:
     import_database(spark, database, args.data_dir, args.time_column)
 
 
+@_on_spark
+def take_over(spark: SparkSession, args: Namespace) -> None:
+    """Have a new home continue the history, the star and the board in a folder of tables."""
+    _deployment(spark, args).take_over(args.data_dir)
+
+
+@_on_spark
+def unlisted(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of published tables that are no longer in use, for you to delete."""
+    for path in Catalog(spark, args.folder).unlisted_folders():
+        print(path)
+
+
 @_on_spark
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the chart responses that land in <data_dir>/chart_polls.parquet as messages."""
@@ -159,7 +178,7 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
 
 @_on_spark
 def ingest(spark: SparkSession, args: Namespace) -> None:
-    """Normalise the JSON-lines files that land in <landing_dir>/region_code=<region>/."""
+    """Publish the JSON-lines files that land in <landing_dir>/region_code=<region>/."""
     lines = landed_lines(spark, args.landing_dir, args.max_files)
     _deployment(spark, args).ingest(lines, args.every)
 
@@ -209,6 +228,10 @@ def _parser() -> ArgumentParser:
     broker = ArgumentParser(add_help=False)
     broker.add_argument("--broker", metavar="SERVERS", help="use Kafka instead of a topic folder")
     broker.add_argument("--topic", default=DEFAULT_TOPIC_NAME, help="the Kafka topic's name")
+    broker.add_argument(
+        "--starting-offsets", default="latest", help="on Kafka: latest, earliest or offsets as JSON"
+    )
+    broker.add_argument("--max-messages", type=int, help="on Kafka: at most so many per batch")
     cycle = ArgumentParser(add_help=False)
     cycle.add_argument("--every", type=int, metavar="SECONDS", help="keep running, at this pace")
     files = ArgumentParser(add_help=False)
@@ -240,6 +263,8 @@ def _parser() -> ArgumentParser:
     command("import", import_tables, data).add_argument(
         "--time-column", default="timestamp", help="the history's column for the time of sighting"
     )
+    command("take-over", take_over, home, data)
+    command("unlisted", unlisted).add_argument("folder", help="a folder with `releases` in it")
     command("publish", publish, home, data, broker, cycle, files)
     command("monitor", monitor, home, data, cycle, result)
     command("ingest", ingest, home, cycle, files).add_argument("landing_dir")

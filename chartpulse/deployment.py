@@ -1,6 +1,7 @@
 """The running system, from chart responses to the dashboard's tables, under one folder.
 
     publish   landed chart responses            ->  topic
+    ingest    landed video resources            ->  topic
     consume   topic                             ->  history and leaderboard
     load      history                           ->  warehouse
     refresh   history, leaderboard, warehouse   ->  dashboard
@@ -11,6 +12,7 @@ process of its own. It then works through whatever the stage before has added si
 
 from collections.abc import Callable, Iterable
 from contextlib import suppress
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,25 +23,40 @@ from chartpulse.plans.dashboard.refresh import panels
 from chartpulse.plans.dashboard.reports import engagement_per_date
 from chartpulse.plans.leaderboard.board import top_entries
 from chartpulse.plans.warehouse.load import load_star
-from chartpulse.plans.warehouse.star import DATE, FACTS, VIDEO, Star, open_star, published_star
-from chartpulse.schemas import HISTORY, POLLS, SENDING_ORDER
+from chartpulse.plans.warehouse.star import (
+    DATE,
+    FACTS,
+    STAR_TABLES,
+    VIDEO,
+    Star,
+    open_star,
+    published_star,
+)
+from chartpulse.schemas import HISTORY, HISTORY_ORDER, POLLS, SENDING_ORDER
 from chartpulse.sources.catalog import Catalog, MissingTable
 from chartpulse.sources.database import Database
-from chartpulse.sources.tables import stream_table
-from chartpulse.sources.topic import FolderTopic, Topic
+from chartpulse.sources.folders import Folder
+from chartpulse.sources.tables import stream_table, table_path
+from chartpulse.sources.topic import TOPIC_SCHEMA, FolderTopic, Topic, stamp_with_wall_clock
 from chartpulse.sources.workspace import new_workspace
 from chartpulse.streaming.alerts import NewVideoAlerts, ViewMilestones
 from chartpulse.streaming.boards import ExpiringBoard, HourlyTopVideos
 from chartpulse.streaming.consumer import Consumer
 from chartpulse.streaming.extractors import ExtractorStatus
 from chartpulse.streaming.history import MessageDedup
-from chartpulse.streaming.ingest import ChartPublisher, ItemQuarantine, PayloadIngest
+from chartpulse.streaming.ingest import (
+    ChartPublisher,
+    ItemQuarantine,
+    PayloadIngest,
+    PayloadPublisher,
+)
 from chartpulse.streaming.replay import consume_stored_topic
 from chartpulse.streaming.runner import FileJob, TableJob, run_jobs
 from chartpulse.streaming.star_load import StarLoad
 from chartpulse.streaming.stays import ChartStays
 from chartpulse.streaming.windows import EventTimePeaks, IngestHealth, MinutePeaks, SlidingMomentum
 
+BOARD = "board_entries"
 LOADED_NOTE = "last_loaded_snapshot_id"
 
 # The streaming jobs that can run on the topic beside the consumer.
@@ -71,6 +88,7 @@ class Deployment:
         self.spark = spark
         self.home = home or new_workspace(spark, "deployment")
         self.topic = topic or FolderTopic(f"{self.home}/topic")
+        self.database = database
         self.bad_items = ItemQuarantine(spark, f"{self.home}/bad_items")
         self.extractors = ExtractorStatus(spark, f"{self.home}/extractors")
         self.payloads = PayloadIngest(spark, f"{self.home}/payloads")
@@ -78,6 +96,26 @@ class Deployment:
         self.warehouse = Catalog(spark, f"{self.home}/warehouse")
         self.dashboard = Catalog(spark, f"{self.home}/dashboard")
 
+    def take_over(self, stored_dir: str) -> None:
+        """Continue the history, the star and, if there is one, the board in a folder of tables.
+
+        Their files are neither copied nor changed, so they must stay. A table that the home already
+        has is left as it is: do this before the first `consume`.
+        """
+        stored = Folder(self.spark, stored_dir)
+        for name in (HISTORY, *STAR_TABLES):
+            stored.require(f"{name}.parquet")
+        self.consumer = Consumer(
+            self.spark,
+            f"{self.home}/consumer",
+            table_path(stored_dir, BOARD) if stored.exists(f"{BOARD}.parquet") else None,
+            self.database,
+            table_path(stored_dir, HISTORY),
+        )
+        for job in (self.consumer.history, self.consumer.board):
+            job.create_tables(job.plan(self.spark.createDataFrame([], TOPIC_SCHEMA)))
+        open_star(self.warehouse, stored_dir)
+
     def publish(self, polls: DataFrame, every_seconds: int | None = None) -> None:
         """Turn a stream of polls into messages on the topic, and set the bad items aside."""
         publisher = ChartPublisher(self.spark, self.topic, f"{self.home}/publisher")
@@ -88,16 +126,21 @@ class Deployment:
         run_jobs([(self.extractors, polls)], every_seconds)
 
     def ingest(self, lines: DataFrame, every_seconds: int | None = None) -> None:
-        """Normalise a stream of raw video resources into `payloads`."""
-        run_jobs([(self.payloads, lines)], every_seconds)
+        """Publish a stream of raw video resources, and keep them and the bad ones in `payloads`."""
+        publisher = PayloadPublisher(self.spark, self.topic, f"{self.home}/payload_publisher")
+        run_jobs([(publisher, lines), (self.payloads, lines)], every_seconds)
 
     def consume(self, every_seconds: int | None = None) -> None:
         """Keep the history and the leaderboard up to date with the topic."""
         self.consumer.run(self.topic.subscribe(self.spark), every_seconds)
 
     def watch(self, names: Iterable[str], every_seconds: int | None = None) -> None:
-        """Run some of the `SIDE_JOBS` on the topic."""
-        messages = self.topic.subscribe(self.spark)
+        """Run some of the `SIDE_JOBS` on the topic.
+
+        A message arrives when they read it. So it is never late by arrival, however long after its
+        poll it landed.
+        """
+        messages = stamp_with_wall_clock(self.topic.subscribe(self.spark))
         run_jobs([(self.side_job(name), messages) for name in names], every_seconds)
 
     def load(self, strict: bool = False) -> DataFrame:
@@ -105,9 +148,11 @@ class Deployment:
 
         It fails with `MissingTable`, and writes nothing, until the consumer has made the history.
         """
-        loaded = self.warehouse.current().notes.get(LOADED_NOTE, 0)
-        unloaded = self.history().where(F.col("snapshot_id") > loaded)
-        added = load_star(open_star(self.warehouse), unloaded, SENDING_ORDER, strict)
+        unloaded, loaded = self.history(), self.warehouse.current().notes.get(LOADED_NOTE)
+        if loaded is not None:
+            unloaded = unloaded.where(F.col("snapshot_id") > loaded)
+        order = HISTORY_ORDER if self.consumer.history.stored_history else SENDING_ORDER
+        added = load_star(open_star(self.warehouse), unloaded, order, strict)
         # If this note is lost, the next load only reads some rows again, which adds nothing.
         with self.warehouse.publish() as draft:
             draft.notes[LOADED_NOTE] = unloaded.agg(F.max("snapshot_id")).first()[0] or loaded
@@ -135,7 +180,7 @@ class Deployment:
         with suppress(MissingTable):
             found[HISTORY] = self.history()
         with suppress(MissingTable):
-            found["board_entries"] = self.consumer.board.read()
+            found[BOARD] = self.consumer.board.read()
         with suppress(MissingTable):
             found |= self.star()
         return found
@@ -178,3 +223,45 @@ def topic_to_warehouse_report(
     system.load()
     star = system.star()
     return engagement_per_date(star[FACTS], star[DATE.table])
+
+
+def polls_and_payloads_to_history(
+    spark: SparkSession, data_dir: str, output: str | None = None, topic: Topic | None = None
+) -> DataFrame:
+    """Take chart responses and landed video resources through one topic into one history.
+
+    One row per good chart item and per good line, repeats included, with the time when it was
+    fetched or landed. The bad ones go to the two quarantines. Run again with the same `output`, it
+    adds whatever has landed since.
+    """
+    system = Deployment(spark, output, topic)
+    system.publish(stream_table(spark, data_dir, POLLS))
+    system.ingest(stream_table(spark, data_dir, "payload_lines"))
+    run_jobs([(system.consumer.history, system.topic.subscribe(spark))])
+    return system.history().select(
+        *["event_time", "id", "title", "platform", "view_count", "like_count", "comment_count"],
+        *["country", "upload_date", "duration", "engagement_score"],
+    )
+
+
+def stored_state_takeover(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Take over a running installation, and continue its history, board and star from the topic.
+
+    A message whose record the stored history has is not stored again, but still counts for the
+    board. One row per continued table, with its number of rows and the total of its scores. Run
+    again with the same `output`, it adds only what has reached the topic since.
+    """
+    system = Deployment(spark, output)
+    system.take_over(data_dir)
+    consume_stored_topic(system.consumer.jobs, data_dir)
+    system.load()
+
+    def summary(name: str, rows: DataFrame) -> DataFrame:
+        scores = [column for column in ("score", "engagement_score") if column in rows.columns]
+        total = F.try_sum(*scores) if scores else F.lit(None).cast("bigint")
+        figures = F.count("*").alias("row_count"), total.alias("total_score")
+        return rows.agg(F.lit(name).alias("table_name"), *figures)
+
+    return reduce(DataFrame.union, [summary(*table) for table in system.tables().items()])

@@ -4,15 +4,32 @@ from chartpulse import deployment
 from chartpulse.plans.charts import agreement, careers, moves, partners, strength
 from chartpulse.plans.dashboard import cards, explorer, refresh, reports
 from chartpulse.plans.extractor import health, publish
-from chartpulse.plans.history import daily_rollup, database_copy, quality, upkeep
+from chartpulse.plans.history import daily_rollup, database_copy, quality, retention, upkeep
 from chartpulse.plans.leaderboard import board, hindsight
-from chartpulse.plans.models import hidden_likes, next_day, profiles
+from chartpulse.plans.models import hidden_likes, next_country, next_day, profiles
 from chartpulse.plans.topic import content, delivery
-from chartpulse.plans.trends import audiences, cohorts, edits, families, growth, rankings, sketches
-from chartpulse.plans.warehouse import distortion, integrity, load, recovery, updates
+from chartpulse.plans.trends import (
+    audiences,
+    cohorts,
+    edits,
+    families,
+    growth,
+    rankings,
+    sketches,
+    topics,
+)
+from chartpulse.plans.warehouse import (
+    distortion,
+    integrity,
+    load,
+    point_in_time,
+    recovery,
+    updates,
+)
 from chartpulse.streaming import (
     alerts,
     boards,
+    catch_up,
     consumer,
     extractors,
     history,
@@ -46,6 +63,9 @@ _JOBS = (
     consumer.stream_live_broker_consumer,
     deployment.polls_to_live_top_ten,
     deployment.topic_to_warehouse_report,
+    deployment.polls_and_payloads_to_history,
+    deployment.stored_state_takeover,
+    catch_up.stream_backlog_catch_up,
     # Further streaming jobs
     windows.stream_event_time_late_drop,
     windows.stream_sliding_momentum,
@@ -60,6 +80,7 @@ _JOBS = (
     # The history
     upkeep.history_backfill_from_topic,
     upkeep.history_compaction,
+    retention.history_retention,
     upkeep.upload_date_repair,
     daily_rollup.history_daily_rollup,
     database_copy.history_database_append,
@@ -75,6 +96,7 @@ _JOBS = (
     updates.fact_latest_snapshot_merge,
     updates.dim_video_duration_backfill,
     updates.video_title_versions,
+    point_in_time.warehouse_point_in_time_report,
     integrity.warehouse_duplicate_keys,
     integrity.warehouse_orphan_facts,
     integrity.warehouse_measure_audit,
@@ -113,6 +135,7 @@ _JOBS = (
     audiences.country_overlap_and_lead,
     families.video_title_families,
     edits.title_edit_effects,
+    topics.rising_title_terms,
     cohorts.debut_cohort_retention,
     sketches.approx_distinct_videos,
     sketches.approx_score_quantiles,
@@ -127,6 +150,7 @@ _JOBS = (
     # Models
     next_day.next_day_views_forecast,
     next_day.chart_survival_model,
+    next_country.next_country_forecast,
     hidden_likes.hidden_likes_estimate,
     profiles.video_profile_clusters,
 )

@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartpulse.functions.scoring import engagement_score
-from chartpulse.operators.picks import last_per_key
 from chartpulse.operators.ranking import top_rows
 from chartpulse.plans.leaderboard.peaks import latest_peak, window_start
 from chartpulse.schemas import INSTANT, LONG, TEXT, record
 from chartpulse.sources.catalog import Catalog
-from chartpulse.sources.keyed_tables import UpsertTable
+from chartpulse.sources.keyed_tables import SettledTable
 from chartpulse.sources.tables import read_history, read_table
 from chartpulse.sources.workspace import materialize
 
@@ -35,7 +34,7 @@ class Leaderboard:
 
     def __init__(self, catalog: Catalog, all_time: bool = False):
         order = ["score", "window_start"] if all_time else ["window_start", "score"]
-        self._table = UpsertTable(catalog, "leaderboard", ["title"], order)
+        self._table = SettledTable(catalog, "leaderboard", ["title"], order)
 
     def create(self, saved_entries: str | None = None) -> None:
         """Start empty or from the Parquet files of an earlier board, unless the board exists."""
@@ -43,8 +42,7 @@ class Leaderboard:
 
     def update(self, scored: DataFrame, clock: str) -> None:
         entries = scored.select("title", "engagement_score", window_start(clock))
-        complete = entries.toDF("title", "score", "window_start").dropna()
-        self._table.upsert(last_per_key(complete, self._table.keys, self._table.order))
+        self._table.upsert(entries.toDF("title", "score", "window_start").dropna())
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# On one machine, tables are often single files that can't be split among the cores.
+LOCAL_SETTINGS = {"spark.chartpulse.spreadSmallTables": "true"}
 
 
 def build_session(
@@ -29,6 +31,8 @@ def build_session(
     builder = SparkSession.builder.appName("chartpulse")
     if master:
         builder = builder.master(master)
+        if master.partition("[")[0] == "local":
+            builder = builder.config(map=LOCAL_SETTINGS)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 

@@ -1,4 +1,4 @@
-"""Published tables with a key: one kind where later rows win, one where the first row stays."""
+"""Published tables with a key, in which either a later row wins or the first row stays."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -9,21 +9,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from chartpulse.functions.utc import utc_date
-from chartpulse.operators.keys import missing_from, with_new_ids
+from chartpulse.operators.keys import highest_id, missing_from, with_new_ids
 from chartpulse.operators.picks import last_per_key
-from chartpulse.schemas import DATE, LONG
+from chartpulse.operators.ranking import number_rows
+from chartpulse.schemas import DATE, INT, LONG
 from chartpulse.sources.catalog import Catalog, Draft, Release
 from chartpulse.sources.workspace import cached
 
 # Each insert numbers its rows in a block of its own, so none has to look for the highest number.
 SERIALS_PER_INSERT = 10**11
 
+DIVISIONS_SETTING = "spark.chartpulse.boardDivisions"
+DEFAULT_DIVISIONS = 8
+
 _DAY = "utc_date"
+_DIVISION = "division"
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """Per key, the row that sorts last by `order`; by default, the row written last.
+    """Per key, the row written last.
 
     An upsert writes only its own rows, so its cost doesn't grow with the table. Outdated rows are
     skipped on reading and dropped as small parts get merged.
@@ -32,11 +37,10 @@ class UpsertTable:
     catalog: Catalog
     name: str
     keys: Sequence[str]
-    order: Sequence[str] = ("written_in",)
 
-    def create(self, schema: StructType, base: str | None = None) -> None:
+    def create(self, schema: StructType) -> None:
         with self.catalog.publish() as draft:
-            draft.create(self.name, StructType([*schema, StructField("written_in", LONG)]), base)
+            draft.create(self.name, StructType([*schema, StructField("written_in", LONG)]))
 
     def upsert(self, rows: DataFrame) -> None:
         """Upsert rows whose keys differ from each other."""
@@ -48,11 +52,51 @@ class UpsertTable:
         release = self.catalog.current()
         rows, table = release.read(self.name), release.tables[self.name]
         # A key occurs only once within a part, so a table of one part has no outdated rows.
-        is_settled = not table.base and len(table.parts) <= 1
-        return (rows if is_settled else self._winners(rows)).drop("written_in")
+        return (rows if len(table.parts) <= 1 else self._winners(rows)).drop("written_in")
 
     def _winners(self, rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, self.keys, self.order)
+        return last_per_key(rows, self.keys, ["written_in"])
+
+
+@dataclass(frozen=True)
+class SettledTable:
+    """Per key, the row that sorts last by `order`, for a table that is read more than written.
+
+    It is divided by the hash of the key. An upsert rewrites the divisions that it touches, so there
+    are no outdated rows and a read is a plain scan.
+    """
+
+    catalog: Catalog
+    name: str
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    def create(self, schema: StructType, base: str | None = None) -> None:
+        """Unless the table exists, fix its number of divisions. Keys in `base` must be unique."""
+        divisions = int(self.catalog.spark.conf.get(DIVISIONS_SETTING, str(DEFAULT_DIVISIONS)))
+        with self.catalog.publish() as draft:
+            draft.notes.setdefault(f"{self.name}.divisions", divisions)
+            draft.create(self.name, StructType([*schema]).add(_DIVISION, INT), base, _DIVISION)
+
+    def upsert(self, rows: DataFrame) -> None:
+        with self.catalog.publish() as draft:
+            table, divisions = draft.tables[self.name], draft.notes[f"{self.name}.divisions"]
+            division = F.pmod(F.xxhash64(*self.keys), divisions).cast(INT)
+
+            def merged(new: DataFrame, stored: DataFrame) -> DataFrame:
+                both = new.unionByName(stored.drop(_DIVISION))
+                winners = last_per_key(both, self.keys, self.order)
+                return winners.withColumn(_DIVISION, division).hint("rebalance", _DIVISION)
+
+            if not table.parts:
+                draft.replace(self.name, merged(rows, draft.read(self.name)), _DIVISION)
+                return
+            with cached(last_per_key(rows, self.keys, self.order)) as best:
+                (touched,) = best.agg(F.collect_set(division.cast("string"))).first()
+                draft.replace_divisions(self.name, merged(best, draft.read(self.name, touched)))
+
+    def read(self) -> DataFrame:
+        return self.catalog.read(self.name).drop(_DIVISION)
 
 
 @dataclass(frozen=True)
@@ -62,7 +106,8 @@ class InsertOnceTable:
     The table is its own memory of what was inserted, so no streaming state has to hold the keys.
     If all rows with one key agree in the timestamp `clock`, name it: the table is then divided by
     day, and an insert looks only at the stretch of time that its rows span. `serial` names a
-    column to add that numbers the rows, with gaps, in the order in which they were stored.
+    column to add that numbers the rows, with gaps, in the order in which they were stored. Within
+    one insert that is any order, or `serial_order` at the price of a sort.
     """
 
     catalog: Catalog
@@ -70,14 +115,20 @@ class InsertOnceTable:
     keys: Sequence[str]
     clock: str | None = None
     serial: str | None = None
+    serial_order: Sequence[str] = ()
 
-    def create(self, schema: StructType) -> None:
+    def create(self, schema: StructType, base: str | None = None) -> None:
+        """Start empty, or with the Parquet files at `base`; columns that these lack are null."""
         fields = [StructField(self.serial, LONG), *schema] if self.serial else [*schema]
+        if self.clock:
+            fields.append(StructField(_DAY, DATE))
         with self.catalog.publish() as draft:
-            if self.clock:
-                draft.create(self.name, StructType(fields).add(_DAY, DATE), divided_by=_DAY)
-            else:
-                draft.create(self.name, StructType(fields))
+            if self.name in draft.tables:
+                return
+            draft.create(self.name, StructType(fields), base, self.clock and _DAY)
+            if base and self.serial:
+                (highest,) = draft.read(self.name).agg(highest_id(self.serial)).first()
+                draft.notes[f"{self.name}.serials_above"] = highest
 
     def insert(
         self, rows: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -86,7 +137,7 @@ class InsertOnceTable:
         with cached(rows), self.catalog.publish() as draft:
             new = finish(missing_from(rows, self._rivals(draft, rows), self.keys, probe=True))
             if self.serial:
-                new = with_new_ids(new, self.serial, above=draft.number * SERIALS_PER_INSERT)
+                new = self._numbered(draft, new)
             if self.clock:
                 new = new.withColumn(_DAY, utc_date(self.clock))
             draft.append(self.name, new)
@@ -99,6 +150,12 @@ class InsertOnceTable:
         """The stored rows in the stretch of `clock` that `rows` span."""
         return self._read_span(self.catalog.current(), self._span(rows))
 
+    def _numbered(self, draft: Draft, rows: DataFrame) -> DataFrame:
+        above = draft.notes.get(f"{self.name}.serials_above", 0) + draft.number * SERIALS_PER_INSERT
+        if not self.serial_order:
+            return with_new_ids(rows, self.serial, above)
+        return number_rows(rows, self.serial_order).withColumn(self.serial, F.col("place") + above)
+
     def _rivals(self, draft: Draft, rows: DataFrame) -> DataFrame:
         """The stored rows that could have the key of one of `rows`."""
         if not self.clock:

@@ -12,7 +12,11 @@ from chartpulse.sources.folders import Folder
 
 BATCH_BYTES_SETTING = "spark.chartpulse.maxBytesPerBatch"
 DEFAULT_BATCH_BYTES = 64 * 2**30
+ALL_FILES = 2**31 - 1
+# By default, a file stream ignores a file that is a week older than the newest one it has seen.
+ANY_FILE_AGE = "365000d"
 
+SPREAD_SETTING = "spark.chartpulse.spreadSmallTables"
 ROW_GROUP_BYTES = 128 * 2**20
 MIN_BYTES_PER_TASK = 256 * 2**10
 # A shuffle only pays if it multiplies the number of busy tasks by at least this.
@@ -29,12 +33,14 @@ def table_bytes(spark: SparkSession, data_dir: str, table: str) -> int:
 
 
 def _spread(rows: DataFrame, data_dir: str, table: str) -> DataFrame:
-    """Deal out a table's rows if its scan would leave most cores idle.
+    """Deal out a table's rows if its scan would leave most cores idle and the session opts in.
 
     Parquet can't be split within a row group, and a small table may have only one. A table with
     enough of them is left as it is, without a shuffle.
     """
     spark = rows.sparkSession
+    if spark.conf.get(SPREAD_SETTING, "false") != "true":
+        return rows
     cores, stored_bytes = spark.sparkContext.defaultParallelism, table_bytes(spark, data_dir, table)
     tasks = min(cores, stored_bytes // MIN_BYTES_PER_TASK)
     if tasks < MIN_SPREAD_FACTOR or stored_bytes >= cores * ROW_GROUP_BYTES:
@@ -90,12 +96,19 @@ def file_stream(
     spark: SparkSession, schema: StructType, max_files: int | None = None
 ) -> DataStreamReader:
     """A reader that works off a backlog in batches of `max_files`, or else of a bounded size."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
     if max_files:
         return reader.option("maxFilesPerTrigger", max_files)
     return reader.option("maxBytesPerTrigger", batch_bytes(spark))
 
 
+def streamed_path(spark: SparkSession, data_dir: str, table: str) -> str:
+    """The path by which a file stream reads a table. The table must exist, if only empty."""
+    Folder(spark, data_dir).require(f"{table}.parquet")
+    # A file stream refuses the path of a single file, but takes a glob that matches only it.
+    return table_path(data_dir, f"{{{table}}}")
+
+
 def stream_table(
     spark: SparkSession,
     data_dir: str,
@@ -103,9 +116,7 @@ def stream_table(
     max_files: int | None = None,
     spread: bool = True,
 ) -> DataFrame:
-    """Follow a table's files as they land, oldest first. The table must exist, if only empty."""
-    Folder(spark, data_dir).require(f"{table}.parquet")
-    # A file stream refuses the path of a single file, but takes a glob that matches only it.
-    only_that_table = table_path(data_dir, f"{{{table}}}")
-    rows = file_stream(spark, TABLES[table], max_files).parquet(only_that_table)
+    """Follow a table's files as they land, oldest first and however old they are."""
+    path = streamed_path(spark, data_dir, table)
+    rows = file_stream(spark, TABLES[table], max_files).parquet(path)
     return _spread(rows, data_dir, table) if spread else rows

@@ -26,6 +26,8 @@ class NewVideoAlerts(TableJob):
     up with loads that happen while it runs.
     """
 
+    needs_arrival_order = True
+
     def __init__(
         self, spark: SparkSession, known_videos: Callable[[], DataFrame], folder: str | None = None
     ):
@@ -55,10 +57,17 @@ class ViewMilestones(TableJob):
 
     A video's progress is a plain aggregate: its first reading, and its first at or above each
     milestone. Unlike a custom state function, that reduces a hot video before the shuffle. It is
-    kept for good, so run the job with Spark's RocksDB state store when there are many videos.
+    kept for good, so it lives in RocksDB rather than on the heap.
     """
 
     output_mode = "update"
+    needs_arrival_order = True
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
 
     def __init__(
         self, spark: SparkSession, folder: str | None = None, milestones: Sequence[int] = MILESTONES

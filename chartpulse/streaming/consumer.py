@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartpulse.sources.database import Database
-from chartpulse.sources.topic import stamp_with_wall_clock
+from chartpulse.sources.topic import FolderTopic, Topic, stamp_with_wall_clock
 from chartpulse.sources.workspace import new_workspace
 from chartpulse.streaming.boards import LeaderboardUpsert
 from chartpulse.streaming.history import HistoryAppend
@@ -17,7 +17,8 @@ from chartpulse.streaming.runner import StreamJob, run_jobs
 class Consumer:
     """History and leaderboard: two queries on one topic, each with its own saved progress.
 
-    `saved_board` is the path of a board to start from; `database` gets a copy of the history.
+    `saved_board` and `stored_history` are paths of tables to start from; `database` gets a copy of
+    the history's new rows.
     """
 
     def __init__(
@@ -26,9 +27,10 @@ class Consumer:
         folder: str | None = None,
         saved_board: str | None = None,
         database: Database | None = None,
+        stored_history: str | None = None,
     ):
         folder = folder or new_workspace(spark, "consumer")
-        self.history = HistoryAppend(spark, f"{folder}/history", database)
+        self.history = HistoryAppend(spark, f"{folder}/history", database, stored_history)
         self.board = LeaderboardUpsert(spark, f"{folder}/leaderboard", saved_board)
         self.jobs: Sequence[StreamJob] = (self.history, self.board)
 
@@ -62,14 +64,18 @@ def stream_consumer_restart(
 
 
 def stream_live_broker_consumer(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    topic: Topic | None = None,
+    every_seconds: int | None = None,
 ) -> DataFrame:
-    """Run the consumer by the wall clock, as on a broker, with the stored topic as its feed.
+    """Run the consumer by the wall clock, on a broker's topic or else on the stored one.
 
-    Messages are stamped with the time of their batch, so `board_score` depends on when the job
-    runs. The columns are those of `stream_consumer_restart`. `chartpulse consume --broker` runs the
-    same jobs on a live subscription, which has no end.
+    A `BrokerTopic` is subscribed to at its latest offsets and may lose data; give `every_seconds`
+    to keep following it. Messages are stamped with the time of their batch, so `board_score`
+    depends on when the job runs. The columns are those of `stream_consumer_restart`.
     """
-    consumer = Consumer(spark, output)
-    consume_stored_topic(consumer.jobs, data_dir, prepare=stamp_with_wall_clock)
+    consumer, topic = Consumer(spark, output), topic or FolderTopic.stored_in(spark, data_dir)
+    consumer.run(stamp_with_wall_clock(topic.subscribe(spark)), every_seconds)
     return consumer.title_summary()

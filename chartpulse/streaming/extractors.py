@@ -7,8 +7,8 @@ from chartpulse.functions.utc import SECOND, micros_between
 from chartpulse.plans.extractor.health import OUTAGE_SECONDS
 from chartpulse.plans.extractor.items import HTTP_QUOTA_USED_UP, brought_a_chart
 from chartpulse.schemas import POLL_ORDER, POLLS
-from chartpulse.sources.tables import stream_table, table_bytes
-from chartpulse.streaming.runner import catch_up_settings, run_jobs
+from chartpulse.sources.tables import stream_table
+from chartpulse.streaming.runner import CATCH_UP_SETTINGS, run_jobs
 from chartpulse.streaming.windows import AggregateJob
 
 
@@ -51,6 +51,5 @@ def stream_extractor_status(
     'out_of_quota' if its last poll was refused for that reason, and else 'failing'.
     """
     job = ExtractorStatus(spark, output)
-    settings = catch_up_settings(spark, table_bytes(spark, data_dir, POLLS))
-    run_jobs([(job, stream_table(spark, data_dir, POLLS, spread=False))], settings=settings)
+    run_jobs([(job, stream_table(spark, data_dir, POLLS, spread=False))], settings=CATCH_UP_SETTINGS)
     return job.read()

@@ -6,17 +6,25 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from chartpulse.functions.json_text import json_object
 from chartpulse.functions.utc import instant_text
-from chartpulse.plans.extractor.items import is_bad_item, normalised_fields
+from chartpulse.plans.extractor.items import STATISTICS, is_bad_item, normalised_fields
 from chartpulse.plans.extractor.publish import chart_messages, rejected_items
 from chartpulse.schemas import MESSAGE_FIELDS, TEXT, VIDEO_RESOURCE, record
+from chartpulse.sources.messages import encoded_message
 from chartpulse.sources.tables import file_stream, stream_table
 from chartpulse.sources.topic import Topic
 from chartpulse.streaming.runner import FileJob, StreamJob, run_jobs
 
+# Landed lines are published in one partition that no poll has, with their id as the offset.
+PAYLOAD_PARTITION = -(2**63)
+# Spark reads the number -0 as the text "0", which would pass for plain digits.
+_NEGATIVE_ZERO_COUNT = rf'("(?:{"|".join(STATISTICS.values())})"\s*:\s*)-0(?=[\s,}}])'
+
 
 class ChartPublisher(StreamJob):
     """Publishes each good item of a stream of polls as a message."""
 
+    producer = "charts"
+
     def __init__(self, spark: SparkSession, topic: Topic, folder: str | None = None):
         super().__init__(spark, folder)
         self.topic = topic
@@ -25,7 +33,26 @@ class ChartPublisher(StreamJob):
         return chart_messages(source)
 
     def sink(self, planned: DataFrame) -> DataStreamWriter:
-        return self.topic.writer(planned)
+        return self.topic.writer(planned, self.producer)
+
+
+class PayloadPublisher(ChartPublisher):
+    """Publishes each good one of a stream of landed lines as a message."""
+
+    producer = "payloads"
+
+    def plan(self, source: DataFrame) -> DataFrame:
+        return (
+            checked_lines(source)
+            .where(F.col("status") == "ok")
+            .select(
+                F.col("line_id").alias("msg_offset"),
+                F.lit(PAYLOAD_PARTITION).alias("topic_partition"),
+                F.col("landed_at").alias("event_time"),
+                F.col("landed_at").alias("arrived_at"),
+                encoded_message().alias("value"),
+            )
+        )
 
 
 class ItemQuarantine(FileJob):
@@ -36,9 +63,13 @@ class ItemQuarantine(FileJob):
 
 
 def landed_lines(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Follow JSON-lines files that land in `<path>/region_code=<region>/`."""
+    """Follow JSON-lines files that land in `<path>/region_code=<region>/`.
+
+    A `line_id` is a hash of the file and the line, so a line twice in one file is one sighting.
+    """
     lines = file_stream(spark, record(value=TEXT, region_code=TEXT), max_files).text(path)
     return lines.select(
+        F.xxhash64("_metadata.file_path", "value").alias("line_id"),
         F.col("_metadata.file_path").alias("file_path"),
         "region_code",
         F.col("_metadata.file_modification_time").alias("landed_at"),
@@ -46,6 +77,20 @@ def landed_lines(spark: SparkSession, path: str, max_files: int | None = None) -
     )
 
 
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's `status`, and the message fields of those that are 'ok'."""
+    item, is_ok = F.col("item"), F.col("status") == "ok"
+    status = F.when(item.isNull(), "malformed").when(is_bad_item(item), "bad_count")
+    fields = normalised_fields(item, F.col("region_code"), instant_text("landed_at"))
+    signs_kept = F.regexp_replace("payload", _NEGATIVE_ZERO_COUNT, '$1"-0"')
+    return (
+        lines.withColumn("item", json_object(signs_kept, VIDEO_RESOURCE))
+        .withColumn("status", status.otherwise("ok"))
+        .withColumns({name: F.when(is_ok, fields[name]) for name in MESSAGE_FIELDS})
+        .drop("item")
+    )
+
+
 class PayloadIngest(FileJob):
     """Normalises lines that each hold a raw video resource, and sets the bad ones aside.
 
@@ -56,16 +101,11 @@ class PayloadIngest(FileJob):
     divided_by = ("kind",)
 
     def plan(self, source: DataFrame) -> DataFrame:
-        item, is_ok = F.col("item"), F.col("status") == "ok"
-        status = F.when(item.isNull(), "malformed").when(is_bad_item(item), "bad_count")
-        fields = normalised_fields(item, F.col("region_code"), instant_text("landed_at"))
+        is_ok = F.col("status") == "ok"
         return (
-            source.withColumn("item", json_object(F.col("payload"), VIDEO_RESOURCE))
-            .withColumn("status", status.otherwise("ok"))
-            .withColumns({name: F.when(is_ok, fields[name]) for name in MESSAGE_FIELDS})
+            checked_lines(source)
             .withColumn("payload", F.when(~is_ok, F.col("payload")))
             .withColumn("kind", F.when(is_ok, "records").otherwise("quarantine"))
-            .drop("item")
         )
 
     def records(self) -> DataFrame:

@@ -1,89 +1,101 @@
-"""Feeding a stored topic to streaming jobs in the order in which it arrived.
+"""Feeding a stored topic to streaming jobs. Every run takes the files that no run has taken yet.
 
-A file stream takes files by their age. That is the order of arrival if the files were written as
-the messages came, and it makes no difference if all of them fit into one batch: such a topic is
-streamed where it lies. Any other is replayed from a copy that is cut by arrival time.
+A file stream takes files by their age, and the files of a topic with several writers overlap in
+time. Most jobs don't mind, and stream the files where they lie. For a job that has a watermark or
+keeps a first message, each run's backlog is sorted into batches first. Which of the two happens
+depends on the job alone, never on the amount of data.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from math import ceil
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from chartpulse.functions.utc import floor_div
-from chartpulse.operators.timelines import Timeline, highest
-from chartpulse.schemas import TABLES, TOPIC
+from chartpulse.schemas import ARRIVAL_ORDER, TABLES, TOPIC
 from chartpulse.sources.folders import Folder
-from chartpulse.sources.tables import batch_bytes, read_topic, stream_table, table_bytes
-from chartpulse.sources.workspace import materialize
-from chartpulse.streaming.runner import FileJob, StreamJob, TableJob, catch_up_settings, run_jobs
+from chartpulse.sources.tables import ALL_FILES, batch_bytes, file_stream, stream_table
+from chartpulse.streaming.runner import CATCH_UP_SETTINGS, FileJob, StreamJob, TableJob, run_jobs
 
 MIN_ROWS_PER_FILE = 5_000
-# Without a shuffle, every task may write a file for every stretch.
-MAX_UNSHUFFLED_STRETCHES = 4
+MAX_BYTES_PER_FILE = 128 * 2**20
 
 Prepare = Callable[[DataFrame], DataFrame]
+# Gives each message of a backlog the number of its batch, as the column `stretch`.
+Cut = Callable[[DataFrame], DataFrame]
 
 
-def files_follow_arrival(messages: DataFrame) -> bool:
-    """Whether each file of a stored topic is newer, and holds later messages, than all before."""
-    written = F.col("_metadata.file_modification_time").alias("written")
-    files = messages.groupBy("_metadata.file_path", written).agg(
-        F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last")
-    )
-    compared = Timeline.of(materialize(files), [], ["first"]).look_back(
-        last_before=highest(F.col("last")), written_before=highest(F.col("written"))
-    )
-    return compared.rows.where("first <= last_before OR written <= written_before").isEmpty()
+def cut_by_arrival(backlog: DataFrame, min_batches: int = 1) -> DataFrame:
+    """Cut at quantiles of the order of arrival, into as many batches as the bytes call for."""
+    spark, file_bytes = backlog.sparkSession, F.when(F.col("row_index") == 0, F.col("file_size"))
+    rows, stored_bytes = backlog.agg(F.count("*"), F.zeroifnull(F.sum(file_bytes))).first()
+    batches = max(min_batches, ceil(stored_bytes / batch_bytes(spark)))
+    for_all_cores = min(spark.sparkContext.defaultParallelism, rows // batches // MIN_ROWS_PER_FILE)
+    files = max(1, for_all_cores, ceil(stored_bytes / batches / MAX_BYTES_PER_FILE))
+    ranges = backlog.repartitionByRange(batches * files, *ARRIVAL_ORDER, "row_index")
+    return ranges.withColumn("stretch", floor_div(F.spark_partition_id(), files))
+
 
+class _Intake(StreamJob):
+    """Writes each backlog as `waiting/<backlog>/stretch=<n>`. Spark remembers the files taken."""
 
-def _cut_by_arrival(messages: DataFrame, stretches: int, path: str) -> None:
-    """Write the messages to the folders `stretch=<n>`, each for an equal span of arrival time."""
-    arrival = F.unix_micros("arrived_at")
-    rows, first, last = messages.agg(
-        F.count("*"), F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))
-    ).first()
-    stretch = floor_div(arrival - first, (last - first) // stretches + 1)
-    cut = messages.withColumn("stretch", stretch)
-    if stretches > MAX_UNSHUFFLED_STRETCHES:
-        cut = cut.hint("rebalance", "stretch")
-    # Messages that are stored in order would give a stretch too few files to keep all cores busy.
-    files = stretches * messages.sparkSession.sparkContext.defaultParallelism
-    writer = cut.write.partitionBy("stretch")
-    writer.option("maxRecordsPerFile", max(MIN_ROWS_PER_FILE, ceil(rows / files))).parquet(path)
+    def __init__(self, folder: Folder, job: StreamJob, cut: Cut):
+        super().__init__(job.spark, folder.path)
+        self._files, self._cut = folder, cut
+        self.written: set[str] = set()
+
+    def plan(self, source: DataFrame) -> DataFrame:
+        return source.select("*", "_metadata.file_size", "_metadata.row_index")
+
+    def sink(self, planned: DataFrame) -> DataStreamWriter:
+        return planned.writeStream.foreachBatch(self._store)
+
+    def _store(self, backlog: DataFrame, number: int) -> None:
+        name, attempt = f"{number:010d}", f"waiting/_cutting-{uuid4().hex}"
+        if not self._files.exists(f"waiting/{name}"):
+            stretches = self._cut(backlog).select(*TABLES[TOPIC].names, "stretch")
+            stretches.write.partitionBy("stretch").parquet(self._files.path_of(attempt))
+            self._files.move(attempt, f"waiting/{name}")
+            self.written.add(name)
 
 
 def replay(
-    messages: DataFrame,
-    jobs: Sequence[StreamJob],
-    batches: int,
-    prepare: Prepare = lambda topic: topic,
+    topic: DataFrame, jobs: Sequence[StreamJob], cut: Cut, prepare: Prepare = lambda rows: rows
 ) -> None:
-    """Run the jobs over messages in any order, stopping and restarting them after each batch.
+    """Run the jobs over a file stream's backlog, stopping and restarting them after each batch.
 
-    The messages are cut once into stretches of arrival time, which wait in the first job's folder
-    and are moved to a topic folder one by one. An interrupted replay goes on with those that still
-    wait. `prepare` is applied to the stream before the jobs see it.
+    `topic` must hand over all of its new files at once. The batches wait in the first job's folder
+    and are moved to a topic folder one by one, so an interrupted replay goes on with those that
+    still wait. `prepare` is applied to the stream before the jobs see it.
     """
-    spark = messages.sparkSession
+    spark = jobs[0].spark
     folder = Folder(spark, f"{jobs[0].folder}/replay")
-    if not folder.exists("waiting"):
-        attempt = f"cutting-{uuid4().hex}"
-        _cut_by_arrival(messages, batches, folder.path_of(attempt))
-        folder.move(attempt, "waiting")
-    folder.make("topic")
+    intake = _Intake(folder, jobs[0], cut)
+    run_jobs([(intake, topic)])
 
-    # There is no limit per batch here: the files of one stretch are in no order among themselves.
-    reader = spark.readStream.schema(TABLES[TOPIC])
+    folder.make("topic")
+    reader = file_stream(spark, TABLES[TOPIC], ALL_FILES)
     source = prepare(reader.parquet(folder.path_of("topic"), recursiveFileLookup=True))
-    settings = catch_up_settings(spark, folder.size_of("waiting") // batches)
-    waiting = sorted(folder.names_in("waiting"), key=lambda name: int(name.partition("=")[2]))
-    for name in waiting or [None]:
-        if name:
-            folder.move(f"waiting/{name}", f"topic/{name}")
-        run_jobs([(job, source) for job in jobs], settings=settings)
+    catch_up = partial(run_jobs, [(job, source) for job in jobs], settings=CATCH_UP_SETTINGS)
+    waiting = sorted(
+        (backlog, int(name.partition("=")[2]))
+        for backlog in folder.names_in("waiting")
+        for name in folder.names_in(f"waiting/{backlog}")
+    )
+    if folder.names_in("topic") or not waiting:
+        catch_up()
+    for backlog, stretch in waiting:
+        released = f"topic/{backlog}-{stretch}"
+        folder.move(f"waiting/{backlog}/stretch={stretch}", released)
+        catch_up()
+        if backlog in intake.written:
+            folder.remove(released)
+    for backlog in intake.written:
+        folder.remove(f"waiting/{backlog}")
 
 
 def consume_stored_topic(
@@ -94,26 +106,17 @@ def consume_stored_topic(
 ) -> None:
     """Run the jobs over the messages of the stored topic that they haven't seen yet.
 
-    `min_batches` above 1 forces a replay. Jobs with saved progress go on the way they began: in
-    place, with the files that have landed since, or with what is left of their replay.
+    With `min_batches` above 1, any job gets them in order, in at least that many batches.
     """
     spark = jobs[0].spark
-    stored_bytes = table_bytes(spark, data_dir, TOPIC)
-    batches = max(min_batches, ceil(stored_bytes / batch_bytes(spark)))
-    if jobs[0].has_progress():
-        in_place = not Folder(spark, jobs[0].folder).exists("replay")
-    elif min_batches > 1:
-        in_place = False
+    began_in_order = Folder(spark, jobs[0].folder).exists("replay")
+    if began_in_order or min_batches > 1 or any(job.needs_arrival_order for job in jobs):
+        backlog = stream_table(spark, data_dir, TOPIC, ALL_FILES, spread=False)
+        replay(backlog, jobs, partial(cut_by_arrival, min_batches=min_batches), prepare)
     else:
-        in_place = batches == 1 or files_follow_arrival(read_topic(spark, data_dir))
-
-    if in_place:
         spread = any(job.parses_before_shuffle for job in jobs)
         source = prepare(stream_table(spark, data_dir, TOPIC, spread=spread))
-        settings = catch_up_settings(spark, stored_bytes // batches)
-        run_jobs([(job, source) for job in jobs], settings=settings)
-    else:
-        replay(read_topic(spark, data_dir), jobs, batches, prepare)
+        run_jobs([(job, source) for job in jobs], settings=CATCH_UP_SETTINGS)
 
 
 def caught_up(job: TableJob | FileJob, data_dir: str) -> DataFrame:

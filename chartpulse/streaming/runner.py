@@ -17,7 +17,10 @@ from chartpulse.sources.workspace import new_workspace
 
 log = logging.getLogger(__name__)
 
-FILE_BYTES_PER_PARTITION = 32 * 2**20
+STATE_PARTITIONS_SETTING = "spark.chartpulse.statePartitions"
+# For jobs that work through stored files and then end: expired state can wait for the next batch of
+# messages instead of getting one of its own.
+CATCH_UP_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 # On a local disk, Spark's default way to save progress starts several processes for every file.
 _LOCAL_SETTINGS = {
@@ -38,16 +41,14 @@ class StreamJob(ABC):
     settings: Mapping[str, str] = {}
     # Whether the tasks that read the source also do the costly part, so that there must be many.
     parses_before_shuffle = True
+    # Whether a batch must not hold messages that arrived before those of an earlier batch.
+    needs_arrival_order = False
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder or new_workspace(spark, "stream")
         self.progress_path = f"{self.folder}/progress"
 
-    def has_progress(self) -> bool:
-        """Whether a job has been started in this folder before."""
-        return Folder(self.spark, self.folder).exists("progress")
-
     def plan(self, source: DataFrame) -> DataFrame:
         """The stream that goes into the sink."""
         return source
@@ -67,7 +68,8 @@ class StreamJob(ABC):
         else:
             writer = writer.trigger(processingTime=f"{every_seconds} seconds")
         local_settings = _LOCAL_SETTINGS if is_local(self.spark) else {}
-        with session_settings(self.spark, {**local_settings, **self.settings}):
+        partitions = {"spark.sql.shuffle.partitions": str(state_partitions(self.spark))}
+        with session_settings(self.spark, {**local_settings, **partitions, **self.settings}):
             return writer.start(checkpointLocation=self.progress_path)
 
 
@@ -117,18 +119,16 @@ class TableJob(StreamJob):
         return planned.writeStream.foreachBatch(lambda batch, _: self.store(batch))
 
 
-def catch_up_settings(spark: SparkSession, bytes_per_batch: int) -> dict[str, str]:
-    """Settings for jobs that work through stored files and then end.
+def state_partitions(spark: SparkSession) -> int:
+    """The number of partitions of a streaming job, which its first start fixes for good.
 
-    State isn't repartitioned adaptively, and every partition costs files in every batch. So there
-    are only as many partitions as the cores or the size of a batch call for.
+    Unless it is set, it is that of all shuffles. Every partition costs files in every batch, so a
+    local session takes no more than it has cores.
     """
-    needed = max(spark.sparkContext.defaultParallelism, bytes_per_batch // FILE_BYTES_PER_PARTITION)
-    return {
-        "spark.sql.shuffle.partitions": str(min(needed, shuffle_partitions(spark))),
-        # Expired state can wait for the next batch of messages instead of getting one of its own.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
+    usual = shuffle_partitions(spark)
+    if is_local(spark):
+        usual = min(usual, spark.sparkContext.defaultParallelism)
+    return int(spark.conf.get(STATE_PARTITIONS_SETTING, str(usual)))
 
 
 def _log_batches(job: StreamJob, query: StreamingQuery, after: int) -> int:
@@ -136,12 +136,14 @@ def _log_batches(job: StreamJob, query: StreamingQuery, after: int) -> int:
     for progress in query.recentProgress:
         if progress.batchId > after and "addBatch" in progress.durationMs:
             after = progress.batchId
-            log.info(
+            late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            log.log(
+                logging.WARNING if late else logging.INFO,
                 "%s batch %d: %d rows read, %d dropped as late",
                 type(job).__name__,
                 progress.batchId,
                 job.rows_read(progress),
-                sum(state.numRowsDroppedByWatermark for state in progress.stateOperators),
+                late,
             )
     return after
 

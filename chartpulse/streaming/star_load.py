@@ -13,6 +13,7 @@ from chartpulse.plans.warehouse.star import (
 from chartpulse.schemas import ARRIVAL_ORDER
 from chartpulse.sources.messages import decode_messages
 from chartpulse.sources.tables import read_table
+from chartpulse.sources.workspace import cached
 from chartpulse.streaming.replay import caught_up
 from chartpulse.streaming.runner import TableJob
 
@@ -20,6 +21,8 @@ from chartpulse.streaming.runner import TableJob
 class StarLoad(TableJob):
     """Makes every batch one warehouse load. `stored_dir` holds a star to start from."""
 
+    needs_arrival_order = True
+
     def __init__(
         self, spark: SparkSession, folder: str | None = None, stored_dir: str | None = None
     ):
@@ -33,7 +36,8 @@ class StarLoad(TableJob):
         open_star(self.catalog, self.stored_dir)
 
     def store(self, batch: DataFrame) -> None:
-        load_star(self.catalog, batch, order=ARRIVAL_ORDER)
+        with cached(batch):
+            load_star(self.catalog, batch, order=ARRIVAL_ORDER)
 
     def read(self) -> DataFrame:
         """All facts that match their dimensions, with those rows' columns."""

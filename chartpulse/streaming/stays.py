@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chartpulse.operators.keys import missing_from
 from chartpulse.schemas import INSTANT, LONG, TEXT, record
@@ -28,6 +29,7 @@ _OPEN_STAY = record(
 class ChartStays(FileJob):
     """Session windows: a stay is written once it has ended, and lives in the state until then."""
 
+    needs_arrival_order = True
     settings = {
         # Merges a hot video's messages into stays within each task, before they are shuffled.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
@@ -58,12 +60,20 @@ class ChartStays(FileJob):
         state = self.spark.read.format("statestore").load(
             self.progress_path, batchId=max(map(int, batches))
         )
+        _require_known_layout(state.schema["value"].dataType)
         in_state = state.select(F.col("value").cast(_OPEN_STAY)).select("value.*")
         # A running job may have written one of these since it saved that state.
         still_open = missing_from(in_state, ended, ["id", "country", "first_seen"], probe=True)
         return ended.unionByName(still_open.drop("session_window"))
 
 
+def _require_known_layout(stored: StructType) -> None:
+    """Spark names the state's aggregates after their functions, so they are read by position."""
+    expected = [*_OPEN_STAY.names[:3], "min", "max", "count", "max"]
+    if stored.names != expected:
+        raise RuntimeError(f"the state of open stays has the fields {stored.names}, not {expected}")
+
+
 def stream_chart_sessions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

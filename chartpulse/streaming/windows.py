@@ -26,6 +26,7 @@ class AggregateJob(TableJob):
     """An aggregate in update mode: each batch upserts just the groups that it changed."""
 
     output_mode = "update"
+    needs_arrival_order = True
     table_name: str
     keys: Sequence[str]
 

@@ -8,7 +8,16 @@ import pytest
 from chartpulse import deployment
 from chartpulse.deployment import SIDE_JOBS, Deployment
 from chartpulse.plans.trends.growth import velocity
-from tests.support import arrow_table, at, chartpulse, item, poll, rows_of
+from tests.support import (
+    arrow_table,
+    at,
+    chartpulse,
+    item,
+    poll,
+    rows_of,
+    snapshot,
+    write_tables,
+)
 
 
 def land(data_dir, *polls):
@@ -84,6 +93,41 @@ def test_landed_lines_are_ingested_once_and_a_few_files_at_a_time(spark, tmp_pat
     rejected = rows_of(payloads.quarantine(), "status", "payload")
     assert rejected == [("bad_count", files[1][0]), ("malformed", files[0][1])]
 
+    land(tmp_path / "data", poll(1, [item("charted")]))
+    chartpulse("publish", home, tmp_path / "data")
+    chartpulse("consume", home)
+    assert rows_of(Deployment(spark, str(home)).history(), "id") == [("",), ("a",), ("charted",)]
+
+
+def test_a_poll_that_lands_late_still_reaches_the_minute_peaks(spark, tmp_path):
+    home, data_dir = tmp_path / "home", tmp_path / "data"
+    for poll_id, minute in enumerate([30, 31, 10]):
+        land(data_dir, poll(poll_id, [item(f"v{minute}")], fetched_at=at(minutes=minute)))
+        chartpulse("publish", home, data_dir)
+        chartpulse("watch", home, "minute_peaks")
+    peaks = Deployment(spark, str(home)).side_job("minute_peaks").read()
+    assert rows_of(peaks, "id") == [("v10",), ("v30",), ("v31",)]
+
+
+def test_a_new_home_continues_stored_tables(spark, tmp_path):
+    home = tmp_path / "home"
+    stored = write_tables(
+        tmp_path / "stored",
+        historical_events=[snapshot(0, id="old", title="Old", view_count=1)],
+        board_entries=[{"title": "Old", "score": 5}],
+        dim_video=[{"id_video": 40, "youtube_id": "old", "title": "Older"}],
+    )
+    chartpulse("take-over", home, stored)
+    land(tmp_path / "data", poll(1, [item("new", 2, title="New")]))
+    chartpulse("publish", home, tmp_path / "data")
+    for stage in ("consume", "load"):
+        chartpulse(stage, home)
+    tables = Deployment(spark, str(home)).tables()
+    assert rows_of(tables["historical_events"], "engagement_score") == [(101,), (102,)]
+    assert rows_of(tables["board_entries"], "title", "score") == [("New", 102), ("Old", 5)]
+    assert rows_of(tables["dim_video"], "id_video", "title") == [(40, "Older"), (41, "New")]
+    assert rows_of(tables["fact_engagement"], "id_video", "view_count") == [(40, 1), (41, 2)]
+
 
 @pytest.mark.parametrize(
     "job", [deployment.polls_to_live_top_ten, deployment.topic_to_warehouse_report]

@@ -1,19 +1,39 @@
-"""Streaming a stored topic: in place where that keeps the order of arrival, else as a replay."""
+"""Streaming a stored topic: every run takes all new files, whatever their size, order and age."""
 
 import logging
 import os
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from chartpulse.jobs import JOBS
 from chartpulse.schemas import TOPIC
 from chartpulse.session import session_settings
-from chartpulse.sources.tables import BATCH_BYTES_SETTING, read_topic, table_path
-from chartpulse.streaming import history, ingest, windows
-from chartpulse.streaming.replay import consume_stored_topic, files_follow_arrival
-from tests.support import arrow_table, at, message, rows_of
+from chartpulse.sources.tables import BATCH_BYTES_SETTING, table_bytes, table_path
+from chartpulse.sources.topic import BrokerTopic
+from chartpulse.streaming import catch_up, history, ingest, windows
+from chartpulse.streaming.replay import consume_stored_topic
+from tests.awkward_data import awkward_tables
+from tests.support import (
+    arrow_table,
+    assert_same_table,
+    at,
+    expected_by_spec,
+    message,
+    rows_of,
+    write_tables,
+)
+
+RESUMABLE_JOBS = (
+    "stream_history_append stream_windowed_peak stream_leaderboard_upsert stream_consumer_restart "
+    "stream_sliding_momentum stream_ingest_health stream_message_dedup stream_chart_sessions "
+    "stream_hourly_top_ten stream_leaderboard_expiry stream_new_video_alerts "
+    "stream_view_milestones stream_warehouse_load topic_to_warehouse_report stored_state_takeover"
+).split()
 
 
 @pytest.fixture
@@ -35,26 +55,39 @@ def two_files_per_batch(spark, data_dir):
     return session_settings(spark, {BATCH_BYTES_SETTING: str(2 * max(sizes))})
 
 
-@pytest.mark.parametrize(
-    "files, in_order",
-    [
-        ([(0, [1, 2]), (1, [3]), (2, [4, 9])], True),
-        ([(1, [1, 2]), (0, [3])], False),
-        ([(0, [1, 2]), (0, [3])], False),
-        ([(0, [1, 2]), (1, [2, 3])], False),
-        ([(0, [1, 9]), (1, [3]), (2, [10])], False),
-        ([], True),
-    ],
-)
-def test_files_must_be_both_newer_and_later(cluster_like, data_dir, files, in_order):
-    for written, minutes in files:
-        land(data_dir, written, minutes)
-    assert files_follow_arrival(read_topic(cluster_like, data_dir)) == in_order
-
-
-@pytest.mark.parametrize("step, is_copied", [(10, False), (-10, True)])
+@pytest.mark.parametrize("over_the_limit", [False, True])
+def test_a_rerun_after_overlapping_files_gives_the_result_of_one_run(
+    spark, tmp_path, over_the_limit
+):
+    tables, settings = awkward_tables(seed=1), {"spark.sql.shuffle.partitions": "2"}
+    messages = sorted(tables.pop(TOPIC), key=lambda row: row["arrived_at"])
+    middle = messages[len(messages) // 2]["arrived_at"]
+    earlier = [row for row in messages if row["arrived_at"] < middle]
+    later = messages[len(earlier) :]
+    folder = write_tables(tmp_path / "data", **tables, topic_messages=earlier)
+    if over_the_limit:
+        settings[BATCH_BYTES_SETTING] = str(table_bytes(spark, folder, TOPIC) * 3 // 4)
+
+    def run(name):
+        with session_settings(session := spark.newSession(), settings):
+            return JOBS[name](session, folder, str(tmp_path / name)).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(run, RESUMABLE_JOBS))
+        for part in range(3):
+            path = f"{table_path(folder, TOPIC)}/later-{part}.parquet"
+            pq.write_table(arrow_table(TOPIC, later[part::3]), path)
+        for name, result in zip(RESUMABLE_JOBS, pool.map(run, RESUMABLE_JOBS)):
+            expected = expected_by_spec(folder, name)
+            if name == "stored_state_takeover":
+                # A fact of the first run stays, even if an earlier sighting arrives afterwards.
+                result, expected = (rows.drop_columns("total_score") for rows in (result, expected))
+            assert_same_table(result, expected)
+
+
+@pytest.mark.parametrize("step", [10, -10])
 def test_no_message_is_late_in_whatever_order_files_were_written(
-    spark, data_dir, tmp_path, caplog, step, is_copied
+    spark, data_dir, tmp_path, caplog, step
 ):
     for written in range(6):
         land(data_dir, written, [written * step])
@@ -62,7 +95,7 @@ def test_no_message_is_late_in_whatever_order_files_were_written(
         peaks = windows.stream_windowed_peak(spark, data_dir, str(tmp_path / "job"))
     assert rows_of(peaks, "window_start") == sorted((at(minutes=n * step),) for n in range(6))
     assert caplog.text.count("2 rows read, 0 dropped") == 3
-    assert (tmp_path / "job" / "replay").exists() == is_copied
+    assert list((tmp_path / "job" / "replay").rglob("*.parquet")) == []
 
 
 def test_files_of_any_age_are_consumed(spark, data_dir):
@@ -72,6 +105,42 @@ def test_files_of_any_age_are_consumed(spark, data_dir):
         assert history.stream_history_append(spark, data_dir).count() == 5
 
 
+def test_a_file_that_is_far_older_than_those_consumed_is_taken_after_a_restart(spark, tmp_path):
+    lines = Path(table_path(tmp_path, "payload_lines"))
+    lines.mkdir()
+    for line_id, days_old in enumerate([0, 400]):
+        line = {"line_id": line_id, "region_code": "US", "landed_at": at(), "payload": "{}"}
+        pq.write_table(arrow_table("payload_lines", [line]), lines / f"{line_id}.parquet")
+        os.utime(lines / f"{line_id}.parquet", (at(days=-days_old).timestamp(),) * 2)
+        ingested = ingest.payload_file_ingest(spark, str(tmp_path), str(tmp_path / "job"))
+    assert rows_of(ingested, "line_id") == [(0,), (1,)]
+
+
+def test_a_backlog_is_worked_off_from_its_start_under_one_limit(spark, data_dir, tmp_path):
+    def stored_after(start):
+        rows = catch_up.stream_backlog_catch_up(spark, data_dir, str(tmp_path / "job"), start)
+        return rows_of(rows, "msg_offset", "batch_no")
+
+    land(data_dir, 0, [9, 1, 3, 3, 5, 8, 2, 4, 6])
+    first = [(3, 1), (4, 1), (5, 2), (6, 2), (8, 3), (9, 3)]
+    assert stored_after(at(minutes=3)) == first
+    land(data_dir, 1, [12, 1, 11, 10])
+    assert stored_after(at()) == [*first, (10, 4), (11, 4), (12, 5)]
+
+
+def test_a_backlog_can_start_at_given_offsets(spark, data_dir):
+    land(data_dir, 0, range(8))
+    stored = catch_up.stream_backlog_catch_up(spark, data_dir, start={0: 3}, max_messages=4)
+    assert Counter(rows_of(stored, "batch_no")) == {(1,): 4, (2,): 1}
+
+    # The broker's address is made up for the test.
+    broker = BrokerTopic("broker.example:9092", "t")
+    options = catch_up.positioned(broker, {0: 3}, 4).read_options(8)
+    assert (options["startingOffsets"], options["maxOffsetsPerTrigger"]) == ('{"t": {"0": 3}}', "4")
+    by_time = catch_up.positioned(broker, at(), None).read_options(8)
+    assert by_time["startingTimestamp"] == "1743163200000"
+
+
 def test_a_rerun_reads_only_the_files_that_have_landed_since(spark, data_dir, tmp_path):
     totals = []
     for written, minutes in enumerate([[0, 0], [], [0, 1]]):

@@ -9,14 +9,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from chartpulse.plans.leaderboard.board import top_entries
 from chartpulse.plans.warehouse.star import NATURAL_KEYS
 from chartpulse.schemas import MESSAGE_KEY
 from chartpulse.sources.database import DatabaseTable, default_database
-from chartpulse.sources.tables import read_table, read_topic, table_path
+from chartpulse.sources.tables import read_table, table_path
 from chartpulse.sources.topic import TOPIC_SCHEMA, BrokerTopic, FolderTopic, from_broker_records
 from chartpulse.specs import spec_sql
 from chartpulse.streaming import alerts, boards, consumer, history, star_load, stays, windows
-from chartpulse.streaming.replay import replay
+from chartpulse.streaming.replay import consume_stored_topic
 from chartpulse.streaming.runner import run_jobs
 from tests.support import (
     arrow_table,
@@ -25,6 +26,7 @@ from tests.support import (
     duck,
     expected_by_spec,
     message,
+    plan_of,
     rows_of,
 )
 
@@ -91,7 +93,7 @@ def assert_output_matches_spec(output, data_dir, name):
 
 def test_many_small_batches_give_the_same_results(spark, awkward_dir):
     jobs = table_jobs(spark, awkward_dir) | {"stream_chart_sessions": stays.ChartStays(spark)}
-    replay(read_topic(spark, awkward_dir), list(jobs.values()), batches=12)
+    consume_stored_topic(list(jobs.values()), awkward_dir, min_batches=12)
     for name, job in jobs.items():
         assert_output_matches_spec(job.read(), awkward_dir, name)
 
@@ -261,6 +263,30 @@ def test_the_wall_clock_consumer_keeps_every_message(spark, any_dir):
     assert rows_of(summary.where(F.isnull("title") != F.isnull("board_score"))) == []
 
 
+def test_by_the_wall_clock_a_redelivery_is_stored_once_and_a_batch_is_one_minute(
+    spark, topic, send, tmp_path
+):
+    best = message(0, title="t", view_count=7)
+    for batch in ([best, message(1, at(hours=1), title="t", view_count=1)], [best]):
+        send(*batch)
+        summary = consumer.stream_live_broker_consumer(spark, "", str(tmp_path / "job"), topic)
+        assert rows_of(summary) == [("t", 2, 208, 107)]
+
+
+def test_the_live_top_ten_is_a_plain_top_k_after_any_batches(spark, topic, send, tmp_path):
+    saved = [{"title": f"old {n}", "score": n} for n in range(30)]
+    pq.write_table(arrow_table("board_entries", saved), tmp_path / "saved.parquet")
+    job = boards.LeaderboardUpsert(spark, saved_entries=str(tmp_path / "saved.parquet"))
+    parts = []
+    for offset, title in enumerate(["old 3", "new", "old 3"]):
+        send(message(offset, at(minutes=offset), title=title, view_count=9 - offset))
+        top = top_entries(catch_up(job, topic), 3)
+        parts.append(set(job.catalog.current().tables["leaderboard"].parts))
+    assert "TakeOrdered" in plan_of(top) and "Aggregate" not in plan_of(top)
+    assert rows_of(top) == [(1, "new", 108), (2, "old 3", 107), (3, "old 29", 29)]
+    assert job.read().count() == 31 and len(parts[2] - parts[1]) == 1
+
+
 def test_a_broker_subscription_starts_at_the_latest_offsets_and_tolerates_loss(spark):
     # The broker's address is made up for the test.
     options = BrokerTopic("broker.example:9092", max_messages_per_batch=50).read_options(8)
