@@ -4,6 +4,7 @@
 follows, and it reports a field of the wrong type in the same way as broken syntax.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -12,7 +13,8 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from chartpulse.schemas import ANY_JSON, LONG, TEXT, record
 
-_END_MARK = "_end_of_text"
+# A key that no sender can guess, and so forge.
+_END_MARK = f"_{secrets.token_hex(8)}"
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -50,8 +52,9 @@ def _with_last_integers(found: Column, text: Column, names: Sequence[str]) -> Co
 def json_object(text: Column, schema: StructType) -> Column:
     """The fields of `schema` as a struct, which is null unless `text` is exactly one JSON object.
 
-    A field of the wrong type is null. The expression is a generator of one row per input row: that
-    keeps Catalyst from repeating the parse in every filter and projection that uses a field.
+    A text field takes any value as it was written, such as "5" or "true"; any other field of the
+    wrong type is null. The expression is a generator of one row per input row: that keeps Catalyst
+    from repeating the parse in every filter and projection that uses a field.
     """
     integers = [field.name for field in schema if field.dataType == LONG]
 

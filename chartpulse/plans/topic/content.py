@@ -10,6 +10,7 @@ from chartpulse.functions.dates import is_invalid_date
 from chartpulse.functions.json_text import is_json_value, json_integer, json_value_types
 from chartpulse.functions.once import computed_once
 from chartpulse.schemas import COUNT_FIELDS, MESSAGE_FIELDS, MESSAGE_KEY, MESSAGE_TYPES, TEXT
+from chartpulse.session import session_settings
 from chartpulse.sources.catalog import Catalog
 from chartpulse.sources.messages import parsed_message, with_duration_seconds
 from chartpulse.sources.tables import read_topic
@@ -47,7 +48,9 @@ def split_messages(topic: DataFrame, catalog: Catalog) -> tuple[DataFrame, DataF
         .withColumn("verdict", F.when(accepted, "accepted").otherwise("rejected"))
         .drop("message")
     )
-    written = catalog.replace("checked_messages", checked, divided_by="verdict")
+    # Otherwise a count that is an object with a repeated key reads as absent rather than bad.
+    with session_settings(topic.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        written = catalog.replace("checked_messages", checked, divided_by="verdict")
     return (
         written.where(F.col("verdict") == "accepted").drop("verdict", "reason", "value"),
         written.where(F.col("verdict") == "rejected").drop("verdict", *MESSAGE_FIELDS),

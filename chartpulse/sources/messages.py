@@ -19,7 +19,7 @@ def encoded_message() -> Column:
 def parsed_message(fields: Sequence[str] = MESSAGE_FIELDS, untyped: Sequence[str] = ()) -> Column:
     """The value's fields as a struct, or null if it is unreadable.
 
-    A field of the wrong type is null. Those named in `untyped` are variants of whatever was sent.
+    A count of the wrong type is null. Fields named in `untyped` are variants of whatever was sent.
     """
     kinds = {name: ANY_JSON if name in untyped else MESSAGE_TYPES[name] for name in fields}
     return json_object(utf8_text(F.col("value")), record(**kinds))
