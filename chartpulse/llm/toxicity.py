@@ -2,9 +2,9 @@
 
 The features are lexicon densities, the closeness of abuse to a second-person pronoun, and rates of
 capitals, punctuation and obfuscation. Beside small seed lexicons there is one that Spark counts
-from the labelled documents: the words and stems that mostly occur in toxic ones. A training
-document's features use a lexicon counted without its own fold, or the trees would trust that
-lexicon more than it deserves on new texts.
+from the labelled documents without a known insult: the words and stems that mostly occur in toxic
+ones. A training document's features use a lexicon counted without its own fold, or the trees would
+trust that lexicon more than it deserves on new texts.
 """
 
 from collections.abc import Iterator
@@ -22,14 +22,16 @@ from chartpulse.llm.boosting import CalibratedTrees, fit_calibrated_trees
 from chartpulse.llm.corpus import labelled_sample
 from chartpulse.llm.scoring import per_text
 from chartpulse.llm.shingles import lowest_shingles
-from chartpulse.llm.toxicity_features import FEATURES, WEIGHT_LEVELS, WordedTexts
+from chartpulse.llm.toxicity_features import FEATURES, SEED_LEXICONS, WEIGHT_LEVELS, WordedTexts
 from chartpulse.sources.workspace import scratch
 
 MAX_TRAINING_DOCUMENTS = 15_000
 MAX_LEXICON_TERMS = 30_000
 LEXICON_FOLDS = 5
-# A term's weight is its share of toxic documents, as if it had also been in so many clean ones.
-CLEAN_PRIOR = 3
+# A document votes for a term with each different word that has it, up to a limit. A term's weight
+# is its share of toxic votes, as if it had some more clean ones.
+MAX_VOTES = 3
+CLEAN_PRIOR = 5
 
 
 @dataclass(frozen=True)
@@ -127,16 +129,19 @@ def _count_lexicons(sample: DataFrame, max_terms: int) -> pd.DataFrame:
 
 
 def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each term of a slice of documents, how many of each label and fold have it."""
+    """For each term of a slice of documents, the votes that it gets by label and fold."""
     for batch in arrays.small_batches(batches, 2 * arrays.SLICE_BYTES):
         worded = WordedTexts(batch["text"])
         term_codes, terms = pd.factorize(worded.terms.ravel())
-        owners, words = worded.different_words()
+        unexplained = ~worded.have_any(SEED_LEXICONS["insults"])
+        owners, words = worded.different_words(unexplained[worded.owners])
         mentions = term_codes.reshape(worded.terms.shape)[words] * len(batch) + owners[:, None]
-        codes, owners = np.divmod(pd.unique(mentions.ravel()), len(batch))
+        mentions, votes = np.unique(mentions, return_counts=True)
+        codes, owners = np.divmod(mentions, len(batch))
         columns = batch["label"].to_numpy() * LEXICON_FOLDS + batch["fold"].to_numpy()
         tallies = np.zeros((len(_TALLIES), len(terms)), np.int64)
-        np.add.at(tallies.ravel(), columns[owners] * len(terms) + codes, 1)
+        cells = columns[owners] * len(terms) + codes
+        np.add.at(tallies.ravel(), cells, np.minimum(votes, MAX_VOTES))
         yield pa.record_batch([terms, *tallies], ["term", *_TALLIES]).filter(terms != 0)
 
 

@@ -25,7 +25,7 @@ NEAR_WORDS = 5
 
 STEM_BYTES = (3, 4, 5, 6, 7, 8, 10)
 # The learned lexicon is read at several strengths: the words whose weight reaches each of these.
-WEIGHT_LEVELS = (0.35, 0.5, 0.65, 0.8, 0.9)
+WEIGHT_LEVELS = (0.2, 0.35, 0.5, 0.65, 0.8, 0.9)
 STRONGEST_WORDS = 3
 
 # Digits and symbols that are written for the letters they resemble.
@@ -109,6 +109,11 @@ class WordedTexts:
         count = max(1, len(self._hashes))
         return np.divmod(pd.unique(self.owners[among] * count + self.codes[among]), count)
 
+    def have_any(self, words: str) -> np.ndarray:
+        """Whether each text has one of the words."""
+        listed = np.isin(self._hashes, _hashes_of(words))
+        return self._count(self.owners[listed[self.codes]]) > 0
+
     def features(self, lexicon: pd.Series) -> np.ndarray:
         """The `FEATURES` of each text, given the learned weights by term."""
         places = lexicon.index.get_indexer(self.terms.ravel()).reshape(self.terms.shape)
@@ -122,7 +127,8 @@ class WordedTexts:
             hits = np.flatnonzero(listed[self.codes])
             variety = self._count(self.different_words(hits)[0])
             columns += [self._count(self.owners[hits]) / n_words, variety]
-        addressed, aimed, proximity = self._second_person(np.any([*seeds, learned[2]], axis=0))
+        likely = weights > 0.5
+        addressed, aimed, proximity = self._second_person(np.any([*seeds, likely], axis=0))
         data, bounds = arrays.terminated(self._texts)
         style = arrays.count_classes(data, bounds, _STYLE_TABLE) / np.diff(bounds)[:, None]
         return np.column_stack(
