@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartpulse.operators.joins import salted_join
-from chartpulse.sources.workspace import materialize
+from chartpulse.sources.workspace import materialize, scratch
 from chartpulse.workers import ship_package
 
 EDGES_PER_TASK = 500_000
@@ -28,20 +28,20 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     `component` is one of the component's nodes. The result is a stored table.
     """
     ship_package(edges.sparkSession)
-    steps = []
-    edges = materialize(_tidy(edges))
-    while (tasks := ceil(edges.count() / edges_per_task)) > 1:
-        stars = materialize(_stars(edges.repartition(tasks, "a", "b"), len(steps)))
-        lowest = F.min_by("target", _draw("target", len(steps)))
-        moves = materialize(stars.groupBy("node").agg(lowest.alias("target")))
-        steps.append(moves)
-        half_moved = materialize(_follow(stars.toDF("a", "b"), "b", "a", moves))
-        edges = materialize(_tidy(_follow(half_moved, "a", "b", moves)))
-    # Going backwards joins the small late steps first and the large early ones only once.
-    final = materialize(_stars(edges.coalesce(1), len(steps)))
-    for moves in reversed(steps):
-        final = materialize(_follow(moves, "target", "node", final))
-    return final.toDF("node", "component")
+    with scratch(edges.sparkSession) as store:
+        steps, edges = [], store(_tidy(edges))
+        while (tasks := ceil(edges.count() / edges_per_task)) > 1:
+            stars = store(_stars(edges.repartition(tasks, "a", "b"), len(steps)))
+            lowest = F.min_by("target", _draw("target", len(steps)))
+            moves = store(stars.groupBy("node").agg(lowest.alias("target")))
+            steps.append(moves)
+            half_moved = store(_follow(stars.toDF("a", "b"), "b", "a", moves))
+            edges = store(_tidy(_follow(half_moved, "a", "b", moves)))
+        # Going backwards joins the small late steps first and the large early ones only once.
+        final = _stars(edges.coalesce(1), len(steps))
+        for moves in reversed(steps):
+            final = _follow(moves, "target", "node", store(final))
+        return materialize(final.toDF("node", "component"))
 
 
 def lowest_connected(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -7,15 +7,15 @@ from chartpulse.operators.joins import SALT, hot_keys, with_salt
 from chartpulse.plans.charts.listings import chart_listings
 from chartpulse.session import shuffle_partitions
 from chartpulse.sources.tables import read_polls
-from chartpulse.sources.workspace import cached, materialize
+from chartpulse.sources.workspace import Store, cached, materialize, scratch
 
 
-def _store(videos: DataFrame) -> tuple[DataFrame, int, float]:
+def _store(videos: DataFrame, store: Store) -> tuple[DataFrame, int, float]:
     """Write one iteration; also count the videos and the strength of those that link nowhere."""
     seen = Observation()
     stranded = F.sum(F.when(F.col("links") == 0, F.col("strength")))
     totals = [F.count("*").alias("videos"), F.zeroifnull(stranded).alias("stranded")]
-    return materialize(videos.observe(seen, *totals)), seen.get["videos"], seen.get["stranded"]
+    return store(videos.observe(seen, *totals)), seen.get["videos"], seen.get["stranded"]
 
 
 def chart_strengths(polls: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -31,25 +31,27 @@ def chart_strengths(polls: DataFrame, iterations: int = 20, damping: float = 0.8
     degrees = [F.sum(weight).alias("polls"), F.sum(weight * F.col("above")).alias("links")]
     upwards = Window.partitionBy("chart").orderBy(F.desc("above"))
     from_below = F.sum("per_link").over(upwards.rowsBetween(Window.unboundedPreceding, -1))
-    listings = materialize(chart_listings(polls, keep_order=True).drop("length"))
-    hot, tasks = materialize(hot_keys(listings, ["id"])), shuffle_partitions(polls.sparkSession)
-    by_video = with_salt(listings, hot, ["id"], "chart").repartition(tasks, "id", SALT)
-
-    with cached(by_video.sortWithinPartitions("id", SALT)) as listings:
-        # Strengths average 1 while iterating, which needs no count to start with.
-        start = listings.groupBy("id").agg(*degrees, F.lit(1.0).alias("strength"))
-        videos, count, stranded = _store(start)
-        for _ in range(iterations if count else 0):
-            gifts = videos.select("id", F.try_divide("strength", "links").alias("per_link"))
-            received = F.zeroifnull(F.sum(weight * F.col("from_below")))
-            strength = 1 - damping + damping * (stranded / count + received)
-            videos, _, stranded = _store(
-                listings.join(with_salt(gifts, hot, ["id"]), ["id", SALT], "left")
-                .withColumn("from_below", from_below)
-                .groupBy("id")
-                .agg(*degrees, strength.alias("strength"))
-            )
-    return videos.select("id", "polls", (F.col("strength") / count).alias("strength"))
+    with scratch(polls.sparkSession) as store:
+        listings = store(chart_listings(polls, keep_order=True).drop("length"))
+        hot, tasks = store(hot_keys(listings, ["id"])), shuffle_partitions(polls.sparkSession)
+        by_video = with_salt(listings, hot, ["id"], "chart").repartition(tasks, "id", SALT)
+        with cached(by_video.sortWithinPartitions("id", SALT)) as listings:
+            # Strengths average 1 while iterating, which needs no count to start with.
+            start = listings.groupBy("id").agg(*degrees, F.lit(1.0).alias("strength"))
+            videos, count, stranded = _store(start, store)
+            for _ in range(iterations if count else 0):
+                gifts = videos.select("id", F.try_divide("strength", "links").alias("per_link"))
+                received = F.zeroifnull(F.sum(weight * F.col("from_below")))
+                strength = 1 - damping + damping * (stranded / count + received)
+                passed_on = (
+                    listings.join(with_salt(gifts, hot, ["id"]), ["id", SALT], "left")
+                    .withColumn("from_below", from_below)
+                    .groupBy("id")
+                    .agg(*degrees, strength.alias("strength"))
+                )
+                videos, _, stranded = _store(passed_on, store)
+        share = (F.col("strength") / count).alias("strength")
+        return materialize(videos.select("id", "polls", share))
 
 
 def chart_strength_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,8 @@ def apply_retention(catalog: Catalog, days: int = RETENTION_DAYS) -> DataFrame:
 
     def judged(rows: DataFrame, is_recent: Column, landmarks: DataFrame) -> DataFrame:
         outcome = F.when(is_recent, "recent").otherwise(F.coalesce("role", F.lit("archived")))
-        return rows.join(landmarks, "snapshot_id", "left").withColumn("outcome", outcome).drop("role")
+        marked = rows.join(landmarks, "snapshot_id", "left")
+        return marked.withColumn("outcome", outcome).drop("role")
 
     with catalog.publish() as draft, scratch(catalog.spark) as store:
         history = dated(draft.read(HISTORY))

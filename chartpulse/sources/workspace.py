@@ -15,6 +15,8 @@ _SUBFOLDER_SETTING = "spark.chartpulse.workspaces"
 _ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a local session may fall back on a temporary one."""
@@ -69,8 +71,8 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A `materialize` whose tables last for the length of a block, for jobs that run on and on."""
+def scratch(spark: SparkSession) -> Iterator[Store]:
+    """A `materialize` whose tables last for the length of a block, for what no result reads."""
     parent, _, name = new_workspace(spark, "scratch").rpartition("/")
     try:
         yield lambda rows: _write_and_read(rows, f"{parent}/{name}/{uuid4().hex}")

@@ -51,5 +51,6 @@ def stream_extractor_status(
     'out_of_quota' if its last poll was refused for that reason, and else 'failing'.
     """
     job = ExtractorStatus(spark, output)
-    run_jobs([(job, stream_table(spark, data_dir, POLLS, spread=False))], settings=CATCH_UP_SETTINGS)
+    polls = stream_table(spark, data_dir, POLLS, spread=False)
+    run_jobs([(job, polls)], settings=CATCH_UP_SETTINGS)
     return job.read()

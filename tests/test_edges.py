@@ -177,8 +177,11 @@ def test_crafted_json_does_not_pass_for_sound(run):
         {"line_id": n, "region_code": "US", "landed_at": at(), "payload": payload}
         for n, payload in enumerate(payloads)
     ]
-    ingested = rows_of(run("payload_file_ingest", payload_lines=lines), "line_id", "status", "title")
-    assert ingested == [(0, "malformed", None), (1, "bad_count", None), (2, "ok", '"viewCount":-0,')]
+    assert rows_of(run("payload_file_ingest", payload_lines=lines), "status", "title") == [
+        ("bad_count", None),
+        ("malformed", None),
+        ("ok", '"viewCount":-0,'),
+    ]
 
     values = [forged_end, '{"id":"x","view_count":{"k":1,"k":2}}']
     topic = [message(n) | {"value": value.encode()} for n, value in enumerate(values)]

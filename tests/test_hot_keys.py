@@ -8,7 +8,8 @@ from chartpulse.operators import components
 from chartpulse.plans.charts import partners, strength
 from chartpulse.plans.trends.rankings import rescored_ranks
 from chartpulse.session import session_settings
-from chartpulse.sources.workspace import materialize
+from chartpulse.sources import workspace
+from chartpulse.sources.folders import Folder
 from tests.support import frame, item, plan_of, poll, rows_of, snapshot
 
 MAX_SHARE = 0.25
@@ -25,11 +26,18 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
-def stored_by(module, monkeypatch):
-    """The list of all DataFrames that a module goes on to write."""
-    stored = []
-    monkeypatch.setattr(module, "materialize", lambda rows: stored.append(rows) or materialize(rows))
-    return stored
+@pytest.fixture
+def stored(monkeypatch):
+    """All DataFrames that are written as intermediate tables from now on."""
+    written, write = [], workspace._write_and_read
+
+    def recording(rows, path):
+        written.append(rows)
+        return write(rows, path)
+
+    monkeypatch.setattr(workspace, "_write_and_read", recording)
+    monkeypatch.setattr(Folder, "remove", lambda folder, name: None)
+    return written
 
 
 def led_by_one_video(spark):
@@ -45,25 +53,21 @@ def test_tied_scores_are_ranked_in_many_tasks(many_tasks):
     assert rows_of(ranked.where("old_score = 100").select("new_rank").distinct()) == [(4_001,)]
 
 
-def test_the_listings_of_a_hit_meet_their_video_in_many_tasks(many_tasks, monkeypatch):
-    stored = stored_by(partners, monkeypatch)
+def test_the_listings_of_a_hit_meet_their_video_in_many_tasks(many_tasks, stored):
     partners.trending_partners(led_by_one_video(many_tasks))
     [listings] = [rows for rows in stored if "slice" in rows.columns]
     assert largest_share(listings) < MAX_SHARE
 
 
-def test_an_iteration_of_strengths_moves_the_listings_only_once(many_tasks, monkeypatch):
-    plans, store = [], strength._store
-    monkeypatch.setattr(strength, "_store", lambda rows: plans.append(plan_of(rows)) or store(rows))
+def test_an_iteration_of_strengths_moves_the_listings_only_once(many_tasks, stored):
     strength.chart_strengths(led_by_one_video(many_tasks), iterations=1)
-    down_to_the_listings = plans[-1].partition("InMemoryTableScan")[0]
+    down_to_the_listings = plan_of(stored[-2]).partition("InMemoryTableScan")[0]
     join = down_to_the_listings.partition("SortMergeJoin")[2]
     assert "_salt" in join and "Exchange" not in join
     assert down_to_the_listings.count("Exchange") == 2
 
 
-def test_the_edges_of_a_hub_are_followed_in_many_tasks(many_tasks, monkeypatch):
-    stored = stored_by(components, monkeypatch)
+def test_the_edges_of_a_hub_are_followed_in_many_tasks(many_tasks, stored):
     hub = many_tasks.range(1, 6_000).selectExpr("0L AS a", "id AS b")
     chain = many_tasks.range(10_000, 14_000).selectExpr("id AS a", "id + 1 AS b")
     found = components.connected_components(hub.union(chain), edges_per_task=1_500)

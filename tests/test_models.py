@@ -190,10 +190,12 @@ def test_the_next_country_is_forecast_better_than_by_popularity(request, spark,
     cases = duck(data_dir, NEXT_COUNTRIES)
     assert_same_table(result.select([0, 1, 2]), cases.select([0, 1, 2]))
 
-    forecasts = {(row["id"], row["event_date"]): row["forecast_country"] for row in result.to_pylist()}
+    rows = zip(*result.to_pydict().values())
+    forecasts = {(video, day): country for video, day, _, country in rows}
     gains = []
     for case in cases.to_pylist():
-        new = [name for name in case["by_popularity"] or [] if name not in case["reached"]] or [None]
+        new = [name for name in case["by_popularity"] or [] if name not in case["reached"]]
+        new = new or [None]
         forecast, truth = forecasts[case["id"], case["event_date"]], case["next_country"]
         assert forecast in new
         gains += [(forecast == truth) - (new[0] == truth)] * (truth is not None)
