@@ -1,6 +1,6 @@
 """Gradient-boosted trees for two classes, with isotonic calibration, on a sample in memory.
 
-The fitted model is a few small arrays, so it is applied in the same pass that computes its features.
+The fitted model is a few small arrays, so it is applied in the pass that computes its features.
 """
 
 from dataclasses import dataclass
@@ -109,7 +109,7 @@ def _cut_points(column: np.ndarray) -> np.ndarray:
 def _best_splits(
     bins: np.ndarray, nodes: np.ndarray, width: int, residuals: np.ndarray, curvatures: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each of the `width` nodes of a level, the best feature and the last bin that goes left."""
+    """For each of a level's `width` nodes, the best feature and the last bin that goes left."""
     count = bins.shape[1]
     cells = ((nodes[:, None] * count + np.arange(count)) * BINS + bins).ravel()
 

@@ -48,7 +48,8 @@ class CrossPolytopeHashing:
     seed: int = 1
 
     def __post_init__(self):
-        if min(self.tables, self.hashes) < 1 or not 0 < self.probes <= VERTICES_PER_HASH**self.hashes:
+        possible_probes = VERTICES_PER_HASH**self.hashes
+        if min(self.tables, self.hashes, self.probes) < 1 or self.probes > possible_probes:
             raise ValueError("there must be a table, a hash, and from 1 to 3^hashes probes")
 
     def codes(self, vectors: np.ndarray) -> np.ndarray:

@@ -35,7 +35,7 @@ def near_duplicate_vectors(
     hashing: CrossPolytopeHashing = CrossPolytopeHashing(),
     tile_side: int = TILE_SIDE,
 ) -> DataFrame:
-    """Link the rows (vec_id, embedding, label) with equal labels and a cosine of `min_cosine` or more.
+    """Link the rows (vec_id, embedding, label) that have equal labels and at least `min_cosine`.
 
     One row per input row: `vec_id`, `n_links` (other rows linked directly), `component_id` (the
     smallest id that links lead to) and `kept` (whether that is its own). No link is false, and the
@@ -157,7 +157,8 @@ class _Search:
         header_bytes = self._payload(0).itemsize
         for batch in batches:
             found = [np.zeros((3, 0), np.int64)]
-            for table, tile in zip(batch["bucket"].field("table").to_pylist(), tile_matrices(batch)):
+            tables = batch["bucket"].field("table").to_pylist()
+            for table, tile in zip(tables, tile_matrices(batch)):
                 payload = self._payload((tile[0].shape[1] - header_bytes) // self.number.itemsize)
                 probers, residents = (side.view(payload)[:, 0] for side in tile)
                 i, j = self._links_first_met_in(table, probers, residents)

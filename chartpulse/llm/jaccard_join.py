@@ -15,7 +15,7 @@ many words. The join uses this in four steps, and none of them can lose a link:
 Shingles are compared by 64-bit hashes.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -31,11 +31,10 @@ from chartpulse.llm.shingles import SHINGLE_WORDS, fold_sets, shingle_sets
 from chartpulse.llm.tiles import TILE_SIDE, tile_matrices, tiles
 from chartpulse.operators.components import connected_components
 from chartpulse.operators.joins import probably_in, salted_join
-from chartpulse.sources.workspace import materialize, scratch, short_lived_shuffles
+from chartpulse.sources.workspace import Store, materialize, scratch, short_lived_shuffles
 from chartpulse.workers import ship_package
 
 Batches = Iterator[pa.RecordBatch]
-Store = Callable[[DataFrame], DataFrame]
 
 _DESCRIBED = (
     "key struct<doc_id: bigint, text_hash: bigint>, n_shingles bigint, set_digest binary, "
@@ -100,6 +99,31 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return keep_documents(documents, near_duplicates(documents, similarity).where("kept"))
 
 
+def similar_pairs(
+    documents: DataFrame, similarity: Similarity = Similarity(), tile_side: int = TILE_SIDE
+) -> DataFrame:
+    """Every link between two different shingle sets, as (doc_a, doc_b, jaccard).
+
+    A set goes by its smallest id, and `doc_a` is the smaller of the two. A dense group has links by
+    the square of its size; `near_duplicates` finds the groups without listing them.
+    """
+    spark = documents.sparkSession
+    ship_package(spark)
+    corpus = texts(documents).select(document_key(), "text")
+    with short_lived_shuffles(spark), scratch(spark) as store:
+        sets = store(_different_sets(corpus.mapInArrow(partial(_describe, similarity), _DESCRIBED)))
+        unsettled = store(_unsettled_texts(corpus, sets, similarity))
+        sketched = store(_sketch_texts(corpus, unsettled, similarity))
+        members = store(_rarest_words(sketched)).withColumn("marked", F.lit(True))
+        alone = sketched.select("node", F.col("node").alias("component"))
+        links = store(_tile_links(members, sketched, alone, similarity.percent, tile_side, store))
+        for end, other in ("ab", "ba"):
+            firsts = sets.select(F.col("node").alias(end), F.col("first").alias(f"first_{end}"))
+            links = salted_join(links, firsts, [end], spread_by=other)
+        ends = [pick("first_a", "first_b")["key"]["doc_id"] for pick in (F.least, F.greatest)]
+        return materialize(links.select(*ends, "jaccard").toDF("doc_a", "doc_b", "jaccard"))
+
+
 def _different_sets(described: DataFrame) -> DataFrame:
     """A row per non-empty set. Its `node` is the hash of the text that stands for it."""
     seniority = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
@@ -132,8 +156,7 @@ def _sketch_texts(corpus: DataFrame, nodes: DataFrame, similarity: Similarity) -
 
 def _connect(sketched: DataFrame, percent: int, tile_side: int, store: Store) -> DataFrame:
     """Rows (node, component) for all nodes that have a link."""
-    views = sketched.select("node", F.inline("views"))
-    entries = store(_rarest_words(views))
+    entries = store(_rarest_words(sketched))
     # The earlier a shared word comes in a set's order, the less the set has that is its own.
     typical = F.min(F.struct("place", "node"))["node"].alias("pivot")
     pivots = entries.groupBy("word").agg(typical, F.count("*").alias("size")).where("size > 1")
@@ -143,18 +166,34 @@ def _connect(sketched: DataFrame, percent: int, tile_side: int, store: Store) ->
     components = connected_components(_verified(with_pivots, sketched, percent))
 
     contested = store(_contested_buckets(members.where("size > 2"), components, store))
+    further_links = _tile_links(contested, sketched, components, percent, tile_side, store)
+    return connected_components(further_links.select("a", "b").union(components))
+
+
+def _tile_links(
+    members: DataFrame,
+    sketched: DataFrame,
+    components: DataFrame,
+    percent: int,
+    tile_side: int,
+    store: Store,
+) -> DataFrame:
+    """The links from the marked members of a bucket to its members in other components."""
+    member = F.struct("node", "band").alias("member")
     component = F.unhex(F.lpad(F.hex(F.coalesce("component", "node")), 16, "0"))
-    payloads = views.join(components, "node", "left").select(
-        F.struct("node", "band").alias("member"), F.concat("payload", component).alias("payload")
+    payloads = (
+        sketched.select("node", F.inline("views"))
+        .join(components, "node", "left")
+        .select(member, F.concat("payload", component).alias("payload"))
     )
-    close = tiles(contested, payloads, tile_side).mapInArrow(partial(_close_pairs, percent), _PAIRS)
-    further_links = _verified(store(close.distinct()), sketched, percent)
-    return connected_components(further_links.union(components))
+    seated = members.select(F.struct("word", "band").alias("bucket"), member, "marked")
+    close = tiles(seated, payloads, tile_side).mapInArrow(partial(_close_pairs, percent), _PAIRS)
+    return _verified(store(close.distinct()), sketched, percent)
 
 
-def _rarest_words(views: DataFrame) -> DataFrame:
+def _rarest_words(sketched: DataFrame) -> DataFrame:
     """The shared words among each view's `slack + 1` rarest, with their `place` among those."""
-    words = views.select(
+    words = sketched.select("node", F.inline("views")).select(
         "node", "band", "slack", F.size("words").alias("width"), F.explode("words").alias("word")
     )
     shared = words.groupBy("word").count().where("count > 1")
@@ -181,11 +220,9 @@ def _contested_buckets(members: DataFrame, components: DataFrame, store: Store)
         .agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("parties"))
         .where("parties > 1")
     )
-    return salted_join(placed, majorities, ["word"], spread_by="node", how="inner").select(
-        F.struct("word", "band").alias("bucket"),
-        F.struct("node", "band").alias("member"),
-        (F.col("component") != F.col("largest.component")).alias("marked"),
-    )
+    contested = salted_join(placed, majorities, ["word"], spread_by="node", how="inner")
+    marked = F.col("component") != F.col("largest.component")
+    return contested.select("word", "band", "node", marked.alias("marked"))
 
 
 def _verified(pairs: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
@@ -193,7 +230,7 @@ def _verified(pairs: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
     for end, other in ("ab", "ba"):
         shingles = sketched.select(F.col("node").alias(end), F.col("shingles").alias(f"of_{end}"))
         pairs = salted_join(pairs, shingles, [end], spread_by=other, how="inner")
-    return pairs.mapInArrow(partial(_similar_pairs, percent), _PAIRS)
+    return pairs.mapInArrow(partial(_similar_pairs, percent), f"{_PAIRS}, jaccard double")
 
 
 def _leaders(sets: DataFrame, components: DataFrame) -> DataFrame:
@@ -276,8 +313,8 @@ def _close_pairs(percent: int, batches: Batches) -> Batches:
 def _similar_pairs(percent: int, batches: Batches) -> Batches:
     for batch in batches:
         sides = [arrays.flat_values(batch[side], np.uint64) for side in ("of_a", "of_b")]
-        similar = []
-        for a, b in zip(*[np.split(elements, bounds[1:-1]) for elements, bounds in sides]):
-            shared = len(np.intersect1d(a, b, assume_unique=True))
-            similar.append(100 * shared >= percent * (len(a) + len(b) - shared))
-        yield batch.select(["a", "b"]).filter(similar)
+        pairs = zip(*[np.split(elements, bounds[1:-1]) for elements, bounds in sides])
+        shared = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in pairs])
+        union = sum(np.diff(bounds) for _, bounds in sides) - shared
+        measured = batch.select(["a", "b"]).append_column("jaccard", pa.array(shared / union))
+        yield measured.filter(100 * shared >= percent * union)

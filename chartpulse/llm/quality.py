@@ -53,7 +53,7 @@ _MAX_DEVIATIONS = 6.0
 
 
 def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The `LINE_FEATURES` of all lines, the bytes in their words, and each text's bounds in them."""
+    """The `LINE_FEATURES` of all lines, the bytes in their words, and the texts' bounds."""
     data, text_bounds = arrays.terminated(texts)
     line_bounds = np.append(0, np.flatnonzero(data == ord("\n")) + 1)
     sizes, bounds = np.diff(line_bounds), np.searchsorted(line_bounds, text_bounds)

@@ -22,7 +22,7 @@ from chartpulse.llm.corpus import texts, whole_text
 from chartpulse.llm.identifiers import KINDS, Kind, identifier_spans, no_spans, span, spans_of_kind
 from chartpulse.llm.spans import bind, located_matches, replace_spans
 from chartpulse.operators.joins import probably_in, salted_join
-from chartpulse.sources.workspace import materialize, short_lived_shuffles
+from chartpulse.sources.workspace import Store, materialize, scratch, short_lived_shuffles
 
 LETTER = r"[\p{L}\p{M}]"
 TERM = f"{LETTER}+"
@@ -66,10 +66,10 @@ def find_disclosures(documents: DataFrame, policy: Policy = Policy()) -> DataFra
     packed = documents.select(F.struct("*").alias("document"), whole_text().alias("text"))
     entities = computed_once(_entity_spans(F.col("text"), policy))
     scanned = packed.select("document", entities.alias("spans"))
-    with short_lived_shuffles(documents.sparkSession):
+    with short_lived_shuffles(documents.sparkSession), scratch(documents.sparkSession) as store:
         mentioning = scanned.where(F.size("spans") > 0)
         mentioning = materialize(mentioning.withColumn("row", F.monotonically_increasing_id()))
-        revealing = materialize(_revealing_spans(documents, mentioning, policy))
+        revealing = materialize(_revealing_spans(documents, mentioning, policy, store))
     all_spans = F.sort_array(F.concat("spans", F.coalesce("revealing", no_spans())))
     marked = mentioning.join(revealing, "row", "left").select("document", all_spans.alias("spans"))
     return marked.unionByName(scanned.where(F.size("spans") == 0))
@@ -151,9 +151,11 @@ def _supported_mentions(mentioning: DataFrame, policy: Policy) -> DataFrame:
     return salted_join(mentions, supported, ["entity"], spread_by="row", how="inner")
 
 
-def _revealing_terms(documents: DataFrame, beside: DataFrame, policy: Policy) -> DataFrame:
+def _revealing_terms(
+    documents: DataFrame, beside: DataFrame, policy: Policy, store: Store
+) -> DataFrame:
     """The pairs (entity, term) that exceed the threshold, from who stands `beside` whom."""
-    together = materialize(
+    together = store(
         beside.groupBy("entity", "with_entity", "term")
         .agg(F.count("*").alias("with_both"))
         .where(F.col("with_both") >= policy.min_support)
@@ -167,21 +169,21 @@ def _revealing_terms(documents: DataFrame, beside: DataFrame, policy: Policy) ->
     return counted.where(too_much).select("entity", "term")
 
 
-def _revealing_spans(documents: DataFrame, mentioning: DataFrame, policy: Policy) -> DataFrame:
+def _revealing_spans(
+    documents: DataFrame, mentioning: DataFrame, policy: Policy, store: Store
+) -> DataFrame:
     """Rows (row, revealing): the spans of the terms that reveal an entity of their document."""
     entities = (
         _supported_mentions(mentioning, policy)
         .groupBy("row")
         .agg(F.collect_list(F.struct("entity", "with_entity")).alias("entities"))
     )
-    exposed = mentioning.join(entities, "row").select(
-        "row", "entities", _blanked(F.col("document.text"), F.col("spans")).alias("text")
-    )
-    exposed = materialize(exposed)
+    text = _blanked(F.col("document.text"), F.col("spans")).alias("text")
+    exposed = store(mentioning.join(entities, "row").select("row", "entities", text))
     beside = exposed.select(
         "row", "entities", F.explode(_terms(F.col("text"))).alias("term")
     ).select("row", "term", F.inline("entities"))
-    risky = materialize(_revealing_terms(documents, beside, policy))
+    risky = store(_revealing_terms(documents, beside, policy, store))
     suspects = probably_in(beside, risky, "term")
     banned = salted_join(suspects, risky, ["entity", "term"], spread_by="row", how="left_semi")
 

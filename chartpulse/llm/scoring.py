@@ -15,7 +15,7 @@ from chartpulse.workers import ship_package
 def per_text(
     spark: SparkSession, compute: Callable[[pa.Array], np.ndarray | pa.Array], result_type: str
 ) -> Column:
-    """A column with what `compute` makes of each whole `text`. It gets a slice of them at a time."""
+    """A column with what `compute` makes of each whole `text`. It gets a slice at a time."""
     ship_package(spark)
 
     def computed(texts: pa.Array) -> pa.Array:

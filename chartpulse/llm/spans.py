@@ -1,5 +1,6 @@
 """Column expressions that locate and replace parts of a text. Offsets count code points."""
 
+import codecs
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -69,8 +70,8 @@ def replace_spans(text: Column, spans: Column) -> Column:
     def rewrite(wide: Column, ends: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             # Decoding drops a leading byte-order mark, so give it one that isn't the text's own.
-            part = F.concat(F.lit(b"\x00\x00\xfe\xff"), wide.substr(4 * start + 1, 4 * (end - start)))
-            return F.decode(part, _UTF32)
+            part = wide.substr(4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), part), _UTF32)
 
         def up_to(span: Column, index: Column) -> Column:
             """A span begins in open text exactly if as many spans have ended as have begun."""

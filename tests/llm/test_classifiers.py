@@ -1,4 +1,4 @@
-"""The quality and toxicity models on held-out texts. The junk and abuse are made up for the test."""
+"""The quality and toxicity models on unseen texts. Junk and abuse are made up for the test."""
 
 import random
 from itertools import product
@@ -36,8 +36,8 @@ def abusive(seed):
     return " ".join(words)
 
 
-def assert_scores_every_odd_row(scores):
-    found = tally(scores, "doc_id", "score")
+def checked_odd_scores(spark, scorer, model):
+    found = tally(scorer(document_table(spark, odd_documents()), model), "doc_id", "score")
     assert found.total() == len(odd_documents()) and all(0 <= score <= 1 for _, score in found)
     by_id = dict(found.keys())
     assert by_id[-7] == by_id[-6] and found[-4, by_id[-4]] == 2
@@ -46,12 +46,13 @@ def assert_scores_every_odd_row(scores):
 
 def test_marginals_equal_those_of_all_labellings():
     draw, bounds = np.random.default_rng(0), np.array([0, 1, 6, 8, 17])
-    model, features = ChainModel(draw.normal(size=3), draw.normal(size=(2, 2))), draw.normal(size=(17, 3))
-    expected = []
+    model = ChainModel(draw.normal(size=3), draw.normal(size=(2, 2)))
+    features, expected = draw.normal(size=(17, 3)), []
     for start, end in zip(bounds, bounds[1:]):
         labellings = np.array(list(product([0, 1], repeat=end - start)))
         scores = labellings @ (features[start:end] @ model.weights)
-        weights = np.exp(scores + model.transitions[labellings[:, :-1], labellings[:, 1:]].sum(axis=1))
+        changes = model.transitions[labellings[:, :-1], labellings[:, 1:]]
+        weights = np.exp(scores + changes.sum(axis=1))
         expected += list(weights @ labellings / weights.sum())
     assert np.allclose(model.marginals(features, bounds), expected)
 
@@ -67,7 +68,7 @@ def test_quality_is_the_share_of_a_text_that_lies_in_good_lines(spark):
     assert good > 0.95 and bad < 0.05 and mostly_good == pytest.approx(0.75, abs=0.06)
     lines = sorted(tally(label_lines(document_table(spark, [(1, mixed)]), model), "line", "p_good"))
     assert [round(p_good) for _, p_good in lines] == [1] * 12 + [0] * 3
-    by_id = assert_scores_every_odd_row(score_quality(document_table(spark, odd_documents()), model))
+    by_id = checked_odd_scores(spark, score_quality, model)
     assert by_id[-6] == by_id[-5] == 0 and by_id[2**40] > 0.95
 
 
@@ -81,7 +82,7 @@ def test_toxicity_learns_a_stem_and_finds_it_in_unseen_words(spark):
     kept = drop_toxic(document_table(spark, unseen), model, threshold=0.7)
     assert kept.dtypes == training.dtypes
     assert sorted(tally(kept, "doc_id")) == [(n,) for n in range(1000, 1040, 2)]
-    by_id = assert_scores_every_odd_row(score_toxicity(document_table(spark, odd_documents()), model))
+    by_id = checked_odd_scores(spark, score_toxicity, model)
     assert by_id[-6] < 0.1
 
 

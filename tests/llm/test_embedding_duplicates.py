@@ -41,7 +41,8 @@ def by_all_cosines(rows):
         min({rows[n][0] for n in group} - {None}, default=None)
         for group in groups_of(len(rows), links)
     ]
-    return Counter((row[0], degrees[n], firsts[n], row[0] == firsts[n]) for n, row in enumerate(rows))
+    ids = [row[0] for row in rows]
+    return Counter((own, degrees[n], firsts[n], own == firsts[n]) for n, own in enumerate(ids))
 
 
 def test_links_and_groups_are_those_of_all_cosines(cluster_like):

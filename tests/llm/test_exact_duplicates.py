@@ -56,7 +56,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 def test_texts_with_equal_digests_are_never_merged(spark, monkeypatch):
     documents = document_table(spark, [(1, "a"), (2, "b"), (3, " a")])
     monkeypatch.setattr(module, "_digest", lambda text: F.lit(b"same"))
-    assert tally(exact_duplicates(documents), "doc_id", "keep_id").keys() == {(1, 3), (2, 2), (3, 3)}
+    keepers = tally(exact_duplicates(documents), "doc_id", "keep_id")
+    assert sorted(keepers) == [(1, 3), (2, 2), (3, 3)]
     monkeypatch.setattr(module, "_witness", F.length)
     with pytest.raises(DigestCollision):
         exact_duplicates(documents)

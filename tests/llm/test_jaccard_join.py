@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chartpulse.llm.jaccard_join import Similarity, near_duplicates
+from chartpulse.llm.jaccard_join import Similarity, near_duplicates, similar_pairs
 from chartpulse.llm.parity_sketches import BandedSets
 from chartpulse.llm.queries import near_copies
 from chartpulse.llm.shingles import shingle_sets
@@ -48,7 +48,8 @@ def families():
             words = list(draw.choice([family[0], draw.choice(family)]))
             for _ in range(draw.randint(1, 1 + size // 30)):
                 at = draw.choice([0, len(words), draw.randrange(len(words))])
-                words[at : at + draw.randint(0, 2)] = prose(draw.random(), draw.randint(0, 3)).split()
+                inserted = prose(draw.random(), draw.randint(0, 3)).split()
+                words[at : at + draw.randint(0, 2)] = inserted
             family.append(words)
         texts += map(" ".join, family)
     texts += [prose("boilerplate", 60) + " " + prose(n, n) for n in range(1, 40)]
@@ -70,6 +71,19 @@ def test_no_link_is_lost_and_none_is_made_up(cluster_like, percent):
     assert tally(result, "doc_id", "n_shingles", "component_id") == compared_pairwise(rows, percent)
 
 
+def test_all_similar_pairs_of_different_sets_are_listed(spark):
+    rows, firsts = [*families(), (1000, None), (1001, "")], {}
+    for doc_id, text in rows:
+        firsts.setdefault(frozenset(shingles_of(text)), doc_id)
+    expected = Counter(
+        (firsts[a], firsts[b], len(a & b) / len(a | b))
+        for a, b in combinations(firsts, 2)
+        if 5 * len(a & b) >= 4 * len(a | b)
+    )
+    pairs = similar_pairs(document_table(spark, rows), tile_side=16)
+    assert tally(pairs, "doc_a", "doc_b", "jaccard") == expected
+
+
 def test_the_report_matches_its_statement(spark, sample_dir):
     expected = by_statement(sample_dir, NEAR_COPIES_SQL)
     assert_same_table(near_copies(spark, sample_dir).toArrow(), expected)

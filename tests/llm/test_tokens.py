@@ -95,7 +95,8 @@ def test_an_unknown_id_is_not_decoded_to_nothing():
 def test_documents_are_encoded_and_decoded_whole(spark):
     path, encode = tokenizer_file(MULTILINGUAL_RANKS), library_encoder(MULTILINGUAL_RANKS)
     encoded = byte_bpe.encode_documents(document_table(spark, ROWS, partitions=1), path)
-    assert tally(encoded, "doc_id", "ids") == Counter((n, as_bytes(encode(t or ""))) for n, t in ROWS)
+    expected = Counter((doc_id, as_bytes(encode(text or ""))) for doc_id, text in ROWS)
+    assert tally(encoded, "doc_id", "ids") == expected
     decoded = tally(byte_bpe.decode_documents(encoded, path), "doc_id", "decoded")
     assert decoded == Counter((doc_id, (text or "").encode()) for doc_id, text in ROWS)
 
@@ -115,7 +116,8 @@ def test_every_id_lies_in_one_sequence_of_a_power_of_two(spark):
     numbers, lengths, batches = zip(*sorted(tally(packed, "sequence_id", "length", "batch")))
     assert list(numbers) == list(range(expected.total()))
     assert list(lengths) == sorted(lengths, reverse=True)
-    assert batches == tuple((n - lengths.index(size)) * size // 512 for n, size in enumerate(lengths))
+    in_bucket = [number - lengths.index(length) for number, length in enumerate(lengths)]
+    assert list(batches) == [place * length // 512 for place, length in zip(in_bucket, lengths)]
 
 
 @settings(deadline=None)
@@ -145,7 +147,8 @@ def test_a_token_folder_holds_all_ids_in_the_order_of_the_documents(cluster_like
     folder, encode = TokenFolder(cluster_like, str(tmp_path)), library_encoder(STORAGE_VOCABULARY)
     stored = sorted(tally(folder.read_documents(), "start", "n_tokens", "doc_id", "ids"))
     starts, counts, doc_ids, ids = zip(*stored)
-    assert Counter(zip(doc_ids, ids)) == Counter((n, as_bytes([*encode(t or ""), 2])) for n, t in ROWS)
+    expected = Counter((doc_id, as_bytes([*encode(text or ""), 2])) for doc_id, text in ROWS)
+    assert Counter(zip(doc_ids, ids)) == expected
     assert list(doc_ids) == [None, None, *sorted(n for n, _ in ROWS if n is not None)]
     assert list(starts) == [0, *np.cumsum(counts[:-1])]
     assert [4 * count for count in counts] == [len(each) for each in ids]
