@@ -13,7 +13,7 @@ from chartpulse.llm.jaccard_join import drop_near_duplicates
 from chartpulse.llm.queries import TOXICITY_THRESHOLD, training_sequences
 from chartpulse.llm.sanitisation import sanitise
 from chartpulse.llm.toxicity import drop_toxic, fit_toxicity_model
-from chartpulse.sources.workspace import materialize, short_lived_shuffles
+from chartpulse.sources.workspace import materialize, scratch, short_lived_shuffles
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of all whose texts differ only in white space. Null and blank texts are equal."""
+    """Keep one row of all whose texts differ only in white space. Null equals blank."""
     return drop_exact_duplicates(docs)
 
 
@@ -54,7 +54,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`, each written to the shared folder and read back from it."""
     docs = read_documents(spark, sf_dir)
-    with short_lived_shuffles(spark):
-        for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *filters, (_, last_stage) = STAGES
+    with short_lived_shuffles(spark), scratch(spark) as store:
+        for _, stage in filters:
+            docs = store(stage(spark, docs, sf_dir))
+        return materialize(last_stage(spark, docs, sf_dir))
