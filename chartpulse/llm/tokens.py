@@ -4,24 +4,27 @@ In DataFrames, ids are bytes: little-endian unsigned 32-bit integers, as `np.fro
 reads them.
 """
 
+import re
 import secrets
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
 from chartpulse.llm import text_arrays as arrays
 
 ID_TYPE = np.dtype("<u4")
-# The remembered pieces are indexed anew for each slice, so a slice should be of their order.
-SLICE_BYTES = 6 * 2**20
+SLICE_BYTES = 3 * 2**20
 MAX_REMEMBERED_BYTES = 12 * 2**20
 
 _PIECES_PER_CALL = 256
 _PROBE = "It's  a test,\r\n\n  naïve ΟΔΟΣ  x1 23.4 __init__ \t'll 漢字 <|endoftext|> é end \n"
+# Latin and Cyrillic letters, which no normaliser treats differently beside other letters.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x180), *range(0x400, 0x460)])))
 # The first bytes of characters that are certain not to be white space.
 _SOLID = np.ones(256, bool)
 _SOLID[[*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3]] = False
@@ -54,11 +57,14 @@ class PiecewiseEncoder:
         self._encode, self._max_bytes = encode, max_remembered_bytes
         self._pieces = pa.array([], pa.binary())
         self._ids, self._bounds = np.zeros(0, ID_TYPE), np.zeros(1, np.int64)
+        # The hashes of the remembered pieces in ascending order, and the number of each piece.
+        self._hashes, self._numbers = np.zeros(0, np.uint64), np.zeros(0, np.int32)
 
     def __call__(self, texts: pa.Array) -> Encoded:
         data, text_bounds = arrays.flat_values(texts)
         cuts = piece_bounds(data, text_bounds)
-        entries = self._look_up(arrays.byte_strings(data, cuts))
+        pieces = arrays.byte_strings(data, cuts).dictionary_encode()
+        entries = self._look_up(pieces.dictionary).take(pieces.indices.to_numpy())
         starts = self._bounds.take(entries)
         counts = self._bounds[1:].take(entries) - starts
         ids = self._ids.take(arrays.ranges(starts, counts))
@@ -66,20 +72,36 @@ class PiecewiseEncoder:
         return ids, arrays.bounds_of(counts)[np.searchsorted(cuts, text_bounds)]
 
     def _look_up(self, pieces: pa.Array) -> np.ndarray:
-        known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        if len(coded.dictionary) > known:
-            ids, bounds = self._encode(coded.dictionary[known:])
-            self._pieces, self._ids = coded.dictionary, np.concatenate([self._ids, ids])
-            self._bounds = np.concatenate([self._bounds, self._bounds[-1] + bounds[1:]])
-        return coded.indices.to_numpy()[known:]
+        """The numbers of different pieces among the remembered ones, once the new are added."""
+        data, bounds = arrays.flat_values(pieces)
+        hashes = arrays.hash_spans(data, bounds[:-1], bounds[1:])
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        numbers, is_new = np.zeros(len(pieces), np.intp), np.ones(len(pieces), bool)
+        if len(self._pieces):
+            numbers[order] = self._numbers.take(places, mode="clip")
+            is_new = np.asarray(pc.not_equal(self._pieces.take(numbers), pieces))[order]
+        if is_new.any():
+            new, places = order[is_new], places[is_new]
+            numbers[np.sort(new)] = len(self._pieces) + np.arange(len(new))
+            self._remember(pieces.take(np.sort(new)))
+            self._hashes = np.insert(self._hashes, places, hashes[new])
+            self._numbers = np.insert(self._numbers, places, numbers[new])
+        return numbers
+
+    def _remember(self, pieces: pa.Array) -> None:
+        ids, bounds = self._encode(pieces)
+        self._pieces = pa.concat_arrays([self._pieces, pieces])
+        self._ids = np.concatenate([self._ids, ids])
+        self._bounds = np.concatenate([self._bounds, self._bounds[-1] + bounds[1:]])
 
     def _forget_surplus(self) -> None:
         _, byte_bounds = arrays.flat_values(self._pieces)
         if byte_bounds[-1] > self._max_bytes:
             kept = int(np.searchsorted(byte_bounds, 0.8 * self._max_bytes, "right")) - 1
             self._pieces, self._bounds = self._pieces[:kept], self._bounds[: kept + 1]
-            self._ids = self._ids[: self._bounds[-1]]
+            self._ids, stays = self._ids[: self._bounds[-1]], self._numbers < kept
+            self._hashes, self._numbers = self._hashes[stays], self._numbers[stays]
 
 
 def as_strings(texts: pa.Array) -> list[str]:
@@ -87,35 +109,74 @@ def as_strings(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pandas()]
 
 
-@lru_cache(maxsize=1)
-def load_encoder(path: str) -> Encode:
-    """The encoder for a `tokenizers` file. No special token is added, or recognised in a text."""
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    # Each call has a high fixed cost, so many texts go into one, with an unguessable mark between.
-    mark = "".join(chr(0xF0000 + secrets.randbelow(0xFFFE)) for _ in range(4))
-    tokenizer.add_tokens([AddedToken(mark, normalized=False)])
-
-    def ids_of(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
-
-    def encode_singly(texts: pa.Array) -> Encoded:
-        encoded = [np.array(ids_of(text), ID_TYPE) for text in as_strings(texts)]
+class LibraryEncoder:
+    """A `tokenizers` file. No special token is added, or recognised in a text."""
+
+    def __init__(self, path: str):
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        # A call has a high fixed cost, so many pieces share one, with an unguessable mark between.
+        self._mark = "".join(chr(0xF0000 + secrets.randbelow(0xFFFE)) for _ in range(4))
+        self._tokenizer.add_tokens([AddedToken(self._mark, normalized=False)])
+        self._spellings = self._learn_spellings()
+        letters = "".join(map(chr, self._spellings)).replace(" ", "")
+        self._is_plain_word = re.compile(f" ?[{letters}]+" if letters else "").fullmatch
+
+    def encode_texts(self, texts: pa.Array) -> Encoded:
+        encoded = [np.array(self._ids_of(text), ID_TYPE) for text in as_strings(texts)]
         return np.concatenate(encoded), arrays.bounds_of([len(ids) for ids in encoded])
 
-    def encode_jointly(pieces: pa.Array) -> Encoded:
-        strings, step = as_strings(pieces), _PIECES_PER_CALL
-        joined = (mark.join(strings[at : at + step]) + mark for at in range(0, len(strings), step))
-        ids = np.fromiter(chain.from_iterable(map(ids_of, joined)), ID_TYPE)
-        marks = np.flatnonzero(ids == tokenizer.token_to_id(mark))
-        return np.delete(ids, marks), np.append(0, marks - np.arange(len(strings)))
+    def encode_pieces(self, pieces: pa.Array) -> Encoded:
+        """The same for many short texts. Plain words go straight to the tokenizer's model."""
+        strings = np.array(as_strings(pieces), object)
+        plain = np.fromiter(map(self._is_plain_word, strings), bool)
+        marked = chain(self._marked_words(strings[plain]), self._marked_others(strings[~plain]))
+        ids = np.fromiter(chain.from_iterable(marked), ID_TYPE)
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(self._mark))
+        given_order = np.argsort(np.argsort(~plain, kind="stable"))
+        counts = (np.diff(ends, prepend=-1) - 1)[given_order]
+        return ids[arrays.ranges(ends[given_order] - counts, counts)], arrays.bounds_of(counts)
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _marked_words(self, words: np.ndarray) -> Iterator[list[int]]:
+        tokenize, mark = self._tokenizer.model.tokenize, [self._tokenizer.token_to_id(self._mark)]
+        for word in words:
+            yield [token.id for token in tokenize(word.translate(self._spellings))] + mark
+
+    def _marked_others(self, pieces: np.ndarray) -> Iterator[list[int]]:
+        for first in range(0, len(pieces), _PIECES_PER_CALL):
+            yield self._ids_of(self._mark.join([*pieces[first : first + _PIECES_PER_CALL], ""]))
+
+    def _learn_spellings(self) -> dict[int, str]:
+        """What the steps before the model make of each plain letter, and of a leading space."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def words_of(text: str) -> list[str]:
+            text = normalizer.normalize_str(text) if normalizer else text
+            return [word for word, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+        if words_of("a") != ["a"] or len(words_of(" a")) != 1:
+            return {}
+        spellings = {ord(" "): words_of(" a")[0].removesuffix("a")}
+        for letter in _PLAIN_LETTERS:
+            spelling = "".join(words_of(letter))
+            if spelling and words_of(f"a{letter}a") == [f"a{spelling}a"]:
+                spellings[ord(letter)] = spelling
+        return spellings
 
+
+@lru_cache(maxsize=1)
+def load_encoder(path: str) -> Encode:
+    """The encoder for a `tokenizers` file, which a worker keeps from task to task."""
+    library, probe = LibraryEncoder(path), pa.array([_PROBE])
+    piecewise = PiecewiseEncoder(library.encode_pieces)
     # A tokenizer that adds a space to every text, or merges across words, needs whole texts.
-    piecewise = PiecewiseEncoder(encode_jointly)
-    is_word_wise = piecewise(pa.array([_PROBE]))[0].tolist() == ids_of(_PROBE)
-    return piecewise if is_word_wise else encode_singly
+    is_word_wise = np.array_equal(piecewise(probe)[0], library.encode_texts(probe)[0])
+    return piecewise if is_word_wise else library.encode_texts
 
 
 def encode_with_end(path: str, texts: pa.Array, end_id: int) -> Encoded:

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer, pre_tokenizers
 
-from chartpulse.llm import byte_bpe, tokens
+from chartpulse.llm import byte_bpe, text_arrays, tokens
 from chartpulse.llm.corpus import tokenizer_file
 from chartpulse.llm.grammar import compress
 from chartpulse.llm.packing import pack_documents
@@ -57,6 +57,21 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(name, texts):
     assert as_lists(*encoded) == [library_encoder(name)(text) for text in texts]
 
 
+@pytest.mark.parametrize("name", [PACKING_VOCABULARY, STORAGE_VOCABULARY])
+def test_words_of_any_letters_are_encoded_as_the_library_does(name):
+    draw, letters = np.random.default_rng(0), [chr(code) for code in range(0x41, 0x500)]
+    text = " ".join("".join(draw.choice(letters, 1 + n % 3)) for n in range(20_000))
+    ids, _ = tokens.load_encoder(tokenizer_file(name))(pa.array([text]))
+    assert ids.tolist() == library_encoder(name)(text)
+
+
+def test_pieces_with_equal_hashes_are_told_apart(monkeypatch):
+    monkeypatch.setattr(text_arrays, "hash_spans", lambda data, starts, ends: 0 * ends.view("u8"))
+    encode = tokens.PiecewiseEncoder(text_arrays.flat_values)
+    for text in ("one two", "two three one"):
+        assert bytes(encode(pa.array([text]))[0].tolist()) == text.encode()
+
+
 def test_a_tokenizer_that_depends_on_the_start_of_a_text_gets_whole_texts(tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_VOCABULARY))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
