@@ -161,3 +161,20 @@ def stored_tokens(spark: SparkSession, data_dir: str, output: str | None = None)
     stored = folder.write(read_documents(spark, data_dir), vocabulary, STORAGE_END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return stored.read_documents().select("doc_id", "start", "n_tokens", checksum)
+
+
+REPORTS = {
+    report.__name__: report
+    for report in (
+        personal_data,
+        quality_scores,
+        near_copy_vectors,
+        license_mentions,
+        exact_copies,
+        bpe_round_trip,
+        near_copies,
+        toxicity_scores,
+        packed_sequences,
+        stored_tokens,
+    )
+}

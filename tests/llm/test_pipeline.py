@@ -8,18 +8,17 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from chartpulse.llm import queries
+from chartpulse.llm.__main__ import main
 from chartpulse.llm.corpus import tokenizer_file
 from tests.llm.corpora import document_table, odd_documents, prose, tally
 
-REPORTS = [
-    queries.personal_data,
-    queries.quality_scores,
-    queries.near_copy_vectors,
-    queries.license_mentions,
-    queries.bpe_round_trip,
-    queries.stored_tokens,
-    corpus_pipeline.run,
-]
+
+@pytest.fixture
+def empty_corpus(sample_dir, tmp_path):
+    for name in ("documents", "labels", "embeddings"):
+        schema = pq.read_schema(f"{sample_dir}/{name}.parquet")
+        pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
+    return str(tmp_path)
 
 
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
@@ -36,7 +35,8 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     labels = {"doc_id": [*range(50), *range(100, 124)], "toxic": [0] * 50 + [1] * 24}
     pq.write_table(pa.table(labels), tmp_path / "labels.parquet")
 
-    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "sequences")])
+    pieces = spark.read.parquet(str(tmp_path / "sequences"))
     ids = {}
     for doc_id, _, piece in sorted(tally(pieces.where("doc_id >= 0"), "doc_id", "start", "ids")):
         ids[doc_id] = ids.get(doc_id, []) + frombuffer(piece, "<u4").tolist()
@@ -49,9 +49,11 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert odd == {(-5,): 1, (-4,): 1, (-3,): 2, (-2,): 1, (-1,): 1, (None,): 1}
 
 
-@pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.__name__)
-def test_empty_tables_give_an_empty_result(spark, sample_dir, tmp_path, report):
-    for name in ("documents", "labels", "embeddings"):
-        schema = pq.read_schema(f"{sample_dir}/{name}.parquet")
-        pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
-    assert report(spark, str(tmp_path)).collect() == []
+def test_empty_tables_pass_through_the_pipeline(spark, empty_corpus):
+    assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+
+
+@pytest.mark.parametrize("report", queries.REPORTS)
+def test_empty_tables_give_an_empty_report(spark, empty_corpus, report):
+    main([report, empty_corpus, f"{empty_corpus}/result"])
+    assert spark.read.parquet(f"{empty_corpus}/result").collect() == []
