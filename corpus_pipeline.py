@@ -5,6 +5,9 @@ last return the columns that they were given. Nulls, empty texts, repeated rows,
 further columns are treated as each operator's own description says.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chartpulse.llm.corpus import read_documents, read_labels
@@ -13,7 +16,13 @@ from chartpulse.llm.jaccard_join import drop_near_duplicates
 from chartpulse.llm.queries import TOXICITY_THRESHOLD, training_sequences
 from chartpulse.llm.sanitisation import sanitise
 from chartpulse.llm.toxicity import drop_toxic, fit_toxicity_model
-from chartpulse.sources.workspace import materialize, scratch, short_lived_shuffles
+from chartpulse.session import build_session
+from chartpulse.sources.workspace import (
+    materialize,
+    scratch,
+    short_lived_shuffles,
+    temporary_workspaces,
+)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder of documents and labels")
+    parser.add_argument("result", help="a new path for the sequences, as Parquet")
+    args, spark = parser.parse_args(argv), build_session()
+    with temporary_workspaces(spark):
+        run(spark, args.data_dir).write.parquet(args.result)
+
+
+if __name__ == "__main__":
+    main()
