@@ -32,6 +32,8 @@ def stored(monkeypatch):
     written, write = [], workspace._write_and_read
 
     def recording(rows, path):
+        # Asking for the plan fixes it as it is now, while the job's caches are still there.
+        plan_of(rows)
         written.append(rows)
         return write(rows, path)
 
