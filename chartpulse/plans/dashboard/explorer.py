@@ -67,7 +67,8 @@ def filtered_rows(
         rows = rows.where(named | platform.isNull() if None in platforms else named)
     if date_from and date_to:
         rows = rows.where(F.col("fecha").between(date_from, date_to))
-    shown = rows.select("snapshot_id", "fecha", *HEADINGS)
+    # Numbering reads its input twice, and the history should be scanned and parsed only once.
+    shown = materialize(rows.select("snapshot_id", "fecha", *HEADINGS))
     numbered = number_rows(shown, [F.desc("view_count"), "snapshot_id"])
     return numbered.drop("snapshot_id").withColumnsRenamed(HEADINGS)
 
