@@ -9,7 +9,6 @@ Spark partitions the documents and nothing is shuffled. A worker encodes each di
 
 import base64
 import heapq
-from collections.abc import Iterator
 from functools import lru_cache, partial
 
 import duckdb
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from chartpulse.llm import text_arrays as arrays
 from chartpulse.llm import tokens
 from chartpulse.llm.corpus import texts
-from chartpulse.workers import ship_package
+from chartpulse.llm.tasks import ARROW_BATCH_BYTES, Batches, prepare_workers, small_batches
 
 # The published pattern by which GPT-2-style vocabularies split a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -206,16 +205,14 @@ def _load_codec(ranks_path: str) -> RelationalCodec:
 
 
 def _apply(rows: DataFrame, ranks_path: str, *outputs: str) -> DataFrame:
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = ", ".join(["doc_id bigint", *[f"{name} binary" for name in outputs]])
     return rows.mapInArrow(partial(_code_batches, ranks_path, outputs), schema)
 
 
-def _code_batches(
-    ranks_path: str, outputs: tuple[str, ...], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _code_batches(ranks_path: str, outputs: tuple[str, ...], batches: Batches) -> Batches:
     if "ids" in outputs:
-        batches = arrays.small_batches(batches, tokens.SLICE_BYTES)
+        batches = small_batches(batches, ARROW_BATCH_BYTES)
     for batch in batches:
         codec = _load_codec(ranks_path)
         if "ids" in outputs:

@@ -7,7 +7,6 @@ vectors' codes. So tiles report counts and a spanning forest, never pairs, and a
 matrix products spread over all tasks rather than a quadratic shuffle of rows.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,17 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from chartpulse.llm.cross_polytope import MIN_DIMENSIONS, CrossPolytopeHashing, unit_vectors
+from chartpulse.llm.tasks import Batches, prepare_workers
 from chartpulse.llm.text_arrays import byte_strings
 from chartpulse.llm.tiles import TILE_SIDE, tile_matrices, tiles
 from chartpulse.operators.components import connected_components, lowest_connected
 from chartpulse.operators.joins import salted_join
 from chartpulse.sources.workspace import materialize, scratch, short_lived_shuffles
-from chartpulse.workers import ship_package
 
 _COORDINATES_AT_ONCE = 2**20
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def near_duplicate_vectors(
     embeddings: DataFrame,
@@ -47,7 +44,7 @@ def near_duplicate_vectors(
     empty table gives an empty result.
     """
     spark = embeddings.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     single = embeddings.schema["embedding"].dataType.elementType == FloatType()
     search = _Search(hashing, min_cosine, np.dtype("<f4" if single else "<f8"))
     vector = F.col("embedding").cast("array<float>" if single else "array<double>")

@@ -15,7 +15,6 @@ many words. The join uses this in four steps, and none of them can lose a link:
 Shingles are compared by 64-bit hashes.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,13 +27,11 @@ from chartpulse.llm import text_arrays as arrays
 from chartpulse.llm.corpus import document_key, keep_documents, texts
 from chartpulse.llm.parity_sketches import BandedSets, max_difference
 from chartpulse.llm.shingles import SHINGLE_WORDS, fold_sets, shingle_sets
+from chartpulse.llm.tasks import Batches, prepare_workers, small_batches
 from chartpulse.llm.tiles import TILE_SIDE, tile_matrices, tiles
 from chartpulse.operators.components import connected_components
 from chartpulse.operators.joins import probably_in, salted_join
 from chartpulse.sources.workspace import Store, materialize, scratch, short_lived_shuffles
-from chartpulse.workers import ship_package
-
-Batches = Iterator[pa.RecordBatch]
 
 _DESCRIBED = (
     "key struct<doc_id: bigint, text_hash: bigint>, n_shingles bigint, set_digest binary, "
@@ -74,7 +71,7 @@ def near_duplicates(
     gives an empty result.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     corpus = texts(documents).select(document_key(), "text")
     with short_lived_shuffles(spark), scratch(spark) as store:
         described = materialize(corpus.mapInArrow(partial(_describe, similarity), _DESCRIBED))
@@ -108,7 +105,7 @@ def similar_pairs(
     the square of its size; `near_duplicates` finds the groups without listing them.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     corpus = texts(documents).select(document_key(), "text")
     with short_lived_shuffles(spark), scratch(spark) as store:
         sets = store(_different_sets(corpus.mapInArrow(partial(_describe, similarity), _DESCRIBED)))
@@ -250,7 +247,7 @@ def _per_set(sets: BandedSets, **fields: np.ndarray | pa.Array) -> pa.Array:
 
 
 def _describe(similarity: Similarity, batches: Batches) -> Batches:
-    for batch in arrays.small_batches(batches):
+    for batch in small_batches(batches):
         sets = similarity.sets_of(batch)
         hashed_twice = sets.elements, arrays.mix(sets.elements)
         digests = np.column_stack([fold_sets(np.add, each, sets.bounds) for each in hashed_twice])
@@ -265,7 +262,7 @@ def _describe(similarity: Similarity, batches: Batches) -> Batches:
 
 
 def _words(similarity: Similarity, batches: Batches) -> Batches:
-    for batch in arrays.small_batches(batches):
+    for batch in small_batches(batches):
         sets = similarity.sets_of(batch)
         words, filled, bounds = sets.word_sketches()
         views = np.repeat(sets.view_ids(), np.diff(bounds))
@@ -274,7 +271,7 @@ def _words(similarity: Similarity, batches: Batches) -> Batches:
 
 def _sketch(similarity: Similarity, batches: Batches) -> Batches:
     """A view's payload is its node and size, followed by its bit sketch."""
-    for batch in arrays.small_batches(batches):
+    for batch in small_batches(batches):
         sets = similarity.sets_of(batch)
         (owners, bands), (words, _, word_bounds) = sets.views, sets.word_sketches()
         bits, bounds = sets.bit_sketches()

@@ -7,7 +7,6 @@ from one bucket. No sequence crosses a document, and none needs padding.
 The ids are written once, into a folder per bucket, and never shuffled.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -18,8 +17,8 @@ from pyspark.sql import functions as F
 from chartpulse.llm import text_arrays as arrays
 from chartpulse.llm import tokens
 from chartpulse.llm.corpus import texts
+from chartpulse.llm.tasks import Batches, prepare_workers, small_batches
 from chartpulse.sources.workspace import new_workspace
-from chartpulse.workers import ship_package
 
 _PIECES = (
     "doc_id bigint, start bigint, doc_tokens bigint, ids binary, in_task bigint, length bigint"
@@ -47,7 +46,7 @@ def pack_documents(
     if max_length < 1 or max_length.bit_count() != 1 or batch_tokens % max_length:
         raise ValueError("max_length must be a power of two that divides batch_tokens")
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     lengths = [max_length >> halvings for halvings in range(max_length.bit_length())]
     cut = partial(_cut_documents, tokenizer_path, end_id, np.array(lengths))
     pieces = texts(documents).mapInArrow(cut, _PIECES).withColumn("task", F.spark_partition_id())
@@ -64,10 +63,10 @@ def decompose(doc_tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray,
 
 
 def _cut_documents(
-    tokenizer_path: str, end_id: int, lengths: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+    tokenizer_path: str, end_id: int, lengths: np.ndarray, batches: Batches
+) -> Batches:
     filled = np.zeros(len(lengths), np.int64)
-    for batch in arrays.small_batches(batches, tokens.SLICE_BYTES):
+    for batch in small_batches(batches):
         ids, doc_bounds = tokens.encode_with_end(tokenizer_path, batch["text"], end_id)
         doc_tokens = np.diff(doc_bounds)
         docs, buckets = decompose(doc_tokens, lengths)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from chartpulse.llm import text_arrays as arrays
 from chartpulse.llm.corpus import labelled_sample
 from chartpulse.llm.crf import ChainModel, fit_chain_model
-from chartpulse.llm.scoring import per_text
+from chartpulse.llm.tasks import per_text
 
 MAX_TRAINING_DOCUMENTS = 4_000
 MAX_TRAINING_LINES = 50_000

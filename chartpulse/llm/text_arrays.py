@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2**20
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
@@ -41,18 +40,6 @@ def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         first = last
 
 
-def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Slices of about `limit` bytes, so that working memory doesn't follow Spark's batch size."""
-    return slices_by_size(pc.binary_length(texts).to_numpy() + 1, limit)
-
-
-def small_batches(
-    batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """The batches cut by the `text_slices` of their column `text`."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], limit))
-
-
 def flat_values(values: pa.Array, dtype: np.dtype | str = "u1") -> tuple[np.ndarray, np.ndarray]:
     """The contents of texts or byte strings as one array, and its bounds. Null is empty."""
     values = pc.fill_null(values.cast(pa.large_binary()), b"")

@@ -21,9 +21,11 @@ from chartpulse.llm import text_arrays as arrays
 from chartpulse.llm import tokens
 from chartpulse.llm.corpus import whole_text
 from chartpulse.llm.grammar import Grammar, compress, symbol_type
+from chartpulse.llm.tasks import Batches, prepare_workers, small_batches
 from chartpulse.operators.ranges import cut_into_ranges
 from chartpulse.sources.workspace import short_lived_shuffles
-from chartpulse.workers import ship_package
+
+SHARD_BYTES = 5 * 2**20
 
 _SHARD = (
     "start_in_part bigint, n_tokens bigint, doc_ids array<bigint>, doc_ends array<bigint>, "
@@ -45,20 +47,20 @@ class TokenFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        ship_package(spark)
+        prepare_workers(spark)
 
     def write(
         self,
         documents: DataFrame,
         tokenizer_path: str,
         end_id: int,
-        shard_bytes: int = tokens.SLICE_BYTES,
+        shard_bytes: int = SHARD_BYTES,
     ) -> "TokenFolder":
         """Encode each text, append `end_id`, and store the ids; fail if the folder has any.
 
-        A shard holds whole documents with about `shard_bytes` of text. A null or empty text is just
-        `end_id`. Null ids come first, and rows with equal ids are all stored, ordered by a hash of
-        their text. An empty table gives a folder without shards.
+        A shard holds whole documents of one Arrow batch, up to about `shard_bytes` of text. A null
+        or empty text is just `end_id`. Null ids come first, and rows with equal ids are all stored,
+        ordered by a hash of their text. An empty table gives a folder without shards.
         """
         doc_id = F.col("doc_id").cast("bigint")
         ordered = (
@@ -97,11 +99,9 @@ class TokenFolder:
         return self.spark.read.schema(f"{_SHARD}, part int").parquet(f"{self.path}/shards")
 
 
-def _shards(
-    tokenizer_path: str, end_id: int, shard_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _shards(tokenizer_path: str, end_id: int, shard_bytes: int, batches: Batches) -> Batches:
     written = 0
-    for batch in arrays.small_batches(batches, shard_bytes):
+    for batch in small_batches(batches, shard_bytes):
         ids, bounds = tokens.encode_with_end(tokenizer_path, batch["text"], end_id)
         grammar = compress(ids)
         yield pa.record_batch(
@@ -120,7 +120,7 @@ def _shards(
         written += len(ids)
 
 
-def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Grammar]]:
+def _opened(batches: Batches) -> Iterator[tuple[dict, Grammar]]:
     for batch in batches:
         for row in range(len(batch)):
             (shard,) = batch.slice(row, 1).to_pylist()
@@ -135,7 +135,7 @@ def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Grammar]]
             yield shard, grammar
 
 
-def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _documents(batches: Batches) -> Batches:
     for shard, grammar in _opened(batches):
         bounds = np.array([0, *shard["doc_ends"]])
         yield pa.record_batch(
@@ -148,7 +148,7 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _excerpts(start: int, stop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _excerpts(start: int, stop: int, batches: Batches) -> Batches:
     for shard, grammar in _opened(batches):
         first = max(start, shard["start"])
         ids = grammar.read(first - shard["start"], stop - shard["start"])

@@ -18,7 +18,6 @@ from tokenizers import AddedToken, Tokenizer
 from chartpulse.llm import text_arrays as arrays
 
 ID_TYPE = np.dtype("<u4")
-SLICE_BYTES = 3 * 2**20
 MAX_REMEMBERED_BYTES = 12 * 2**20
 
 _PIECES_PER_CALL = 256

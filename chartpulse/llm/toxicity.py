@@ -7,7 +7,6 @@ ones. A training document's features use a lexicon counted without its own fold,
 trust that lexicon more than it deserves on new texts.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,8 +19,8 @@ from pyspark.sql import functions as F
 from chartpulse.llm import text_arrays as arrays
 from chartpulse.llm.boosting import CalibratedTrees, fit_calibrated_trees
 from chartpulse.llm.corpus import labelled_sample
-from chartpulse.llm.scoring import per_text
 from chartpulse.llm.shingles import lowest_shingles
+from chartpulse.llm.tasks import Batches, per_text, small_batches
 from chartpulse.llm.toxicity_features import FEATURES, SEED_LEXICONS, WEIGHT_LEVELS, WordedTexts
 from chartpulse.sources.workspace import scratch
 
@@ -128,9 +127,9 @@ def _count_lexicons(sample: DataFrame, max_terms: int) -> pd.DataFrame:
     )
 
 
-def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tally_terms(batches: Batches) -> Batches:
     """For each term of a slice of documents, the votes that it gets by label and fold."""
-    for batch in arrays.small_batches(batches, 2 * arrays.SLICE_BYTES):
+    for batch in small_batches(batches):
         worded = WordedTexts(batch["text"])
         term_codes, terms = pd.factorize(worded.terms.ravel())
         unexplained = ~worded.have_any(SEED_LEXICONS["insults"])
@@ -145,10 +144,8 @@ def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([terms, *tallies], ["term", *_TALLIES]).filter(terms != 0)
 
 
-def _features_out_of_fold(
-    lexicons: pd.DataFrame, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.small_batches(batches):
+def _features_out_of_fold(lexicons: pd.DataFrame, batches: Batches) -> Batches:
+    for batch in small_batches(batches):
         folds = batch["fold"].to_numpy()
         for fold in np.unique(folds):
             rows = batch.filter(folds == fold)
