@@ -80,7 +80,8 @@ def near_duplicates(
         sketched = store(_sketch_texts(corpus, unsettled, similarity))
         components = _connect(sketched, similarity.percent, tile_side, store)
         leaders = materialize(_leaders(sets, components))
-    grouped = salted_join(described.drop("views"), leaders, ["set_digest"], spread_by="key")
+    rows = described.select("key", "n_shingles", "set_digest", "_metadata.row_index")
+    grouped = salted_join(rows, leaders, ["set_digest"], spread_by="row_index")
     leader = F.coalesce("leader", "key")
     return grouped.select(
         "key.doc_id",

@@ -142,20 +142,21 @@ def fit_quality_model(
     """Learn from `labels` (doc_id, quality), where 1 is good. Null labels are ignored.
 
     Executors compute the features of at most `max_documents` labelled documents, drawn by a hash of
-    their ids. The model is fitted to at most `max_lines` of their lines.
+    their ids. The model is fitted to at most `max_lines` of their lines, to which the different
+    texts contribute in turns, so that no long one crowds out the others.
     """
     lines = per_text(documents.sparkSession, _listed_features, "array<array<double>>")
     sample = (
         labelled_sample(documents, labels, "quality", max_documents)
+        .select("label", "text")
+        .distinct()
         .select(F.xxhash64("text").alias("draw"), "label", F.posexplode(lines))
-        .orderBy("draw", "label", "pos")
+        .orderBy(F.floor(F.col("pos") / LINES_PER_TRAINING_CHAIN), "draw", "label", "pos")
         .limit(max_lines)
         .toArrow()
     )
-    # Copies of a text lie interleaved now, and one of them is enough.
-    fresh = arrays.first_of_equals(*[sample[name].to_numpy() for name in ("draw", "label", "pos")])
     features = sample["col"].combine_chunks().flatten().to_numpy().reshape(-1, len(LINE_FEATURES))
-    return QualityModel.fit(features[fresh], sample["label"].to_numpy()[fresh])
+    return QualityModel.fit(features, sample["label"].to_numpy())
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
