@@ -21,7 +21,7 @@ ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_BYTES = 12 * 2**20
 
 _PIECES_PER_CALL = 256
-_PROBE = "It's  a test,\r\n\n  naïve ΟΔΟΣ  x1 23.4 __init__ \t'll 漢字 <|endoftext|> é end \n"
+_PROBE = "It's  a test,\r\n\n  naïve ΟΔΟΣ\u00a0 x1 2.4 _i_ \t'll 漢字 <|endoftext|> e\u0301 end \n"
 # Latin and Cyrillic letters, which no normaliser treats differently beside other letters.
 _PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x180), *range(0x400, 0x460)])))
 # The first bytes of characters that are certain not to be white space.

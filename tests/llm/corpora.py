@@ -13,6 +13,9 @@ CLASHING = (
 ).split()
 
 _SYLLABLES = "ba ce di fo gu ha ke li mo nu pa re si to vu wä zé".split()
+_UNUSUAL = (
+    "\ufeffİstanbul \u212a ΟΔΟΣ e\u0301 漢字😀\u00a0 \u3000 x\x00\x1c y \x85 it's <|endoftext|>"
+)
 
 
 def prose(seed, words, line_words=12):
@@ -35,7 +38,7 @@ def odd_documents():
         (-3, prose("the same id", 30)),
         (None, prose("no id", 30)),
         (None, None),
-        (-2, "﻿İstanbul K ΟΔΟΣ é 漢字😀  　 x\x00\x1c y \x85 it's <|endoftext|>"),
+        (-2, _UNUSUAL),
         (-1, "a" * 30_000 + " " + "\n" * 3_000 + "é" * 700),
         (2**40, prose("long", 25_000)),
     ]

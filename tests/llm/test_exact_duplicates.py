@@ -20,7 +20,7 @@ ROWS = [
     (1, "a b"),
     (2, "a\tb"),
     (3, "ab"),
-    (4, "a b"),
+    (4, "a\u00a0b"),
     (5, "x😀"),
     (6, "x 😀"),
     (None, "a\nb"),

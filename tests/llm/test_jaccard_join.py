@@ -90,7 +90,7 @@ def test_the_report_matches_its_statement(spark, sample_dir):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("aAbÉé\x00 \n\x0b ", max_size=60), min_size=2, max_size=4))
+@given(st.lists(st.text("aAbÉé\x00 \n\x0b\u00a0", max_size=60), min_size=2, max_size=4))
 def test_hashed_shingles_overlap_as_the_words_do(texts):
     hashes, bounds = shingle_sets(pa.array(texts))
     hashed = [set(hashes[start:end]) for start, end in zip(bounds, bounds[1:])]

@@ -55,7 +55,7 @@ def test_identifiers_are_those_of_the_plain_patterns(spark):
 def test_terms_that_reveal_an_entity_are_generalised_or_removed(cluster_like):
     # "Harpsichord" is seen only with the address but shares its stem; "zyx" is rare as a stem too.
     revealing = "😀 Harpsichord by Ann@mail.example, the zyxel of Quill {}"
-    overlapping = "﻿see 10.0.0.1@host.example or﻿ 10.0.0.2﻿ and +1 555 555 0100"
+    overlapping = "\ufeffsee 10.0.0.1@host.example or\ufeff 10.0.0.2\ufeff and +1 555 555 0100"
     endings = ["once", "twice", "thrice"]
     rows = [(n, revealing.format(word)) for n, word in enumerate(endings)]
     untouched = [(10 + n, "The harbour of the mail by an example") for n in range(30)]
@@ -66,7 +66,7 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(cluster_like):
     result = sanitise(documents, Policy(protected_words=["quill"]), length_column="size")
     cleaned = [
         *[f"😀 har* by [EMAIL], the [REMOVED] of [PROTECTED] {word}" for word in endings],
-        "﻿see [EMAIL] or﻿ [IP]﻿ and [PHONE]",
+        "\ufeffsee [EMAIL] or\ufeff [IP]\ufeff and [PHONE]",
     ]
     expected = [(n, text, len(text)) for n, text in enumerate(cleaned)]
     expected += [(doc_id, text, doc_id and 0) for doc_id, text in untouched]

@@ -21,7 +21,7 @@ from chartpulse.llm.token_files import TokenFolder
 from tests.llm.corpora import document_table, odd_documents, prose, tally
 
 ROWS = [*odd_documents(), *[(n, prose(n, 37 * n)) for n in range(30)]]
-_TRICKY = st.sampled_from([*"aZs't .,\n\r\t1é́ \x1c\x85 　Σ漢😀", "'ll", "  "])
+_TRICKY = st.sampled_from([*"aZs't .,\n\r\t1é\u0301\u00a0\x1c\x85\u2003\u3000Σ漢😀", "'ll", "  "])
 TEXTS = st.lists(st.lists(_TRICKY, max_size=30).map("".join), min_size=1, max_size=8)
 
 
