@@ -35,8 +35,9 @@ def near_duplicate_vectors(
     """Link the rows (vec_id, embedding, label) that have equal labels and at least `min_cosine`.
 
     One row per input row: `vec_id`, `n_links` (other rows linked directly), `component_id` (the
-    smallest id that links lead to) and `kept` (whether that is its own). No link is false, and the
-    default hashing misses fewer than 1 in 10,000 at a cosine of 0.98.
+    smallest id that links lead to) and `kept` (whether that is its own). No link is false. At a
+    cosine of 0.98, the default hashing misses fewer than 1 in 10,000 with 64 dimensions, and fewer
+    than 1 in 1,000 with 768.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero, or has a null
     or non-finite component. Vectors of different lengths don't link. Repeated rows link with each
@@ -57,7 +58,9 @@ def near_duplicate_vectors(
         meetings = tiles(_bucket_members(nodes, hashing), payloads, tile_side)
         found = store(meetings.mapInArrow(search.verify, "node long, root long, links long"))
         outcomes = materialize(_outcomes(nodes, found))
-    placed = salted_join(rows.select("vec_id", "fingerprint"), outcomes, ["fingerprint"], "vec_id")
+    origin = F.struct("vec_id", F.spark_partition_id()).alias("origin")
+    rows = rows.select("vec_id", "fingerprint", origin)
+    placed = salted_join(rows, outcomes, ["fingerprint"], spread_by="origin")
     component = F.coalesce("component_id", "vec_id")
     return placed.select(
         "vec_id",
