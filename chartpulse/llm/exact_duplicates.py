@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chartpulse.llm.corpus import document_key, keep_documents, texts
 from chartpulse.operators.joins import probably_in
-from chartpulse.sources.workspace import materialize, short_lived_shuffles
+from chartpulse.sources.workspace import Store, materialize, scratch, short_lived_shuffles
 
 WHITESPACE = r"[\x20\x09-\x0D]+"
 FAN_IN = 16
@@ -48,8 +48,8 @@ def exact_duplicates(
     )
     with short_lived_shuffles(documents.sparkSession):
         entries = materialize(_entries(normalised))
-        levels = _merge_up(entries, fan_in)
-        groups = materialize(_hand_down(levels, fan_in))
+        with scratch(documents.sparkSession) as store:
+            groups = materialize(_hand_down(_merge_up(entries, fan_in, store), fan_in))
         _compare_texts(normalised, entries.join(groups, ["holder", *_IDENTITY], "left_semi"))
     winner = F.coalesce("winner", "best")
     return entries.join(groups, ["holder", *_IDENTITY], "left").select(
@@ -104,10 +104,10 @@ def _retain_best(entries: DataFrame, *run: str) -> DataFrame:
     return kept.agg(F.min("best").alias("best"), F.sum("copies").alias("copies"))
 
 
-def _merge_up(entries: DataFrame, fan_in: int) -> list[DataFrame]:
+def _merge_up(entries: DataFrame, fan_in: int, store: Store) -> list[DataFrame]:
     """The stored runs of every level, from the leaves to the root."""
     leaves = (entries.agg(F.max("holder")).first()[0] or 0) + 1
-    levels, span = [materialize(_retain_best(entries, "holder"))], 1
+    levels, span = [store(_retain_best(entries, "holder"))], 1
     while span < leaves:
         span *= fan_in
         # At least 256 slices for each leaf below a holder, so that slices don't grow with runs.
@@ -117,7 +117,7 @@ def _merge_up(entries: DataFrame, fan_in: int) -> list[DataFrame]:
             .withColumns({"holder": _receiver(span), "slice": digest_slice})
             .repartition("holder", "slice")
         )
-        levels.append(materialize(_retain_best(received, "holder", "slice").drop("slice")))
+        levels.append(store(_retain_best(received, "holder", "slice").drop("slice")))
     return levels
 
 
@@ -135,9 +135,7 @@ def _hand_down(levels: list[DataFrame], fan_in: int) -> DataFrame:
 
 def _compare_texts(normalised: DataFrame, grouped: DataFrame) -> None:
     """Raise unless the `grouped` entries that were merged have the very same text."""
-    members = grouped.select("key").distinct()
-    suspects = probably_in(normalised.select("key", "text"), members, "key").distinct()
-    variants = suspects.join(members, "key", "left_semi").select("text").distinct()
+    variants = probably_in(normalised, grouped, "key").select("text").distinct()
     text = F.col("text")
     clash = variants.groupBy(_digest(text), _witness(text)).count().where("count > 1").first()
     if clash:
