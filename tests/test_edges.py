@@ -187,3 +187,35 @@ def test_crafted_json_does_not_pass_for_sound(run):
     topic = [message(n) | {"value": value.encode()} for n, value in enumerate(values)]
     rejected = rows_of(run("message_quarantine", topic_messages=topic), "msg_offset", "reason")
     assert rejected == [(0, "unreadable"), (1, "bad_count")]
+
+
+def test_a_minute_of_peaks_ends_just_before_the_next_and_no_row_is_late(run):
+    last_instant = at(minutes=1, microseconds=-1)
+    history = [
+        snapshot(1, event_time=at(minutes=1), title="t", view_count=7),
+        snapshot(2, event_time=at(hours=5), title="t", comment_count=1),
+        snapshot(3, event_time=at(), title="t", view_count=20),
+        snapshot(4, event_time=last_instant, title="t", view_count=11, like_count=2),
+        snapshot(5, event_time=last_instant, id=None),
+    ]
+    assert rows_of(run("history_minute_peaks", historical_events=history)) == [
+        (at(), at(minutes=1), None, None, 100),
+        (at(), at(minutes=1), "a", "t", 121),
+        (at(minutes=1), at(minutes=2), "a", "t", 107),
+        (at(hours=5), at(hours=5, minutes=1), "a", "t", 110),
+    ]
+
+
+def test_a_tenure_is_stale_from_the_first_hour_that_begins_after_its_last_sighting(run):
+    history = [
+        snapshot(1, event_time=at(hours=1, microseconds=-1), title="gone", view_count=50),
+        snapshot(2, event_time=at(), title="rising", view_count=10),
+        snapshot(3, event_time=at(hours=1), title="rising", view_count=90),
+        snapshot(4, event_time=at(hours=3), title="new", view_count=70),
+        snapshot(5, event_time=at(hours=3), title=None, view_count=999),
+    ]
+    assert rows_of(run("leaderboard_tenures", historical_events=history)) == [
+        ("gone", 3, 2, 1, at(hours=1), at(hours=4)),
+        ("new", 1, 0, 2, at(hours=4), at(hours=4)),
+        ("rising", 3, 1, 1, at(hours=1), at(hours=4)),
+    ]
