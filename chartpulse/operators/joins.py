@@ -63,9 +63,18 @@ def probably_in(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     The keys are hashed into a bitmap, a Bloom filter with one hash function. The more keys there
     are, the more other rows pass, so use it to save work ahead of an exact join.
     """
+    return _join_bitmap(rows, table, keys, "left_semi")
+
+
+def surely_not_in(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    """Exactly the rows that `probably_in` leaves out. They can bypass the exact join."""
+    return _join_bitmap(rows, table, keys, "left_anti")
+
+
+def _join_bitmap(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     digest = F.xxhash64(*keys)
     word = F.shiftrightunsigned(digest, 64 - FILTER_WORD_BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), digest.bitwiseAND(63).cast("int"))
     bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return rows.join(F.broadcast(bitmap), is_set, how)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartpulse.operators.joins import probably_in
+from chartpulse.operators.joins import probably_in, surely_not_in
 from chartpulse.session import shuffle_partitions
 
 
@@ -24,6 +24,18 @@ def missing_from(
     return keyed.join(known, "_key", "left_anti").drop("_key")
 
 
+def unseen_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`missing_from` for wide rows that may come more than once, which leaves one copy of each.
+
+    A count over the keys alone shows which are repeated or stored. Only the rows that may have such
+    a key are shuffled. `rows` is read several times, so cache it.
+    """
+    known = probably_in(stored.select(*keys), rows, *keys)
+    contested = rows.select(*keys).union(known).groupBy(*keys).count().where("count > 1")
+    settled = missing_from(probably_in(rows, contested, *keys).distinct(), known, keys)
+    return surely_not_in(rows, contested, *keys).unionByName(settled)
+
+
 def index_in_partition() -> Column:
     """A row's number from 0 within its task: the low 33 bits of Spark's increasing id."""
     return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)

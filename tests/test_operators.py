@@ -11,7 +11,7 @@ from chartpulse.operators import joins
 from chartpulse.operators.components import connected_components
 from chartpulse.operators.groups import with_group_totals
 from chartpulse.operators.intervals import blocks_covering, blocks_holding
-from chartpulse.operators.keys import missing_from, with_new_ids
+from chartpulse.operators.keys import missing_from, unseen_rows, with_new_ids
 from chartpulse.operators.picks import first_per_key, last_per_key
 from chartpulse.operators.ranges import RANGE, cut_into_ranges
 from chartpulse.operators.ranking import number_rows, top_per_group
@@ -142,6 +142,19 @@ def test_missing_keys_treat_nulls_as_equal(spark, probe):
     assert rows_of(missing_from(rows, stored, ["x", "y"], probe)) == [("A", None), ("a", 1)]
 
 
+@pytest.mark.parametrize("word_bits, most_moved", [(20, 5), (1, 1_000)])
+def test_unseen_rows_come_once_and_mostly_stay_in_their_task(
+    cluster_like, monkeypatch, word_bits, most_moved
+):
+    monkeypatch.setattr(joins, "FILTER_WORD_BITS", word_bits)
+    key = "nullif(least(id, 999), 0) AS key"
+    rows = cluster_like.range(0, 1_500, numPartitions=1).selectExpr(key, "hex(key) AS payload")
+    stored = cluster_like.range(0, 2_000, 10).selectExpr("nullif(id, 0) AS key")
+    unseen = rows_of(unseen_rows(rows, stored, ["key"]), "key", "payload", F.spark_partition_id())
+    assert [row[:2] for row in unseen] == [(n, f"{n:X}") for n in range(1_000) if n % 10]
+    assert sum(task > 0 for _, _, task in unseen) <= most_moved
+
+
 @pytest.mark.parametrize("partitions", [1, 3, 40])
 def test_new_ids_are_unique_and_above_the_old(spark, partitions):
     numbered = with_new_ids(spark.range(0, 1000, numPartitions=partitions), "new", above=2**40)
@@ -186,6 +199,8 @@ def test_a_salted_join_equals_a_plain_one_and_fills_no_task(cluster_like, how):
 @pytest.mark.parametrize("word_bits, most_others", [(20, 5), (1, 1_000)])
 def test_the_bitmap_filter_loses_no_row(spark, monkeypatch, word_bits, most_others):
     monkeypatch.setattr(joins, "FILTER_WORD_BITS", word_bits)
-    passed = rows_of(joins.probably_in(spark.range(1_000), spark.range(0, 1_000, 10), "id"))
+    rows, table = spark.range(1_000), spark.range(0, 1_000, 10)
+    passed = rows_of(joins.probably_in(rows, table, "id"))
+    assert sorted(passed + rows_of(joins.surely_not_in(rows, table, "id"))) == rows_of(rows)
     assert set(passed) >= {(n,) for n in range(0, 1_000, 10)}
     assert len(set(passed)) == len(passed) <= 100 + most_others
