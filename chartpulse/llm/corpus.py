@@ -10,7 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartpulse.operators.joins import probably_in, surely_not_in
 from chartpulse.sources.tables import table_path
+from chartpulse.sources.workspace import materialize
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,10 +50,21 @@ def document_key() -> Column:
     return F.struct(doc_id.alias("doc_id"), text_hash.alias("text_hash")).alias("key")
 
 
-def keep_documents(documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents whose `document_key` is in `keys`, with all their columns, each just once."""
-    keyed = documents.select(document_key(), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return keyed.join(keys.select("key"), "key", "left_semi").select("row.*")
+def keep_documents(documents: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The documents that are to be kept, with all their columns, each just once.
+
+    `outcomes` has a row for each row of `documents`, with its `document_key` and `kept`. Only the
+    documents that may be dropped or repeated are shuffled; the others stay where they are read.
+    """
+    surplus = materialize(
+        outcomes.groupBy("key")
+        .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+        .where("rows > 1 OR NOT kept")
+    )
+    keyed = documents.select(document_key(), F.struct("*").alias("row"))
+    suspects = probably_in(keyed, surplus, "key").dropDuplicates(["key"])
+    cleared = suspects.join(surplus.where("NOT kept"), "key", "left_anti")
+    return surely_not_in(keyed, surplus, "key").unionByName(cleared).select("row.*")
 
 
 def labelled_sample(

@@ -64,7 +64,7 @@ def exact_duplicates(
 
 def drop_exact_duplicates(documents: DataFrame, ignore: str = WHITESPACE) -> DataFrame:
     """The rows that `exact_duplicates` keeps, with all their columns."""
-    return keep_documents(documents, exact_duplicates(documents, ignore).where("kept"))
+    return keep_documents(documents, exact_duplicates(documents, ignore))
 
 
 def _digest(text: Column) -> Column:

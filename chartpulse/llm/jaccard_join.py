@@ -94,7 +94,7 @@ def near_duplicates(
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One document of each group of `near_duplicates`, with all its columns."""
-    return keep_documents(documents, near_duplicates(documents, similarity).where("kept"))
+    return keep_documents(documents, near_duplicates(documents, similarity))
 
 
 def similar_pairs(
