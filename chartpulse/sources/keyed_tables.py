@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from chartpulse.functions.utc import utc_date
-from chartpulse.operators.keys import highest_id, missing_from, with_new_ids
+from chartpulse.operators.keys import highest_id, unseen_rows, with_new_ids
 from chartpulse.operators.picks import last_per_key
 from chartpulse.operators.ranking import number_rows
 from chartpulse.schemas import DATE, INT, LONG
@@ -133,9 +133,9 @@ class InsertOnceTable:
     def insert(
         self, rows: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> None:
-        """Insert rows whose keys differ from each other; `finish` is applied to the new ones."""
+        """Insert rows, which must be copies if their keys agree; `finish` gets the new ones."""
         with cached(rows), self.catalog.publish() as draft:
-            new = finish(missing_from(rows, self._rivals(draft, rows), self.keys, probe=True))
+            new = finish(unseen_rows(rows, self._rivals(draft, rows), self.keys))
             if self.serial:
                 new = self._numbered(draft, new)
             if self.clock:

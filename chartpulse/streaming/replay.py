@@ -114,8 +114,7 @@ def consume_stored_topic(
         backlog = stream_table(spark, data_dir, TOPIC, ALL_FILES, spread=False)
         replay(backlog, jobs, partial(cut_by_arrival, min_batches=min_batches), prepare)
     else:
-        spread = any(job.parses_before_shuffle for job in jobs)
-        source = prepare(stream_table(spark, data_dir, TOPIC, spread=spread))
+        source = prepare(stream_table(spark, data_dir, TOPIC))
         run_jobs([(job, source) for job in jobs], settings=CATCH_UP_SETTINGS)
 
 

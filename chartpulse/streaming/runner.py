@@ -39,8 +39,6 @@ class StreamJob(ABC):
 
     output_mode = "append"
     settings: Mapping[str, str] = {}
-    # Whether the tasks that read the source also do the costly part, so that there must be many.
-    parses_before_shuffle = True
     # Whether a batch must not hold messages that arrived before those of an earlier batch.
     needs_arrival_order = False
 
