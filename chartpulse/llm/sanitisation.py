@@ -1,13 +1,17 @@
 """Information-theoretic sanitisation (Sánchez and Batet, JASIST 2016), in DataFrame operations.
 
 Masking an identifier isn't enough if the words around it give it away. The protected entities are
-the identifiers in the corpus and any words that the caller names. With p the share of documents
-that have something, an entity c holds IC(c) = -log p(c) of information, and a term t reveals
+the identifiers in the corpus and any words that the caller names. With p the share of distinct
+texts that have something, an entity c holds IC(c) = -log p(c) of information, and a term t reveals
 PMI(c; t) = log p(c, t) / (p(c) p(t)) of it. In the documents that mention c, every term with
 PMI(c; t) >= IC(c) / strictness is generalised to its stem, or removed if the stem reveals too much
 as well.
 
-All documents are counted, but only those that mention an entity are ever shuffled.
+Most identifiers stand in just one text or two, so the estimate is smoothed towards their kind: each
+entity is credited with one more text, which has a term as often as the texts of that kind do. That
+text counts for the term too, so a term that never occurs without the entity reveals all of it.
+
+All documents are counted, but only those that mention an entity or may have a copy are shuffled.
 """
 
 import re
@@ -21,7 +25,7 @@ from chartpulse.functions.once import computed_once
 from chartpulse.llm.corpus import texts, whole_text
 from chartpulse.llm.identifiers import KINDS, Kind, identifier_spans, no_spans, span, spans_of_kind
 from chartpulse.llm.spans import bind, located_matches, replace_spans
-from chartpulse.operators.joins import probably_in, salted_join
+from chartpulse.operators.joins import probably_in, salted_join, surely_not_in
 from chartpulse.sources.workspace import Store, materialize, scratch, short_lived_shuffles
 
 LETTER = r"[\p{L}\p{M}]"
@@ -37,18 +41,17 @@ class Policy:
     """What is protected, and how much may be revealed of it.
 
     With `strictness` 1, only terms that never occur without an entity are too revealing; with 2,
-    those that carry half of its information. A term must stand beside the entity in `min_support`
-    documents, since every rare word seems to give away the one document that it is in.
+    those that carry half of its information. A word that is in only one text singles that text
+    out, so it reveals the entities there at any strictness; a small corpus has many such words.
     `protected_words` are entities besides the identifiers, in any case.
     """
 
     strictness: float = 1.05
-    min_support: int = 3
     protected_words: Sequence[str] = ()
 
     def __post_init__(self):
-        if self.strictness < 1 or self.min_support < 1:
-            raise ValueError("strictness and min_support must be at least 1")
+        if self.strictness < 1:
+            raise ValueError("strictness must be at least 1")
         if not all(self.protected_words):
             raise ValueError("a protected word can't be empty")
 
@@ -59,19 +62,21 @@ def find_disclosures(documents: DataFrame, policy: Policy = Policy()) -> DataFra
     One row per input row: `document` (a struct of all its columns) and `spans`, sorted by start. A
     span has `start` and `end` in code points, `kind` (that of an identifier, `protected`,
     `generalised` or `removed`), `value` and `replacement`. A text without an entity, such as a null
-    or empty one, has no spans. Copies and repeated rows each count as evidence, so deduplicate
-    first. An entity that is in every document holds no information, and nothing reveals it. An
-    empty table gives an empty result.
+    or empty one, has no spans. Equal texts count once as evidence and get the same spans. An
+    entity that is in every document holds no information, and nothing reveals it. An empty table
+    gives an empty result.
     """
     packed = documents.select(F.struct("*").alias("document"), whole_text().alias("text"))
     entities = computed_once(_entity_spans(F.col("text"), policy))
     scanned = packed.select("document", entities.alias("spans"))
+    digest = F.unhex(F.sha2(F.col("document.text").cast("string"), 256))
     with short_lived_shuffles(documents.sparkSession), scratch(documents.sparkSession) as store:
-        mentioning = scanned.where(F.size("spans") > 0)
+        mentioning = scanned.where(F.size("spans") > 0).withColumn("digest", digest)
         mentioning = materialize(mentioning.withColumn("row", F.monotonically_increasing_id()))
         revealing = materialize(_revealing_spans(documents, mentioning, policy, store))
     all_spans = F.sort_array(F.concat("spans", F.coalesce("revealing", no_spans())))
-    marked = mentioning.join(revealing, "row", "left").select("document", all_spans.alias("spans"))
+    joined = salted_join(mentioning, revealing, ["digest"], spread_by="row")
+    marked = joined.select("document", all_spans.alias("spans"))
     return marked.unionByName(scanned.where(F.size("spans") == 0))
 
 
@@ -132,39 +137,63 @@ def _terms(text: Column) -> Column:
     return bind(lower_case, lambda terms: F.array_union(terms, F.transform(terms, _stem)))
 
 
-def _supported_mentions(mentioning: DataFrame, policy: Policy) -> DataFrame:
-    """Rows (row, entity, with_entity) for the entities in enough documents to be revealed.
+def _mentions(mentioning: DataFrame, store: Store) -> DataFrame:
+    """Rows (row, kind, entity, with_entity), for the first row of each distinct text.
 
-    Entities in exactly the same documents have the same statistics, so one stands for them all.
-    Otherwise a copied list of addresses would pair each of them with each of its words.
+    Entities of a kind in exactly the same texts have the same statistics, so one stands for them
+    all. Otherwise a list of addresses would pair each of them with each of its words.
     """
-    names = F.transform("spans", lambda found: F.concat_ws(":", found["kind"], found["value"]))
-    mentions = mentioning.select("row", F.explode(F.array_distinct(names)).alias("entity"))
-    supported = (
-        mentions.groupBy("entity")
+
+    def named(found: Column) -> Column:
+        entity = F.concat_ws(":", found["kind"], found["value"])
+        return F.struct(found["kind"].alias("kind"), entity.alias("entity"))
+
+    firsts = mentioning.groupBy("digest").agg(F.min("row").alias("row"))
+    names = mentioning.select("row", F.inline(F.array_distinct(F.transform("spans", named))))
+    mentions = store(names.join(firsts, "row", "left_semi"))
+    standing_for_all = (
+        mentions.groupBy("kind", "entity")
         .agg(F.count("*").alias("with_entity"), F.bit_xor(F.xxhash64("row")).alias("rows_hash"))
-        .where(F.col("with_entity") >= policy.min_support)
-        .groupBy("with_entity", "rows_hash")
+        .groupBy("kind", "with_entity", "rows_hash")
         .agg(F.min("entity").alias("entity"))
-        .drop("rows_hash")
+        .select("entity", "with_entity")
     )
-    return salted_join(mentions, supported, ["entity"], spread_by="row", how="inner")
+    return salted_join(mentions, standing_for_all, ["entity"], spread_by="row", how="inner")
+
+
+def _distinct_texts(documents: DataFrame, store: Store) -> tuple[DataFrame, int]:
+    """Each `text` once, and how many there are. Those that surely have no copy aren't shuffled."""
+    hashed = texts(documents).select("text", F.xxhash64("text").alias("text_hash"))
+    copies = store(hashed.groupBy("text_hash").count())
+    repeated = copies.where(F.col("count") > 1)
+    single = surely_not_in(hashed, repeated, "text_hash")
+    return single.unionByName(probably_in(hashed, repeated, "text_hash").distinct()), copies.count()
+
+
+def _shares_by_kind(exposed: DataFrame) -> DataFrame:
+    """Rows (kind, term, share): which part of the texts with an entity of a kind has the term."""
+    kinds = exposed.select("terms", F.explode(F.array_distinct("entities.kind")).alias("kind"))
+    sizes = kinds.groupBy("kind").agg(F.count("*").alias("with_kind"))
+    counts = kinds.select("kind", F.explode("terms").alias("term")).groupBy("kind", "term").count()
+    share = (F.col("count") / F.col("with_kind")).alias("share")
+    return counts.join(F.broadcast(sizes), "kind").select("kind", "term", share)
 
 
 def _revealing_terms(
-    documents: DataFrame, beside: DataFrame, policy: Policy, store: Store
+    documents: DataFrame, beside: DataFrame, shares: DataFrame, policy: Policy, store: Store
 ) -> DataFrame:
     """The pairs (entity, term) that exceed the threshold, from who stands `beside` whom."""
     together = store(
-        beside.groupBy("entity", "with_entity", "term")
-        .agg(F.count("*").alias("with_both"))
-        .where(F.col("with_both") >= policy.min_support)
+        beside.groupBy("kind", "entity", "with_entity", "term").agg(F.count("*").alias("with_both"))
     )
-    corpus_terms = texts(documents).select(F.explode(_terms(F.col("text"))).alias("term"))
-    frequencies = probably_in(corpus_terms, together, "term").groupBy("term").count()
-    counted = salted_join(together, frequencies, ["term"], spread_by="entity", how="inner")
-    information = F.log(F.lit(documents.count()) / F.col("with_entity"))
-    revealed = information + F.log(F.col("with_both") / F.col("count"))
+    corpus, total = _distinct_texts(documents, store)
+    corpus_terms = corpus.select(F.explode(_terms(F.col("text"))).alias("term"))
+    frequencies = probably_in(corpus_terms, shares, "term").groupBy("term").count()
+    by_kind = shares.join(frequencies, "term")
+    counted = salted_join(together, by_kind, ["kind", "term"], spread_by="entity", how="inner")
+    share = F.col("share")
+    information = F.log(F.lit(total + 1) / (F.col("with_entity") + 1))
+    revealed = information + F.log((F.col("with_both") + share) / (F.col("count") + share))
     too_much = (information > 0) & (revealed >= information / policy.strictness - _ROUNDING)
     return counted.where(too_much).select("entity", "term")
 
@@ -172,25 +201,25 @@ def _revealing_terms(
 def _revealing_spans(
     documents: DataFrame, mentioning: DataFrame, policy: Policy, store: Store
 ) -> DataFrame:
-    """Rows (row, revealing): the spans of the terms that reveal an entity of their document."""
+    """Rows (digest, revealing): the spans of the terms that reveal an entity of their text."""
     entities = (
-        _supported_mentions(mentioning, policy)
+        _mentions(mentioning, store)
         .groupBy("row")
-        .agg(F.collect_list(F.struct("entity", "with_entity")).alias("entities"))
+        .agg(F.collect_list(F.struct("kind", "entity", "with_entity")).alias("entities"))
     )
-    text = _blanked(F.col("document.text"), F.col("spans")).alias("text")
-    exposed = store(mentioning.join(entities, "row").select("row", "entities", text))
-    beside = exposed.select(
-        "row", "entities", F.explode(_terms(F.col("text"))).alias("term")
-    ).select("row", "term", F.inline("entities"))
-    risky = store(_revealing_terms(documents, beside, policy, store))
+    text = computed_once(_blanked(F.col("document.text"), F.col("spans"))).alias("text")
+    blanked = mentioning.join(entities, "row").select("row", "digest", "entities", text)
+    exposed = store(blanked.withColumn("terms", _terms(F.col("text"))))
+    terms = exposed.select("row", "entities", F.explode("terms").alias("term"))
+    beside = terms.select("row", "term", F.inline("entities"))
+    shares = store(_shares_by_kind(exposed))
+    risky = store(_revealing_terms(documents, beside, shares, policy, store))
     suspects = probably_in(beside, risky, "term")
     banned = salted_join(suspects, risky, ["entity", "term"], spread_by="row", how="left_semi")
 
     # A stem is its own stem, so it is in one group with the terms that it would replace.
-    by_stem = banned.groupBy("row", _stem(F.col("term")).alias("stem")).agg(
-        F.collect_set("term").alias("terms")
-    )
+    stem = _stem(F.substring_index("term", "*", 1)).alias("stem")
+    by_stem = banned.groupBy("row", stem).agg(F.collect_set("term").alias("terms"))
     stem_is_safe = ~F.array_contains("terms", F.col("stem"))
     treatments = by_stem.select(
         "row",
@@ -198,8 +227,9 @@ def _revealing_spans(
         F.when(stem_is_safe, "generalised").otherwise("removed").alias("kind"),
         F.when(stem_is_safe, F.col("stem")).otherwise(REMOVED).alias("replacement"),
     )
-    words = exposed.select("row", F.explode(located_matches(F.col("text"), TERM)).alias("word"))
+    word = F.explode(located_matches(F.col("text"), TERM)).alias("word")
+    words = exposed.select("row", "digest", word)
     words = probably_in(words.withColumn("term", F.lower("word.value")), risky, "term")
     found = span(F.col("word"), len(KINDS) + 1, F.col("kind"), F.col("term"), F.col("replacement"))
     treated = words.join(treatments, ["row", "term"])
-    return treated.groupBy("row").agg(F.collect_list(found).alias("revealing"))
+    return treated.groupBy("digest").agg(F.collect_list(found).alias("revealing"))

@@ -11,6 +11,7 @@ from chartpulse.llm import queries
 from chartpulse.llm.__main__ import main
 from chartpulse.llm.corpus import tokenizer_file
 from tests.llm.corpora import document_table, odd_documents, prose, tally
+from tests.llm.test_sanitisation import sanitised_plainly
 
 
 @pytest.fixture
@@ -41,9 +42,12 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     for doc_id, _, piece in sorted(tally(pieces.where("doc_id >= 0"), "doc_id", "start", "ids")):
         ids[doc_id] = ids.get(doc_id, []) + frombuffer(piece, "<u4").tolist()
     decode = Tokenizer.from_file(tokenizer_file(queries.PACKING_VOCABULARY)).decode
-    expected = clean | {200: others[200], 202: others[202].replace("ann@mail.example", "[EMAIL]")}
+    expected = clean | {200: others[200], 202: others[202]}
     expected[2**40] = prose("long", 25_000)
     del expected[1]
+    kept = [*expected.values(), *[text for _, text in odd_documents() if text]]
+    expected[202] = sanitised_plainly(kept)[others[202]]
+    assert expected[202].endswith(" [REMOVED] to [EMAIL] tod*.")
     assert {doc_id: decode(each[:-1]) for doc_id, each in ids.items()} == expected
     odd = tally(pieces.where("start = 0 AND (doc_id < 0 OR doc_id IS NULL)"), "doc_id")
     assert odd == {(-5,): 1, (-4,): 1, (-3,): 2, (-2,): 1, (-1,): 1, (None,): 1}

@@ -3,9 +3,12 @@
 import random
 import re
 from collections import Counter
+from math import log
+
+import pytest
 
 from chartpulse.llm.sanitisation import Policy, find_disclosures, sanitise
-from tests.llm.corpora import document_table, odd_documents, tally
+from tests.llm.corpora import document_table, odd_documents, prose, tally
 
 
 def digits(value):
@@ -36,6 +39,38 @@ def found_plainly(text):
     return tuple(sorted(spans, key=lambda span: span[1]))
 
 
+def sanitised_plainly(texts, strictness=Policy().strictness):
+    """What becomes of each text, for identifiers that are in canonical form and don't overlap."""
+    word, entities, terms, masked = r"(?<![\[\w])[^\W\d_]+", {}, {}, {}
+    for text in set(texts):
+        spans, masked[text] = found_plainly(text), text
+        for kind, start, end in reversed(spans):
+            masked[text] = f"{masked[text][:start]}[{kind.upper()}]{masked[text][end:]}"
+        entities[text] = {(kind, text[start:end]) for kind, start, end in spans}
+        words = {found.lower() for found in re.findall(word, masked[text])}
+        terms[text] = words | {f"{found[:3]}*" for found in words}
+
+    def reveals(term, entity):
+        with_term = {text for text in terms if term in terms[text]}
+        with_entity = {text for text in terms if entity in entities[text]}
+        with_kind = {text for text in terms if entity[0] in dict(entities[text])}
+        share = len(with_kind & with_term) / len(with_kind)
+        p_entity = (len(with_entity) + 1) / (len(terms) + 1)
+        given_term = (len(with_entity & with_term) + share) / (len(with_term) + share)
+        return log(given_term / p_entity) >= -log(p_entity) / strictness - 1e-9
+
+    def cleaned(text):
+        def treated(match):
+            for form in (match[0], f"{match[0][:3].lower()}*"):
+                if not any(reveals(form.lower(), entity) for entity in entities[text]):
+                    return form
+            return "[REMOVED]"
+
+        return re.sub(word, treated, masked[text])
+
+    return {text: cleaned(text) for text in masked}
+
+
 def test_identifiers_are_those_of_the_plain_patterns(spark):
     parts = [*"..--  @@+()a😀\n", "1", "25", "256", "007", "x@y.z", "10.0.0.1", "4111111111111111"]
     parts += ["+1 (555) 555-0100", "4111 1111-1111 1111"]
@@ -44,10 +79,11 @@ def test_identifiers_are_those_of_the_plain_patterns(spark):
     texts += ["a@b.c+d@e.f", "1.2.3.4.5.6.7.8", "7" * 4_000, "1 " * 9_000, "a@b" + ".c" * 9_000]
     texts += [" é ".join(f"u{n}@mail.example" for n in range(count)) for count in (63, 64, 65, 700)]
     rows = [*enumerate(texts), *odd_documents()]
-    result = find_disclosures(document_table(spark, rows), Policy(min_support=10**6))
+    result = find_disclosures(document_table(spark, rows))
+    entities = "filter(spans, span -> span.kind NOT IN ('generalised', 'removed')) AS spans"
     found = Counter(
         (row.doc_id, tuple((span.kind, span.start, span.end) for span in row.spans))
-        for row in result.select("document.doc_id", "spans").collect()
+        for row in result.selectExpr("document.doc_id", entities).collect()
     )
     assert found == Counter((doc_id, found_plainly(text or "")) for doc_id, text in rows)
 
@@ -64,9 +100,10 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(cluster_like):
     documents = documents.withColumn("size", documents.doc_id * 0)
 
     result = sanitise(documents, Policy(protected_words=["quill"]), length_column="size")
+    # The endings, "see", "or" and "and" are in no other text of this corpus either.
     cleaned = [
-        *[f"😀 har* by [EMAIL], the [REMOVED] of [PROTECTED] {word}" for word in endings],
-        "\ufeffsee [EMAIL] or\ufeff [IP]\ufeff and [PHONE]",
+        *["😀 har* by [EMAIL], the [REMOVED] of [PROTECTED] [REMOVED]"] * len(endings),
+        "\ufeff[REMOVED] [EMAIL] [REMOVED]\ufeff [IP]\ufeff [REMOVED] [PHONE]",
     ]
     expected = [(n, text, len(text)) for n, text in enumerate(cleaned)]
     expected += [(doc_id, text, doc_id and 0) for doc_id, text in untouched]
@@ -75,7 +112,43 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(cluster_like):
 
 
 def test_a_stricter_policy_also_takes_terms_that_reveal_a_part(spark):
-    # Of 48 documents, 3 have the address: 4 bits. "lute" is in 12 and reveals 2; "oboe" is in 13.
+    # Smoothed, the address is in 2 of 5 texts: 1.32 bits. "lute" reveals 0.74 and "oboe" 0.32.
     texts = ["10.1.1.1 lute oboe"] * 3 + ["lute oboe"] * 9 + ["oboe"] + ["drum"] * 35
     result = sanitise(document_table(spark, [*enumerate(texts)]), Policy(strictness=2))
     assert tally(result, "text") == Counter(zip(["[IP] [REMOVED] oboe"] * 3 + texts[3:]))
+
+
+@pytest.mark.parametrize("copies", [1, 4])
+def test_identifiers_in_one_or_two_texts_are_protected_however_often_copied(spark, copies):
+    cleaned = {
+        "ask Zwirble at zw@mail.example": "ask [REMOVED] at [EMAIL]",
+        "Zwirble is at zw@mail.example": "[REMOVED] is at [EMAIL]",
+        "ask Harkwell at hk@mail.example": "ask har* at [EMAIL]",
+        "Quonset is at +1 555 555 0100": "[REMOVED] is at [PHONE]",
+        "ask Xu at 10.0.0.7": "ask [REMOVED] at [IP]",
+        "ask at desk@mail.example": "ask at [EMAIL]",
+    }
+    cleaned |= {text: text for text in (f"ask who is at harbour {n}" for n in range(9))}
+    result = sanitise(document_table(spark, [*enumerate([*cleaned] * copies)]))
+    assert tally(result, "text") == Counter(zip([*cleaned.values()] * copies))
+
+
+def test_a_term_that_goes_with_a_kind_reveals_more_of_its_identifiers(spark):
+    # An address holds 3 bits. Both words are in 4 texts, but "lute" is beside all 4 addresses and
+    # reveals 1.68 bits, while "oboe" is beside one and reveals 1.23.
+    texts = ["10.1.1.1 lute oboe", *[f"10.1.1.{n} lute" for n in (2, 3, 4)]]
+    others = [f"oboe {n}" for n in range(3)] + [f"drum {n}" for n in range(8)]
+    result = sanitise(document_table(spark, [*enumerate(texts + others)]), Policy(strictness=2))
+    cleaned = ["[IP] [REMOVED] oboe", *["[IP] [REMOVED]"] * 3]
+    assert tally(result, "text") == Counter(zip(cleaned + others))
+
+
+@pytest.mark.parametrize("strictness", [1, 2])
+def test_the_texts_are_those_of_a_plain_count(cluster_like, strictness):
+    draw = random.Random(5)
+    identifiers = [form.format(n) for form in ("u{}@mail.example", "10.0.0.{}") for n in range(25)]
+    texts = [" ".join([prose(n, 20), *draw.sample(identifiers, n % 3)]) for n in range(90)]
+    texts += [*draw.choices(texts, k=40), *[texts[1]] * 450]
+    result = sanitise(document_table(cluster_like, [*enumerate(texts)]), Policy(strictness))
+    cleaned = sanitised_plainly(texts, strictness)
+    assert tally(result, "doc_id", "text") == Counter(enumerate(map(cleaned.get, texts)))
