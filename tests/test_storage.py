@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from chartpulse.plans.history.database_copy import history_database_append
 from chartpulse.schemas import INSTANT, LONG, record
 from chartpulse.session import session_settings
 from chartpulse.sources import catalog as catalogs
@@ -13,7 +14,7 @@ from chartpulse.sources import database, workspace
 from chartpulse.sources.catalog import Catalog, MissingTable, PublishConflict
 from chartpulse.sources.database import DatabaseTable, configured_database, default_database
 from chartpulse.sources.keyed_tables import InsertOnceTable, UpsertTable
-from tests.support import START, at, frame, rows_of, snapshot
+from tests.support import START, at, frame, rows_of, snapshot, write_tables
 
 
 def files_under(folder):
@@ -126,6 +127,18 @@ def test_a_cluster_gets_neither_a_temporary_folder_nor_an_embedded_database(spar
         default_database(spark)
 
 
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_the_embedded_database_goes_to_the_shared_folder(spark, tmp_path, monkeypatch, scheme):
+    rows = [snapshot(1, title="ab", view_count=7), snapshot(2, like_count=1)]
+    data_dir = write_tables(tmp_path / "data", historical_events=rows * 2)
+    shared = tmp_path / "shared folder"
+    monkeypatch.setattr(workspace, "SHARED_FOLDER_SETTING", "spark.stand.in")
+    with session_settings(spark, {"spark.stand.in": f"{scheme}{shared}"}):
+        days = rows_of(history_database_append(spark, data_dir))
+    assert days == [(START.date(), "youtube", 2, 212, 2, at(seconds=2))]
+    assert len(list(shared.glob("chartpulse/database-*/service.properties"))) == 1
+
+
 def test_database_settings_come_from_the_session(spark):
     # The address and the password are made up for the test.
     settings = {"url": "jdbc:postgresql://db.example/history", "password": "made-up"}
