stored_state_takeover: stop searching the stored history for what is known

Symptom: Each batch scanned the whole taken-over history three times for offsets that it doesn't have and measured its own time span twice; the load then scanned the history again for its highest id.
Evidence: On the large input (1,883,986 stored rows, 410,054 messages) the job read 21,164,622 rows in 56 Parquet scans and 49 exchanges, shuffled 249 MB and broadcast up to 25 MB.
Fix: Reuse what the table knows: it notes once that its starting files have no keys and skips them unless a message has none either, a batch's span is passed on, and the load's mark comes from the id blocks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 905 -> 830 s, shuffle 2.56 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 17.72 -> 10.01 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3073 -> 2975 s, shuffle 15.90 -> 15.11 GB, spill 3.27 -> 2.50 GB, read 107.47 -> 60.97 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 919 -> 942 s, shuffle 2.56 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 17.72 -> 10.00 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -148,6 +148,8 @@ class Deployment:
 
         It fails with `MissingTable`, and writes nothing, until the consumer has made the history.
         """
+        # Taken before the history is read, so that rows stored meanwhile lie above it.
+        mark = self.consumer.history.table.serial_mark()
         unloaded, loaded = self.history(), self.warehouse.current().notes.get(LOADED_NOTE)
         if loaded is not None:
             unloaded = unloaded.where(F.col("snapshot_id") > loaded)
@@ -155,7 +157,7 @@ class Deployment:
         added = load_star(open_star(self.warehouse), unloaded, order, strict)
         # If this note is lost, the next load only reads some rows again, which adds nothing.
         with self.warehouse.publish() as draft:
-            draft.notes[LOADED_NOTE] = unloaded.agg(F.max("snapshot_id")).first()[0] or loaded
+            draft.notes[LOADED_NOTE] = mark
         return added
 
     def refresh(self) -> dict[str, DataFrame]:

@@ -82,6 +82,11 @@ class Release:
         base = self._read_base(name)
         return base.union(self._read_parts(name, parts)) if parts else base
 
+    def read_written(self, name: str, divisions: Collection[str]) -> DataFrame:
+        """Like `read`, but without the files that the table started from."""
+        parts = [part for part in self.tables[name].parts if _division_of(part) in divisions]
+        return self._read_parts(name, parts)
+
     def _read_base(self, name: str) -> DataFrame:
         """The files that a table started from, which are listed only once however often read."""
         if name not in self._bases:

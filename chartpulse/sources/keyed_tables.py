@@ -2,9 +2,11 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from math import inf
+from operator import and_
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -127,15 +129,23 @@ class InsertOnceTable:
                 return
             draft.create(self.name, StructType(fields), base, self.clock and _DAY)
             if base and self.serial:
-                (highest,) = draft.read(self.name).agg(highest_id(self.serial)).first()
+                figures = highest_id(self.serial), F.every(self._is_keyless())
+                highest, keyless = draft.read(self.name).agg(*figures).first()
                 draft.notes[f"{self.name}.serials_above"] = highest
+                draft.notes[f"{self.name}.keyless_base"] = keyless
 
     def insert(
-        self, rows: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self,
+        rows: DataFrame,
+        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        span: Row | None = None,
     ) -> None:
-        """Insert rows, which must be copies if their keys agree; `finish` gets the new ones."""
+        """Insert rows, which must be copies if their keys agree; `finish` gets the new ones.
+
+        A caller that already has the `span` of the rows saves a pass over them by giving it.
+        """
         with cached(rows), self.catalog.publish() as draft:
-            new = finish(unseen_rows(rows, self._rivals(draft, rows), self.keys))
+            new = finish(unseen_rows(rows, self._rivals(draft, rows, span), self.keys))
             if self.serial:
                 new = self._numbered(draft, new)
             if self.clock:
@@ -146,38 +156,54 @@ class InsertOnceTable:
     def read(self) -> DataFrame:
         return self.catalog.read(self.name).drop(_DAY)
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows in the stretch of `clock` that `rows` span."""
-        return self._read_span(self.catalog.current(), self._span(rows))
+    def read_around(self, span: Row) -> DataFrame:
+        """The stored rows in a `span` of `clock`."""
+        return self._read_span(self.catalog.current().read, span)
+
+    def span(self, rows: DataFrame) -> Row:
+        """The stretch of `clock` that rows cover, and whether any of them has no key."""
+        micros = F.unix_micros(self.clock)
+        return rows.agg(
+            F.collect_set(utc_date(self.clock).cast("string")).alias("days"),
+            F.zeroifnull(F.min(micros)).alias("earliest"),
+            F.zeroifnull(F.max(micros)).alias("latest"),
+            F.some(self._is_keyless()).alias("has_keyless"),
+        ).first()
+
+    def serial_mark(self) -> int:
+        """A number that no stored row's `serial` exceeds, and that of every later row will."""
+        return self._block_start(self.catalog.current()) + SERIALS_PER_INSERT
+
+    def _block_start(self, release: Release) -> int:
+        highest_in_base = release.notes.get(f"{self.name}.serials_above", 0)
+        return highest_in_base + release.number * SERIALS_PER_INSERT
+
+    def _is_keyless(self) -> Column:
+        return reduce(and_, map(F.isnull, self.keys))
 
     def _numbered(self, draft: Draft, rows: DataFrame) -> DataFrame:
-        above = draft.notes.get(f"{self.name}.serials_above", 0) + draft.number * SERIALS_PER_INSERT
+        above = self._block_start(draft)
         if not self.serial_order:
             return with_new_ids(rows, self.serial, above)
         return number_rows(rows, self.serial_order).withColumn(self.serial, F.col("place") + above)
 
-    def _rivals(self, draft: Draft, rows: DataFrame) -> DataFrame:
+    def _rivals(self, draft: Draft, rows: DataFrame, span: Row | None) -> DataFrame:
         """The stored rows that could have the key of one of `rows`."""
         if not self.clock:
             return draft.read(self.name)
-        span, note = self._span(rows), f"{self.name}.latest"
+        span, note = span or self.span(rows), f"{self.name}.latest"
         stored_until = draft.notes.get(note, -inf)
         if span.days:
             draft.notes[note] = max(stored_until, span.latest)
-        # A stream that runs in order brings only newer rows, and then nothing is read at all.
+        # Starting files without keys can only match a row that has no key either.
+        skip_base = draft.notes.get(f"{self.name}.keyless_base") and not span.has_keyless
+        read = draft.read_written if skip_base else draft.read
+        # A stream that runs in order brings only newer rows, and then no earlier insert is read.
         if not span.days or span.earliest > stored_until:
-            return draft.read(self.name, divisions=())
-        return self._read_span(draft, span)
-
-    def _span(self, rows: DataFrame) -> Row:
-        micros = F.unix_micros(self.clock)
-        return rows.agg(
-            F.collect_set(utc_date(self.clock).cast("string")).alias("days"),
-            F.zeroifnull(F.min(micros)).alias("earliest"),
-            F.zeroifnull(F.max(micros)).alias("latest"),
-        ).first()
+            return read(self.name, divisions=())
+        return self._read_span(read, span)
 
-    def _read_span(self, release: Release, span: Row) -> DataFrame:
+    def _read_span(self, read: Callable[..., DataFrame], span: Row) -> DataFrame:
         ends = [F.timestamp_micros(F.lit(micros)) for micros in (span.earliest, span.latest)]
-        of_those_days = release.read(self.name, divisions=set(span.days))
+        of_those_days = read(self.name, divisions=set(span.days))
         return of_those_days.where(F.col(self.clock).between(*ends)).drop(_DAY)

@@ -8,11 +8,14 @@ import pytest
 from chartpulse import deployment
 from chartpulse.deployment import SIDE_JOBS, Deployment
 from chartpulse.plans.trends.growth import velocity
+from chartpulse.schemas import TOPIC
 from tests.support import (
     arrow_table,
     at,
     chartpulse,
+    frame,
     item,
+    message,
     poll,
     rows_of,
     snapshot,
@@ -129,6 +132,26 @@ def test_a_new_home_continues_stored_tables(spark, tmp_path):
     assert rows_of(tables["fact_engagement"], "id_video", "view_count") == [(40, 1), (41, 2)]
 
 
+def test_each_load_gets_the_new_rows_without_a_search_for_the_last(spark, tmp_path, monkeypatch):
+    system, handed_over = Deployment(spark, str(tmp_path / "home")), []
+    old = snapshot(0, id="old") | {"snapshot_id": 10**15}
+    system.take_over(write_tables(tmp_path / "stored", historical_events=[old]))
+    monkeypatch.setattr(deployment, "load_star", lambda _, rows, *rest: handed_over.append(rows))
+    spark_jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    listeners = spark.sparkContext._jsc.sc().listenerBus()
+    for offsets in ([0], [], [0, 1, 2]):
+        batch = frame(spark, TOPIC, [message(n, id=f"v{n}") for n in offsets])
+        system.consumer.history.store(batch)
+        listeners.waitUntilEmpty()
+        last_job = max(spark_jobs())
+        system.load()
+        listeners.waitUntilEmpty()
+        assert max(spark_jobs()) == last_job
+    system.load()
+    loaded = [rows_of(rows, "id") for rows in handed_over]
+    assert loaded == [[("old",), ("v0",)], [], [("v1",), ("v2",)], []]
+
+
 @pytest.mark.parametrize(
     "job", [deployment.polls_to_live_top_ten, deployment.topic_to_warehouse_report]
 )

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import create_autospec
 
 import pytest
 from pyspark.sql import functions as F
@@ -105,6 +106,32 @@ def test_a_key_is_inserted_once_in_whatever_order_rows_come(spark, catalog, monk
     assert len(set(numbers)) == 6 and list(batches) == sorted(batches)
 
 
+@pytest.mark.parametrize(
+    "base_keys, keys, added, reads_base",
+    [
+        ([None, None], [1, 1, 2], [1, 2], False),
+        ([None, None], [], [], False),
+        ([None, None], [None, 1], [1], True),
+        ([None, 1], [1, 2], [2], True),
+        ([], [None, None, 1], [None, 1], True),
+    ],
+)
+def test_an_insert_reads_the_starting_files_only_if_they_can_have_its_keys(
+    spark, catalog, tmp_path, monkeypatch, base_keys, keys, added, reads_base
+):
+    schema, base = record(id=LONG, seen=INSTANT), str(tmp_path / "base")
+    spark.createDataFrame([(key, START) for key in base_keys], schema).write.parquet(base)
+    table = InsertOnceTable(catalog, "seen", ["id"], "seen", serial="number")
+    table.create(schema, base)
+    original = catalogs.Release._read_base
+    read_base = create_autospec(original, side_effect=original)
+    monkeypatch.setattr(catalogs.Release, "_read_base", read_base)
+    for _ in range(2):
+        table.insert(spark.createDataFrame([(key, START) for key in keys], schema))
+    assert read_base.called == reads_base
+    assert rows_of(table.read().where("number IS NOT NULL"), "id") == [(key,) for key in added]
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark, tmp_path, monkeypatch):
     # Spark's own setting can't change in a running session, so another stands in for it.
     monkeypatch.setattr(workspace, "SHARED_FOLDER_SETTING", "spark.stand.in")
