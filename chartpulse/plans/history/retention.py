@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartpulse.functions.utc import utc_date
+from chartpulse.functions.utc import DAY, utc_date
 from chartpulse.plans.history.upkeep import open_history
 from chartpulse.schemas import HISTORY, HISTORY_ORDER
 from chartpulse.sources.catalog import Catalog
@@ -29,6 +29,13 @@ def _landmarks(old: DataFrame) -> DataFrame:
     return picked.select("snapshot_id", role.alias("role"))
 
 
+def _retained_since(history: DataFrame, days: int) -> Column:
+    """The UTC midnight at which the last `days` days begin, as a bound that a scan can skip by."""
+    day = F.unix_date("event_date")
+    first_day, last_day = history.agg(F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day))).first()
+    return F.timestamp_micros(F.lit(max(first_day, last_day - days + 1) * DAY))
+
+
 def apply_retention(catalog: Catalog, days: int = RETENTION_DAYS) -> DataFrame:
     """Archive the old rows of the catalog's history, and return all rows with their `outcome`.
 
@@ -47,16 +54,18 @@ def apply_retention(catalog: Catalog, days: int = RETENTION_DAYS) -> DataFrame:
 
     with catalog.publish() as draft, scratch(catalog.spark) as store:
         history = dated(draft.read(HISTORY))
-        (last_day,) = history.agg(F.zeroifnull(F.max(F.unix_date("event_date")))).first()
-        is_recent = F.unix_date("event_date") > last_day - days
+        is_recent = F.col("event_time") >= _retained_since(history, days)
         landmarks = materialize(_landmarks(history.where(~is_recent)))
-        rows = store(judged(history.dropDuplicates(["snapshot_id"]), is_recent, landmarks))
-        leaves = F.col("outcome") == "archived"
+        rows = judged(history.dropDuplicates(["snapshot_id"]), is_recent, landmarks)
+        rows = store(rows.withColumn("leaves", F.col("outcome") == "archived"), split_by="leaves")
+        leaves = F.col("leaves")
         draft.create(ARCHIVE, history.schema, divided_by="event_date")
         draft.append(ARCHIVE, rows.where(leaves).hint("rebalance", "event_date"))
-        remaining = draft.replace(HISTORY, rows.where(~leaves).drop("event_date", "outcome"))
+        remaining = draft.replace(HISTORY, rows.where(~leaves).drop("event_date", "leaves"))
+        # The result reads the outcomes from the files; the table keeps its own columns.
+        draft.drop_column(HISTORY, "outcome")
     archived = catalog.read(ARCHIVE).withColumn("outcome", F.lit("archived"))
-    return judged(dated(remaining), is_recent, landmarks).unionByName(archived)
+    return dated(remaining).select(*archived.columns).unionByName(archived)
 
 
 def history_retention(

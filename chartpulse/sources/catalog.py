history_retention: read each intermediate row once

Symptom: The judged rows were read back in full or nearly so for both the archive and the history, recent rows were scanned for landmarks, and the result joined the landmarks a second time.
Evidence: On the large input (1,883,986 rows) the job read 11,863,528 rows in 9 Parquet scans, with 2 sort-merge joins, 7 exchanges and 375 MB of shuffle.
Fix: Each step reads only its own rows: the judged rows are stored split into leaving and staying, the cutoff is a bound on event_time that reaches the scan, and outcomes come from the files just written.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 721 -> 719 s, shuffle 4.24 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.56 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 2702 -> 2587 s, shuffle 25.80 -> 23.21 GB, spill 0.00 -> 0.00 GB, read 25.92 -> 16.20 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 872 -> 805 MB; with hot keys, at 1 GB of input CPU 478 -> 658 s, shuffle 4.19 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 2.53 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -131,6 +131,11 @@ class Draft(Release):
         self.tables[name] = Table(rows.schema.jsonValue(), divided_by=divided_by)
         return self.append(name, rows)
 
+    def drop_column(self, name: str, column: str) -> None:
+        """Take a column out of a table without rewriting its files."""
+        schema = self.tables[name].schema
+        schema["fields"] = [entry for entry in schema["fields"] if entry["name"] != column]
+
     def replace_divisions(self, name: str, rows: DataFrame) -> None:
         """Replace the divisions that `rows` fall into and leave the others alone."""
         parts = self._write(name, rows)

@@ -14,8 +14,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SUBFOLDER_SETTING = "spark.chartpulse.workspaces"
 _ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_HALF_ROW_GROUP_BYTES = 64 * 2**20
 
-Store = Callable[[DataFrame], DataFrame]
+Store = Callable[..., DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -72,10 +74,18 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Store]:
-    """A `materialize` whose tables last for the length of a block, for what no result reads."""
+    """A `materialize` whose tables last for the length of a block, for what no result reads.
+
+    A table can be `split_by` a boolean column, so that a filter on it reads only its own side.
+    """
     parent, _, name = new_workspace(spark, "scratch").rpartition("/")
+
+    def store(rows: DataFrame, split_by: str | None = None) -> DataFrame:
+        path = f"{parent}/{name}/{uuid4().hex}"
+        return _write_split(rows, path, split_by) if split_by else _write_and_read(rows, path)
+
     try:
-        yield lambda rows: _write_and_read(rows, f"{parent}/{name}/{uuid4().hex}")
+        yield store
     finally:
         Folder(spark, parent).remove(name)
 
@@ -85,6 +95,15 @@ def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _write_split(rows: DataFrame, path: str, flag: str) -> DataFrame:
+    # A task sorts by the flag unless its two files stay below the limit of open ones. With row
+    # groups of half the usual size, the two together buffer no more than one would.
+    writer = rows.write.option("parquet.block.size", _HALF_ROW_GROUP_BYTES).partitionBy(flag)
+    with session_settings(rows.sparkSession, {_OPEN_FILES_SETTING: "3"}):
+        writer.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Lost blocks are recomputed."""

@@ -14,11 +14,13 @@ from chartpulse.plans.leaderboard.board import rebuild_board
 from chartpulse.plans.topic.content import split_messages
 from chartpulse.plans.warehouse.load import condense
 from chartpulse.schemas import HISTORY, HISTORY_ORDER, MESSAGE_FIELDS, MESSAGE_KEY
+from chartpulse.session import session_settings
 from chartpulse.sources.catalog import Draft
 from chartpulse.sources.messages import decode_messages
 from chartpulse.sources.tables import read_history, read_topic
 from chartpulse.sources.topic import FolderTopic
-from tests.support import at, frame, item, poll, rows_of, snapshot
+from chartpulse.sources.workspace import materialize
+from tests.support import at, frame, item, plan_of, poll, rows_of, snapshot, write_tables
 
 
 def test_messages_have_all_twelve_fields_and_bad_items_are_kept(spark, tmp_path):
@@ -145,3 +147,42 @@ def test_retention_survives_a_crash_moves_rows_once_and_keeps_what_a_load_needs(
     remaining, archived = catalog.read(HISTORY), catalog.read(retention.ARCHIVE)
     assert rows_of(remaining.union(archived.drop("event_date"))) == rows_of(whole.distinct())
     assert condense(whole, HISTORY_ORDER).exceptAll(condense(remaining, HISTORY_ORDER)).isEmpty()
+
+
+def test_retention_reads_only_the_rows_that_each_step_needs(
+    spark, sample_dir, catalog, monkeypatch
+):
+    plans, append = {}, Draft.append
+
+    def noted(name, rows):
+        plans[name] = plan_of(rows)
+        return rows
+
+    monkeypatch.setattr(retention, "materialize", lambda rows: materialize(noted("old", rows)))
+    monkeypatch.setattr(Draft, "append", lambda to, name, rows: append(to, name, noted(name, rows)))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        outcomes = retention.apply_retention(upkeep.open_history(catalog, sample_dir))
+    assert "LessThan(event_time," in plans["old"]
+    assert "PartitionFilters: []" not in plans[HISTORY] + plans[retention.ARCHIVE]
+    assert plan_of(outcomes).count("FileScan") == 2 and "Join" not in plan_of(outcomes)
+
+
+@pytest.mark.parametrize("days", [1, 10**12])
+def test_retention_of_null_keys_copies_and_rows_at_midnight(cluster_like, catalog, tmp_path, days):
+    nameless = dict.fromkeys(["id", "platform", "upload_date"])
+    rows = [snapshot(n, view_count=views, **nameless) for n, views in enumerate([1, 9, 9, 2])]
+    rows += [
+        snapshot(4, event_time=at(hours=12, microseconds=-1), **nameless),
+        snapshot(5, event_time=at(hours=12), **nameless),
+        snapshot(6, event_time=None),
+    ]
+    stored = write_tables(tmp_path / "stored", historical_events=rows * 4)
+    whole = read_history(cluster_like, stored)
+    by_one_day = ["first", "peak", "archived", "archived", "last", "recent", "archived"]
+    expected = list(enumerate(by_one_day if days == 1 else ["recent"] * 6 + ["archived"]))
+    for _ in range(2):
+        outcomes = retention.apply_retention(upkeep.open_history(catalog, stored), days)
+        assert rows_of(outcomes, "snapshot_id", "outcome") == expected
+    assert outcomes.columns == [*whole.columns, "event_date", "outcome"]
+    assert rows_of(outcomes, *whole.columns) == rows_of(whole.distinct())
+    assert catalog.read(HISTORY).schema == whole.schema
