@@ -16,7 +16,7 @@ from chartpulse.operators.picks import first_per_key, last_per_key
 from chartpulse.operators.ranges import RANGE, cut_into_ranges
 from chartpulse.operators.ranking import number_rows, top_per_group
 from chartpulse.operators.timelines import Timeline, highest, latest, runs, total
-from chartpulse.sources.workspace import materialize
+from chartpulse.sources.workspace import cached, materialize
 from tests.support import rows_of
 
 
@@ -155,6 +155,22 @@ def test_unseen_rows_come_once_and_mostly_stay_in_their_task(
     assert sum(task > 0 for _, _, task in unseen) <= most_moved
 
 
+@pytest.mark.parametrize("stored_keys", [[], [1, 1, 2, 9, 9], [None, 3]])
+def test_unseen_rows_take_one_pass_over_the_stored_keys(cluster_like, stored_keys):
+    rows_read = cluster_like.sparkContext.accumulator(0)
+
+    def counted(key):
+        rows_read.add(1)
+        return (key,)
+
+    stored = cluster_like.sparkContext.parallelize(stored_keys, 2).map(counted).toDF("key long")
+    keys = [None, None, 1, 2, 2, 3, 4, 4, 5]
+    with cached(cluster_like.createDataFrame([(key,) for key in keys], "key long")) as rows:
+        unseen = rows_of(unseen_rows(rows, stored, ["key"]))
+    assert unseen == [(key,) for key in dict.fromkeys(keys) if key not in stored_keys]
+    assert rows_read.value == len(stored_keys)
+
+
 @pytest.mark.parametrize("partitions", [1, 3, 40])
 def test_new_ids_are_unique_and_above_the_old(spark, partitions):
     numbered = with_new_ids(spark.range(0, 1000, numPartitions=partitions), "new", above=2**40)
