history_retention: drop copies without aggregating every column

Symptom: Dropping repeated snapshots rebuilt every row in a sort aggregate on both sides of the job's largest shuffle, and sent a flag along with each column.
Evidence: On the large input that shuffle wrote 247 of the job's 366 MB, and the tasks that read it set the job's peak of 94 MB.
Fix: Keep one row per snapshot_id with a limit per group, which passes rows on as they are and still drops a task's copies before the shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 721 -> 719 s, shuffle 4.24 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.56 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 2702 -> 2587 s, shuffle 25.80 -> 23.21 GB, spill 0.00 -> 0.00 GB, read 25.92 -> 16.20 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 872 -> 805 MB; with hot keys, at 1 GB of input CPU 478 -> 658 s, shuffle 4.19 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 2.53 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartpulse.functions.utc import DAY, utc_date
+from chartpulse.operators.ranking import top_per_group
 from chartpulse.plans.history.upkeep import open_history
 from chartpulse.schemas import HISTORY, HISTORY_ORDER
 from chartpulse.sources.catalog import Catalog
@@ -56,7 +57,9 @@ def apply_retention(catalog: Catalog, days: int = RETENTION_DAYS) -> DataFrame:
         history = dated(draft.read(HISTORY))
         is_recent = F.col("event_time") >= _retained_since(history, days)
         landmarks = materialize(_landmarks(history.where(~is_recent)))
-        rows = judged(history.dropDuplicates(["snapshot_id"]), is_recent, landmarks)
+        # Any copy will do. `dropDuplicates` would pass every column through an aggregate.
+        snapshots = top_per_group(history, ["snapshot_id"], ["snapshot_id"], 1).drop("place")
+        rows = judged(snapshots, is_recent, landmarks)
         rows = store(rows.withColumn("leaves", F.col("outcome") == "archived"), split_by="leaves")
         leaves = F.col("leaves")
         draft.create(ARCHIVE, history.schema, divided_by="event_date")

@@ -1,7 +1,9 @@
 """What the batch jobs around the topic, the history and the dashboard write, and their reruns."""
 
 import json
+import re
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from chartpulse.plans.topic.content import split_messages
 from chartpulse.plans.warehouse.load import condense
 from chartpulse.schemas import HISTORY, HISTORY_ORDER, MESSAGE_FIELDS, MESSAGE_KEY
 from chartpulse.session import session_settings
+from chartpulse.sources import workspace
 from chartpulse.sources.catalog import Draft
 from chartpulse.sources.messages import decode_messages
 from chartpulse.sources.tables import read_history, read_topic
@@ -186,3 +189,15 @@ def test_retention_of_null_keys_copies_and_rows_at_midnight(cluster_like, catalo
     assert outcomes.columns == [*whole.columns, "event_date", "outcome"]
     assert rows_of(outcomes, *whole.columns) == rows_of(whole.distinct())
     assert catalog.read(HISTORY).schema == whole.schema
+
+
+def test_retention_drops_repeated_ids_ahead_of_its_shuffle_without_an_aggregate(
+    cluster_like, catalog, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(workspace, "_write_split", write := Mock(wraps=workspace._write_split))
+    rows = [snapshot(1, title=title) for title in (None, "A", "B", "B")] + [snapshot(2)] * 50
+    stored = write_tables(tmp_path / "stored", historical_events=rows)
+    outcomes = retention.apply_retention(upkeep.open_history(catalog, stored))
+    assert rows_of(outcomes, "snapshot_id", "outcome") == [(1, "recent"), (2, "recent")]
+    plan = plan_of(write.call_args.args[0])
+    assert re.search(r"WindowGroupLimit .*, 1, Partial", plan) and "Aggregate" not in plan
